@@ -1,0 +1,68 @@
+"""Equal-frequency bins for the features of a tree model."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Values within about 0.05% of each other are counted together, which bounds the histogram.
+STEPS_PER_LOG_UNIT = 2048
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The ascending bin edges of each feature. A missing value counts as 0."""
+
+    edges: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> Bins:
+        """Take the edges from an exact histogram of all rows.
+
+        Unlike a sample or a sketch, it does not depend on how the rows are partitioned, so
+        training gives the same model every time.
+        """
+        value = F.col("value")
+        step = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * STEPS_PER_LOG_UNIT)
+        values = F.array(*[F.zeroifnull(name).cast("double") for name in features])
+        histogram = (
+            rows.select(F.posexplode(values).alias("feature", "value"))
+            .groupBy("feature", step.alias("step"))
+            .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+            .toArrow()
+            .to_pandas()
+            .sort_values("step")
+        )
+        steps = [histogram[histogram["feature"] == at] for at in range(len(features))]
+        return cls({name: _edges(own, n_bins) for name, own in zip(features, steps)})
+
+    def number(self, feature: str) -> Column:
+        """The bin of a feature's value, counted from 0."""
+        return F.expr(_search(f"coalesce(`{feature}`, 0)", self.edges[feature], 0)).cast("smallint")
+
+
+def _edges(steps: pd.DataFrame, n_bins: int) -> list[float]:
+    counts = steps["n"].to_numpy()
+    gaps = steps["high"].to_numpy()[:-1] / 2 + steps["low"].to_numpy()[1:] / 2
+    if len(counts) <= n_bins:
+        return gaps.tolist()
+    bin_size = counts.sum() / n_bins
+    filled = np.floor(np.cumsum(counts) / bin_size)
+    fills_a_bin = np.diff(filled, prepend=0) > 0
+    # A frequent value, such as no wind at all, is also fenced off from below.
+    return gaps[fills_a_bin[:-1] | (counts[1:] >= bin_size)].tolist()
+
+
+def _search(value: str, edges: Sequence[float], first: int) -> str:
+    """A binary search of the edges as nested SQL conditions, which Spark compiles."""
+    if not edges:
+        return str(first)
+    middle = len(edges) // 2
+    below = _search(value, edges[:middle], first)
+    above = _search(value, edges[middle + 1 :], first + middle + 1)
+    return f"if({value} <= {edges[middle]!r}D, {below}, {above})"
