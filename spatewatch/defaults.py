@@ -4,6 +4,17 @@ from datetime import date
 
 from spatewatch.functions.periods import Period
 
+# The region watched when no table of regions is given: its rain box, in degrees, and the
+# western edge of its track box. Files without a region column belong to it.
+HOME_REGION = {
+    "region_id": 1,
+    "lat_min": 11.5,
+    "lat_max": 18.5,
+    "lon_min": 73.0,
+    "lon_max": 78.6,
+    "track_lon_min": 70.5,
+}
+
 # The models learn from five years and score the one after them.
 TRAINING_PERIOD = Period.of_years(2019, 2023)
 SCORED_YEAR = 2024

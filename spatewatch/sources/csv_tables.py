@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatewatch.defaults import HOME_REGION
 from spatewatch.functions.parsing import decimal, strict_date, strict_time
 from spatewatch.sources.csv_folders import read_named_columns
 from spatewatch.sources.delivered_csv import RAIN_COLUMNS, TRACK_COLUMNS
@@ -16,9 +17,6 @@ PROBABILITY_COLUMNS = {"Flood_Prob": "flood_prob", "Cyclone_Prob": "cyclone_prob
 DAILY_COLUMNS = {**SERIES_COLUMNS, **PROBABILITY_COLUMNS, "cyclone_flag": "cyclone_flag"}
 MONTHLY_COLUMNS = {**DAILY_COLUMNS, "Date": "month_start", "cyclone_flag": "cyclone_days"}
 
-# The region of files that hold a single series and so have no region column.
-ONLY_REGION = 1
-
 
 def write_series(output: OutputFolder, name: str, series: DataFrame) -> str:
     """Write a series of time steps. A step at midnight is written as its date alone."""
@@ -128,7 +126,7 @@ def _region() -> Column:
     text = F.col("region_id")
     complaint = F.format_string("Region '%s' in %s is not a whole number", text, "file_name")
     number = F.coalesce(text.try_cast("bigint"), F.raise_error(complaint))
-    return F.when(text.isNull(), ONLY_REGION).otherwise(number)
+    return F.when(text.isNull(), HOME_REGION["region_id"]).otherwise(number)
 
 
 def _published(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

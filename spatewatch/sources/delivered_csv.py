@@ -9,9 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatewatch.defaults import HOME_REGION
 from spatewatch.functions import csv_text
 from spatewatch.functions.parsing import decimal, strict_date
 from spatewatch.limits import spread
+from spatewatch.storage.files import SharedPath
 
 # The header names of each kind of file, with the columns that they become.
 RAIN_COLUMNS = {"Date": "obs_date", "Rainfall_mm": "rainfall_mm"}
@@ -27,11 +29,19 @@ TRACK_COLUMNS = {
 
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The .csv files of a folder, one per row. Subfolders like ``region_id=7`` add a column."""
+    """The .csv files of a folder, one per row, received when they were last modified.
+
+    Subfolders like ``region_id=7`` name the region; without them it is the home region.
+    """
+    if not SharedPath(spark, folder).exists():
+        raise FileNotFoundError(f"No such folder: {folder}")
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
+    if "region_id" not in found.columns:
+        found = found.withColumn("region_id", F.lit(HOME_REGION["region_id"]))
     return found.withColumns(
         {
             "file_id": F.xxhash64("path"),
+            "region_id": F.col("region_id").cast("bigint"),
             "file_name": F.substring_index("path", "/", -1),
             "file_text": F.make_valid_utf8(F.col("content").cast("string")),
             "received_at": F.col("modificationTime").cast("timestamp_ntz"),
@@ -42,9 +52,7 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def rain_deliveries(files: DataFrame) -> DataFrame:
     """The data records of rainfall files: ``obs_date`` as text and ``rainfall_mm`` as a number."""
     records = _records(_with_header(files, trim=False), RAIN_COLUMNS)
-    return records.withColumns(
-        {"region_id": F.col("region_id").cast("bigint"), "rainfall_mm": decimal("rainfall_mm")}
-    )
+    return records.withColumn("rainfall_mm", decimal("rainfall_mm"))
 
 
 def rain_file_findings(files: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spatewatch.defaults import HOME_REGION
+
 SCHEMAS = {
     "watch_regions": """
         region_id bigint, region_name string, lat_min double, lat_max double,
@@ -35,5 +37,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan one input table of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan Parquet files that have the schema of an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+
+
+def read_regions(spark: SparkSession, path: str | None) -> DataFrame:
+    """The watched regions at a path, or the home region alone if there is none."""
+    if path is None:
+        return spark.createDataFrame([HOME_REGION], SCHEMAS["watch_regions"])
+    return read_as(spark, path, "watch_regions")

@@ -18,6 +18,8 @@ class ArealMeanStream(TableStream):
     compared only with the rows received in its own span.
     """
 
+    feeds = ("rain_cells",)
+
     TOTALS = """
         region_id bigint, obs_time timestamp_ntz, n_rows bigint, n_values bigint,
         total_mm double, last_received timestamp_ntz"""

@@ -25,6 +25,8 @@ from spatewatch.streaming.table_stream import TableStream
 class TrailingSumStream(TableStream):
     """Keeps each day's current rainfall and its sums. A late day also revises the days after it."""
 
+    feeds = ("daily_rain",)
+
     SCHEMA = """
         region_id bigint, obs_date date, rainfall_mm double, received_at timestamp_ntz,
         rain3d double, rain7d double, rain10d double"""

@@ -18,6 +18,8 @@ class AlertStream(TableStream):
     The outbox is also the memory of what was raised, so reruns and repeated batches add nothing.
     """
 
+    feeds = ("risk_scores",)
+
     SCHEMA = """
         region_id bigint, obs_date date, hazard string, probability double,
         issued_at timestamp_ntz"""
@@ -42,6 +44,7 @@ class AlertStream(TableStream):
 class MonthlyRiskStream(TableStream):
     """Keeps the monthly bars. Spark's state store holds one small row per bar."""
 
+    feeds = ("risk_scores",)
     output_mode = "update"
 
     KEY = ("region_id", "month_start", "hazard")

@@ -23,6 +23,8 @@ class StormRainStream(TableStream):
     reached is stored but not shown.
     """
 
+    feeds = ("daily_rain", "storm_tracks")
+
     SCHEMA = """
         region_id bigint, obs_date date, rainfall_mm double, received_at timestamp_ntz,
         wind double, pressure double"""
@@ -56,6 +58,8 @@ class PassageStream(TableStream):
     Passages merge like intervals, so the points themselves need not be kept.
     """
 
+    feeds = ("storm_tracks",)
+
     SCHEMA = """
         region_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, n_points bigint,
         peak_wind double"""

@@ -15,6 +15,8 @@ class TableStream(ABC):
     must therefore give the same tables when it is repeated, wholly or in part.
     """
 
+    # The input tables that the job follows, in the order in which ``start`` takes them.
+    feeds: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
