@@ -1,11 +1,10 @@
 """Logistic curves that turn a model's scores into observed frequencies."""
 
-import math
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.concurrency import concurrently
@@ -13,10 +12,6 @@ from spatewatch.defaults import ALERT_CUT
 from spatewatch.operators.metrics import judged
 from spatewatch.storage.scratch import materialize
 
-CURVE_SCHEMA = """
-    hazard string, n_rows bigint, intercept double, slope double, log_loss double,
-    at_alert_cut double"""
-
 
 def fit_curves(scored: DataFrame, cut: float = ALERT_CUT) -> DataFrame:
     """Per hazard, the maximum-likelihood curve of ``label`` on ``probability``.
@@ -24,25 +19,41 @@ def fit_curves(scored: DataFrame, cut: float = ALERT_CUT) -> DataFrame:
     The fit runs on label counts per distinct score. It has a single finite maximum only if the
     two classes overlap in score; otherwise the curve is null.
     """
-    spark = scored.sparkSession
     counts = materialize(
         judged(scored).groupBy("hazard", "probability", "label").count(), "score-counts"
     )
     positive, negative = (F.when(F.col("label") == one, F.col("probability")) for one in (1, 0))
     overlap = (F.min(positive) < F.max(negative)) & (F.max(positive) > F.min(negative))
-    hazards = counts.groupBy("hazard").agg(F.sum("count").alias("n_rows"), overlap.alias("overlap"))
-
-    def curve(found: Row) -> tuple:
-        if not found.overlap:
-            return found.hazard, found.n_rows, None, None, None, None
-        rows = counts.where(F.col("hazard") == found.hazard).select(
-            array_to_vector(F.array("probability")).alias("features"), "label", "count"
+    hazards = counts.groupBy("hazard").agg(F.sum("count"), overlap).collect()
+    fits = [partial(_curve, counts, name, n_rows) for name, n_rows, mixed in hazards if mixed]
+    curve = F.coalesce(*concurrently(scored.sparkSession, fits), F.lit(None).cast("array<double>"))
+
+    intercept, slope = F.col("intercept"), F.col("slope")
+    wrong_odds = (1 - 2 * F.col("label")) * (intercept + slope * F.col("probability"))
+    loss = F.greatest(wrong_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong_odds)))
+    at_cut = (1 / (1 + F.exp(-(intercept + slope * cut)))).alias("at_alert_cut")
+    return (
+        counts.withColumns({"intercept": curve[0], "slope": curve[1]})
+        .groupBy("hazard", "intercept", "slope")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            (F.sum(loss * F.col("count")) / F.sum("count")).alias("log_loss"),
         )
-        model = LogisticRegression(weightCol="count", tol=1e-14, maxIter=500).fit(rows)
-        intercept, slope = model.intercept, float(model.coefficients[0])
-        at_cut = (1 + math.tanh((intercept + slope * cut) / 2)) / 2
-        log_loss = model.summary.objectiveHistory[-1]
-        return found.hazard, found.n_rows, intercept, slope, log_loss, at_cut
-
-    curves = concurrently(spark, [partial(curve, found) for found in hazards.collect()])
-    return spark.createDataFrame(curves, CURVE_SCHEMA)
+        .select("hazard", "n_rows", "intercept", "slope", "log_loss", at_cut)
+    )
+
+
+def _curve(counts: DataFrame, hazard: str, n_rows: int) -> Column:
+    """A hazard's intercept and slope, on the rows of that hazard.
+
+    Reweighted least squares converges to the last digits where L-BFGS stops short. The weights
+    are shares, because large weights would start it from extreme probabilities.
+    """
+    own = F.col("hazard") == hazard
+    rows = counts.where(own).select(
+        array_to_vector(F.array("probability")).alias("features"),
+        "label",
+        (F.col("count") / n_rows).alias("share"),
+    )
+    fit = GeneralizedLinearRegression(family="binomial", weightCol="share", maxIter=100).fit(rows)
+    return F.when(own, F.lit([fit.intercept, float(fit.coefficients[0])]))

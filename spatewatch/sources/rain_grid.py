@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 
@@ -17,7 +17,7 @@ LAT_NAMES = ("LATITUDE", "lat")
 LON_NAMES = ("LONGITUDE", "lon")
 RAIN_NAMES = ("RAINFALL", "rf")
 
-MICROSECONDS = {"day": 86_400e6, "hour": 3_600e6, "minute": 60e6, "second": 1e6}
+SECONDS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
 TIME_UNITS = re.compile(
     r"\s*(day|hour|minute|second)s? since (\d{1,4})-(\d\d?)-(\d\d?)"
     r"(?:[ T](\d\d?):(\d\d?)(?::(\d\d?)(?:\.0*)?)?)?\s*(?:Z|UTC)?\s*"
@@ -98,10 +98,11 @@ def _times(variable: Variable) -> np.ndarray:
         origin = datetime(*(int(part or 0) for part in match.groups()[1:]))
     except ValueError as error:
         raise DamagedFile(f"impossible origin in time units {units!r}") from error
-    elapsed = np.rint(_axis(variable) * MICROSECONDS[match[1]])
-    earliest, last = ((end - origin).total_seconds() * 1e6 for end in (datetime.min, datetime.max))
-    if ((elapsed < earliest) | (elapsed >= last)).any():
+    unit, steps = timedelta(seconds=SECONDS[match[1]]), _axis(variable)
+    earliest, last = ((end - origin) / unit for end in (datetime.min, datetime.max))
+    if ((steps < earliest) | (steps >= last)).any():
         raise DamagedFile("time steps lie outside the calendar")
+    elapsed = np.rint(steps * (unit / timedelta(microseconds=1)))
     return np.datetime64(origin, "us") + elapsed.astype("timedelta64[us]")
 
 
