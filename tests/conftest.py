@@ -5,6 +5,8 @@ import pytest
 
 from spatewatch.limits import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from spatewatch.session import build_session
+from spatewatch.sources.tables import SCHEMAS
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import settings
 
 
@@ -38,6 +40,16 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that small inputs take the ways meant for huge ones."""

@@ -57,7 +57,7 @@ def run_sql(data_dir, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def stated(data_dir, plan_name: str) -> pa.Table:
@@ -82,6 +82,18 @@ def auc(labels, scores) -> float:
     return (ranks[positive].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
+def flood_fill(nodes, linked) -> list[set]:
+    """The connected sets of nodes, where ``linked(node)`` proposes a node's neighbours."""
+    unvisited, found = set(nodes), []
+    while unvisited:
+        members = frontier = {unvisited.pop()}
+        while frontier := {other for node in frontier for other in linked(node)} & unvisited:
+            unvisited -= frontier
+            members = members | frontier
+        found.append(members)
+    return found
+
+
 def _in_order(table: pa.Table) -> pd.DataFrame:
     rows = table.to_pandas(date_as_object=False)
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
