@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import as_column
+from spatewatch.functions import as_column
 
 BYTE_ORDER_MARK = "\ufeff"
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -35,11 +35,6 @@ def unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_at(fields: Column | str, position: Column) -> Column:
-    """The field at a position counted from 1; null for position 0 and past the line's end."""
-    return unquoted(F.get(fields, position - 1))
-
-
 def header_names(line: Column | str, trim: bool) -> Column:
     """The column names in a header line; none if there is no line."""
     names = F.transform(

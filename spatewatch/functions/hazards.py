@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spatewatch.defaults import ALERT_CUT
-from spatewatch.functions.parsing import as_column, finite
+from spatewatch.functions import as_column
+from spatewatch.functions.numbers import finite
 
 
 @dataclass(frozen=True)

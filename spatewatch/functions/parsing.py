@@ -1,28 +1,31 @@
-"""Strict readings of text and numbers. What cannot be read becomes null, never an error.
+"""Strict readings of text. What cannot be read becomes null, never an error.
 
 Spark's casts accept more than the feeds may contain ('2020-1-1', '1d'), so each cast is
 guarded by the exact written form.
 """
 
-import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spatewatch.functions import as_column
+from spatewatch.functions.numbers import finite
+
 DATE_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 DECIMAL_FORM = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def as_column(column: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
-
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
 
-def finite(number: Column | str) -> Column:
-    """Null for NaN and infinities. Spark sorts NaN above every number, so it would alert."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    Spark copies an expression into every filter that it pushes below it, which parses the same
+    text many times. It cannot push a filter through the one-row generator used here.
+    """
+    parsed = F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, parsed).select(*dict.fromkeys([*rows.columns, *columns]))
 
 
 def strict_date(text: Column | str) -> Column:
@@ -46,8 +49,3 @@ def decimal(text: Column | str) -> Column:
 def trimmed(text: Column | str) -> Column:
     """The text without surrounding spaces, null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))
-
-
-def indicator(condition: Column) -> Column:
-    """1 where the condition holds; 0 where it is false or null."""
-    return F.when(condition, 1).otherwise(0)

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import as_column
+from spatewatch.functions import as_column
 
 
 @dataclass(frozen=True)

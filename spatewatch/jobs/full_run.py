@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spatewatch.concurrency import concurrently
 from spatewatch.defaults import SCORED_YEAR, TRAINING_PERIOD
 from spatewatch.functions.hazards import HAZARDS, is_high
-from spatewatch.functions.parsing import indicator
+from spatewatch.functions.numbers import indicator
 from spatewatch.functions.periods import Period
 from spatewatch.jobs.dashboard import build_dashboard
 from spatewatch.jobs.delivery import addressed, deliver_alerts

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.concurrency import concurrently
-from spatewatch.functions.parsing import finite
+from spatewatch.functions.numbers import finite
 from spatewatch.functions.periods import midnight
 from spatewatch.limits import broadcast_if_small
 from spatewatch.operators.grid import CELL, REGION_STEP, rain_index, region_cells

@@ -4,7 +4,6 @@ No limit drops a row: beyond it an operator slices a group or shuffles a join in
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS = "spark.spatewatch.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.spatewatch.maxBroadcastRows"
@@ -21,8 +20,12 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast when the counted size allows it, else leave the join to shuffle."""
-    return F.broadcast(rows) if n_rows <= max_broadcast_rows(rows.sparkSession) else rows
+    """Hint a broadcast when the counted size allows it, and a shuffled join when it does not.
+
+    The second hint matters too: Spark estimates from compressed bytes and ignores how many rows
+    a generator makes, so on its own it may broadcast a table that is far too large.
+    """
+    return rows.hint("broadcast" if n_rows <= max_broadcast_rows(rows.sparkSession) else "merge")
 
 
 def cores(spark: SparkSession) -> int:
@@ -30,6 +33,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a large shuffle is meant to have on this cluster."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan whose rows are few but costly to process."""
     tasks = cores(scan.sparkSession)

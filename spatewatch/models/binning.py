@@ -10,8 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values within about 0.05% of each other are counted together, which bounds the histogram.
-STEPS_PER_LOG_UNIT = 2048
+from spatewatch.functions.numbers import log_step
 
 
 @dataclass(frozen=True)
@@ -28,11 +27,10 @@ class Bins:
         training gives the same model every time.
         """
         value = F.col("value")
-        step = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * STEPS_PER_LOG_UNIT)
         values = F.array(*[F.zeroifnull(name).cast("double") for name in features])
         histogram = (
             rows.select(F.posexplode(values).alias("feature", "value"))
-            .groupBy("feature", step.alias("step"))
+            .groupBy("feature", log_step(value).alias("step"))
             .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
             .toArrow()
             .to_pandas()

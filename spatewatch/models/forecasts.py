@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import indicator
+from spatewatch.functions.numbers import indicator
 from spatewatch.functions.periods import Period
 from spatewatch.operators.boxes import EDGES, BoxIndex, track_boxes
 from spatewatch.operators.groups import Groups

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import indicator
+from spatewatch.functions.numbers import indicator
 from spatewatch.limits import broadcast_if_small, max_broadcast_rows
 from spatewatch.operators.groups import Groups
 
@@ -61,21 +61,30 @@ class BoxIndex:
         One aggregate over the boxes sizes the index for every mesh. A coarser mesh is taken if
         that keeps the index small enough to broadcast.
         """
-        covers = F.array(*[F.sum(_tiles_covered(mesh)) for mesh in TILES_PER_DEGREE])
-        outline = F.array(F.min("south"), F.max("north"), F.min("west"), F.max("east"))
-        n_boxes, sizes, edges = boxes.agg(F.count("*"), covers, outline).first()
-        wanted = min(tiles_per_box * n_boxes, max_broadcast_rows(boxes.sparkSession))
-        mesh, n_entries = max(
-            (mesh, int(size or 0))
-            for mesh, size in zip(TILES_PER_DEGREE, sizes)
-            if (size or 0) <= max(wanted, 4 * n_boxes)
+        south, north, west, east = (_step(edge, "mesh") for edge in EDGES)
+        choices = (
+            boxes.withColumn("mesh", F.explode(F.expr(f"array{TILES_PER_DEGREE}::array<double>")))
+            .groupBy("mesh")
+            .agg(
+                F.sum((north - south + 1.0) * (east - west + 1.0)).alias("n_entries"),
+                F.expr("array(min(south), max(north), min(west), max(east)) AS outline"),
+                F.count("*").alias("n_boxes"),
+            )
+            .collect()
         )
+        limit = max_broadcast_rows(boxes.sparkSession)
+        affordable = [
+            (mesh, int(n_entries), Extent(*outline))
+            for mesh, n_entries, outline, n_boxes in choices
+            if n_entries <= max(4 * n_boxes, min(tiles_per_box * n_boxes, limit))
+        ]
+        mesh, n_entries, extent = max(affordable, default=(1.0, 0, Extent(0.0, 0.0, 0.0, 0.0)))
         entries = (
             boxes.withColumn("_y", F.explode(F.sequence(*_span("south", "north", mesh))))
             .withColumn("_x", F.explode(F.sequence(*_span("west", "east", mesh))))
             .select(*boxes.columns, _tile(F.col("_y"), F.col("_x")).alias("tile"))
         )
-        return cls(entries, n_entries, mesh, Extent(*[edge or 0.0 for edge in edges]))
+        return cls(entries, n_entries, mesh, extent)
 
     def within_extent(self, points: DataFrame) -> DataFrame:
         """Drop points outside all boxes' common outline, by a filter that reaches the scan."""
@@ -138,9 +147,10 @@ def _lanes(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _step(name: str, mesh: float) -> Column:
+def _step(name: str, mesh: float | str) -> Column:
+    """A coordinate's tile number, on a mesh given as a number or by a column."""
     clamped = f"least(greatest({name}, {-OUTERMOST_DEGREE}D), {OUTERMOST_DEGREE}D)"
-    return F.expr(f"floor({clamped} * {float(mesh)}D)")
+    return F.expr(f"floor({clamped} * {mesh})")
 
 
 def _span(first: str, second: str, mesh: float) -> tuple[Column, Column]:
@@ -149,8 +159,3 @@ def _span(first: str, second: str, mesh: float) -> tuple[Column, Column]:
 
 def _tile(y: Column, x: Column) -> Column:
     return F.shiftleft(y, 32) + x
-
-
-def _tiles_covered(mesh: float) -> Column:
-    south, north, west, east = (_step(edge, mesh) for edge in EDGES)
-    return (north - south + 1.0) * (east - west + 1.0)

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spatewatch.functions.numbers import indicator, log_step
 from spatewatch.functions.periods import Period
+from spatewatch.limits import broadcast_if_small
 from spatewatch.operators.groups import Groups
+from spatewatch.storage.scratch import materialize
+
+SAMPLES = ("train", "score")
 
 
 def sketched_percentiles(
@@ -23,33 +28,57 @@ def sketched_percentiles(
 
 
 def drift(rows: DataFrame, features: Sequence[str], train: Period, score: Period) -> DataFrame:
-    """Per feature, the exact Kolmogorov-Smirnov distance between two periods' values."""
+    """Per feature, the exact Kolmogorov-Smirnov distance between two periods' values.
+
+    A fine histogram shows in which few of its steps the greatest gap can lie. Only the values
+    in those steps are put in order; every other step counts as one value.
+    """
     in_train, in_score = train.holds_date("obs_date"), score.holds_date("obs_date")
-    counts = (
-        rows.where(in_train | in_score)
-        .unpivot("obs_date", list(features), "feature", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("feature", "value")
-        .agg(F.count_if(in_train).alias("train"), F.count_if(in_score).alias("score"))
+    sampled = rows.where(in_train | in_score).select(
+        indicator(in_train).alias("train"), indicator(in_score).alias("score"), *features
     )
+    values = (
+        materialize(sampled, "drift-samples")
+        .unpivot(list(SAMPLES), list(features), "feature", "value")
+        .dropna(subset="value")
+        .withColumn("step", log_step("value"))
+    )
+    counts = [F.sum(sample).alias(sample) for sample in SAMPLES]
+    sums = [F.sum(F.col("value") * F.col(sample)).alias(f"{sample}_sum") for sample in SAMPLES]
+    histogram = values.groupBy("feature", "step").agg(F.max("value").alias("value"), *counts, *sums)
+    steps = materialize(_with_contenders(histogram), "drift-steps")
 
-    def mean(sample: str) -> Column:
-        return F.try_divide(F.sum(F.col("value") * F.col(sample)), F.sum(sample))
-
-    def share_so_far(sample: str) -> Column:
-        return F.try_divide(f"running_{sample}", f"total_{sample}")
-
-    measured = (
-        Groups.pooled(counts, "feature")
-        .with_running_totals(["value"], "train", "score")
+    contenders = steps.where(F.col("contends")).select("feature", "step")
+    contenders = broadcast_if_small(contenders, contenders.count())
+    detailed = values.join(contenders, ["feature", "step"]).groupBy("feature", "value").agg(*counts)
+    coarse = steps.where(~F.col("contends")).select(*detailed.columns)
+    ordered = Groups.of(materialize(detailed.union(coarse), "drift-values"), "feature")
+    distances = (
+        ordered.with_running_totals(["value"], *SAMPLES)
         .rows.groupBy("feature")
-        .agg(
-            F.sum("train").alias("n_train"),
-            F.sum("score").alias("n_score"),
-            mean("train").alias("train_mean"),
-            mean("score").alias("score_mean"),
-            F.max(F.abs(share_so_far("train") - share_so_far("score"))).alias("distance"),
-        )
+        .agg(F.max(F.abs(_gap())).alias("distance"))
+    )
+    sizes = steps.groupBy("feature").agg(
+        *[F.sum(sample).alias(f"n_{sample}") for sample in SAMPLES],
+        *[F.try_divide(F.sum(f"{s}_sum"), F.sum(s)).alias(f"{s}_mean") for s in SAMPLES],
     )
     listed = rows.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
-    return listed.join(measured, "feature", "left").fillna({"n_train": 0, "n_score": 0})
+    measured = listed.join(sizes, "feature", "left").join(distances, "feature", "left")
+    return measured.fillna({"n_train": 0, "n_score": 0})
+
+
+def _share(count: str, sample: str) -> Column:
+    return F.try_divide(count, f"total_{sample}")
+
+
+def _gap() -> Column:
+    """The training share of the values up to and including the row, less the scoring share."""
+    return _share("running_train", "train") - _share("running_score", "score")
+
+
+def _with_contenders(histogram: DataFrame) -> DataFrame:
+    """Mark the steps inside which the gap could exceed the widest gap at any step's end."""
+    ends = Groups.bounded(histogram, "feature").with_running_totals(["step"], *SAMPLES).rows
+    widest = F.max(F.abs(_gap())).over(Window.partitionBy("feature"))
+    inside = F.greatest(_gap() + _share("score", "score"), _share("train", "train") - _gap())
+    return ends.withColumn("contends", F.coalesce(inside >= widest, F.lit(False)))

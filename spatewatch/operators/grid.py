@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import finite
+from spatewatch.functions.numbers import finite
 from spatewatch.functions.periods import Period, month_start
 from spatewatch.operators.boxes import BoxIndex, rain_boxes
 from spatewatch.operators.groups import Groups
@@ -70,7 +70,7 @@ def monthly_flood_days(matched: DataFrame) -> DataFrame:
 def cell_thresholds(cells: DataFrame) -> DataFrame:
     """The flood threshold of every cell, taken as a series of its own after corrections."""
     deliveries = Groups.of(cells.withColumn("rainfall_mm", finite("rainfall_mm")), *CELL)
-    series = deliveries.map(lambda rows: latest(rows, [*CELL, "obs_time"], RAIN_RANKING))
+    series = deliveries.gathered().map(lambda rows: latest(rows, [*CELL, "obs_time"], RAIN_RANKING))
     labelled = with_flood_labels(with_trailing_sums(series, "obs_time")).rows
     return labelled.groupBy(*CELL).agg(
         F.count("*").alias("n_steps"),

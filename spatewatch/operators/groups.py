@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spatewatch.limits import broadcast_if_small, cores, max_group_rows
+from spatewatch.limits import broadcast_if_small, max_broadcast_rows, max_group_rows, shuffle_tasks
 from spatewatch.storage.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -28,17 +28,21 @@ class Groups:
     """Rows grouped by ``keys``, with the groups too large for one task kept apart."""
 
     keys: tuple[str, ...]
-    ordinary: DataFrame | None
+    ordinary: DataFrame
     oversized: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
         """Groups of unknown size. Runs one pre-aggregated count to find the oversized ones."""
+        spark = rows.sparkSession
         sizes = rows.groupBy(*keys).count()
-        large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
-        if large.isEmpty():
+        large = sizes.where(F.col("count") > max_group_rows(spark)).select(*keys)
+        found = large.limit(max_broadcast_rows(spark) + 1).toArrow()
+        if not found.num_rows:
             return cls(keys, rows, None)
-        large = _lookup_table(large, "oversized-keys")
+        if found.num_rows <= max_broadcast_rows(spark):
+            large = spark.createDataFrame(found)
+        large = broadcast_if_small(large, found.num_rows)
         ordinary = rows.join(large, list(keys), "left_anti").select(*rows.columns)
         return cls(keys, ordinary, rows.join(large, list(keys), "left_semi"))
 
@@ -47,22 +51,24 @@ class Groups:
         """Groups known to be small, such as a series with one row per calendar day."""
         return cls(keys, rows, None)
 
-    @classmethod
-    def pooled(cls, rows: DataFrame, *keys: str) -> Groups:
-        """A few groups that each grow with the data, so that all of them are sliced."""
-        return cls(keys, None, rows)
-
     @property
     def rows(self) -> DataFrame:
         """All rows as one table."""
-        if self.ordinary is None or self.oversized is None:
-            return self.oversized if self.ordinary is None else self.ordinary
+        if self.oversized is None:
+            return self.ordinary
         return self.ordinary.unionByName(self.oversized)
 
     def map(self, step: Step) -> Groups:
         """Apply a step that keeps the keys and does not enlarge any group."""
         return self._branch(step, step)
 
+    def gathered(self) -> Groups:
+        """Shuffle ordinary groups together now, so that aggregates within them need no shuffle.
+
+        Oversized groups stay spread out, and are pre-aggregated where they lie.
+        """
+        return replace(self, ordinary=self.ordinary.repartition(*self.keys))
+
     def with_lookback(self, order: Sequence[str], reach: int, columns: WindowColumns) -> Groups:
         """Add window columns that see the row and at most ``reach`` rows before it."""
         return self._branch(
@@ -98,11 +104,8 @@ class Groups:
         )
 
     def _branch(self, whole: Step, sliced: Step) -> Groups:
-        return replace(
-            self,
-            ordinary=None if self.ordinary is None else whole(self.ordinary),
-            oversized=None if self.oversized is None else sliced(self.oversized),
-        )
+        oversized = None if self.oversized is None else sliced(self.oversized)
+        return replace(self, ordinary=whole(self.ordinary), oversized=oversized)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -116,12 +119,16 @@ def _lookup_table(rows: DataFrame, name: str) -> DataFrame:
 
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which rises with the order. Writing it down fixes the sampled ranges."""
-    spark = rows.sparkSession
-    n_slices = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_slices = shuffle_tasks(rows.sparkSession)
     ranged = rows.repartitionByRange(n_slices, *keys, *map(F.asc_nulls_last, order))
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing would give some tasks several slices and others none."""
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), "_slice")
+
+
 def _sliced_lookback(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, columns: WindowColumns
 ) -> DataFrame:
@@ -139,8 +146,7 @@ def _sliced_lookback(
         *numbered.columns, F.explode("_borrowers").alias("_slice"), F.lit(True).alias("_lent")
     )
     return (
-        sliced.withColumn("_lent", F.lit(False))
-        .unionByName(lent)
+        _task_per_slice(sliced.withColumn("_lent", F.lit(False)).unionByName(lent))
         .withColumns(columns(_window([*keys, "_slice"], order)))
         .where(~F.col("_lent"))
         .drop("_row", "_slice", "_lent")
@@ -161,7 +167,8 @@ def _sliced_running_totals(
     )
     so_far = _window([*keys, "_slice"], order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in counts}
-    return sliced.join(carried, [*keys, "_slice"]).withColumns(running).drop("_slice")
+    started = sliced.join(_lookup_table(carried, "slice-totals"), [*keys, "_slice"])
+    return _task_per_slice(started).withColumns(running).drop("_slice")
 
 
 def _sliced_percentile(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.defaults import HEAVY_RAIN_MM
-from spatewatch.functions.parsing import finite
+from spatewatch.functions.numbers import finite
 from spatewatch.functions.periods import month_label, month_start
 from spatewatch.operators.components import numbered_nodes, with_components
 

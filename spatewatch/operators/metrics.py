@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatewatch.defaults import DECISION_CUT
-from spatewatch.functions.parsing import indicator
+from spatewatch.functions.numbers import indicator
 from spatewatch.operators.groups import Groups
 
 CUT_PERCENTS = range(5, 100, 5)

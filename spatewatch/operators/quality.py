@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import finite, strict_date
+from spatewatch.functions.numbers import finite
+from spatewatch.functions.parsing import strict_date
 from spatewatch.functions.periods import Period
 from spatewatch.operators.groups import Groups
 from spatewatch.operators.rainfall import REGION_DAY, SUM_REACH
@@ -17,6 +18,11 @@ SUM_TOLERANCE_MM = 1e-6
 
 def audit_series(deliveries: DataFrame, regions: DataFrame) -> DataFrame:
     """Per region, watched or delivering: its bad dates, repeats, gaps, blanks and late rows."""
+    findings = Groups.of(deliveries, "region_id").gathered().map(_findings).rows
+    return findings.join(regions.select("region_id"), "region_id", "full").fillna(0)
+
+
+def _findings(deliveries: DataFrame) -> DataFrame:
     late = F.datediff(F.to_date("received_at"), "obs_date") > DAYS_TO_DELIVER
     days = (
         deliveries.withColumn("obs_date", strict_date("obs_date"))
@@ -29,7 +35,7 @@ def audit_series(deliveries: DataFrame, regions: DataFrame) -> DataFrame:
     )
     previous = F.lag("obs_date").over(Window.partitionBy("region_id").orderBy("obs_date"))
     dated = F.col("obs_date").isNotNull()
-    findings = (
+    return (
         days.withColumn("gap", (F.datediff("obs_date", previous) - 1).cast("bigint"))
         .groupBy("region_id")
         .agg(
@@ -45,7 +51,6 @@ def audit_series(deliveries: DataFrame, regions: DataFrame) -> DataFrame:
             F.sum("n_late").alias("late_rows"),
         )
     )
-    return findings.join(regions.select("region_id"), "region_id", "full").fillna(0)
 
 
 def reconcile_with_grid(matched_cells: DataFrame, rain: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spatewatch.defaults import FLOOD_QUANTILE, SUM_LENGTHS
-from spatewatch.functions.parsing import finite, indicator, strict_date
+from spatewatch.functions.numbers import finite, indicator
+from spatewatch.functions.parsing import strict_date, with_parsed
 from spatewatch.functions.periods import Period
 from spatewatch.operators.groups import Groups
 from spatewatch.operators.versions import latest
@@ -27,8 +28,8 @@ def dated_rain(deliveries: DataFrame, period: Period | None = None) -> DataFrame
     """The deliveries with a valid date, typed, with non-finite rainfall as null."""
     if period:
         deliveries = deliveries.where(period.holds_text("obs_date"))
-    typed = {"obs_date": strict_date("obs_date"), "rainfall_mm": finite("rainfall_mm")}
-    return deliveries.withColumns(typed).where(F.col("obs_date").isNotNull())
+    dated = with_parsed(deliveries, {"obs_date": strict_date("obs_date")})
+    return dated.dropna(subset="obs_date").withColumn("rainfall_mm", finite("rainfall_mm"))
 
 
 def misdated_rain(deliveries: DataFrame) -> DataFrame:
@@ -41,6 +42,11 @@ def current_rain(rain: DataFrame) -> DataFrame:
     return latest(rain, REGION_DAY, RAIN_RANKING)
 
 
+def current_series(rain: DataFrame) -> Groups:
+    """``current_rain`` by region, laid out so that windows over it need no further shuffle."""
+    return Groups.of(rain, "region_id").gathered().map(current_rain)
+
+
 def first_days(rain: DataFrame, n_rows: int = 5) -> DataFrame:
     """The first rows of each region's series. Spark cuts each group down before the shuffle."""
     in_order = Window.partitionBy("region_id").orderBy("obs_date", F.asc_nulls_last("rainfall_mm"))
@@ -106,12 +112,15 @@ def threshold_summary(labelled: DataFrame) -> DataFrame:
 
 def calendar_day_sums(rain: DataFrame) -> DataFrame:
     """Totals over calendar days: corrections are applied and absent dates get an empty row."""
+    return current_series(rain).map(_sums_on_full_calendar).rows
+
+
+def _sums_on_full_calendar(days: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("region_id").orderBy("obs_date")
     last_covered = F.coalesce(F.date_sub(F.lead("obs_date").over(by_date), 1), "obs_date")
     reported = F.col("days_since_report") == 0
     calendar = (
-        current_rain(rain)
-        .withColumn("covered", F.sequence("obs_date", last_covered))
+        days.withColumn("covered", F.sequence("obs_date", last_covered))
         .select(
             "region_id", "rainfall_mm", F.posexplode("covered").alias("days_since_report", "day")
         )

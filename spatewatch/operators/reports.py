@@ -21,7 +21,7 @@ from spatewatch.functions.hazards import (
     outlook_status,
     per_hazard,
 )
-from spatewatch.functions.parsing import finite
+from spatewatch.functions.numbers import finite
 from spatewatch.functions.periods import Period, month_start
 from spatewatch.operators.rainfall import REGION_DAY
 

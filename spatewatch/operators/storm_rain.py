@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.functions.geo import great_circle_km, space_cube
-from spatewatch.functions.parsing import finite
+from spatewatch.functions.numbers import finite
+from spatewatch.functions.periods import month_start
 from spatewatch.limits import broadcast_if_small
-from spatewatch.operators.rainfall import REGION_DAY
 from spatewatch.operators.storms import with_storms
 from spatewatch.storage.scratch import materialize
 
@@ -17,17 +17,28 @@ CUBE = ["cube_x", "cube_y", "cube_z"]
 
 
 def regional_impacts(matched_points: DataFrame, rain: DataFrame) -> DataFrame:
-    """Per region and storm: when it was there, its peak wind and the rain during its stay."""
+    """Per region and storm: when it was there, its peak wind and the rain during its stay.
+
+    Stays meet days in an equi-join on region and month, so even a stay of years stays cheap.
+    """
     day = F.to_date("iso_time")
     stays = matched_points.groupBy("region_id", "sid").agg(
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
         F.max("wind").alias("peak_wind"),
     )
-    daily = rain.groupBy(*REGION_DAY).agg(F.avg("rainfall_mm").alias("rainfall_mm"))
+    months = F.sequence(month_start("first_date"), "last_date", F.expr("INTERVAL 1 MONTH"))
+    daily = rain.groupBy(F.col("region_id").alias("rain_region"), "obs_date").agg(
+        F.avg("rainfall_mm").alias("rainfall_mm")
+    )
+    during_stay = [
+        F.col("rain_region") == F.col("region_id"),
+        month_start("obs_date") == F.col("month"),
+        F.col("obs_date").between(F.col("first_date"), F.col("last_date")),
+    ]
     return (
-        stays.withColumn("obs_date", F.explode(F.sequence("first_date", "last_date")))
-        .join(daily, REGION_DAY, "left")
+        stays.withColumn("month", F.explode(months))
+        .join(daily.hint("merge"), during_stay, "left")
         .groupBy(*stays.columns)
         .agg(F.count("rainfall_mm").alias("rain_dates"), F.sum("rainfall_mm").alias("rainfall_mm"))
     )
@@ -38,18 +49,17 @@ def rain_footprints(
 ) -> DataFrame:
     """Per storm and date, the rain on the cells within ``radius_km`` of that day's points.
 
-    Points and cells meet in an equi-join on the date and a cube of space. Cells in cubes that
-    no storm came near are dropped before they are averaged.
+    Points and cells meet in an equi-join on the date and a cube of space. Points on dates that
+    the grid lacks are dropped first, and so are cells in cubes that no storm came near.
     """
     place = ["obs_date", *CUBE]
+    cells = cells.withColumn("obs_date", F.to_date("obs_time"))
+    # The calendar bounds this broadcast: one row per date.
+    grid_dates = F.broadcast(cells.select("obs_date").distinct())
     fixes = materialize(
-        points.select(
-            "sid",
-            F.to_date("iso_time").alias("obs_date"),
-            F.col("lat").alias("storm_lat"),
-            F.col("lon").alias("storm_lon"),
-        )
+        points.selectExpr("sid", "date(iso_time) obs_date", "lat storm_lat", "lon storm_lon")
         .dropna()
+        .join(grid_dates, "obs_date", "left_semi")
         .distinct(),
         "storm-fixes",
     )
@@ -59,19 +69,18 @@ def rain_footprints(
         *fixes.columns,
         *[(home[axis] + F.col("step")[axis]).alias(name) for axis, name in enumerate(CUBE)],
     )
-    stormy = broadcast_if_small(reach.select(*place).distinct(), len(steps) * fixes.count())
+    n_reached = len(steps) * fixes.count()
 
     cell_days = (
         cells.where(finite("rainfall_mm").isNotNull())
-        .withColumn("obs_date", F.to_date("obs_time"))
         .withColumns(dict(zip(CUBE, space_cube(F.col("lat"), F.col("lon"), radius_km))))
-        .join(stormy, place, "left_semi")
+        .join(broadcast_if_small(reach.select(*place).distinct(), n_reached), place, "left_semi")
         .groupBy(*place, "lat", "lon")
         .agg(F.avg("rainfall_mm").alias("cell_mm"))
     )
     distance = great_circle_km(*map(F.col, ["storm_lat", "storm_lon", "lat", "lon"]))
     return (
-        cell_days.join(reach, place)
+        cell_days.join(broadcast_if_small(reach, n_reached), place)
         .where(distance <= radius_km)
         .groupBy("sid", "obs_date", "lat", "lon")
         .agg(F.max("cell_mm").alias("cell_mm"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from spatewatch.defaults import CALM_PRESSURE, CALM_WIND
 from spatewatch.functions.geo import great_circle_km
-from spatewatch.functions.parsing import decimal, indicator, strict_time, trimmed
+from spatewatch.functions.numbers import indicator
+from spatewatch.functions.parsing import decimal, strict_time, trimmed, with_parsed
 from spatewatch.functions.periods import Period
 from spatewatch.operators.boxes import BoxIndex, track_boxes
 from spatewatch.operators.groups import Groups
@@ -22,17 +23,15 @@ def typed_points(tracks: DataFrame, period: Period | None = None) -> DataFrame:
     """The lines with a valid time, typed. Unreadable numbers are null; other columns stay."""
     if period:
         tracks = tracks.where(period.holds_text("iso_time"))
-    typed = {
+    fix = {"iso_time": strict_time("iso_time"), "lat": decimal("lat"), "lon": decimal("lon")}
+    details = {
         "sid": trimmed("sid"),
         "basin": trimmed("basin"),
-        "iso_time": strict_time("iso_time"),
-        "lat": decimal("lat"),
-        "lon": decimal("lon"),
         "wind": decimal("wmo_wind"),
         "pressure": decimal("wmo_pres"),
     }
-    points = tracks.withColumns(typed).drop("wmo_wind", "wmo_pres")
-    return points.where(F.col("iso_time").isNotNull())
+    timed = with_parsed(tracks, fix).dropna(subset="iso_time")
+    return timed.withColumns(details).drop("wmo_wind", "wmo_pres")
 
 
 def named_points(tracks: DataFrame) -> DataFrame:

@@ -6,10 +6,14 @@ SELECT * FROM (
       AND isfinite(try_cast(lat AS DOUBLE)) THEN try_cast(lat AS DOUBLE) END AS lat,
     CASE WHEN regexp_full_match(lon, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
       AND isfinite(try_cast(lon AS DOUBLE)) THEN try_cast(lon AS DOUBLE) END AS lon,
-    coalesce(CASE WHEN regexp_full_match(wind, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-      AND isfinite(try_cast(wind AS DOUBLE)) THEN try_cast(wind AS DOUBLE) END, 0) AS wind,
-    coalesce(CASE WHEN regexp_full_match(pressure, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-      AND isfinite(try_cast(pressure AS DOUBLE)) THEN try_cast(pressure AS DOUBLE) END, 1013) AS pressure,
+    coalesce(
+      CASE WHEN regexp_full_match(wind, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+      AND isfinite(try_cast(wind AS DOUBLE)) THEN try_cast(wind AS DOUBLE) END,
+      0) AS wind,
+    coalesce(
+      CASE WHEN regexp_full_match(pressure, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+      AND isfinite(try_cast(pressure AS DOUBLE)) THEN try_cast(pressure AS DOUBLE) END,
+      1013) AS pressure,
     nullif(trim(basin, ' '), '') AS basin
   FROM (
     SELECT file_id,
@@ -20,5 +24,6 @@ SELECT * FROM (
       fields[list_position(names, 'WMO_WIND')] AS wind,
       fields[list_position(names, 'WMO_PRES')] AS pressure,
       fields[list_position(names, 'BASIN')] AS basin
-    FROM (SELECT file_id, names, unnest(lines[2:]) AS fields FROM track_headers WHERE missing = [])))
+    FROM (
+      SELECT file_id, names, unnest(lines[2:]) AS fields FROM track_headers WHERE missing = [])))
 WHERE iso_time IS NOT NULL

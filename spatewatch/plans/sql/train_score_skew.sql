@@ -1,5 +1,6 @@
 WITH numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY region_id ORDER BY obs_date, rainfall_mm NULLS LAST) AS n
+  SELECT *,
+    row_number() OVER (PARTITION BY region_id ORDER BY obs_date, rainfall_mm NULLS LAST) AS n
   FROM valid_rain),
 sums AS (
   SELECT region_id, obs_date,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spatewatch.defaults import HOME_REGION
 from spatewatch.functions import csv_text
-from spatewatch.functions.parsing import decimal, strict_date
+from spatewatch.functions.parsing import decimal, strict_date, with_parsed
 from spatewatch.limits import spread
 from spatewatch.storage.files import SharedPath
 
@@ -117,13 +117,12 @@ def _records(
     kept = [name for name in opened.columns if name not in ("lines", "header")]
     explode = F.explode_outer if keep_empty_files else F.explode
     body = F.slice("lines", 2, F.array_size("lines"))
-    named_fields = [
-        csv_text.field_at("fields", F.col("positions")[at]).alias(name)
-        for at, name in enumerate(columns.values())
-    ]
-    return (
+    split = (
         opened.withColumn("positions", csv_text.positions_of(columns, "header"))
         .select(*kept, "positions", explode(body).alias("line"))
         .withColumn("fields", csv_text.raw_fields("line"))
-        .select(*kept, "line", *named_fields)
     )
+    names = list(columns.values())
+    raw = {name: F.get("fields", F.col("positions")[at] - 1) for at, name in enumerate(names)}
+    unquoted = [csv_text.unquoted(F.col(name)).alias(name) for name in names]
+    return with_parsed(split, raw).select(*kept, "line", *unquoted)

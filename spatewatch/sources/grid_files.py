@@ -5,6 +5,7 @@ spreads them over tasks, and each task decodes its files straight into Arrow bat
 """
 
 from collections.abc import Iterator
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -25,8 +26,11 @@ CATALOG_SCHEMA = """
     file_id bigint, file_path string, status string, reason string, rain_variable string,
     n_steps bigint, n_cells bigint, first_time timestamp_ntz, last_time timestamp_ntz"""
 
-# South, north, west and east of a window that keeps every cell.
-EVERYWHERE = (-np.inf, np.inf, -np.inf, np.inf)
+CELLS_PER_BATCH = 50_000
+
+# South, north, west and east, in degrees.
+Bounds = tuple[float, float, float, float]
+EVERYWHERE: Bounds = (-np.inf, np.inf, -np.inf, np.inf)
 
 
 def read_grid_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,14 +71,12 @@ def rejected(entries: DataFrame) -> DataFrame:
 
 
 def decode_cells(
-    files: DataFrame,
-    period: Period | None = None,
-    extent: tuple[float, float, float, float] = EVERYWHERE,
+    files: DataFrame, period: Period | None = None, extent: Bounds = EVERYWHERE
 ) -> DataFrame:
     """One row per readable file, time step and cell; missing values are null.
 
     Spark cannot push a filter into Python, so the decoder takes the period and the extent
-    (south, north, west, east) and never unpacks what lies outside them.
+    and never unpacks what lies outside them.
     """
     days = (period.first, period.day_after) if period else None
     decode = partial(_decode, days=days, extent=tuple(extent))
@@ -119,28 +121,40 @@ def _coverage(content: bytes) -> dict[str, object]:
 
 
 def _decode(
-    batches: Iterator[pa.RecordBatch], days: tuple | None, extent: tuple
+    batches: Iterator[pa.RecordBatch], days: tuple[date, date] | None, extent: Bounds
 ) -> Iterator[pa.RecordBatch]:
-    south, north, west, east = extent
+    """Decode files, pooling the cells of small ones because each batch has a fixed cost."""
+    pooled, n_pooled = [], 0
     for batch in batches:
         for file_id, _, content in _each_file(batch):
-            try:
-                grid = RainGrid.open(content)
-            except RejectedFile:
-                continue
-            steps = np.arange(grid.times.size)
-            if days:
-                start, stop = map(np.datetime64, days)
-                steps = steps[(grid.times >= start) & (grid.times < stop)]
-            rows = np.flatnonzero((grid.lats >= south) & (grid.lats <= north))
-            columns = np.flatnonzero((grid.lons >= west) & (grid.lons <= east))
-            for times, lats, lons, rainfall in grid.cells(steps, rows, columns):
-                yield pa.record_batch(
-                    {
-                        "file_id": np.full(times.size, file_id, np.int64),
-                        "obs_time": times,
-                        "lat": lats,
-                        "lon": lons,
-                        "rainfall_mm": pa.array(rainfall, mask=~np.isfinite(rainfall)),
-                    }
-                )
+            for block in _cell_blocks(content, days, extent):
+                pooled.append((np.full(block[0].size, file_id, np.int64), *block))
+                n_pooled += block[0].size
+                if n_pooled >= CELLS_PER_BATCH:
+                    yield _as_batch(pooled)
+                    pooled, n_pooled = [], 0
+    if pooled:
+        yield _as_batch(pooled)
+
+
+def _cell_blocks(
+    content: bytes, days: tuple[date, date] | None, extent: Bounds
+) -> Iterator[tuple[np.ndarray, ...]]:
+    try:
+        grid = RainGrid.open(content)
+    except RejectedFile:
+        return
+    south, north, west, east = extent
+    steps = np.arange(grid.times.size)
+    if days:
+        start, stop = map(np.datetime64, days)
+        steps = steps[(grid.times >= start) & (grid.times < stop)]
+    rows = np.flatnonzero((grid.lats >= south) & (grid.lats <= north))
+    columns = np.flatnonzero((grid.lons >= west) & (grid.lons <= east))
+    yield from grid.cells(steps, rows, columns)
+
+
+def _as_batch(blocks: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    *place, rainfall = map(np.concatenate, zip(*blocks))
+    columns = [*place, pa.array(rainfall, mask=~np.isfinite(rainfall))]
+    return pa.record_batch(columns, ["file_id", "obs_time", "lat", "lon", "rainfall_mm"])

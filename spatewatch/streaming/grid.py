@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import finite
+from spatewatch.functions.numbers import finite
 from spatewatch.operators.grid import REGION_STEP, rain_index
 from spatewatch.sources.tables import SCHEMAS
 from spatewatch.storage.dated_table import DatedTable

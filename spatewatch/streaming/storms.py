@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import indicator
+from spatewatch.functions.numbers import indicator
 from spatewatch.operators.rainfall import RAIN_RANKING, REGION_DAY, dated_rain
 from spatewatch.operators.storms import clean_points, track_index, with_calm_defaults
 from spatewatch.operators.versions import latest

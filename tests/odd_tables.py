@@ -32,6 +32,7 @@ PLACES = [(15.0, 75.0)] * 4 + [
     (89.9, 10.0),
     (89.9, -170.0),
 ]
+FIRST_DAYS = [date(2018, 12, 26), date(2023, 12, 24), date(2023, 12, 30), date(2024, 7, 12)]
 AMOUNTS = [0.0, 0.0, 0.25, 1.5, 7.75, 29.75, 30.0, 64.5, -2.0, None, nan, inf, -inf]
 PROBABILITIES = [0.0, 0.05, 0.3, 0.5, 0.7, 0.715, 0.725, 0.875, 0.9, 1.0, None, nan, inf]
 BAD_DATES = [None, "", "2021-02-30", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01"]
@@ -69,8 +70,7 @@ def odd_tables() -> dict[str, list]:
         return pick([1, 1, 1, 2, 3, 4, 5, 99])
 
     def day() -> date:
-        start = pick([date(2018, 12, 26), date(2023, 12, 24), date(2023, 12, 30), date(2024, 7, 12)])
-        return start + timedelta(days=rng.randrange(12))
+        return pick(FIRST_DAYS) + timedelta(days=rng.randrange(12))
 
     def time(hours: list[int]) -> datetime:
         return datetime.combine(day(), datetime.min.time()) + timedelta(hours=pick(hours))

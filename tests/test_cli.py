@@ -9,8 +9,10 @@ from spatewatch.sources.tables import read_table, table_path
 from spatewatch.streaming.risk import MonthlyRiskStream
 from tests.support import assert_same_rows, stated, tuples
 
+COMMANDS = core.COMMANDS + tables.COMMANDS + analysis.COMMANDS
 
-@pytest.mark.parametrize("name", [c.name for c in core.COMMANDS + tables.COMMANDS + analysis.COMMANDS])
+
+@pytest.mark.parametrize("name", [command.name for command in COMMANDS])
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as stop:
         main([name, "--help"])

@@ -65,7 +65,7 @@ def test_a_folder_without_rows_or_a_missing_one_fails(spark, tmp_path):
 
 
 def test_track_headers_are_trimmed_and_missing_columns_named(spark, tmp_path):
-    good = " SID , LAT ,LON,ISO_TIME,WMO_WIND,WMO_PRES,BASIN\nA,15,75,2024-01-01 00:00:00, ,990,NA\n"
+    good = " SID , LAT ,LON,ISO_TIME,WMO_WIND,WMO_PRES,BASIN\nA,15,75,2024-01-01 00:00:00, ,990,NA"
     write_files(tmp_path, {"good.csv": good, "bad.csv": "SID,ISO_TIME,lat,LON,WMO_WIND,WMO_PRES\n"})
     tracks = csv_tables.read_tracks(spark, str(tmp_path / "good.csv"))
     assert tuples(tracks, "sid", "lat", "wmo_wind", "basin") == [("A", "15", " ", "NA")]
@@ -75,7 +75,11 @@ def test_track_headers_are_trimmed_and_missing_columns_named(spark, tmp_path):
 
 def test_export_loses_nothing_and_replaces_only_the_years_written(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
-    kept = [(1, date(2023, 1, 1), 0.1 + 0.2), (1, date(2023, 1, 2), None), (2, date(2023, 1, 1), 5e-324)]
+    kept = [
+        (1, date(2023, 1, 1), 0.1 + 0.2),
+        (1, date(2023, 1, 2), None),
+        (2, date(2023, 1, 1), 5e-324),
+    ]
     first = frame(spark, [(1, date(2024, 1, 1), 1.0), *reversed(kept)], RAIN)
     path = csv_tables.write_yearly_rain(output, "rain", first)
     csv_tables.write_yearly_rain(output, "rain", frame(spark, [(3, date(2024, 5, 5), 2.0)], RAIN))

@@ -40,7 +40,8 @@ def test_failures_are_logged_and_only_they_are_sent_again(spark, tmp_path, caplo
     assert "2 of 3 alerts failed" in caplog.text
 
     logged = deliver_alerts(predictions, regions, log_dir, working)
-    assert tuples(logged, "alert_id", "status") == [(f"{r}:2024-07-01:flood", "sent") for r in TOPICS]
+    all_sent = [(f"{region}:2024-07-01:flood", "sent") for region in TOPICS]
+    assert tuples(logged, "alert_id", "status") == all_sent
     assert sorted(file.stem for file in received.iterdir()) == ["hangs", "refuses", "works"]
     messages = {file.read_bytes().decode("utf-8") for file in received.iterdir()}
     assert messages == {"⚠️ Flood Risk High on 2024-07-01 — Probability: 0.80"}

@@ -21,7 +21,8 @@ LABELS = ["region_id", "obs_date", "rain7d", "flooded"]
 
 def labels_of(data_dir, condition):
     columns = "region_id, obs_date, rain7d, coalesce(flooded, 0) AS flooded"
-    return run_sql(data_dir, f"SELECT {columns} FROM ({statements()['flood_labels']}) WHERE {condition}")
+    labelled = statements()["flood_labels"]
+    return run_sql(data_dir, f"SELECT {columns} FROM ({labelled}) WHERE {condition}")
 
 
 def cyclone_inputs(spark, data_dir):
@@ -36,7 +37,8 @@ def test_flood_training_holds_out_a_fifth_and_learns_the_threshold(spark, tiny_d
     assert len(held_out) == -(-len(rows) // 5)
     assert abs(held_out.flooded.sum() - len(held_out) * rows.flooded.mean()) < 1
     assert (rows.predicted == (rows.probability > 0.5)).all()
-    assert auc(held_out.flooded, held_out.probability) > auc(held_out.flooded, held_out.rain7d) - 0.02
+    floods = held_out.flooded
+    assert auc(floods, held_out.probability) > auc(floods, held_out.rain7d) - 0.02
 
 
 def test_cyclone_training_returns_each_odd_example_once(spark, odd_dir):

@@ -39,7 +39,11 @@ def test_sums_count_rows_across_gaps_and_years_and_skip_nulls(spark):
     assert [row[1] for row in tuples(summed, "obs_date", "rain3d")] == [None, 1, 1, 3, 2, 2, None]
 
 
-@pytest.mark.parametrize("grouping", [Groups.bounded, Groups.pooled])
+def all_sliced(rows, key):
+    return Groups((key,), ordinary=rows.limit(0), oversized=rows)
+
+
+@pytest.mark.parametrize("grouping", [Groups.bounded, all_sliced])
 def test_percentiles_interpolate_and_ties_stay_exact(spark, grouping):
     values = [(1, float(n)) for n in range(1, 11)] + [(2, 0.1)] * 10 + [(3, None), (4, 5.0)]
     groups = grouping(frame(spark, values, "key int, value double"), "key")
@@ -66,7 +70,7 @@ def test_running_totals_do_not_depend_on_slicing(spark):
     rows = spark.range(500).selectExpr("id % 3 AS key", "id", "id % 7 AS n")
     whole, sliced = (
         grouping(rows, "key").with_running_totals(["id"], "n").rows
-        for grouping in (Groups.bounded, Groups.pooled)
+        for grouping in (Groups.bounded, all_sliced)
     )
     assert_same_rows(sliced, whole)
 

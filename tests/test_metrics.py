@@ -94,7 +94,8 @@ def test_pooled_thresholds_of_nothing_are_null(spark, empty_dir):
 def test_wet_cell_quantiles_are_near_their_ranks(spark, data_dir):
     wet = """
         SELECT grid_id, date_trunc('month', obs_time)::DATE AS month, list(rainfall_mm) AS amounts
-        FROM rain_cells WHERE isfinite(rainfall_mm) AND rainfall_mm > 0 GROUP BY ALL ORDER BY 1, 2"""
+        FROM rain_cells WHERE isfinite(rainfall_mm) AND rainfall_mm > 0
+        GROUP BY ALL ORDER BY 1, 2"""
     found = tuples(grid.approx_grid_rain_quantiles(spark, data_dir))
     for row, exact in zip(found, run_sql(data_dir, wet).to_pylist(), strict=True):
         amounts = exact["amounts"]

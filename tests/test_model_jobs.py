@@ -1,6 +1,6 @@
 """From CSV files to alerts through the command line, for one region that the test makes up."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ def home(spark, tmp_path_factory):
     scored = amounts[days.year == 2024]
     (folder / "2024.nc").write_bytes(netcdf_bytes(rain_grid(scored[:, None, None], range(366))))
 
-    stormy = [date(year, 10, 1) + timedelta(days=n) for year in range(2021, 2025) for n in range(15)]
+    stormy = [date(year, 10, day) for year in range(2021, 2025) for day in range(1, 16)]
     lines = [f"A,{day} 06:00:00,15,72,60,980,NI" for day in stormy]
     far_away = "B,2024-02-01 00:00:00,5,90,60,980,NI"
     header = ["SID, ISO_TIME ,LAT,LON,WMO_WIND,WMO_PRES,BASIN", " , ,deg,deg,kts,mb, "]

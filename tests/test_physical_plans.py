@@ -32,8 +32,9 @@ def count(node, text):
         ("flood_thresholds", 1),
         ("storm_catalog", 1),
         ("class_report", 1),
+        ("calendar_day_rain_sums", 1),
+        ("cell_flood_thresholds", 1),
         ("flood_days_monthly", 2),
-        ("calendar_day_rain_sums", 2),
         ("flood_warning_lead_time", 2),
     ],
 )

@@ -21,7 +21,8 @@ def test_a_blank_reading_lifts_the_pressure_and_still_flags_the_day(spark):
         {"iso_time": f"{day(n)} 03:00:00", "lat": "15", "lon": "71", "wmo_wind": w, "wmo_pres": p}
         for n, w, p in readings
     ]
-    days = storms.regional_storm_days(frame(spark, lines, "storm_tracks"), read_regions(spark, None))
+    tracks = frame(spark, lines, "storm_tracks")
+    days = storms.regional_storm_days(tracks, read_regions(spark, None))
     rain = frame(spark, [(1, day(n)) for n in range(4)], "region_id bigint, obs_date date")
     assert [row[2:] for row in tuples(storms.with_storms(rain, days))] == [
         (55, 990, 1),

@@ -57,7 +57,10 @@ def test_matching_equals_brute_force(spark, sizes):
     boxes = random_boxes(80, sizes)
     points = [(y / 8, x / 8) for y in range(-26, 26) for x in range(-26, 26)] + [(9e5, 9e5)]
     expected = [
-        (box[0], lat, lon) for box in boxes for lat, lon in points if touch(box, (0, lat, lat, lon, lon))
+        (region, lat, lon)
+        for region, south, north, west, east in boxes
+        for lat, lon in points
+        if south <= lat <= north and west <= lon <= east
     ]
     index = BoxIndex.of(frame(spark, boxes, BOXES))
     matched = index.match(frame(spark, [*points, (None, 0.0)], POINTS))
@@ -123,7 +126,8 @@ def test_heavy_rain_systems_equal_a_flood_fill(spark, request, folder):
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 def test_flood_events_equal_a_flood_fill(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    boxes = rows_of(data_dir, "SELECT region_id, lat_min, lat_max, lon_min, lon_max FROM watch_regions")
+    edges = "SELECT region_id, lat_min, lat_max, lon_min, lon_max FROM watch_regions"
+    boxes = rows_of(data_dir, edges)
     touching = {a[0]: [b[0] for b in boxes if touch(a, b)] for a in boxes}
     alerting = "SELECT obs_date, region_id FROM risk_scores WHERE flood_prob > 0.7"
     days = rows_of(data_dir, f"{alerting} AND isfinite(flood_prob)")

@@ -120,8 +120,12 @@ def test_a_late_point_joins_two_passages_across_a_year_end(spark, tmp_path):
     def point(time, wind):
         return {"iso_time": time, "lat": "15", "lon": "75", "wmo_wind": wind}
 
-    apart = [("2023-12-30 06:00:00", "30"), ("2024-01-01 06:00:00", "50"), ("2024-01-02 06:00:01", " ")]
-    batches = [[point(*reading) for reading in apart], [point("2023-12-31 06:00:00", "40")]]
+    apart = [
+        point("2023-12-30 06:00:00", "30"),
+        point("2024-01-01 06:00:00", "50"),
+        point("2024-01-02 06:00:01", " "),
+    ]
+    batches = [apart, [point("2023-12-31 06:00:00", "40")]]
     job = PassageStream(spark, tmp_path, read_regions(spark, None))
     assert tuples(job.catch_up(deliver(spark, tmp_path, "storm_tracks", batches))) == [
         (1, datetime(2023, 12, 30, 6), datetime(2024, 1, 1, 6), 3, 50),
