@@ -1,6 +1,7 @@
 """The commands that lead from rainfall grids to alerts and the dashboard."""
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,13 @@ from spatewatch.functions.periods import Period
 from spatewatch.jobs import extraction, full_run, prediction, training
 from spatewatch.jobs.dashboard import build_dashboard
 from spatewatch.models.forest import CYCLONE_FOREST, FLOOD_FOREST
+from spatewatch.operators.features import LOW_PRESSURE_FEATURES
 from spatewatch.sources.grid_files import read_grid_files
 from spatewatch.sources.tables import read_regions, read_table
 
 RAIN = path("--rain", "CSV file or folder with Date, Rainfall_mm and optionally region")
 TRACKS = path("--tracks", "CSV file or folder of storm tracks")
 TIMED = switch("--timed", "accept a time of day after the date in the rainfall files")
-LOWEST_PRESSURE = switch("--lowest-pressure", "use a day's minimum pressure, not its maximum")
 
 
 @command(
@@ -63,11 +64,13 @@ def train_flood(spark: SparkSession, args: Namespace) -> None:
     options.MODEL,
     options.TRAINING_YEARS,
     *options.FOREST_SIZE,
-    LOWEST_PRESSURE,
+    switch("--lowest-pressure", "learn from a day's minimum pressure, not its maximum"),
+    switch("--storms-anywhere", "count storms outside a region's track box too, as scoring does"),
     TIMED,
 )
 def train_cyclone(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save the cyclone classifier."""
+    spec = options.sized(CYCLONE_FOREST, args)
     training.train_cyclone(
         spark,
         args.rain,
@@ -75,9 +78,9 @@ def train_cyclone(spark: SparkSession, args: Namespace) -> None:
         read_regions(spark, args.regions),
         args.model,
         Period.of_years(*args.training_years),
-        lowest_pressure=args.lowest_pressure,
+        clip_storms=not args.storms_anywhere,
         timed=args.timed,
-        spec=options.sized(CYCLONE_FOREST, args),
+        spec=replace(spec, features=LOW_PRESSURE_FEATURES) if args.lowest_pressure else spec,
     )
 
 
@@ -91,7 +94,6 @@ def train_cyclone(spark: SparkSession, args: Namespace) -> None:
     options.REGIONS,
     *options.ALERTING,
     switch("--clip-storms", "count only storms in a region's track box, as training does"),
-    LOWEST_PRESSURE,
     TIMED,
 )
 def predict(spark: SparkSession, args: Namespace) -> None:
@@ -107,7 +109,6 @@ def predict(spark: SparkSession, args: Namespace) -> None:
         regions=read_regions(spark, args.regions),
         sender=options.sender(args),
         clip_storms=args.clip_storms,
-        lowest_pressure=args.lowest_pressure,
         timed=args.timed,
     )
 

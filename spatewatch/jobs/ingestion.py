@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spatewatch.limits import broadcast_if_small
 from spatewatch.operators.rainfall import dated_rain, misdated_rain
 from spatewatch.operators.storms import POINT_COLUMNS, clean_points
 from spatewatch.sources import delivered_csv, grid_files
@@ -24,14 +25,14 @@ def ingest_grid_files(files: DataFrame, table_dir: str) -> DataFrame:
     ledger = DatedTable(spark, f"{table_dir}/ledger", LEDGER_SCHEMA, "loaded_on")
     cells = DatedTable(spark, f"{table_dir}/cells", grid_files.CELL_SCHEMA, "obs_time", "year")
 
-    unknown = files.join(ledger.read(), "file_id", "left_anti")
+    unknown = files.join(_file_ids(ledger.read()), "file_id", "left_anti")
     entries = materialize(grid_files.catalog(unknown), "grid-catalog")
     OutputFolder(spark, table_dir).write("rejected_files", grid_files.rejected(entries))
     load = ledger.last_batch() + 1
     readable = entries.where(F.col("status") == "ok")
     ledger.append(readable.withColumns({"load": F.lit(load), "loaded_on": F.current_date()}), load)
 
-    due = ledger.read().where(F.col("load") > cells.last_batch())
+    due = _file_ids(ledger.read().where(F.col("load") > cells.last_batch()))
     cells.append(grid_files.decode_cells(files.join(due, "file_id", "left_semi")), load)
     return cells.read()
 
@@ -68,3 +69,8 @@ def ingest_track_files(files: DataFrame, output_dir: str) -> DataFrame:
     output.write("rejected_files", lacking.select("file_id", "file_name", "missing_columns"))
     points = clean_points(delivered_csv.track_lines(files))
     return output.write("storm_points", points.select("file_id", *POINT_COLUMNS, "basin"))
+
+
+def _file_ids(entries: DataFrame) -> DataFrame:
+    """Ledger entries for a join that, if they are few enough, leaves the files' bytes in place."""
+    return broadcast_if_small(entries.select("file_id"), entries.count())

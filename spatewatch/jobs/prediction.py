@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spatewatch.functions.hazards import FLOOD
 from spatewatch.functions.periods import Period
 from spatewatch.jobs.delivery import addressed
 from spatewatch.jobs.training import publish_scores
@@ -11,7 +10,7 @@ from spatewatch.operators import storms
 from spatewatch.operators.alerts import high_risks
 from spatewatch.operators.features import scoring_features
 from spatewatch.operators.metrics import accuracy
-from spatewatch.operators.rainfall import dated_rain
+from spatewatch.operators.rainfall import REGION_DAY, dated_rain
 from spatewatch.operators.reports import labelled_by_hazard, monthly_rollup
 from spatewatch.sources import csv_tables
 from spatewatch.sources.alert_sink import Sender, send_alerts
@@ -34,7 +33,6 @@ def predict(
     regions: DataFrame | None = None,
     sender: Sender | None = None,
     clip_storms: bool = False,
-    lowest_pressure: bool = False,
     timed: bool = False,
 ) -> DataFrame:
     """Write a year's daily and monthly predictions, alerts and accuracy; returns the days.
@@ -51,14 +49,13 @@ def predict(
         storm_days = storms.regional_storm_days(tracks, regions, period)
     else:
         storm_days = storms.storm_days_anywhere(tracks, period)
-    if lowest_pressure:
-        storm_days = storms.by_lowest_pressure(storm_days)
     rain = dated_rain(csv_tables.read_rain_deliveries(spark, rain_path, timed), period)
 
     models = RiskModels.load(spark, flood_model, cyclone_model)
     scored = models.score(scoring_features(rain.drop("file_name"), storm_days))
     scored = materialize(scored, "predictions")
-    daily = scored.drop(FLOOD.label)
+    inputs = dict.fromkeys([*models.flood.spec.features, *models.cyclone.spec.features])
+    daily = scored.select(*REGION_DAY, *inputs, "cyclone_flag", "flood_prob", "cyclone_prob")
 
     output = OutputFolder(spark, output_dir)
     publish_predictions(daily, output, year)

@@ -17,7 +17,7 @@ from spatewatch.models.classifiers import Trained, fit_cyclone_classifier, fit_f
 from spatewatch.models.forest import CYCLONE_FOREST, FLOOD_FOREST, ForestSpec
 from spatewatch.operators.metrics import class_report, roc_auc
 from spatewatch.operators.rainfall import dated_rain, misdated_rain, threshold_summary
-from spatewatch.operators.storms import by_lowest_pressure, regional_storm_days
+from spatewatch.operators.storms import regional_storm_days, storm_days_anywhere
 from spatewatch.sources.csv_tables import read_rain_deliveries, read_tracks
 from spatewatch.storage.outputs import OutputFolder
 from spatewatch.storage.scratch import materialize
@@ -56,18 +56,19 @@ def train_cyclone(
     model_path: str,
     period: Period = TRAINING_PERIOD,
     *,
-    lowest_pressure: bool = False,
+    clip_storms: bool = True,
     timed: bool = False,
     spec: ForestSpec = CYCLONE_FOREST,
 ) -> DataFrame:
     """Train, evaluate and save the cyclone classifier; returns every example with its score.
 
-    ``lowest_pressure`` takes a day's minimum pressure in place of its maximum; predictions must
-    then be made with the same choice.
+    A cyclone day has a storm point in the region's track box or, without ``clip_storms``, anywhere.
     """
-    storm_days = regional_storm_days(read_tracks(spark, tracks_path), regions, period)
-    if lowest_pressure:
-        storm_days = by_lowest_pressure(storm_days)
+    tracks = read_tracks(spark, tracks_path)
+    if clip_storms:
+        storm_days = regional_storm_days(tracks, regions, period)
+    else:
+        storm_days = storm_days_anywhere(tracks, period)
     reports = reports_of(spark, model_path)
     rain = _read_rain(spark, rain_dir, period, reports, strict=False, timed=timed)
     return _save_and_evaluate(spark, fit_cyclone_classifier(rain, storm_days, spec), model_path)

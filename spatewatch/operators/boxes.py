@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.functions.numbers import indicator
 from spatewatch.limits import broadcast_if_small, max_broadcast_rows
 from spatewatch.operators.groups import Groups
+from spatewatch.storage.scratch import materialize
 
 EDGES = ("south", "north", "west", "east")
 
@@ -111,15 +112,10 @@ def touching_links(nodes: DataFrame, boxes: DataFrame, within: Sequence[str]) ->
     listed. Each lane is swept from west to east instead, and a box is linked only to the
     earlier box that reaches furthest east.
     """
-    used = boxes.join(nodes, "region_id", "left_semi")
-    eastward = Window.partitionBy(*within, "tile", "lane").orderBy("west", "node")
-    earlier = eastward.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        nodes.join(_lanes(used), "region_id")
-        .withColumn("furthest", F.max(F.struct("east", "node")).over(earlier))
-        .where(F.col("furthest.east") >= F.col("west"))
-        .select(F.col("node").alias("src"), F.col("furthest.node").alias("dst"))
-    )
+    lanes = materialize(_lanes(boxes.join(nodes, "region_id", "left_semi")), "lanes")
+    in_lanes = Groups.of(nodes.join(lanes, "region_id"), *within, "tile", "lane")
+    swept = in_lanes.with_earlier_max(["west", "node"], "furthest", F.struct("east", "node")).rows
+    return swept.where("furthest.east >= west").selectExpr("node AS src", "furthest.node AS dst")
 
 
 def _lanes(boxes: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ RAIN_FEATURES = ("rainfall_mm", *SUM_COLUMNS)
 FLOOD_FEATURES = (*RAIN_FEATURES, "doy", "month")
 CYCLONE_FEATURES = (*RAIN_FEATURES, "wind", "pressure")
 
+# The same with the day's lowest pressure in place of its highest.
+LOW_PRESSURE_FEATURES = (*RAIN_FEATURES, "wind", "min_pressure")
+
 
 def flood_features(rain: DataFrame) -> DataFrame:
     """Rainfall, its trailing sums and the season, one row per row of rain."""

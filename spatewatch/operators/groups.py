@@ -90,6 +90,13 @@ class Groups:
             lambda rows: _sliced_running_totals(rows, self.keys, order, counts),
         )
 
+    def with_earlier_max(self, order: Sequence[str], name: str, value: Column) -> Groups:
+        """Add the greatest value among the rows before; the order must tell all rows apart."""
+        return self._branch(
+            lambda rows: rows.withColumn(name, F.max(value).over(_earlier(self.keys, order))),
+            lambda rows: _sliced_earlier_max(rows, self.keys, order, name, value),
+        )
+
     def with_percentile(self, name: str, value: Column, quantile: float) -> Groups:
         """Add the group's exact, linearly interpolated quantile of the non-null values."""
         whole_group = Window.partitionBy(*self.keys)
@@ -112,6 +119,10 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
 
 
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return _window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _lookup_table(rows: DataFrame, name: str) -> DataFrame:
     rows = materialize(rows, name)
     return broadcast_if_small(rows, rows.count())
@@ -157,7 +168,7 @@ def _sliced_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
     sliced = _slices(rows, keys, order)
-    earlier = _window(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier(keys, ["_slice"])
     subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in counts])
     carried = subtotals.select(
         *keys,
@@ -171,6 +182,17 @@ def _sliced_running_totals(
     return _task_per_slice(started).withColumns(running).drop("_slice")
 
 
+def _sliced_earlier_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
+) -> DataFrame:
+    sliced = _slices(rows, keys, order)
+    peaks = sliced.groupBy(*keys, "_slice").agg(F.max(value).alias(name))
+    carried = peaks.withColumn(name, F.max(name).over(_earlier(keys, ["_slice"])))
+    started = sliced.join(_lookup_table(carried, "slice-peaks"), [*keys, "_slice"])
+    in_slice = F.max(value).over(_earlier([*keys, "_slice"], order))
+    return _task_per_slice(started).withColumn(name, F.greatest(name, in_slice)).drop("_slice")
+
+
 def _sliced_percentile(
     rows: DataFrame, keys: Sequence[str], name: str, value: Column, quantile: float
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from spatewatch.operators.boxes import BoxIndex, track_boxes
 from spatewatch.operators.groups import Groups
 
 POINT_COLUMNS = ("sid", "iso_time", "lat", "lon", "wind", "pressure")
+CALM_READINGS = {"wind": CALM_WIND, "pressure": CALM_PRESSURE, "min_pressure": CALM_PRESSURE}
 
 
 def typed_points(tracks: DataFrame, period: Period | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def named_points(tracks: DataFrame) -> DataFrame:
 
 def with_calm_defaults(rows: DataFrame) -> DataFrame:
     """Read missing wind and pressure as calm weather."""
-    return rows.fillna({"wind": CALM_WIND, "pressure": CALM_PRESSURE})
+    return rows.fillna({name: calm for name, calm in CALM_READINGS.items() if name in rows.columns})
 
 
 def clean_points(tracks: DataFrame, period: Period | None = None) -> DataFrame:
@@ -57,8 +58,8 @@ def track_index(regions: DataFrame) -> BoxIndex:
 def storm_days(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per date with a point, over all storms.
 
-    ``pressure``, which the models use, is the day's maximum after defaults, so one blank
-    reading lifts it to calm. ``min_pressure`` keeps the day's real low.
+    ``pressure``, which the standard model uses, is the day's maximum after defaults, so one
+    blank reading lifts it to calm. ``min_pressure`` keeps the day's real low.
     """
     return points.groupBy(*keys, F.to_date("iso_time").alias("obs_date")).agg(
         F.count("*").alias("n_points"),
@@ -80,20 +81,15 @@ def storm_days_anywhere(tracks: DataFrame, period: Period) -> DataFrame:
     return F.broadcast(storm_days(clean_points(tracks, period)))
 
 
-def by_lowest_pressure(days: DataFrame) -> DataFrame:
-    """Storm days that offer the day's minimum, not its maximum, as ``pressure``."""
-    return days.withColumn("pressure", F.col("min_pressure"))
-
-
 def with_storms(rain: DataFrame, days: DataFrame) -> DataFrame:
-    """Add the day's ``wind``, ``pressure`` and ``cyclone_flag``; no row is added or lost.
+    """Add the day's storm readings and ``cyclone_flag``; no row is added or lost.
 
     Storm days without a ``region_id`` count for every region.
     """
     keys = [name for name in ("region_id", "obs_date") if name in days.columns]
-    joined = rain.join(days.select(*keys, "wind", "pressure"), keys, "left")
+    joined = rain.join(days.select(*keys, *CALM_READINGS), keys, "left")
     flag = indicator(F.col("wind").isNotNull()).alias("cyclone_flag")
-    return with_calm_defaults(joined.select(*rain.columns, "wind", "pressure", flag))
+    return with_calm_defaults(joined.select(*rain.columns, *CALM_READINGS, flag))
 
 
 def storm_summaries(points: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spatewatch.defaults import SCORED_PERIOD
 from spatewatch.jobs import ingestion
 from spatewatch.jobs.extraction import extract_files
+from spatewatch.limits import spread
 from spatewatch.operators.rainfall import dated_rain
 from spatewatch.sources import csv_tables, delivered_csv, grid_files
 from spatewatch.sources.tables import read_table
@@ -15,19 +16,19 @@ from spatewatch.storage.scratch import scratch_folder
 
 def extract_daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's mean rainfall in the scored year, from the NetCDF files by way of CSV."""
-    files = read_table(spark, data_dir, "grid_files")
+    files = _grid_files(spark, data_dir)
     regions = read_table(spark, data_dir, "watch_regions")
     return extract_files(files, regions, SCORED_PERIOD, scratch_folder(spark, "extraction"))
 
 
 def grid_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which grid files can be read, under which variable, and what each one covers."""
-    return grid_files.catalog(read_table(spark, data_dir, "grid_files")).drop("file_path", "reason")
+    return grid_files.catalog(_grid_files(spark, data_dir)).drop("file_path", "reason")
 
 
 def grid_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable grid file, stored by year."""
-    files = read_table(spark, data_dir, "grid_files")
+    files = _grid_files(spark, data_dir)
     return ingestion.ingest_grid_files(files, scratch_folder(spark, "grid"))
 
 
@@ -70,3 +71,7 @@ def rain_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
     )
+
+
+def _grid_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "grid_files"))

@@ -38,14 +38,16 @@ def storm_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def cyclone_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cyclone model's training table, labelled by the storms in each region's track box."""
     storm_days = _regional_days(spark, data_dir, TRAINING_PERIOD)
-    return features.cyclone_examples(_rain(spark, data_dir, TRAINING_PERIOD), storm_days)
+    examples = features.cyclone_examples(_rain(spark, data_dir, TRAINING_PERIOD), storm_days)
+    return examples.drop("min_pressure")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' inputs for the scored year: sums start afresh and storms anywhere count."""
     tracks = read_table(spark, data_dir, "storm_tracks")
     storm_days = storms.storm_days_anywhere(tracks, SCORED_PERIOD)
-    return features.scoring_features(_rain(spark, data_dir, SCORED_PERIOD), storm_days)
+    inputs = features.scoring_features(_rain(spark, data_dir, SCORED_PERIOD), storm_days)
+    return inputs.drop("min_pressure")
 
 
 def train_score_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,13 @@ def read_series(spark: SparkSession, path: str) -> DataFrame:
 def write_yearly_rain(output: OutputFolder, name: str, rain: DataFrame) -> str:
     """Write one folder per year, each region in date order, replacing only those years.
 
-    ``obs_date`` may be a date or text; text that is no date goes to year 0.
+    ``obs_date`` may be a date or text; text that is no date goes to year 0. The task that a row
+    came from breaks ties, which lets a long run of identical rows span several files.
     """
-    year = F.zeroifnull(F.year(F.col("obs_date").try_cast("date")))
-    rows = rain.select(*SERIES_COLUMNS.values(), year.alias("year"))
-    in_order = rows.orderBy("year", "region_id", "obs_date", F.asc_nulls_last("rainfall_mm"))
-    published = _published(in_order, SERIES_COLUMNS)
+    year = F.zeroifnull(F.year(F.col("obs_date").try_cast("date"))).alias("year")
+    rows = rain.select(*SERIES_COLUMNS.values(), year, F.spark_partition_id().alias("task"))
+    in_order = rows.orderBy("year", "region_id", "obs_date", "rainfall_mm", "task")
+    published = _published(in_order.drop("task"), SERIES_COLUMNS)
     return output.write_csv(name, published, folder_per="year")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spatewatch.functions.periods import Period
-from spatewatch.limits import spread
 from spatewatch.sources.rain_grid import RainGrid, RejectedFile
 from spatewatch.storage.files import SharedPath
 
@@ -88,7 +87,7 @@ def _is_candidate() -> Column:
 
 
 def _candidates(files: DataFrame) -> DataFrame:
-    return spread(files.where(_is_candidate()).select("file_id", "file_path", "file_bytes"))
+    return files.where(_is_candidate()).select("file_id", "file_path", "file_bytes")
 
 
 def _each_file(batch: pa.RecordBatch) -> Iterator[tuple[int, str, bytes]]:

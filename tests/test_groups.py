@@ -66,10 +66,13 @@ def test_sliced_sums_and_thresholds_equal_those_of_pandas(spark, rows):
         assert_same_rows(found.drop("flooded"), pa.table(expected.reset_index(drop=True)))
 
 
-def test_running_totals_do_not_depend_on_slicing(spark):
+def test_running_totals_and_maxima_do_not_depend_on_slicing(spark):
     rows = spark.range(500).selectExpr("id % 3 AS key", "id", "id % 7 AS n")
     whole, sliced = (
-        grouping(rows, "key").with_running_totals(["id"], "n").rows
+        grouping(rows, "key")
+        .with_running_totals(["id"], "n")
+        .with_earlier_max(["id"], "record", F.hash("id"))
+        .rows
         for grouping in (Groups.bounded, all_sliced)
     )
     assert_same_rows(sliced, whole)

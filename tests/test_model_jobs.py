@@ -45,7 +45,8 @@ def home(spark, tmp_path_factory):
 
     rain, tracks = ["--rain", folder / "rain"], ["--tracks", folder / "tracks.csv"]
     assert run("train-flood", *rain, "--model", folder / "flood", *SMALL) == 0
-    assert run("train-cyclone", *rain, *tracks, "--model", folder / "cyclone", *SMALL) == 0
+    cyclone = ["--model", folder / "cyclone", "--lowest-pressure"]
+    assert run("train-cyclone", *rain, *tracks, *cyclone, *SMALL) == 0
     assert run("extract", "--grids", folder / "2024.nc", "--output", folder) == 0
     return folder
 
@@ -80,6 +81,7 @@ def test_prediction_and_dashboard_follow_the_extracted_year(home, tmp_path):
     monthly = read_csv(tmp_path / "monthly_predictions_2024").set_index("Date")
     assert (len(daily), len(monthly), monthly.cyclone_flag.sum()) == (366, 12, 16)
     assert daily.rain10d["2024-01-01"] == daily.Rainfall_mm["2024-01-01"]
+    assert daily.min_pressure["2024-10-01"] == 980
     assert monthly.Rainfall_mm.sum() == pytest.approx(daily.Rainfall_mm.sum())
     assert monthly.Flood_Prob.idxmax() == "2024-07-01"
     accuracy = pd.read_parquet(tmp_path / "accuracy_2024").set_index("hazard").accuracy

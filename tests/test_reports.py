@@ -25,13 +25,11 @@ def test_a_blank_reading_lifts_the_pressure_and_still_flags_the_day(spark):
     days = storms.regional_storm_days(tracks, read_regions(spark, None))
     rain = frame(spark, [(1, day(n)) for n in range(4)], "region_id bigint, obs_date date")
     assert [row[2:] for row in tuples(storms.with_storms(rain, days))] == [
-        (55, 990, 1),
-        (55, 1013, 1),
-        (0, 1013, 1),
-        (0, 1013, 0),
+        (55, 990, 980, 1),
+        (55, 1013, 980, 1),
+        (0, 1013, 1013, 1),
+        (0, 1013, 1013, 0),
     ]
-    lowest = storms.with_storms(rain, storms.by_lowest_pressure(days))
-    assert [row[3] for row in tuples(lowest)] == [980, 980, 1013, 1013]
 
 
 def test_alerts_are_worded_per_hazard(spark):

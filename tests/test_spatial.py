@@ -73,10 +73,12 @@ def sweep(spark, boxes):
     return tuples(touching_links(nodes, frame(spark, boxes, BOXES), []))
 
 
-def test_links_connect_exactly_what_touching_connects(spark):
+@pytest.mark.parametrize("rows_per_task", [3, 10_000])
+def test_links_connect_exactly_what_touching_connects(spark, rows_per_task):
     boxes = random_boxes(250, [0, 0.125, 0.125, 0.25, 1])
     pairs = [(a[0], b[0]) for a in boxes for b in boxes if touch(a, b)]
-    assert connected_by(range(250), sweep(spark, boxes)) == connected_by(range(250), pairs)
+    with settings(spark, {MAX_GROUP_ROWS: rows_per_task}):
+        assert connected_by(range(250), sweep(spark, boxes)) == connected_by(range(250), pairs)
 
 
 def test_a_pile_of_boxes_gives_few_links(spark, tight_limits):
