@@ -1,0 +1,31 @@
+"""MLlib's random forest, without its Python wrapper per tree.
+
+PySpark wraps every tree of a forest whenever it fits or loads one. That is thousands of calls
+into the JVM, which take longer than a small fit and cannot overlap. Nothing here looks at single
+trees, so these subclasses leave the wrappers out. The saved form is MLlib's own.
+"""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import SparkSession
+
+
+class Grove(RandomForestClassificationModel):
+    """A fitted group of trees."""
+
+    trees = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Grove:
+        """Load what ``save`` wrote."""
+        mllib = spark._jvm.org.apache.spark.ml.classification
+        return cls(mllib.RandomForestClassificationModel.load(path))
+
+
+class GroveClassifier(RandomForestClassifier):
+    """Fits a ``Grove``."""
+
+    def _create_model(self, java_model: JavaObject) -> Grove:
+        return Grove(java_model)

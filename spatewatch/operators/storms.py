@@ -87,9 +87,10 @@ def with_storms(rain: DataFrame, days: DataFrame) -> DataFrame:
     Storm days without a ``region_id`` count for every region.
     """
     keys = [name for name in ("region_id", "obs_date") if name in days.columns]
-    joined = rain.join(days.select(*keys, *CALM_READINGS), keys, "left")
+    readings = [name for name in CALM_READINGS if name in days.columns]
+    joined = rain.join(days.select(*keys, *readings), keys, "left")
     flag = indicator(F.col("wind").isNotNull()).alias("cyclone_flag")
-    return with_calm_defaults(joined.select(*rain.columns, *CALM_READINGS, flag))
+    return with_calm_defaults(joined.select(*rain.columns, *readings, flag))
 
 
 def storm_summaries(points: DataFrame) -> DataFrame:

@@ -39,9 +39,13 @@ class DatedTable:
         self._dated_by = dated_by
         self.period = F.trunc(F.col(dated_by).cast("date"), grain).alias("period")
 
+    def periods(self) -> list[str]:
+        """The periods that hold rows."""
+        return sorted(self._log.latest().record.get("periods", {}))
+
     def is_empty(self) -> bool:
         """Whether the table holds no rows."""
-        return not self._log.latest().record.get("periods")
+        return not self.periods()
 
     def last_batch(self) -> int:
         """The number of the last batch that was committed with one; -1 if there is none."""
@@ -83,17 +87,18 @@ class DatedTable:
             periods = self.periods_of(rows)
             self.rewrite(periods, lambda stored: resolve(stored.unionByName(rows)), batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Insert the rows, replacing stored rows with the same keys, which include the date."""
         rows = rows.select(*self._schema.names)
         if self.is_empty():
-            self.append(rows)
+            self.append(rows, batch)
             return
+
+        def replace_matches(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(keys), "left_anti").unionByName(rows)
+
         with cached(rows):
-            self.rewrite(
-                self.periods_of(rows),
-                lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
-            )
+            self.rewrite(self.periods_of(rows), replace_matches, batch)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys, which include the date, are not stored; null equals null."""

@@ -28,8 +28,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     """
     rows = read_table(spark, data_dir, table)
     folder, n_files = table_path(data_dir, table), len(rows.inputFiles())
-    if n_files < batches:
-        folder, n_files = scratch_folder(spark, table), batches * max(1, n_files)
+    if 0 < n_files < batches:
+        folder, n_files = scratch_folder(spark, table), batches * rows.rdd.getNumPartitions()
         arrival = "issued_at" if "issued_at" in rows.columns else "received_at"
         rows.repartitionByRange(n_files, arrival, F.xxhash64(*rows.columns)).write.parquet(folder)
         _stamp_in_order(SharedPath(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spatewatch.functions.periods import Period
+from spatewatch.functions.periods import Period, month_start
 from spatewatch.jobs.upkeep import rain_quarantine
 from spatewatch.models.classifiers import RiskModels
 from spatewatch.operators.rainfall import (
@@ -31,9 +31,13 @@ class TrailingSumStream(TableStream):
         region_id bigint, obs_date date, rainfall_mm double, received_at timestamp_ntz,
         rain3d double, rain7d double, rain10d double"""
 
+    # The number of stored days per region and month, dated by the month's first day.
+    MONTHS = "region_id bigint, obs_date date, n_days bigint"
+
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None) -> None:
         super().__init__(spark, folder)
         self.days = DatedTable(spark, f"{folder}/days", self.SCHEMA, "obs_date")
+        self._months = DatedTable(spark, f"{folder}/months", self.MONTHS, "obs_date", "year")
         self.quarantine = rain_quarantine(spark, folder)
         self._period = period
 
@@ -65,30 +69,37 @@ class TrailingSumStream(TableStream):
     def _stored_near(self, arrived: DataFrame) -> DataFrame:
         """The stored months of each region that lie within a sum's reach of an arrival.
 
-        Sums count rows whatever the gaps, so nearness is measured by counting stored days per
-        month. Only those counts, never the older rows themselves, are shuffled.
+        Sums count rows whatever the gaps, so nearness is measured in stored days per month.
+        Only those counts are consulted; the days of other months are never read.
         """
-        month = ["region_id", self.days.period]
-        stored = self.days.read().select(*month, F.lit(False).alias("arrived"))
-        by_month = Window.partitionBy("region_id").orderBy("period")
-        up_to = by_month.rowsBetween(Window.unboundedPreceding, 0)
-        onward = by_month.rowsBetween(0, Window.unboundedFollowing)
+        arrivals = _by_month(arrived).select(*REGION_DAY, F.lit(True).alias("arrived"))
+        in_order = Window.partitionBy("region_id").orderBy("obs_date")
+        up_to = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        onward = in_order.rowsBetween(0, Window.unboundedFollowing)
         end, start = F.col("end"), F.col("end") - F.col("n_days")
         since_arrival = start - F.max(F.when(F.col("arrived"), end)).over(up_to)
         until_arrival = F.min(F.when(F.col("arrived"), start)).over(onward) - end
         near = materialize(
-            stored.unionByName(arrived.select(*month, F.lit(True).alias("arrived")))
-            .groupBy("region_id", "period")
-            .agg(F.count_if(~F.col("arrived")).alias("n_days"), F.max("arrived").alias("arrived"))
+            self._days_per_month()
+            .unionByName(arrivals, allowMissingColumns=True)
+            .groupBy(*REGION_DAY)
+            .agg(F.zeroifnull(F.max("n_days")).alias("n_days"), F.max("arrived").alias("arrived"))
             .withColumn("end", F.sum("n_days").over(up_to))
             .withColumn("days_between", F.least(since_arrival, until_arrival))
             .where((F.col("n_days") > 0) & (F.col("days_between") < SUM_REACH))
-            .select("region_id", "period"),
+            .select(*REGION_DAY),
             "months-near",
         )
-        periods = self.days.periods_of(near.withColumnRenamed("period", "obs_date"))
-        candidates = self.days.read(periods).select("*", self.days.period)
-        return candidates.join(near, ["region_id", "period"], "left_semi")
+        candidates = self.days.read(self.days.periods_of(near)).select("*", self.days.period)
+        return candidates.join(near.toDF("region_id", "period"), ["region_id", "period"], "semi")
+
+    def _days_per_month(self) -> DataFrame:
+        """The counts, first brought up to the current version of the days."""
+        version, changed = self.days.changed_since(max(0, self._months.last_batch()))
+        days = _by_month(self.days.read(changed))
+        counts = days.groupBy(*REGION_DAY).agg(F.count("*").alias("n_days"))
+        self._months.upsert(counts, REGION_DAY, batch=version)
+        return self._months.read()
 
 
 class RiskScoringStream(TrailingSumStream):
@@ -113,3 +124,7 @@ class RiskScoringStream(TrailingSumStream):
     def revised_days(self, arrived: DataFrame) -> DataFrame:
         days = with_season(super().revised_days(arrived))
         return self._models.score(with_storms(days, self._storm_days))
+
+
+def _by_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("obs_date", month_start("obs_date"))

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spatewatch.functions.numbers import indicator
-from spatewatch.operators.rainfall import RAIN_RANKING, REGION_DAY, dated_rain
-from spatewatch.operators.storms import clean_points, track_index, with_calm_defaults
-from spatewatch.operators.versions import latest
+from spatewatch.operators.rainfall import REGION_DAY, current_rain, dated_rain
+from spatewatch.operators.storms import clean_points, track_index, with_storms
 from spatewatch.storage.dated_table import DatedTable
 from spatewatch.storage.scratch import materialize
 from spatewatch.streaming.table_stream import TableStream
@@ -19,19 +18,21 @@ class StormRainStream(TableStream):
     """Joins the rainfall and storm feeds by region and day, whichever side arrives first.
 
     A stream-to-stream outer join needs a watermark, and would drop late rows. The feeds are
-    united instead, and each side fills in its half of a stored row. A day that only storms have
-    reached is stored but not shown.
+    united instead. Storm days wait in a table of their own, and each month of rainfall is joined
+    with them again whenever either side changes it.
     """
 
     feeds = ("daily_rain", "storm_tracks")
 
+    STORM_DAYS = "region_id bigint, obs_date date, wind double, pressure double"
     SCHEMA = """
         region_id bigint, obs_date date, rainfall_mm double, received_at timestamp_ntz,
-        wind double, pressure double"""
+        cyclone_flag int, wind double, pressure double"""
 
     def __init__(self, spark: SparkSession, folder: str, regions: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.days = DatedTable(spark, f"{folder}/days", self.SCHEMA, "obs_date", "year")
+        self.days = DatedTable(spark, f"{folder}/days", self.SCHEMA, "obs_date")
+        self._storms = DatedTable(spark, f"{folder}/storms", self.STORM_DAYS, "obs_date", "year")
         self._index = track_index(regions)
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -42,20 +43,29 @@ class StormRainStream(TableStream):
         return dated_rain(deliveries).unionByName(readings, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, "arrivals")
+        is_rain = F.col("received_at").isNotNull()
         extremes = [F.max(name).alias(name) for name in ("wind", "pressure")]
-        self.days.merge(batch, lambda halves: latest(halves, REGION_DAY, RAIN_RANKING, *extremes))
+        self._storms.merge(batch.where(~is_rain), lambda r: r.groupBy(*REGION_DAY).agg(*extremes))
+
+        changing = batch.where(is_rain | self.days.period.cast("string").isin(self.days.periods()))
+        storm_days = self._storms.read(self._storms.periods_of(changing))
+
+        def rejoin(stored: DataFrame) -> DataFrame:
+            versions = stored.unionByName(batch.where(is_rain), allowMissingColumns=True)
+            return with_storms(current_rain(versions), storm_days)
+
+        self.days.rewrite(self.days.periods_of(changing), rejoin)
 
     def result(self) -> DataFrame:
-        with_rain = self.days.read().where(F.col("received_at").isNotNull())
-        flag = indicator(F.col("wind").isNotNull()).alias("cyclone_flag")
-        shown = with_rain.select(*REGION_DAY, "rainfall_mm", flag, "wind", "pressure")
-        return with_calm_defaults(shown)
+        return self.days.read().drop("received_at")
 
 
 class PassageStream(TableStream):
     """Keeps each region's spells of storm activity. A late point can join two into one.
 
-    Passages merge like intervals, so the points themselves need not be kept.
+    Passages merge like intervals, so the points themselves need not be kept. They are stored by
+    the year in which they end, so a batch skips the years that ended before its points.
     """
 
     feeds = ("storm_tracks",)
@@ -66,7 +76,7 @@ class PassageStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str, regions: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.passages = DatedTable(spark, f"{folder}/passages", self.SCHEMA, "first_time", "year")
+        self.passages = DatedTable(spark, f"{folder}/passages", self.SCHEMA, "last_time", "year")
         self._index = track_index(regions)
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -88,8 +98,11 @@ class PassageStream(TableStream):
         spans = new.groupBy("region_id").agg(
             (F.min("first_time") - lull).alias("opens"), (F.max("last_time") + lull).alias("closes")
         )
+        years = self.passages.periods_of(spans.select(F.col("opens").alias("last_time")))
+        if not years:
+            return
         reached = materialize(
-            self.passages.read()
+            self.passages.read(year for year in self.passages.periods() if year >= years[0])
             .join(spans, "region_id")
             .where("last_time >= opens AND first_time <= closes")
             .drop("opens", "closes"),
