@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spatewatch.concurrency import concurrently
 from spatewatch.functions.periods import Period
 from spatewatch.jobs.delivery import addressed
-from spatewatch.jobs.training import publish_scores
 from spatewatch.models.classifiers import RiskModels
 from spatewatch.operators import storms
 from spatewatch.operators.alerts import high_risks
@@ -61,12 +61,17 @@ def predict(
     publish_predictions(daily, output, year)
     alerts = addressed(high_risks(daily), regions)
     output.write(f"alerts_{year}", send_alerts(alerts, sender) if sender else alerts)
-    publish_scores(output, f"accuracy_{year}", accuracy(labelled_by_hazard(scored), ["hazard"]))
+    output.report(f"accuracy_{year}", accuracy(labelled_by_hazard(scored), ["hazard"]))
     return daily
 
 
 def publish_predictions(daily: DataFrame, output: OutputFolder, year: int) -> None:
     """Write a year's daily predictions and their monthly rollup as CSV."""
-    csv_tables.write_daily_predictions(output, DAILY_PREDICTIONS.format(year=year), daily)
-    monthly = monthly_rollup(daily)
-    csv_tables.write_monthly_predictions(output, MONTHLY_PREDICTIONS.format(year=year), monthly)
+    days, months = DAILY_PREDICTIONS.format(year=year), MONTHLY_PREDICTIONS.format(year=year)
+    concurrently(
+        daily.sparkSession,
+        [
+            lambda: csv_tables.write_daily_predictions(output, days, daily),
+            lambda: csv_tables.write_monthly_predictions(output, months, monthly_rollup(daily)),
+        ],
+    )

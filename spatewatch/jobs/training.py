@@ -15,6 +15,7 @@ from spatewatch.defaults import TRAINING_PERIOD
 from spatewatch.functions.periods import Period
 from spatewatch.models.classifiers import Trained, fit_cyclone_classifier, fit_flood_classifier
 from spatewatch.models.forest import CYCLONE_FOREST, FLOOD_FOREST, ForestSpec
+from spatewatch.models.store import reports_of
 from spatewatch.operators.metrics import class_report, roc_auc
 from spatewatch.operators.rainfall import dated_rain, misdated_rain, threshold_summary
 from spatewatch.operators.storms import regional_storm_days, storm_days_anywhere
@@ -74,17 +75,6 @@ def train_cyclone(
     return _save_and_evaluate(spark, fit_cyclone_classifier(rain, storm_days, spec), model_path)
 
 
-def reports_of(spark: SparkSession, model_path: str) -> OutputFolder:
-    """The folder of the reports on the model last trained at a path."""
-    return OutputFolder(spark, f"{model_path}/reports")
-
-
-def publish_scores(reports: OutputFolder, name: str, scores: DataFrame) -> None:
-    """Write and log a report of a few rows, such as one per class or test year."""
-    for row in reports.write(name, scores).collect():
-        log.info("%s: %s", name, row.asDict())
-
-
 def _read_rain(
     spark: SparkSession, path: str, period: Period, reports: OutputFolder, strict: bool, timed: bool
 ) -> DataFrame:
@@ -109,6 +99,6 @@ def _save_and_evaluate(spark: SparkSession, trained: Trained, model_path: str) -
     held_out = materialize(held_out, "held-out")
     undefined = F.when(F.col("auc").isNull(), "undefined: the test rows have one label only")
     reports = reports_of(spark, model_path)
-    publish_scores(reports, "class_report", class_report(held_out, ["split"]))
-    publish_scores(reports, "auc", roc_auc(held_out, ["split"]).withColumn("note", undefined))
+    reports.report("class_report", class_report(held_out, ["split"]))
+    reports.report("auc", roc_auc(held_out, ["split"]).withColumn("note", undefined))
     return scored

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from spatewatch.storage.commits import CommitLog
+from spatewatch.storage.outputs import OutputFolder
 
 
 def save_version(
@@ -30,3 +31,8 @@ def current_version(spark: SparkSession, path: str) -> tuple[str, dict[str, Any]
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     """Load the current version of a model that is one MLlib pipeline."""
     return PipelineModel.load(current_version(spark, path)[0])
+
+
+def reports_of(spark: SparkSession, path: str) -> OutputFolder:
+    """The folder of the reports on the model last trained at a path."""
+    return OutputFolder(spark, f"{path}/reports")

@@ -9,6 +9,7 @@ from spatewatch.operators.boxes import rain_boxes, touching_links
 from spatewatch.operators.components import numbered_nodes, with_components
 from spatewatch.operators.rainfall import REGION_DAY
 from spatewatch.operators.reports import by_hazard
+from spatewatch.storage.scratch import lookup_table
 
 ALERT_KEY = [*REGION_DAY, "hazard"]
 
@@ -105,7 +106,7 @@ def flood_events(predictions: DataFrame, regions: DataFrame, cut: float = ALERT_
         first["region_id"].alias("event_region_id"),
         F.count("*").alias("event_size"),
     )
-    return members.join(events, "component").drop("component", "node")
+    return members.join(lookup_table(events, "events"), "component").drop("component", "node")
 
 
 def _run_of_days(*keys: str) -> Column:

@@ -69,15 +69,19 @@ def monthly_flood_days(matched: DataFrame) -> DataFrame:
 
 def cell_thresholds(cells: DataFrame) -> DataFrame:
     """The flood threshold of every cell, taken as a series of its own after corrections."""
-    deliveries = Groups.of(cells.withColumn("rainfall_mm", finite("rainfall_mm")), *CELL)
-    series = deliveries.gathered().map(lambda rows: latest(rows, [*CELL, "obs_time"], RAIN_RANKING))
+    # Spark does not carry a partitioning by doubles from one step to the next; it does a hash.
+    cell = ["cell_hash", *CELL]
+    rows = cells.withColumns({"cell_hash": F.xxhash64(*CELL), "rainfall_mm": finite("rainfall_mm")})
+    deliveries = Groups.of(rows, *cell).gathered()
+    series = deliveries.map(lambda versions: latest(versions, [*cell, "obs_time"], RAIN_RANKING))
     labelled = with_flood_labels(with_trailing_sums(series, "obs_time")).rows
-    return labelled.groupBy(*CELL).agg(
+    summaries = labelled.groupBy(*cell).agg(
         F.count("*").alias("n_steps"),
         F.max("threshold").alias("threshold"),
         F.max("rain7d").alias("peak_rain7d"),
         flood_day_count(),
     )
+    return summaries.drop("cell_hash")
 
 
 def wet_cell_quantiles(cells: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spatewatch.limits import broadcast_if_small, max_broadcast_rows, max_group_rows, shuffle_tasks
-from spatewatch.storage.scratch import materialize
+from spatewatch.storage.scratch import lookup_table, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -65,9 +65,10 @@ class Groups:
     def gathered(self) -> Groups:
         """Shuffle ordinary groups together now, so that aggregates within them need no shuffle.
 
-        Oversized groups stay spread out, and are pre-aggregated where they lie.
+        The first key alone places a group, so it should all but identify it. Oversized groups
+        stay spread out, and are pre-aggregated where they lie.
         """
-        return replace(self, ordinary=self.ordinary.repartition(*self.keys))
+        return replace(self, ordinary=self.ordinary.repartition(self.keys[0]))
 
     def with_lookback(self, order: Sequence[str], reach: int, columns: WindowColumns) -> Groups:
         """Add window columns that see the row and at most ``reach`` rows before it."""
@@ -103,7 +104,7 @@ class Groups:
 
         def sliced(rows: DataFrame) -> DataFrame:
             found = _sliced_percentile(rows, self.keys, name, value, quantile)
-            return rows.join(_lookup_table(found, "percentiles"), list(self.keys), "left")
+            return rows.join(lookup_table(found, "percentiles"), list(self.keys), "left")
 
         return self._branch(
             lambda rows: rows.withColumn(name, F.percentile(value, quantile).over(whole_group)),
@@ -123,11 +124,6 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return _window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _lookup_table(rows: DataFrame, name: str) -> DataFrame:
-    rows = materialize(rows, name)
-    return broadcast_if_small(rows, rows.count())
-
-
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which rises with the order. Writing it down fixes the sampled ranges."""
     n_slices = shuffle_tasks(rows.sparkSession)
@@ -178,7 +174,7 @@ def _sliced_running_totals(
     )
     so_far = _window([*keys, "_slice"], order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in counts}
-    started = sliced.join(_lookup_table(carried, "slice-totals"), [*keys, "_slice"])
+    started = sliced.join(lookup_table(carried, "slice-totals"), [*keys, "_slice"])
     return _task_per_slice(started).withColumns(running).drop("_slice")
 
 
@@ -188,7 +184,7 @@ def _sliced_earlier_max(
     sliced = _slices(rows, keys, order)
     peaks = sliced.groupBy(*keys, "_slice").agg(F.max(value).alias(name))
     carried = peaks.withColumn(name, F.max(name).over(_earlier(keys, ["_slice"])))
-    started = sliced.join(_lookup_table(carried, "slice-peaks"), [*keys, "_slice"])
+    started = sliced.join(lookup_table(carried, "slice-peaks"), [*keys, "_slice"])
     in_slice = F.max(value).over(_earlier([*keys, "_slice"], order))
     return _task_per_slice(started).withColumn(name, F.greatest(name, in_slice)).drop("_slice")
 

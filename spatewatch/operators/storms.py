@@ -15,6 +15,7 @@ from spatewatch.functions.parsing import decimal, strict_time, trimmed, with_par
 from spatewatch.functions.periods import Period
 from spatewatch.operators.boxes import BoxIndex, track_boxes
 from spatewatch.operators.groups import Groups
+from spatewatch.storage.scratch import lookup_table
 
 POINT_COLUMNS = ("sid", "iso_time", "lat", "lon", "wind", "pressure")
 CALM_READINGS = {"wind": CALM_WIND, "pressure": CALM_PRESSURE, "min_pressure": CALM_PRESSURE}
@@ -69,15 +70,14 @@ def storm_days(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def regional_storm_days(
-    tracks: DataFrame, regions: DataFrame, period: Period | None = None
-) -> DataFrame:
-    """Storm days per region, from the points in its track box."""
-    return storm_days(track_index(regions).match(clean_points(tracks, period)), ["region_id"])
+def regional_storm_days(tracks: DataFrame, regions: DataFrame, period: Period) -> DataFrame:
+    """Storm days per region, from the points in its track box, ready to be joined."""
+    in_box = track_index(regions).match(clean_points(tracks, period))
+    return lookup_table(storm_days(in_box, ["region_id"]), "storm-days")
 
 
 def storm_days_anywhere(tracks: DataFrame, period: Period) -> DataFrame:
-    """Storm days from all points, wherever they lie: at most one row per day of the period."""
+    """Storm days from all points, wherever they lie. The period bounds the broadcast."""
     return F.broadcast(storm_days(clean_points(tracks, period)))
 
 

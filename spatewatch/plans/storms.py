@@ -22,7 +22,7 @@ def tracks_region_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's storm days with their extremes of wind and pressure."""
-    return _regional_days(spark, data_dir)
+    return storms.storm_days(tracks_region_clip(spark, data_dir), ["region_id"])
 
 
 def storm_days_anywhere(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,6 @@ def _rain(spark: SparkSession, data_dir: str, period: Period | None = None) -> D
     return rainfall.dated_rain(read_table(spark, data_dir, "daily_rain"), period)
 
 
-def _regional_days(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def _regional_days(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     tracks = read_table(spark, data_dir, "storm_tracks")
     return storms.regional_storm_days(tracks, read_table(spark, data_dir, "watch_regions"), period)

@@ -62,7 +62,9 @@ def read_named_columns(
     if found.shared:
         picked = [choices[position] for position in found.shared]
     else:
-        records = records.join(broadcast_if_small(layouts, found.n_files), "file_name")
+        file_id = F.xxhash64("file_name").alias("file_id")
+        positions = broadcast_if_small(layouts.select(file_id, "positions"), found.n_files)
+        records = records.select("*", file_id).join(positions, "file_id")
         picked = [F.elt(F.col("positions")[at] + 1, *choices) for at in range(len(columns))]
     return records.select("file_name", *picked).toDF("file_name", *columns.values())
 

@@ -14,6 +14,9 @@ from spatewatch.storage.scratch import cached
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The most folders that appends leave in one period.
+MAX_FOLDERS = 100
+
 
 class DatedTable:
     """Rows kept in one folder per period, with a commit record naming the current folders.
@@ -68,8 +71,14 @@ class DatedTable:
         return self._scan(self._log.latest(), periods)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows without reading or rewriting any."""
-        self._commit(self._log.latest(), rows, [], batch)
+        """Add rows. Only a period that has gathered very many folders is rewritten, as one."""
+        base = self._log.latest()
+        stored = base.record.get("periods", {})
+        scattered = [name for name, writes in stored.items() if len(writes) >= MAX_FOLDERS]
+        rows = rows.select(*self._schema.names)
+        if scattered:
+            rows = rows.unionByName(self._scan(base, scattered))
+        self._commit(base, rows, scattered, batch)
 
     def rewrite(self, periods: Sequence[str], change: Step, batch: int | None = None) -> None:
         """Replace the stored rows of some periods by what ``change`` makes of them."""

@@ -1,7 +1,11 @@
 """The tables that a job publishes in its output folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # Quotes are doubled, spaces kept and null written as an empty field, so text reads back unchanged.
 CSV_DIALECT = {
     "header": "true",
@@ -29,6 +33,11 @@ class OutputFolder:
         rows.write.mode("overwrite").parquet(self.path(name))
         return self._spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Write and log a table of a few rows, such as one per class or test year."""
+        for row in self.write(name, rows).collect():
+            log.info("%s: %s", name, row.asDict())
+
     def read(self, name: str) -> DataFrame:
         """Scan a Parquet table written earlier."""
         return self._spark.read.parquet(self.path(name))

@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spatewatch.limits import broadcast_if_small
 from spatewatch.storage.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -49,6 +50,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lookup_table(rows: DataFrame, name: str) -> DataFrame:
+    """Prepare the small side of a many-to-one join, where the other side may have a hot key.
+
+    The rows are written and counted. If few, they are broadcast. If not, both sides are shuffled
+    afresh, which adaptive execution needs: it cannot split a skewed join on top of an aggregate.
+    """
+    rows = materialize(rows, name)
+    return broadcast_if_small(rows, rows.count())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block; lost blocks are recomputed from lineage."""

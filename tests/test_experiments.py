@@ -50,6 +50,15 @@ def test_cyclone_training_returns_each_odd_example_once(spark, odd_dir):
     assert auc(flags, held_out.probability) > auc(flags, held_out.wind) - 0.05
 
 
+def test_predictions_extend_the_scoring_features_and_follow_them(spark, tiny_dir):
+    result = models.predict_risk(spark, tiny_dir).toArrow()
+    features = result.drop_columns(["flood_prob", "cyclone_prob"])
+    assert_same_rows(features, stated(tiny_dir, "scoring_features"))
+    rows = result.to_pandas()
+    assert auc(rows.rain7d >= rows.rain7d.quantile(0.9), rows.flood_prob) > 0.9
+    assert auc(rows.wind > 0, rows.cyclone_prob) > 0.9
+
+
 def test_importances_expose_the_features_behind_each_label(spark, tiny_dir):
     ranked = models.forest_feature_importance(spark, tiny_dir).toPandas()
     assert ranked.groupby("hazard").importance.sum().tolist() == pytest.approx([1, 1])

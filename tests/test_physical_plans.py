@@ -1,20 +1,28 @@
 """The properties of physical plans on which scale depends."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
+from spatewatch.defaults import SCORED_PERIOD
+from spatewatch.operators.storms import regional_storm_days, with_storms
 from spatewatch.plans import grid, rainfall, reports, storms
 from spatewatch.plans.catalog import PLANS
+from spatewatch.sources.tables import read_table
+from tests.support import settings
 
 
-@pytest.fixture
-def explain(spark, tiny_dir, capsys):
-    def plan_text(plan):
-        plan(spark, tiny_dir).explain("formatted")
-        return capsys.readouterr().out
+def plan_text(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
 
-    return plan_text
+@pytest.fixture
+def explain(spark, tiny_dir):
+    return lambda plan: plan_text(plan(spark, tiny_dir))
 
 
 def count(node, text):
@@ -57,5 +65,19 @@ def test_top_rows_are_picked_before_the_shuffle(explain, plan):
     assert count("WindowGroupLimit", explain(plan)) == 2
 
 
+def test_a_hot_day_is_split_when_storm_days_are_too_many_to_broadcast(spark, odd_dir, tight_limits):
+    day = "date_add(DATE '2024-01-02', int(if(id % 2 = 0, 0, id % 300))) AS obs_date"
+    rain = spark.range(0, 100_000, 1, 8).selectExpr("1L AS region_id", day, "id AS rainfall_mm")
+    inputs = [read_table(spark, odd_dir, name) for name in ("storm_tracks", "watch_regions")]
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, small_partitions):
+        joined = with_storms(rain, regional_storm_days(*inputs, SCORED_PERIOD))
+        assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_text(joined)
+
+
 def test_an_index_beyond_the_limit_is_not_broadcast(explain, tight_limits):
     assert "Broadcast" not in explain(grid.areal_mean)

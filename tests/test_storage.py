@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spatewatch.storage import dated_table
 from spatewatch.storage.commits import CommitLog
 from spatewatch.storage.dated_table import DatedTable
 from spatewatch.storage.files import OwnFolder
@@ -31,6 +32,15 @@ def test_an_upsert_rewrites_only_its_periods_and_spares_earlier_readers(spark, t
     assert table.last_batch() == 4
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, table, monkeypatch):
+    monkeypatch.setattr(dated_table, "MAX_FOLDERS", 2)
+    for value in (2, 3):
+        table.append(frame(spark, [(JANUARY, value)], SCHEMA))
+    january = table.read(["2024-01-01"])
+    assert tuples(january, "value") == [(1,), (2,), (3,)]
+    assert len(january.inputFiles()) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     def failing(stored):
         return stored.withColumn("value", F.raise_error("lost executor").cast("int"))
