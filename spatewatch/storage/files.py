@@ -48,7 +48,8 @@ class SharedPath:
             stream.close()
 
     def rename(self, target: SharedPath) -> None:
-        """Move this file to a name that must still be free."""
+        """Move this file or folder to a name that must still be free."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Cannot move {self} to {target}: the name is taken")
 

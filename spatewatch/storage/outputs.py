@@ -1,9 +1,12 @@
 """The tables that a job publishes in its output folder."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spatewatch.storage.files import SharedPath
+
 log = logging.getLogger(__name__)
 
 # Quotes are doubled, spaces kept and null written as an empty field, so text reads back unchanged.
@@ -16,21 +19,25 @@ CSV_DIALECT = {
 
 
 class OutputFolder:
-    """Writes each table to a subfolder that the job names, replacing that table's last version.
+    """Publishes each table as a subfolder that the job names, in place of its last version.
 
-    The folder itself, and whatever else it holds, is left alone.
+    A table is written aside and moved in when complete, so a failed write leaves the earlier one
+    standing. Nothing is deleted: whatever a table replaces is kept under ``_replaced``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = str(path).rstrip("/")
+        self._root = SharedPath(spark, path)
 
     def path(self, name: str) -> str:
-        return f"{self._path}/{name}"
+        """Where the table of that name lies."""
+        return str(self._root / name)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return a scan of it."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        draft = self._draft(name)
+        rows.write.parquet(str(draft))
+        self._move_in(draft, name)
         return self._spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> None:
@@ -48,8 +55,22 @@ class OutputFolder:
         With ``folder_per``, each value of that column gets a folder, and only the folders of
         the values present are replaced.
         """
-        writer = rows.write.mode("overwrite").options(**CSV_DIALECT)
-        if folder_per:
-            writer = writer.partitionBy(folder_per).option("partitionOverwriteMode", "dynamic")
-        writer.csv(self.path(name))
+        draft = self._draft(name)
+        writer = rows.write.options(**CSV_DIALECT)
+        (writer.partitionBy(folder_per) if folder_per else writer).csv(str(draft))
+        if folder_per and (self._root / name).exists():
+            for part in draft.names():
+                if part.startswith(f"{folder_per}="):
+                    self._move_in(draft / part, f"{name}/{part}")
+        else:
+            self._move_in(draft, name)
         return self.path(name)
+
+    def _draft(self, name: str) -> SharedPath:
+        return self._root / f"_drafts/{name}-{uuid4().hex}"
+
+    def _move_in(self, draft: SharedPath, name: str) -> None:
+        target = self._root / name
+        if target.exists():
+            target.rename(self._root / f"_replaced/{name}-{uuid4().hex}")
+        draft.rename(target)

@@ -47,7 +47,7 @@ def test_failures_are_logged_and_only_they_are_sent_again(spark, tmp_path, caplo
     assert messages == {"⚠️ Flood Risk High on 2024-07-01 — Probability: 0.80"}
 
 
-def test_http_sender_posts_to_the_topic_and_cannot_be_led_elsewhere(monkeypatch):
+def test_http_sender_posts_to_the_escaped_topic(monkeypatch):
     monkeypatch.setattr(alert_sink, "urlopen", Mock())
     alert_sink.HttpSender("https://alerts.invalid/", timeout=3)("../a b", b"text", "id-1")
     (request,), options = alert_sink.urlopen.call_args

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from math import nan
 
+from spatewatch.functions.periods import Period
 from spatewatch.operators import alerts, reports, storms
 from spatewatch.sources.tables import read_regions
 from tests.support import frame, tuples
@@ -22,7 +23,7 @@ def test_a_blank_reading_lifts_the_pressure_and_still_flags_the_day(spark):
         for n, w, p in readings
     ]
     tracks = frame(spark, lines, "storm_tracks")
-    days = storms.regional_storm_days(tracks, read_regions(spark, None))
+    days = storms.regional_storm_days(tracks, read_regions(spark, None), Period.of_years(2024))
     rain = frame(spark, [(1, day(n)) for n in range(4)], "region_id bigint, obs_date date")
     assert [row[2:] for row in tuples(storms.with_storms(rain, days))] == [
         (55, 990, 980, 1),

@@ -8,6 +8,7 @@ from spatewatch.storage import dated_table
 from spatewatch.storage.commits import CommitLog
 from spatewatch.storage.dated_table import DatedTable
 from spatewatch.storage.files import OwnFolder
+from spatewatch.storage.outputs import OutputFolder
 from spatewatch.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from tests.support import frame, settings, tuples
 
@@ -65,6 +66,18 @@ def test_the_log_finds_its_newest_record_and_refuses_a_stale_writer(spark, tmp_p
         log.append({}, after=log.at(3))
 
 
+def test_an_output_is_replaced_only_by_a_complete_one_and_then_kept(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    output.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="lost executor"):
+        output.write("numbers", spark.range(3).where(F.raise_error("lost executor").isNull()))
+    assert output.read("numbers").count() == 3
+
+    assert output.write("numbers", output.read("numbers").where("id > 0")).count() == 2
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_and_leave_with_their_scope(spark, tmp_path):
     (tmp_path / "someone_elses").mkdir()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
