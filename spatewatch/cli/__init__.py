@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from spatewatch.cli import analysis, core, tables
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("spatewatch").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"spatewatch: {error}", file=sys.stderr)
         return 1
     return 0

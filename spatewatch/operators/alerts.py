@@ -49,6 +49,28 @@ def episodes(days: DataFrame) -> DataFrame:
     )
 
 
+def reversals(predictions: DataFrame, cut: float = ALERT_CUT) -> DataFrame:
+    """The days and hazards whose first and last issued probability lie either side of the cut.
+
+    Missing probabilities are ignored, and of those issued together the greatest counts.
+    """
+    first = F.min(F.struct("issued_at", (-F.col("probability")).alias("negated")))
+    last = F.max(F.struct("issued_at", "probability"))
+    was_high, is_now = F.col("first_prob") > cut, F.col("last_prob") > cut
+    return (
+        by_hazard(predictions, *REGION_DAY, "issued_at")
+        .dropna(subset="probability")
+        .groupBy(*ALERT_KEY)
+        .agg(
+            (-first["negated"]).alias("first_prob"),
+            last["probability"].alias("last_prob"),
+            last["issued_at"].alias("revised_at"),
+        )
+        .where(was_high != is_now)
+        .withColumn("change", F.when(is_now, "raised").otherwise("withdrawn"))
+    )
+
+
 def most_at_risk(days: DataFrame, regions: DataFrame, places: int = 10) -> DataFrame:
     """The top regions per date and hazard. Spark cuts each group down before the shuffle."""
     by_risk = Window.partitionBy("obs_date", "hazard").orderBy(F.desc("probability"), "region_id")

@@ -1,4 +1,4 @@
-"""Checks on the data that feeds the models."""
+"""Checks and repairs of the data that feeds the models."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spatewatch.functions.numbers import finite
 from spatewatch.functions.parsing import strict_date
 from spatewatch.functions.periods import Period
+from spatewatch.operators.grid import daily_means
 from spatewatch.operators.groups import Groups
-from spatewatch.operators.rainfall import REGION_DAY, SUM_REACH
+from spatewatch.operators.rainfall import REGION_DAY, SUM_REACH, current_rain
 
 # A day's rainfall is due on the day after it.
 DAYS_TO_DELIVER = 1
@@ -83,6 +84,18 @@ def reconcile_with_grid(matched_cells: DataFrame, rain: DataFrame) -> DataFrame:
     )
 
 
+def fill_from_grid(matched_cells: DataFrame, rain: DataFrame) -> DataFrame:
+    """Each day's current delivered value or, failing that, its grid mean, with its ``source``."""
+    delivered = current_rain(rain).select(*REGION_DAY, F.col("rainfall_mm").alias("delivered"))
+    source = F.when(F.col("delivered").isNotNull(), "series").otherwise("grid")
+    return (
+        delivered.join(daily_means(matched_cells), REGION_DAY, "full")
+        .withColumns({"rainfall_mm": F.coalesce("delivered", "rainfall_mm"), "source": source})
+        .dropna(subset="rainfall_mm")
+        .drop("delivered")
+    )
+
+
 def scoring_skew(
     rain: DataFrame, days_anywhere: DataFrame, days_in_box: DataFrame, scored: Period
 ) -> DataFrame:

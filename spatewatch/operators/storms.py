@@ -20,6 +20,9 @@ from spatewatch.storage.scratch import lookup_table
 POINT_COLUMNS = ("sid", "iso_time", "lat", "lon", "wind", "pressure")
 CALM_READINGS = {"wind": CALM_WIND, "pressure": CALM_PRESSURE, "min_pressure": CALM_PRESSURE}
 
+# A gain of this many knots in 24 hours is the usual definition of rapid intensification.
+RAPID_GAIN_KNOTS = 30.0
+
 
 def typed_points(tracks: DataFrame, period: Period | None = None) -> DataFrame:
     """The lines with a valid time, typed. Unreadable numbers are null; other columns stay."""
@@ -112,3 +115,27 @@ def storm_summaries(points: DataFrame) -> DataFrame:
         F.min("pressure").alias("min_pressure"),
         F.zeroifnull(F.sum("leg_km")).alias("track_km"),
     )
+
+
+def intensification(points: DataFrame, rapid_gain: float = RAPID_GAIN_KNOTS) -> DataFrame:
+    """Per storm with wind readings 24 hours apart, its greatest gain and its first rapid one.
+
+    Each reading is also filed under the same hour of the next day, so one aggregate pairs them.
+    Of several readings for one time the strongest counts.
+    """
+    gain = F.col("wind") - F.col("day_before")
+    return (
+        points.selectExpr(
+            "sid",
+            "stack(2, iso_time, wind, NULL, iso_time + INTERVAL 24 HOURS, NULL, wind)"
+            " AS (iso_time, wind, day_before)",
+        )
+        .groupBy("sid", "iso_time")
+        .agg(F.max("wind").alias("wind"), F.max("day_before").alias("day_before"))
+        .where(gain.isNotNull())
+        .groupBy("sid")
+        .agg(
+            F.max(gain).alias("peak_gain"),
+            F.min(F.when(gain >= rapid_gain, F.col("iso_time"))).alias("first_rapid_time"),
+        )
+    )

@@ -41,6 +41,12 @@ def grid_series_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_with_grid(_region_cells(spark, data_dir, SCORED_PERIOD), rain)
 
 
+def gap_filled_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored year's series with its gaps filled from the grid, so that sums miss no day."""
+    rain = dated_rain(read_table(spark, data_dir, "daily_rain"), SCORED_PERIOD)
+    return quality.fill_from_grid(_region_cells(spark, data_dir, SCORED_PERIOD), rain)
+
+
 def approx_grid_rain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and extremes of wet-cell rainfall per grid and month."""
     return grid.wet_cell_quantiles(read_table(spark, data_dir, "rain_cells"))

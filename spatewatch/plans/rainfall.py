@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatewatch.defaults import SCORED_PERIOD, TRAINING_PERIOD
 from spatewatch.functions.periods import Period
-from spatewatch.operators import distributions, features, quality, rainfall
+from spatewatch.operators import climatology, distributions, features, quality, rainfall
 from spatewatch.sources.tables import read_table
 
 POOLED_PERCENTILES = (50, 90, 95, 99)
@@ -50,6 +50,11 @@ def monthly_rain_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rainfall.monthly_anomaly(rain, TRAINING_PERIOD, SCORED_PERIOD)
 
 
+def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's once-in-2, 5, 10 and 25 years daily rainfall, to put a wet day in context."""
+    return climatology.return_levels(_rain(spark, data_dir))
+
+
 def series_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in each region's deliveries that would distort its trailing sums."""
     return quality.audit_series(

@@ -74,6 +74,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(alerts.alert_days(_predictions(spark, data_dir)))
 
 
+def alert_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that a rerun raised late or no longer supports, to be followed up."""
+    return alerts.reversals(_predictions(spark, data_dir))
+
+
 def top_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten regions most at risk per day and hazard."""
     regions = read_table(spark, data_dir, "watch_regions")

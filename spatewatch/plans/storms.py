@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatewatch.defaults import SCORED_PERIOD, TRAINING_PERIOD
 from spatewatch.functions.periods import Period
-from spatewatch.operators import features, quality, rainfall, storm_rain, storms
+from spatewatch.operators import climatology, features, quality, rainfall, storm_rain, storms
 from spatewatch.sources.tables import read_table
 
 
@@ -35,6 +35,18 @@ def storm_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.storm_summaries(storms.named_points(read_table(spark, data_dir, "storm_tracks")))
 
 
+def storm_intensification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each storm's greatest gain of wind in a day, which same-day features cannot foresee."""
+    return storms.intensification(storms.named_points(read_table(spark, data_dir, "storm_tracks")))
+
+
+def storm_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each month brought a storm to each region, over the whole archive."""
+    index = storms.track_index(read_table(spark, data_dir, "watch_regions"))
+    points = storms.typed_points(read_table(spark, data_dir, "storm_tracks"))
+    return climatology.storm_months(points, index)
+
+
 def cyclone_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cyclone model's training table, labelled by the storms in each region's track box."""
     storm_days = _regional_days(spark, data_dir, TRAINING_PERIOD)

@@ -1,12 +1,16 @@
 """Measures on cases worked by hand, and estimates against exact answers."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from spatewatch.defaults import SCORED_PERIOD, TRAINING_PERIOD
 from spatewatch.models.calibration import fit_curves
 from spatewatch.operators import metrics
+from spatewatch.operators.distributions import drift
 from spatewatch.plans import evaluation, grid, rainfall
 from tests.support import auc, frame, run_sql, stated, tuples
 
@@ -115,6 +119,25 @@ def test_heavy_rain_extent_is_near_the_distinct_count(spark, data_dir):
     ]
 
 
+def test_drift_is_exact_when_the_widest_gap_hides_inside_one_histogram_step(spark):
+    rng = np.random.default_rng(6)
+    shapes = {
+        "crowded": lambda shift: 1000 + rng.normal(shift, 1, 400) / 1000,
+        "signed": lambda shift: rng.normal(shift, 1, 400),
+        "tied": lambda shift: rng.poisson(1 + shift, 400).astype(float),
+    }
+    train, score = (np.column_stack([draw(s) for draw in shapes.values()]) for s in (0, 0.3))
+    days = [(date(2023, 1, 1), *row) for row in train] + [(date(2024, 1, 1), *row) for row in score]
+    rows = frame(spark, days, "obs_date date, crowded double, signed double, tied double")
+    found = drift(rows, list(shapes), TRAINING_PERIOD, SCORED_PERIOD)
+
+    def distance(a, b):
+        return max(abs((a <= x).mean() - (b <= x).mean()) for x in [*a, *b])
+
+    expected = dict(zip(shapes, map(distance, train.T, score.T)))
+    assert dict(tuples(found, "feature", "distance")) == approx(expected)
+
+
 def newton_fit(labels, scores):
     x = np.column_stack([np.ones(len(scores)), scores])
     weights = np.zeros(2)
