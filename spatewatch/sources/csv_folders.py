@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.functions import csv_text
@@ -23,12 +23,13 @@ def read_named_columns(
     path: str,
     columns: Mapping[str, str],
     required: Sequence[str] = (),
+    fallbacks: Mapping[str, Column] | None = None,
     trim_names: bool = False,
 ) -> DataFrame:
     """Read a .csv file, or all below a folder, as text columns and ``file_name``.
 
-    ``columns`` maps header names to column names. One that a file lacks is null, unless it is
-    ``required``: then a ValueError names the file and what it lacks.
+    ``columns`` maps header names to column names. One that a file lacks takes its value from
+    ``fallbacks`` or is null, unless it is ``required``: then a ValueError names the file.
     """
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(f"No such file or folder: {path}")
@@ -58,14 +59,15 @@ def read_named_columns(
         .csv(str(path))
         .withColumn("file_name", F.col("_metadata.file_path"))
     )
-    choices = [F.lit(None).cast("string"), *map(F.col, fields)]
+    absent = [(fallbacks or {}).get(name, F.lit(None)).cast("string") for name in columns]
+    choices = [[fallback, *fields] for fallback in absent]
     if found.shared:
-        picked = [choices[position] for position in found.shared]
+        picked = [choice[position] for choice, position in zip(choices, found.shared)]
     else:
         file_id = F.xxhash64("file_name").alias("file_id")
         positions = broadcast_if_small(layouts.select(file_id, "positions"), found.n_files)
         records = records.select("*", file_id).join(positions, "file_id")
-        picked = [F.elt(F.col("positions")[at] + 1, *choices) for at in range(len(columns))]
+        picked = [F.elt(F.col("positions")[at] + 1, *choice) for at, choice in enumerate(choices)]
     return records.select("file_name", *picked).toDF("file_name", *columns.values())
 
 

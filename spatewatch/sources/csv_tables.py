@@ -1,6 +1,6 @@
 """The CSV tables that jobs exchange: rainfall series, storm tracks and predictions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +58,10 @@ def read_rain_deliveries(spark: SparkSession, path: str, timed: bool = False) ->
     ``flooded`` holds observed floods where the files have such a column. With ``timed``, a Date
     that carries a time of day, as extraction may write, counts as its day.
     """
-    records = read_named_columns(spark, path, {**SERIES_COLUMNS, "flooded": "flooded"})
+    records = _read_by_region(spark, path, {**SERIES_COLUMNS, "flooded": "flooded"})
     if records.isEmpty():
         raise ValueError(f"No rainfall file with any rows at {path}")
-    typed = {
-        "region_id": _region(),
-        "rainfall_mm": decimal("rainfall_mm"),
-        "flooded": decimal("flooded").try_cast("int"),
-    }
+    typed = {"rainfall_mm": decimal("rainfall_mm"), "flooded": decimal("flooded").try_cast("int")}
     if timed:
         day = F.to_date(strict_time("obs_date")).cast("string")
         typed["obs_date"] = F.coalesce(day, "obs_date")
@@ -107,10 +103,10 @@ def read_monthly_predictions(spark: SparkSession, path: str) -> DataFrame:
 def _read_predictions(
     spark: SparkSession, path: str, columns: Mapping[str, str], flag_type: str
 ) -> DataFrame:
-    records = read_named_columns(spark, path, columns, ["Date", *PROBABILITY_COLUMNS])
+    records = _read_by_region(spark, path, columns, ["Date", *PROBABILITY_COLUMNS])
     day, flag = columns["Date"], columns["cyclone_flag"]
     return records.select(
-        _region().alias("region_id"),
+        "region_id",
         strict_date(day).alias(day),
         *[decimal(name).alias(name) for name in ("rainfall_mm", *PROBABILITY_COLUMNS.values())],
         F.col(flag).try_cast(flag_type).alias(flag),
@@ -123,11 +119,22 @@ def _read_exactly(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**strict).csv(path)
 
 
-def _region() -> Column:
-    text = F.col("region_id")
-    complaint = F.format_string("Region '%s' in %s is not a whole number", text, "file_name")
-    number = F.coalesce(text.try_cast("bigint"), F.raise_error(complaint))
-    return F.when(text.isNull(), HOME_REGION["region_id"]).otherwise(number)
+def _read_by_region(
+    spark: SparkSession, path: str, columns: Mapping[str, str], required: Sequence[str] = ()
+) -> DataFrame:
+    """Read named columns, with ``region_id`` typed. A dated row without a region is an error.
+
+    A file that has no region column belongs to the region of its folder, like ``region_id=7``,
+    or else to the home region.
+    """
+    from_folder = F.regexp_substr("file_name", F.lit(r"(?<=/region_id=)-?\d+(?=/)"))
+    fallback = F.coalesce(from_folder, F.lit(str(HOME_REGION["region_id"])))
+    records = read_named_columns(spark, path, columns, required, {"region": fallback})
+    dated = F.col(columns["Date"]).try_cast("date").isNotNull()
+    complaint = F.format_string("Region '%s' in %s is not a whole number", "region_id", "file_name")
+    number = F.col("region_id").try_cast("bigint")
+    region = F.coalesce(number, F.when(dated, F.raise_error(complaint)))
+    return records.withColumn("region_id", region)
 
 
 def _published(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -45,6 +45,20 @@ def test_files_of_differing_layouts_are_stacked_by_name(spark, tmp_path):
     ]
 
 
+def test_a_region_comes_from_its_column_or_folder_and_is_never_guessed(spark, tmp_path):
+    contents = {"region_id=7/a.csv": "Date,Rainfall_mm\n2020-01-01,1\n"}
+    deliveries = csv_tables.read_rain_deliveries(spark, write_files(tmp_path, contents))
+    assert tuples(deliveries, *DELIVERY) == [(7, "2020-01-01", 1.0)]
+
+    write_files(tmp_path, {"b.csv": "region,Date\n8,2020-01-01\nregion,Date\n"})
+    deliveries = csv_tables.read_rain_deliveries(spark, str(tmp_path))
+    assert tuples(deliveries, "region_id") == [(None,), (7,), (8,)]
+
+    write_files(tmp_path, {"c.csv": "region,Date\n,2020-01-01\n"})
+    with pytest.raises(Exception, match="c.csv is not a whole number"):
+        csv_tables.read_rain_deliveries(spark, str(tmp_path)).collect()
+
+
 def test_a_file_read_in_several_splits_keeps_its_header(spark, tmp_path):
     contents = {"a.csv": "Rainfall_mm,Date\n" + "1,2020-01-01\n" * 900, "b.csv": "Date\n"}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
