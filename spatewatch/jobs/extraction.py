@@ -1,5 +1,7 @@
 """From NetCDF rainfall grids to each region's series."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spatewatch.concurrency import concurrently
@@ -9,6 +11,8 @@ from spatewatch.sources.csv_tables import read_series, write_series
 from spatewatch.sources.grid_files import catalog, decode_cells, read_grid_files, rejected
 from spatewatch.storage.outputs import OutputFolder
 
+log = logging.getLogger(__name__)
+
 SERIES = "series"
 REJECTED_FILES = "rejected_files"
 
@@ -31,13 +35,15 @@ def extract_files(
     output = OutputFolder(spark, output_dir)
     index = rain_index(regions)
     series = areal_means(index.match(decode_cells(files, period, index.extent)))
-    concurrently(
+    _, unread = concurrently(
         spark,
         [
             lambda: write_series(output, SERIES, series),
             lambda: output.write(REJECTED_FILES, rejected(catalog(files))),
         ],
     )
+    if n_unread := unread.count():
+        log.warning("%d files gave no cells; see %s", n_unread, output.path(REJECTED_FILES))
     return extracted_series(spark, output_dir)
 
 

@@ -20,6 +20,9 @@ from spatewatch.storage.scratch import materialize
 DAILY_PREDICTIONS = "daily_predictions_{year}"
 MONTHLY_PREDICTIONS = "monthly_predictions_{year}"
 
+# Unlike training, scoring takes track files without storm ids and basins.
+SCORED_TRACK_COLUMNS = ("ISO_TIME", "LAT", "LON", "WMO_WIND", "WMO_PRES")
+
 
 def predict(
     spark: SparkSession,
@@ -44,7 +47,7 @@ def predict(
     if clip_storms and regions is None:
         raise ValueError("Clipping storms to track boxes needs the regions")
     period = Period.of_years(year)
-    tracks = csv_tables.read_tracks(spark, tracks_path)
+    tracks = csv_tables.read_tracks(spark, tracks_path, SCORED_TRACK_COLUMNS)
     if clip_storms:
         storm_days = storms.regional_storm_days(tracks, regions, period)
     else:

@@ -49,11 +49,19 @@ def _edges(steps: pd.DataFrame, n_bins: int) -> list[float]:
     gaps = steps["high"].to_numpy()[:-1] / 2 + steps["low"].to_numpy()[1:] / 2
     if len(counts) <= n_bins:
         return gaps.tolist()
-    bin_size = counts.sum() / n_bins
-    filled = np.floor(np.cumsum(counts) / bin_size)
-    fills_a_bin = np.diff(filled, prepend=0) > 0
-    # A frequent value, such as no wind at all, is also fenced off from below.
-    return gaps[fills_a_bin[:-1] | (counts[1:] >= bin_size)].tolist()
+    # A frequent value takes up many shares but only one bin, so the shares are halved for as
+    # long as that leaves bins unused.
+    shares = n_bins
+    while _bin_ends(counts, 2 * shares).sum() < n_bins:
+        shares *= 2
+    return gaps[_bin_ends(counts, shares)].tolist()
+
+
+def _bin_ends(counts: np.ndarray, shares: int) -> np.ndarray:
+    """Whether a bin ends after each step. A step that fills a share is fenced off on both sides."""
+    share = counts.sum() / shares
+    completes_a_share = np.diff(np.floor(np.cumsum(counts) / share), prepend=0) > 0
+    return completes_a_share[:-1] | (counts[1:] >= share)
 
 
 def _search(value: str, edges: Sequence[float], first: int) -> str:

@@ -73,9 +73,11 @@ def write_tracks(output: OutputFolder, name: str, tracks: DataFrame) -> str:
     return output.write_csv(name, _published(tracks.select(*TRACK_COLUMNS.values()), TRACK_COLUMNS))
 
 
-def read_tracks(spark: SparkSession, path: str) -> DataFrame:
+def read_tracks(
+    spark: SparkSession, path: str, required: Sequence[str] = tuple(TRACK_COLUMNS)
+) -> DataFrame:
     """Read storm-track files as text; fails naming any required column that a file lacks."""
-    return read_named_columns(spark, path, TRACK_COLUMNS, tuple(TRACK_COLUMNS), trim_names=True)
+    return read_named_columns(spark, path, TRACK_COLUMNS, required, trim_names=True)
 
 
 def write_daily_predictions(output: OutputFolder, name: str, daily: DataFrame) -> str:
