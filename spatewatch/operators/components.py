@@ -67,7 +67,8 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(links: DataFrame, tasks: int, salt: int) -> DataFrame:
-    proposals = links.repartitionByRange(tasks, "src", "dst").mapInArrow(
+    shares = links.repartitionByRange(tasks, "src", "dst") if tasks > 1 else links.coalesce(1)
+    proposals = shares.mapInArrow(
         partial(_propose_leaders, salt=salt), "member bigint, leader bigint, ticket bigint"
     )
     elected = proposals.groupBy("member").agg(F.min_by("leader", "ticket").alias("leader"))
@@ -84,11 +85,12 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch], salt: int) -> Iterator[p
     drawn = pd.util.hash_array(pd.util.hash_array(links) + np.uint64(salt)).view(np.int64)
     tickets, first_seen, ends = np.unique(drawn, return_index=True, return_inverse=True)
     members = links[first_seen]
-    root = _lowest_connected(len(members), ends.reshape(2, -1))
+    root = lowest_connected(len(members), ends.reshape(2, -1))
     yield pa.record_batch({"member": members, "leader": members[root], "ticket": tickets[root]})
 
 
-def _lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes 0 to n - 1, the lowest node that the links in the columns of ``ends`` reach."""
     root = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
