@@ -16,6 +16,7 @@ from spatewatch.limits import broadcast_if_small
 from spatewatch.storage.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -60,6 +61,20 @@ def lookup_table(rows: DataFrame, name: str) -> DataFrame:
     return broadcast_if_small(rows, rows.count())
 
 
+@contextmanager
+def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some garbage collection.
+
+    This suits a chain of heavy steps that each write a table, whose shuffles are never reused.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block; lost blocks are recomputed from lineage."""
