@@ -36,13 +36,13 @@ SEQUENCE_BITS = 32
 class PackingSettings:
     """``end_id`` follows each document; a sequence at most ``slack`` tokens short is good enough.
 
-    Larger pools pack a little tighter and take more time for each piece.
+    Pools beyond about a thousand pieces pack no tighter and take more time for each piece.
     """
 
     capacity: int = 2048
     end_id: int = 1
-    slack: int = 8
-    pool_pieces: int = 2048
+    slack: int = 24
+    pool_pieces: int = 1024
 
 
 def pack_documents(
