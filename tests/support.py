@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,6 +50,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, as Spark prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:

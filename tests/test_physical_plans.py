@@ -1,8 +1,6 @@
 """The properties of physical plans on which scale depends."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
@@ -11,13 +9,7 @@ from spatewatch.operators.storms import regional_storm_days, with_storms
 from spatewatch.plans import grid, rainfall, reports, storms
 from spatewatch.plans.catalog import PLANS
 from spatewatch.sources.tables import read_table
-from tests.support import settings
-
-
-def plan_text(rows):
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+from tests.support import plan_text, settings
 
 
 @pytest.fixture
