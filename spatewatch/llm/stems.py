@@ -1,4 +1,7 @@
-"""Word-beginning features, which let a classifier recognise all inflections of a word."""
+"""Word-beginning features, which let a classifier recognise all inflections of a word.
+
+A feature is a stem's 64-bit hash, whose lowest bit is 0 for "occurs" and 1 for "occurs again".
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -8,50 +11,52 @@ from spatewatch.llm.batches import ASCII_NON_ALPHANUMERIC, Words, folding, offse
 
 FOLD = folding(ASCII_NON_ALPHANUMERIC, lower_case=True)
 
-# A word's stems are its first so many bytes. One that reaches past its end is the word itself.
+# A word's stems are its first so many bytes, as long as it goes on after them, and then itself.
 STEM_BYTES = (3, 4, 5, 6, 7, 8, 9, 10, 12, 16, 24)
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def stems_of(texts: list[bytes]) -> pa.Array:
-    """The 64-bit hashes of the distinct stems in each text."""
-    words, places, stems = _word_stems(texts)
-    encoded = pa.array(stems.ravel()).dictionary_encode()
-    columns = _columns_by_text(words, places, encoded.indices.to_numpy().reshape(stems.shape))
-    return pa.ListArray.from_arrays(columns.offsets, encoded.dictionary.take(columns.values))
-
-
-def stem_columns(texts: list[bytes], vocabulary: np.ndarray) -> pa.ListArray:
-    """The positions in a vocabulary of hashes, ascending, of the stems that each text has."""
-    words, places, stems = _word_stems(texts)
-    columns = pc.index_in(stems.ravel(), pa.array(vocabulary, pa.int64())).fill_null(-1)
-    return _columns_by_text(words, places, columns.to_numpy().reshape(stems.shape))
-
-
-def _word_stems(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, each one's place among the distinct words, and a row of stems for each place."""
+def stem_features(
+    texts: list[bytes], wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number beside each of its features, of all stems or of the ``wanted`` ones."""
     words = Words.of([text.decode(errors="replace").casefold().encode() for text in texts], FOLD)
     places, distinct = words.numbered()
-    example = np.empty(len(distinct), np.int64)
+    stems = _stems(words, places, len(distinct))
+    known = pc.unique(stems.ravel() if wanted is None else wanted & ~1)
+    numbers = pc.index_in(stems.ravel(), known).fill_null(-1).to_numpy().reshape(stems.shape)
+    numbers = np.where(np.diff(stems, prepend=1) != 0, numbers, -1)
+
+    relevant = np.flatnonzero((numbers >= 0).any(axis=1)[places])
+    found = numbers[places[relevant]]
+    pairs, counts = np.unique_counts((words.owners()[relevant, None] << 32 | found)[found >= 0])
+    rows, features = pairs >> 32, known.to_numpy()[pairs & 0xFFFFFFFF]
+    return np.append(rows, rows[counts > 1]), np.append(features, features[counts > 1] | 1)
+
+
+def feature_columns(texts: list[bytes], vocabulary: np.ndarray) -> pa.ListArray:
+    """The ascending positions, in a vocabulary of features, of those that each text has."""
+    rows, features = stem_features(texts, vocabulary)
+    columns = pc.index_in(features, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    rows, columns = rows[columns >= 0], columns[columns >= 0]
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, columns[np.lexsort([columns, rows])])
+
+
+def _stems(words: Words, places: np.ndarray, n_distinct: int) -> np.ndarray:
+    """A row of hashes for each distinct word; that of the whole word repeats to the row's end."""
+    example = np.empty(n_distinct, np.int64)
     example[places] = np.arange(len(places))
-    starts, ends = words.offsets[example], words.offsets[example + 1]
+    starts = words.offsets[example]
+    sizes = words.offsets[example + 1] - starts - 1
 
     data = np.frombuffer(words.spaced, np.uint8)
-    hashes, stems = np.zeros(len(distinct), np.uint64), []
-    growing = np.arange(len(distinct))
-    for n_read in range(STEM_BYTES[-1]):
-        growing = growing[starts[growing] + n_read < ends[growing]]
-        mixed = (hashes[growing] + data[starts[growing] + n_read]) * HASH_MULTIPLIER
+    hashes, stems = np.zeros(n_distinct, np.uint64), []
+    growing = np.arange(n_distinct)
+    for size in range(1, STEM_BYTES[-1] + 1):
+        growing = growing[sizes[growing] >= size]
+        mixed = (hashes[growing] + data[starts[growing] + size - 1]) * HASH_MULTIPLIER
         hashes[growing] = mixed ^ mixed >> 32
-        if n_read + 1 in STEM_BYTES:
-            stems.append(hashes.view(np.int64).copy())
-    return words, places, np.column_stack(stems)
-
-
-def _columns_by_text(words: Words, places: np.ndarray, columns: np.ndarray) -> pa.ListArray:
-    relevant = np.flatnonzero((columns >= 0).any(axis=1)[places])
-    found = columns[places[relevant]]
-    pairs = np.sort((words.owners()[relevant, None] << 32 | found)[found >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(words.counts())))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs.astype(np.int32))
+        if size in STEM_BYTES:
+            stems.append(np.where(sizes > size, hashes, ~hashes).view(np.int64) & ~1)
+    return np.column_stack(stems)

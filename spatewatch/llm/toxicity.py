@@ -11,28 +11,29 @@ in a short one. They are scaled by their naive Bayes log ratio (Wang and Manning
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.limits import broadcast_if_small, cores
-from spatewatch.llm.batches import text_function
+from spatewatch.limits import broadcast_if_small, cores, max_group_rows
+from spatewatch.llm.batches import SLICE_BYTES, slices, text_function
+from spatewatch.llm.columns import utf8
 from spatewatch.llm.identity_terms import IDENTITY_TERMS, counterfactuals
-from spatewatch.llm.stems import stem_columns, stems_of
+from spatewatch.llm.stems import feature_columns, stem_features
 from spatewatch.storage.scratch import materialize
 
 DECISION_CUT = 0.5
 
 # The constant feature that stands in for an intercept, which pairs must not have. It is large
 # so that the penalty on coefficients hardly touches it.
-BIAS_FEATURE = 10.0
+BIAS_FEATURE = 100.0
 
 
 @dataclass(frozen=True)
@@ -43,24 +44,24 @@ class ToxicitySettings:
     ``penalty`` is the elastic-net penalty against the summed loss.
     """
 
-    max_labels: int = 20_000
-    n_stems: int = 1024
+    max_labels: int = 100_000
+    n_features: int = 4096
     pairing_weight: float = 5.0
-    penalty: float = 0.5
+    penalty: float = 2.0
     max_iterations: int = 60
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's logit is the bias plus the weights of the stems that it has."""
+    """A text's logit is the bias plus the weights of the features that it has."""
 
     bias: float
-    stems: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
 
     def score(self, texts: list[bytes]) -> pa.Array:
-        columns = stem_columns(texts, self.stems)
+        columns = feature_columns(texts, self.features)
         weights = self.weights[columns.values.to_numpy()]
         logits = self.bias + np.bincount(columns.value_parent_indices(), weights, len(texts))
         return pa.array(0.5 + 0.5 * np.tanh(logits / 2))
@@ -80,11 +81,11 @@ def fit_toxicity_model(
         odds = (n_toxic + 0.5) / (n_examples - n_toxic + 1)
         return ToxicityModel(math.log(odds), np.zeros(0, np.int64), np.zeros(0))
 
-    stems, scales = _telling_stems(examples, n_toxic, n_examples - n_toxic, settings.n_stems)
-    columns = text_function(partial(stem_columns, vocabulary=stems), "array<int>")
+    features, scales = _best_features(examples, n_toxic, n_examples - n_toxic, settings.n_features)
+    columns = text_function(partial(feature_columns, vocabulary=features), "array<int>")
     labelled = examples.select(
-        F.array_append(columns("text"), len(stems)).alias("plus"),
-        F.array().cast("array<int>").alias("minus"),
+        F.array_append(columns("text"), len(features)).alias("plus"),
+        F.array().alias("minus"),
         "label",
         F.lit(1.0).alias("weight"),
     )
@@ -92,21 +93,9 @@ def fit_toxicity_model(
         columns("sentence").alias("before"), columns("swapped").alias("after")
     )
     rows = labelled.unionByName(_pairing_rows(pairs, settings.pairing_weight * n_examples))
-
-    scales = np.append(scales, BIAS_FEATURE)
-    rows = materialize(rows.select("label", "weight", _features(scales).alias("features")), "rows")
-    regression = LogisticRegression(
-        weightCol="weight",
-        fitIntercept=False,
-        standardization=False,
-        regParam=settings.penalty / rows.agg(F.sum("weight")).first()[0],
-        elasticNetParam=0.9,
-        maxIter=settings.max_iterations,
-    )
-    rows = rows.withColumn("features", array_to_vector("features"))
-    weights = regression.fit(rows.coalesce(cores(docs.sparkSession))).coefficients * scales
+    weights = _regress(rows, np.append(scales, BIAS_FEATURE), settings)
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(float(weights[-1]), stems[used], weights[used])
+    return ToxicityModel(float(weights[-1]), features[used], weights[used])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,24 +119,35 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> Data
     return materialize(texts.drop("doc_id"), "examples").coalesce(cores(docs.sparkSession))
 
 
-def _telling_stems(
-    examples: DataFrame, n_toxic: int, n_clean: int, n_stems: int
+def _best_features(
+    examples: DataFrame, n_toxic: int, n_clean: int, n_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The stems with the highest chi-squared against the label, and their absolute log ratios."""
-    stems = examples.select("label", text_function(stems_of, "array<bigint>")("text").alias("all"))
+    """The features of highest chi-squared against the label, and their absolute log ratios."""
     counts = (
-        stems.select("label", F.explode("all").alias("stem"))
-        .groupBy("stem")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        examples.withColumn("text", utf8("text"))
+        .mapInArrow(_count_features, "feature bigint, toxic double, clean double")
+        .groupBy("feature")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     n_without = n_toxic + n_clean - toxic - clean
     strength = (toxic * n_clean - clean * n_toxic) ** 2 / ((toxic + clean) * (n_without + 1))
     share = n_toxic / (n_toxic + n_clean)
     log_ratio = F.log((toxic + share) / n_toxic) - F.log((clean + 1 - share) / n_clean)
-    best = counts.orderBy(strength.desc(), "stem").limit(n_stems)
-    best = best.select("stem", F.abs(log_ratio).alias("scale")).toArrow()
-    return best["stem"].to_numpy(), best["scale"].to_numpy()
+    best = counts.where(toxic + clean > 1).orderBy(strength.desc(), "feature").limit(n_features)
+    best = best.select("feature", F.abs(log_ratio).alias("scale")).toArrow()
+    return best["feature"].to_numpy(), best["scale"].to_numpy()
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, labels = batch["text"].to_pylist(), batch["label"].to_numpy()
+        for part in slices(map(len, texts), SLICE_BYTES):
+            rows, features = stem_features(texts[part])
+            distinct = pa.array(features).dictionary_encode()
+            toxic = np.bincount(distinct.indices, labels[part][rows]).astype(float)
+            clean = np.bincount(distinct.indices) - toxic
+            yield pa.record_batch({"feature": distinct.dictionary, "toxic": toxic, "clean": clean})
 
 
 def _pairing_rows(pairs: DataFrame, total_weight: float) -> DataFrame:
@@ -160,24 +160,34 @@ def _pairing_rows(pairs: DataFrame, total_weight: float) -> DataFrame:
     unchanged = pairs.sparkSession.range(1).select(F.array(), F.array(), F.lit(1))
     changes = materialize(changes.union(unchanged), "changes")
     n_pairs = changes.agg(F.sum("count")).first()[0]
+    changed = F.size("plus") + F.size("minus") > 0
+    weight = F.when(changed, F.col("count") * (total_weight / n_pairs)).otherwise(1.0)
     return changes.select(
-        "plus",
-        "minus",
-        F.explode(F.lit([0.0, 1.0])).alias("label"),
-        (F.col("count") * (total_weight / n_pairs)).alias("weight"),
+        "plus", "minus", F.explode(F.lit([0.0, 1.0])).alias("label"), weight.alias("weight")
+    )
+
+
+def _regress(rows: DataFrame, scales: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
+    """The weight of each unscaled feature."""
+    rows = materialize(rows.select("label", "weight", _vector(scales).alias("features")), "rows")
+    n_rows, total_weight = rows.agg(F.count("*"), F.sum("weight")).first()
+    regression = LogisticRegression(
+        weightCol="weight",
+        fitIntercept=False,
+        standardization=False,
+        regParam=settings.penalty / total_weight,
+        elasticNetParam=0.8,
+        maxIter=settings.max_iterations,
     )
+    tasks = math.ceil(n_rows / max_group_rows(rows.sparkSession))
+    return regression.fit(rows.coalesce(tasks)).coefficients.toArray() * scales
 
 
-def _features(scales: np.ndarray) -> Column:
-    """The scales at the columns in ``plus``, their negatives at those in ``minus``, else zero."""
+def _vector(scales: np.ndarray) -> Column:
+    """The scales at the columns in ``plus`` and their negatives at those in ``minus``."""
 
-    @F.arrow_udf("array<float>")
-    def spread_out(plus: pa.Array, minus: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(plus), len(scales)), np.float32)
-        for sign, lists in ((1, plus), (-1, minus)):
-            columns = lists.flatten().to_numpy()
-            matrix[lists.value_parent_indices().to_numpy(), columns] = sign * scales[columns]
-        offsets = np.arange(len(plus) + 1, dtype=np.int32) * len(scales)
-        return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    @F.udf(VectorUDT(), useArrow=False)
+    def signed(plus: list[int], minus: list[int]) -> SparseVector:
+        return SparseVector(len(scales), zip(plus + minus, np.append(scales[plus], -scales[minus])))
 
-    return spread_out("plus", "minus")
+    return signed("plus", "minus")
