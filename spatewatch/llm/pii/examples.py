@@ -39,7 +39,7 @@ TEMPLATES = (
     ("", "look at the dot above|pointed at a dot on|stare at that dot for", _PLAIN),
     ("ip", "1#.#.1##.##|2001:db8::%%%%|fe80::%%%:%%%%:%%|2###:%%%:%%%%:%:%%:%%%%:%%%:%", _PLAIN),
     ("ip", "1##.##.#.1##|2001:db8:%%%%::%|::1:%%%%", "client |login from |IP address: "),
-    ("", "1#:##:##|0#:##:##:###|#:##:##|#.#.9###.###|1#.0.3##.9##", f"at |version |{_PLAIN}"),
+    ("", "1#:##:##|0#:##:##:###|#:##:##|#.#.9###.###|1#.0.3##.9##", f"from |version |{_PLAIN}"),
     (
         "card",
         "###############!|#### #### #### ###!|####.####.####.###!|3### ###### ####!",

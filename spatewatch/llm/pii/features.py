@@ -24,10 +24,11 @@ IMPERSONAL_CUES = (
 # Classes of characters that are counted in a value.
 COUNTED = ("[0-9]", "[A-Z]", "[a-z]", " ", "-", r"\.", ":", "/", "_", r"[\[(]")
 
-# Shapes of a value: hexadecimal, a leading zero, a date, and well-known prefixes of access keys.
+# Shapes of a value: hexadecimal, a leading zero, a time, a date, and prefixes of access keys.
 SHAPES = (
     r"^\p{XDigit}+$",
     r"^0",
+    r"^\d\d?:\d\d:\d\d",
     r"^(?:19|20)\d\d-?[01]\d-?[0-3]\d",
     r"^(?:AKIA|ASIA|AIza|gh[opsu]_|[sr]k[-_]|xox[abp]-)",
 )
