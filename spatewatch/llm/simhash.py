@@ -98,9 +98,9 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
     """Keep the representative of each group, with exactly the columns that it came with."""
-    rest = F.struct(*(docs[place] for place in range(len(docs.columns))))
-    rest = rest.withField("text", F.lit(None).cast("string"))
-    grouped = with_near_duplicate_groups(docs.select("doc_id", "text", rest.alias("row")), settings)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit(None).cast("string")))
+    grouped = with_near_duplicate_groups(rows, settings)
     row = F.col("row").withField("text", F.col("text"))
     return grouped.where("is_representative").select(row.alias("row")).select("row.*")
 
