@@ -31,7 +31,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("item_ids").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
 
 
