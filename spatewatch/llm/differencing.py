@@ -5,6 +5,7 @@ import math
 from collections.abc import Mapping
 
 Window = tuple[int, list[int]]  # the load, and the items that make it up
+Part = tuple[int, int, int]  # an item, and the start and length of a part of it
 
 
 def difference(sizes: Mapping[int, int], n_windows: int) -> list[Window]:
@@ -54,3 +55,22 @@ def fill_windows(sizes: list[int], capacity: int, slack: int) -> list[list[int]]
             for item in items:
                 del waiting[item]
     return packed
+
+
+def top_up(windows: list[list[Part]], capacity: int, slack: int) -> list[list[Part]]:
+    """Do away with the emptiest windows by cutting their items into gaps wider than ``slack``."""
+
+    def gap(window: list[Part]) -> int:
+        return capacity - sum(length for _, _, length in window)
+
+    full = [window for window in windows if gap(window) <= slack]
+    roomy = sorted((window for window in windows if gap(window) > slack), key=gap)
+    n_spare = sum(map(gap, roomy)) // capacity
+    loose = [part for _ in range(n_spare) for part in roomy.pop()]
+    for window in reversed(roomy):
+        while loose and (room := gap(window)):
+            item, start, length = loose.pop()
+            window.append((item, start, min(length, room)))
+            if length > room:
+                loose.append((item, start + room, length - room))
+    return full + roomy

@@ -1,8 +1,9 @@
 """Packing tokenised documents into training sequences of a fixed capacity.
 
-Documents are tokenised where they are read, and cut only if they are longer than a sequence.
-One shuffle deals the pieces out by a hash, which mixes sources and spreads copies. Each task
-then packs its pieces, a bounded pool at a time, by Karmarkar-Karp differencing.
+Documents are tokenised where they are read, and cut if they are longer than a sequence. One
+shuffle deals the pieces out by a hash, which mixes sources and spreads copies. Each task then
+packs its pieces, a bounded pool at a time, by Karmarkar-Karp differencing. That leaves about 2%
+of padding, most of which is filled by cutting up the contents of the emptiest sequences.
 """
 
 import math
@@ -10,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +20,18 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from spatewatch.limits import shuffle_tasks
-from spatewatch.llm.batches import SLICE_BYTES, offsets_of, slices
+from spatewatch.llm.batches import SLICE_BYTES, slices
 from spatewatch.llm.columns import utf8
-from spatewatch.llm.differencing import fill_windows
+from spatewatch.llm.differencing import fill_windows, top_up
 from spatewatch.llm.tokens import ID_TYPE, Encoder
 
-PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+NUMBERS = dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64())
+DEALT = pa.struct({**NUMBERS, "ids": pa.binary(), "ticket": pa.int64()})
+PLACED = pa.struct({**NUMBERS, "ids": pa.binary(), "sequence_id": pa.int64(), "offset": pa.int64()})
 
 # Each task numbers its sequences upwards from its own number shifted left by this much.
 SEQUENCE_BITS = 32
@@ -37,12 +42,14 @@ class PackingSettings:
     """``end_id`` follows each document; a sequence at most ``slack`` tokens short is good enough.
 
     Pools beyond about a thousand pieces pack no tighter and take more time for each piece.
+    Without ``fill_gaps``, no document that fits a sequence is ever cut.
     """
 
     capacity: int = 2048
     end_id: int = 1
     slack: int = 24
     pool_pieces: int = 1024
+    fill_gaps: bool = True
 
 
 def pack_documents(
@@ -60,13 +67,11 @@ def pack_documents(
     """
     cut = partial(_cut_pieces, definition=Path(tokenizer_file).read_text("utf-8"), rules=settings)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    pieces = texts.mapInArrow(cut, f"{PIECES}, ticket bigint")
+    pieces = texts.mapInArrow(cut, from_arrow_type(DEALT))
     n_pools = math.ceil(docs.count() / settings.pool_pieces)
     tasks = max(1, min(n_pools, shuffle_tasks(docs.sparkSession)))
     dealt = pieces.repartition(tasks, "ticket").sortWithinPartitions("ticket", "doc_id", "start")
-    return dealt.drop("ticket").mapInArrow(
-        partial(_pack_pools, rules=settings), f"{PIECES}, sequence_id bigint, offset bigint"
-    )
+    return dealt.mapInArrow(partial(_pack_pools, rules=settings), from_arrow_type(PLACED))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -85,8 +90,6 @@ def _cut_pieces(
     """Pieces with a pseudo-random ``ticket``, which differs even between repeats of a row."""
     encoder, width = Encoder(definition), ID_TYPE.itemsize
     end = np.array(rules.end_id, ID_TYPE).tobytes()
-    numbers = dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64())
-    row_type = pa.struct({**numbers, "ids": pa.binary(), "ticket": pa.int64()})
     seen: Counter[int] = Counter()
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_pylist(), 4 * SLICE_BYTES):
@@ -100,23 +103,30 @@ def _cut_pieces(
                     piece = ids[start * width : (start + rules.capacity) * width]
                     ticket = xxh3_64_intdigest(b"%d %d" % (seen[identity], start), identity) >> 1
                     pieces.append((doc_id, start, len(piece) // width, n_tokens, piece, ticket))
-            yield pa.RecordBatch.from_struct_array(pa.array(pieces, row_type))
+            yield pa.RecordBatch.from_struct_array(pa.array(pieces, DEALT))
 
 
 def _pack_pools(
     batches: Iterator[pa.RecordBatch], rules: PackingSettings
 ) -> Iterator[pa.RecordBatch]:
-    next_id = TaskContext.get().partitionId() << SEQUENCE_BITS
+    sequence_ids, width = count(TaskContext.get().partitionId() << SEQUENCE_BITS), ID_TYPE.itemsize
     for pool in _pools(batches, rules.pool_pieces):
-        windows = fill_windows(pool["length"].to_pylist(), rules.capacity, rules.slack)
-        sizes = [len(window) for window in windows]
-        placed = pool.take([piece for window in windows for piece in sorted(window)])
-        before = offsets_of(placed["length"].to_numpy())
-        offsets = before[:-1] - np.repeat(before[offsets_of(sizes)[:-1]], sizes)
-        sequences = np.repeat(next_id + np.arange(len(windows)), sizes)
-        next_id += len(windows)
-        placed = placed.append_column("sequence_id", pa.array(sequences))
-        yield placed.append_column("offset", pa.array(offsets))
+        doc_ids, starts, lengths, doc_tokens, ids, _ = pool.to_pydict().values()
+        windows = [
+            [(piece, 0, lengths[piece]) for piece in sorted(pieces)]
+            for pieces in fill_windows(lengths, rules.capacity, rules.slack)
+        ]
+        if rules.fill_gaps:
+            windows = top_up(windows, rules.capacity, rules.slack)
+        placed = []
+        for window, sequence_id in zip(windows, sequence_ids):
+            offset = 0
+            for piece, start, length in window:
+                origin = doc_ids[piece], starts[piece] + start, length, doc_tokens[piece]
+                part = ids[piece][start * width : (start + length) * width]
+                placed.append((*origin, part, sequence_id, offset))
+                offset += length
+        yield pa.RecordBatch.from_struct_array(pa.array(placed, PLACED))
 
 
 def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
