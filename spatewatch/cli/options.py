@@ -72,6 +72,7 @@ TRAINING_YEARS = option(
 FOREST_SIZE = (
     option("--trees", "number of trees (default: 300)", type=int),
     option("--depth", "greatest tree depth (default: 15 for floods, 10 for cyclones)", type=int),
+    option("--max-fit-rows", "fit on a sample beyond this many rows (default: 20000)", type=int),
 )
 ALERTING = (
     option("--alert-url", "POST alerts to <URL>/<topic>; without it none is sent", metavar="URL"),
@@ -81,7 +82,8 @@ ALERTING = (
 
 def sized(spec: ForestSpec, args: Namespace) -> ForestSpec:
     """A forest's settings with the size asked for."""
-    return replace(spec, trees=args.trees or spec.trees, depth=args.depth or spec.depth)
+    asked = {name: getattr(args, name) for name in ("trees", "depth", "max_fit_rows")}
+    return replace(spec, **{name: value for name, value in asked.items() if value})
 
 
 def sender(args: Namespace) -> Sender | None:

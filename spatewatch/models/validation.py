@@ -16,6 +16,8 @@ from spatewatch.operators.metrics import class_report, roc_auc
 from spatewatch.operators.rainfall import flood_label, regional_sums, with_season
 from spatewatch.storage.scratch import materialize
 
+CANDIDATE = ("depth", "trees", "balanced")
+
 
 def backtest_floods(
     rain: DataFrame, test_years: Sequence[int], spec: ForestSpec = FLOOD_FOREST
@@ -42,7 +44,8 @@ def backtest_floods(
         tested = labelled.where(year == test_year)
         if tested.isEmpty():
             return tested.withColumn("probability", F.lit(None).cast("double"))
-        return Forest.fit(labelled.where(year < test_year), spec).score(tested)
+        forest = Forest.fit(labelled.where(year < test_year), spec)
+        return materialize(forest.score(tested), "tested-year")
 
     tests = concurrently(rain.sparkSession, [partial(test, each) for each in test_years])
     return reduce(DataFrame.unionByName, tests)
@@ -61,14 +64,13 @@ def cross_validate(
     examples: DataFrame,
     spec: ForestSpec,
     depths: Sequence[int] = (5, 10),
-    sizes: Sequence[int] = (50, 150, 300),
+    sizes: Sequence[int] = (30, 100),
     n_folds: int = 3,
 ) -> DataFrame:
     """One row per depth, size and balancing, with its AUC over the folds and its ``place``.
 
     Whole years are held out together, because the days of one storm would otherwise stand on
-    both sides of a fold. Smaller forests are the first trees of the largest, so size costs no
-    extra fit. Of equally good candidates the smaller comes first.
+    both sides of a fold. Of equally good candidates the smaller comes first.
     """
     spark = examples.sparkSession
     require_both_labels(examples, spec.label)
@@ -78,25 +80,20 @@ def cross_validate(
         raise ValueError("Cross-validation over years needs examples from at least two years")
     folds = [years[first::n_folds] for first in range(min(n_folds, len(years)))]
 
-    def trial(depth: int, balanced: bool, held_out: list[int]) -> DataFrame:
-        candidate = replace(spec, depth=depth, trees=max(sizes))
-        forest = fit_candidate(examples.where(~year.isin(held_out)), candidate, balanced)
-        by_size = {str(size): size for size in sizes}
-        scored = forest.score_by_size(examples.where(year.isin(held_out)), by_size)
-        long = scored.unpivot(spec.label, list(by_size), "trees", "probability")
-        areas = roc_auc(long.withColumnRenamed(spec.label, "label"), ["trees"]).select(
-            F.lit(depth).alias("depth"),
-            F.col("trees").cast("int"),
-            F.lit(balanced).alias("balanced"),
-            "auc",
-        )
-        return materialize(areas, "fold-areas")
+    def trial(depth: int, trees: int, balanced: bool, fold: int) -> DataFrame:
+        held_out = year.isin(folds[fold])
+        candidate = replace(spec, depth=depth, trees=trees)
+        forest = fit_candidate(examples.where(~held_out), candidate, balanced)
+        choice = map(F.lit, (depth, trees, balanced, fold))
+        scored = forest.score(examples.where(held_out)).select(*choice, spec.label, "probability")
+        return materialize(scored.toDF(*CANDIDATE, "fold", "label", "probability"), "fold-scores")
 
-    trials = [partial(trial, *choice) for choice in product(depths, (False, True), folds)]
+    choices = product(depths, sizes, (False, True), range(len(folds)))
+    trials = concurrently(spark, [partial(trial, *choice) for choice in choices])
     best_first = Window.orderBy(F.desc(F.round("mean_auc", 9)), "trees", "depth", "balanced")
     return (
-        reduce(DataFrame.unionByName, concurrently(spark, trials))
-        .groupBy("depth", "trees", "balanced")
+        roc_auc(reduce(DataFrame.unionByName, trials), [*CANDIDATE, "fold"])
+        .groupBy(*CANDIDATE)
         .agg(
             F.count("auc").cast("int").alias("n_folds"),
             F.avg("auc").alias("mean_auc"),
