@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spatewatch.functions.parsing import strict_date, with_parsed
 from spatewatch.limits import broadcast_if_small
-from spatewatch.operators.rainfall import dated_rain, misdated_rain
 from spatewatch.operators.storms import POINT_COLUMNS, clean_points
+from spatewatch.operators.versions import latest
 from spatewatch.sources import delivered_csv, grid_files
 from spatewatch.storage.dated_table import DatedTable
 from spatewatch.storage.outputs import OutputFolder
-from spatewatch.storage.scratch import materialize
+from spatewatch.storage.scratch import cached, materialize
 
-LEDGER_SCHEMA = "file_id bigint, load bigint, loaded_on date"
+LEDGER_SCHEMA = "file_id bigint, digest bigint, load bigint, loaded_on date"
 
 
 def ingest_grid_files(files: DataFrame, table_dir: str) -> DataFrame:
@@ -20,20 +21,32 @@ def ingest_grid_files(files: DataFrame, table_dir: str) -> DataFrame:
     Readable files are first entered in a ledger under a load number, and the cells are
     committed with that number. After a stop in between, the next run finds the load entered
     but not committed and finishes it. Rejected files are listed and tried again next time.
+    A stored file that comes again with other readable content replaces its earlier cells.
     """
     spark = files.sparkSession
     ledger = DatedTable(spark, f"{table_dir}/ledger", LEDGER_SCHEMA, "loaded_on")
     cells = DatedTable(spark, f"{table_dir}/cells", grid_files.CELL_SCHEMA, "obs_time", "year")
 
-    unknown = files.join(_file_ids(ledger.read()), "file_id", "left_anti")
-    entries = materialize(grid_files.catalog(unknown), "grid-catalog")
+    files = files.withColumn("digest", F.xxhash64("file_bytes"))
+    stored = latest(ledger.read(), ["file_id"], ["load", "digest"])
+    unknown = files.join(_narrow(stored, "file_id", "digest"), ["file_id", "digest"], "left_anti")
+    entries = materialize(grid_files.catalog(unknown, "digest"), "grid-catalog")
     OutputFolder(spark, table_dir).write("rejected_files", grid_files.rejected(entries))
     load = ledger.last_batch() + 1
     readable = entries.where(F.col("status") == "ok")
     ledger.append(readable.withColumns({"load": F.lit(load), "loaded_on": F.current_date()}), load)
 
-    due = _file_ids(ledger.read().where(F.col("load") > cells.last_batch()))
-    cells.append(grid_files.decode_cells(files.join(due, "file_id", "left_semi")), load)
+    is_due = F.col("load") > cells.last_batch()
+    due = _narrow(ledger.read().where(is_due), "file_id")
+    decoded = grid_files.decode_cells(files.join(due, "file_id", "left_semi"))
+    if ledger.read().where(~is_due).join(due, "file_id", "left_semi").isEmpty():
+        outdated = []
+    else:
+        outdated = cells.periods_of(cells.read().join(due, "file_id", "left_semi"))
+    if outdated:
+        cells.rewrite(outdated, lambda old: old.join(due, "file_id", "anti").union(decoded), load)
+    else:
+        cells.append(decoded, load)
     return cells.read()
 
 
@@ -41,12 +54,14 @@ def ingest_rain_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the typed ``daily_rain`` and the ``quarantine`` of lines without a valid date."""
     output = OutputFolder(files.sparkSession, output_dir)
     deliveries = delivered_csv.rain_deliveries(files)
-    if deliveries.isEmpty():
-        raise ValueError("No rainfall file has any rows")
-    identity = ["file_id", "region_id"]
-    output.write("quarantine", misdated_rain(deliveries).select(*identity, "file_name", "line"))
-    typed = dated_rain(deliveries).select(*identity, "obs_date", "rainfall_mm")
-    return output.write("daily_rain", typed)
+    identity, misdated = ["file_id", "region_id"], F.col("obs_date").isNull()
+    fault = F.when(misdated, F.struct("file_name", "line")).alias("fault")
+    parsed = with_parsed(deliveries, {"obs_date": strict_date("obs_date")})
+    with cached(parsed.select(*identity, "obs_date", "rainfall_mm", fault)) as records:
+        if not records.count():
+            raise ValueError("No rainfall file has any rows")
+        output.write("quarantine", records.where(misdated).select(*identity, "fault.*"))
+        return output.write("daily_rain", records.where(~misdated).drop("fault"))
 
 
 def validate_rain_files(files: DataFrame, strict: bool = False) -> DataFrame:
@@ -71,6 +86,6 @@ def ingest_track_files(files: DataFrame, output_dir: str) -> DataFrame:
     return output.write("storm_points", points.select("file_id", *POINT_COLUMNS, "basin"))
 
 
-def _file_ids(entries: DataFrame) -> DataFrame:
+def _narrow(entries: DataFrame, *columns: str) -> DataFrame:
     """Ledger entries for a join that, if they are few enough, leaves the files' bytes in place."""
-    return broadcast_if_small(entries.select("file_id"), entries.count())
+    return broadcast_if_small(entries.select(*columns), entries.count())

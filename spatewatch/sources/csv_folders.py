@@ -4,19 +4,35 @@ Spark's CSV reader binds columns by position, so it silently swaps those of a fi
 another layout. Here the headers are read first, and each file's fields are picked by its own.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.functions import csv_text
 from spatewatch.limits import broadcast_if_small
-from spatewatch.storage.files import SharedPath
+from spatewatch.sources.folders import Listing
 from spatewatch.storage.outputs import CSV_DIALECT
 from spatewatch.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+PLAIN_CSV = "*.[cC][sS][vV]"
+PACKED_CSV = f"{PLAIN_CSV}.gz"
+
+
+def list_csv_files(spark: SparkSession, path: str, patterns: Sequence[str]) -> Listing:
+    """The CSV files at a path; there must be one. Any other files are named in a warning."""
+    listing = Listing.of(spark, path, patterns)
+    if others := listing.unmatched:
+        log.warning("%d files in %s are not read as CSV: %.500s", len(others), path, sorted(others))
+    if not listing.readable + listing.empty:
+        raise ValueError(f"No CSV file at {path}")
+    return listing
+
 
 def read_named_columns(
     spark: SparkSession,
@@ -26,15 +42,15 @@ def read_named_columns(
     fallbacks: Mapping[str, Column] | None = None,
     trim_names: bool = False,
 ) -> DataFrame:
-    """Read a .csv file, or all below a folder, as text columns and ``file_name``.
+    """Read a file of any name, or the CSV files below a folder, as text columns and ``file_name``.
 
     ``columns`` maps header names to column names. One that a file lacks takes its value from
-    ``fallbacks`` or is null, unless it is ``required``: then a ValueError names the file.
+    ``fallbacks`` or is null, unless it is ``required``: then a ValueError names the file. Empty
+    files give no rows, but it is an error if all are empty.
     """
-    if not SharedPath(spark, path).exists():
-        raise FileNotFoundError(f"No such file or folder: {path}")
+    listing = list_csv_files(spark, path, [PLAIN_CSV, PACKED_CSV])
     layouts = materialize(
-        _headers(spark, path, columns, trim_names).select(
+        _headers(spark, listing, columns, trim_names).select(
             "file_name",
             csv_text.positions_of(columns, "header").alias("positions"),
             csv_text.missing_names(required, "header").alias("missing"),
@@ -48,17 +64,15 @@ def read_named_columns(
         F.when(F.min("positions") == F.max("positions"), F.min("positions")).alias("shared"),
         F.min(F.when(F.col("missing") != "", F.struct("file_name", "missing"))).alias("lacking"),
     ).first()
+    if not found.n_files:
+        raise ValueError(f"No CSV file with any content at {path}")
     if found.lacking:
         raise ValueError(f"{found.lacking.file_name} lacks the columns {found.lacking.missing}")
 
     fields = [f"_field{position}" for position in range(1, (found.width or 1) + 1)]
-    records = (
-        _csv_files(spark)
-        .schema(", ".join(f"{field} string" for field in fields))
-        .options(**CSV_DIALECT)
-        .csv(str(path))
-        .withColumn("file_name", F.col("_metadata.file_path"))
-    )
+    reader = spark.read.format("csv").schema(", ".join(f"{field} string" for field in fields))
+    records = listing.load(reader.options(**CSV_DIALECT))
+    records = records.withColumn("file_name", listing.url())
     absent = [(fallbacks or {}).get(name, F.lit(None)).cast("string") for name in columns]
     choices = [[fallback, *fields] for fallback in absent]
     if found.shared:
@@ -71,21 +85,16 @@ def read_named_columns(
     return records.select("file_name", *picked).toDF("file_name", *columns.values())
 
 
-def _csv_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup="true")
-
-
-def _headers(spark: SparkSession, path: str, names: Sequence[str], trim: bool) -> DataFrame:
+def _headers(spark: SparkSession, listing: Listing, names: Sequence[str], trim: bool) -> DataFrame:
     """The names in each file's first non-empty line."""
     line = F.col("value")
     # Lines without any wanted name collapse into one group per file before the shuffle.
     possible_header = F.when(reduce(or_, map(line.contains, names)), line)
     return (
-        _csv_files(spark)
-        .text(str(path))
+        listing.load(spark.read.format("text"))
         .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
         .select(
-            F.col("_metadata.file_path").alias("file_name"),
+            listing.url().alias("file_name"),
             possible_header.alias("line"),
             F.monotonically_increasing_id().alias("line_no"),
         )

@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatewatch.defaults import HOME_REGION
 from spatewatch.functions.parsing import decimal, strict_date, strict_time
 from spatewatch.sources.csv_folders import read_named_columns
-from spatewatch.sources.delivered_csv import RAIN_COLUMNS, TRACK_COLUMNS
+from spatewatch.sources.delivered_csv import RAIN_COLUMNS, TRACK_COLUMNS, region_of_file
 from spatewatch.storage.outputs import CSV_DIALECT, OutputFolder
 
 # Header names with the columns that they stand for; other columns keep their names.
@@ -76,7 +75,7 @@ def write_tracks(output: OutputFolder, name: str, tracks: DataFrame) -> str:
 def read_tracks(
     spark: SparkSession, path: str, required: Sequence[str] = tuple(TRACK_COLUMNS)
 ) -> DataFrame:
-    """Read storm-track files as text; fails naming any required column that a file lacks."""
+    """Read storm-track files as text; fails if there is none or one lacks a required column."""
     return read_named_columns(spark, path, TRACK_COLUMNS, required, trim_names=True)
 
 
@@ -129,9 +128,8 @@ def _read_by_region(
     A file that has no region column belongs to the region of its folder, like ``region_id=7``,
     or else to the home region.
     """
-    from_folder = F.regexp_substr("file_name", F.lit(r"(?<=/region_id=)-?\d+(?=/)"))
-    fallback = F.coalesce(from_folder, F.lit(str(HOME_REGION["region_id"])))
-    records = read_named_columns(spark, path, columns, required, {"region": fallback})
+    fallbacks = {"region": region_of_file("file_name")}
+    records = read_named_columns(spark, path, columns, required, fallbacks)
     dated = F.col(columns["Date"]).try_cast("date").isNotNull()
     complaint = F.format_string("Region '%s' in %s is not a whole number", "region_id", "file_name")
     number = F.col("region_id").try_cast("bigint")

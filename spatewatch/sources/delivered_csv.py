@@ -6,14 +6,15 @@ the JVM and needs no shuffle beyond spreading a small scan over the cores.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.defaults import HOME_REGION
 from spatewatch.functions import csv_text
 from spatewatch.functions.parsing import decimal, strict_date, with_parsed
 from spatewatch.limits import spread
-from spatewatch.storage.files import SharedPath
+from spatewatch.sources.csv_folders import PLAIN_CSV, list_csv_files
 
 # The header names of each kind of file, with the columns that they become.
 RAIN_COLUMNS = {"Date": "obs_date", "Rainfall_mm": "rainfall_mm"}
@@ -28,25 +29,34 @@ TRACK_COLUMNS = {
 }
 
 
-def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The .csv files of a folder, one per row, received when they were last modified.
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file of any name, or the CSV files below a folder, received when last modified.
 
-    Subfolders like ``region_id=7`` name the region; without them it is the home region.
+    Empty files have their row too. Folders like ``region_id=7`` name the region; outside them
+    it is the home region.
     """
-    if not SharedPath(spark, folder).exists():
-        raise FileNotFoundError(f"No such folder: {folder}")
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
-    if "region_id" not in found.columns:
-        found = found.withColumn("region_id", F.lit(HOME_REGION["region_id"]))
-    return found.withColumns(
-        {
-            "file_id": F.xxhash64("path"),
-            "region_id": F.col("region_id").cast("bigint"),
-            "file_name": F.substring_index("path", "/", -1),
-            "file_text": F.make_valid_utf8(F.col("content").cast("string")),
-            "received_at": F.col("modificationTime").cast("timestamp_ntz"),
-        }
-    ).drop("path", "modificationTime", "length", "content")
+    listing = list_csv_files(spark, path, [PLAIN_CSV])
+    opened = listing.load(spark.read.format("binaryFile")).select(
+        listing.relative_name().alias("name"), "content", "modificationTime"
+    )
+    times = [(listing.folder / name).modified() for name in listing.empty]
+    empty = spark.createDataFrame(
+        pa.table({"name": pa.array(listing.empty, pa.string()), "at": pa.array(times, pa.int64())})
+    )
+    full_name = listing.full_name(F.col("name"))
+    return opened.union(empty.select("name", F.lit(b""), F.timestamp_millis("at"))).select(
+        F.xxhash64(full_name).alias("file_id"),
+        region_of_file(full_name).cast("bigint").alias("region_id"),
+        F.substring_index("name", "/", -1).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+    )
+
+
+def region_of_file(path: Column | str) -> Column:
+    """The region that a folder like ``region_id=7`` names, or else the home region, as text."""
+    from_folder = F.regexp_substr(path, F.lit(r"(?<=/region_id=)[^/]*(?=/)"))
+    return F.coalesce(from_folder, F.lit(str(HOME_REGION["region_id"])))
 
 
 def rain_deliveries(files: DataFrame) -> DataFrame:

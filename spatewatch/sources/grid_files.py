@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spatewatch.functions.periods import Period
+from spatewatch.sources.folders import Listing
 from spatewatch.sources.rain_grid import RainGrid, RejectedFile
 from spatewatch.storage.files import SharedPath
 
@@ -33,31 +34,35 @@ EVERYWHERE: Bounds = (-np.inf, np.inf, -np.inf, np.inf)
 
 
 def read_grid_files(spark: SparkSession, path: str) -> DataFrame:
-    """One .nc file, or those directly in a folder. Spark leaves out files of zero bytes."""
-    source = SharedPath(spark, path)
-    if not source.exists():
-        raise FileNotFoundError(f"No such file or folder: {path}")
-    if source.is_file() and not str(path).endswith(SUFFIX):
-        raise ValueError(f"Expected a {SUFFIX} file: {path}")
-    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(str(path))
-    if found.select("path").isEmpty():
-        raise ValueError(f"No {SUFFIX} file with any content at {path}")
-    name = F.substring_index("path", "/", -1)
-    return found.select(
-        F.xxhash64(name).alias("file_id"),
-        name.alias("file_path"),
-        F.col("content").alias("file_bytes"),
-    )
+    """One .nc file, or every file below a folder, identified by its full path.
 
-
-def catalog(files: DataFrame) -> DataFrame:
-    """One row per file: whether it can be read, why not, and what it covers."""
-    schema = StructType.fromDDL(CATALOG_SCHEMA)
-    describe = partial(_describe, schema=to_arrow_schema(schema))
-    opened = _candidates(files).mapInArrow(describe, schema)
+    Only .nc files directly in the folder are opened. The others come without their bytes, so
+    that the catalog lists them as skipped.
+    """
+    listing = Listing.of(spark, path, [f"*{SUFFIX}"])
+    if SharedPath(spark, path).is_file() and not str(path).endswith(SUFFIX):
+        raise ValueError(f"Expected a {SUFFIX} file: {path}")
+    if all("/" in name for name in listing.readable + listing.empty):
+        raise ValueError(f"No {SUFFIX} file directly in {path}")
+
+    name = listing.relative_name()
+    opened = listing.load(spark.read.format("binaryFile")).where(~name.contains("/"))
+    unopened = [own for own in listing.readable if "/" in own] + listing.empty + listing.unmatched
+    others = spark.createDataFrame(pa.table({"name": pa.array(unopened, pa.string())}))
+    files = opened.select(name.alias("file_path"), F.col("content").alias("file_bytes"))
+    file_id = F.xxhash64(listing.full_name(F.col("file_path"))).alias("file_id")
+    return files.union(others.select("name", F.lit(b""))).select(file_id, "*")
+
+
+def catalog(files: DataFrame, *kept: str) -> DataFrame:
+    """One row per file: whether it can be read, why not, what it covers, and ``kept`` columns."""
+    schema = StructType([*StructType.fromDDL(CATALOG_SCHEMA), *files.select(*kept).schema])
+    describe = partial(_describe, schema=to_arrow_schema(schema), kept=kept)
+    opened = _candidates(files, *kept).mapInArrow(describe, schema)
     skipped = files.where(~_is_candidate()).select(
         "file_id",
         "file_path",
+        *kept,
         F.lit("skipped").alias("status"),
         F.lit(f"not a {SUFFIX} file directly in the folder").alias("reason"),
     )
@@ -86,21 +91,17 @@ def _is_candidate() -> Column:
     return F.col("file_path").endswith(SUFFIX) & ~F.col("file_path").contains("/")
 
 
-def _candidates(files: DataFrame) -> DataFrame:
-    return files.where(_is_candidate()).select("file_id", "file_path", "file_bytes")
-
+def _candidates(files: DataFrame, *kept: str) -> DataFrame:
+    return files.where(_is_candidate()).select("file_id", "file_path", "file_bytes", *kept)
 
-def _each_file(batch: pa.RecordBatch) -> Iterator[tuple[int, str, bytes]]:
-    for file_id, file_path, content in zip(*batch.columns):
-        yield file_id.as_py(), file_path.as_py(), content.as_py()
 
-
-def _describe(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, kept: tuple[str, ...]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        entries = [
-            {"file_id": file_id, "file_path": file_path, **_coverage(content)}
-            for file_id, file_path, content in _each_file(batch)
-        ]
+        entries = batch.select(["file_id", "file_path", *kept]).to_pylist()
+        for entry, content in zip(entries, batch["file_bytes"]):
+            entry.update(_coverage(content.as_py()))
         yield pa.RecordBatch.from_pylist(entries, schema)
 
 
@@ -125,8 +126,8 @@ def _decode(
     """Decode files, pooling the cells of small ones because each batch has a fixed cost."""
     pooled, n_pooled = [], 0
     for batch in batches:
-        for file_id, _, content in _each_file(batch):
-            for block in _cell_blocks(content, days, extent):
+        for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"]):
+            for block in _cell_blocks(content.as_py(), days, extent):
                 pooled.append((np.full(block[0].size, file_id, np.int64), *block))
                 n_pooled += block[0].size
                 if n_pooled >= CELLS_PER_BATCH:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +33,44 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def parent(self) -> SharedPath:
+        return SharedPath(self._spark, self._qualified().getParent().toString())
+
+    def address(self) -> str:
+        """The path in full, with its file system."""
+        return self._qualified().toString()
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system."""
+        return self._qualified().toUri().getPath()
+
+    def modified(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of this file, or of those below this folder, by relative name.
+
+        Subfolders whose names start with an underscore or a dot hold drafts and are left out.
+        """
+        sizes = {}
+        for entry in self._system.listStatus(self._path):
+            name = entry.getPath().getName()
+            if entry.isFile():
+                sizes[name] = entry.getLen()
+            elif not name.startswith(("_", ".")):
+                sizes |= {f"{name}/{own}": n for own, n in (self / name).file_sizes().items()}
+        return sizes
+
+    def copy(self, target: SharedPath) -> None:
+        """Copy this file to a name that must still be free."""
+        source, sink = self._system.open(self._path), target._system.create(target._path, False)
+        try:
+            source.transferTo(sink)
+        finally:
+            source.close()
+            sink.close()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -56,6 +95,9 @@ class SharedPath:
     def set_modified(self, epoch_millis: int) -> None:
         self._system.setTimes(self._path, epoch_millis, -1)
 
+    def _qualified(self) -> JavaObject:
+        return self._system.makeQualified(self._path)
+
 
 class OwnFolder(SharedPath):
     """A folder that this run creates, and therefore the only kind that it may remove."""

@@ -18,7 +18,7 @@ DELIVERY = ("region_id", "obs_date", "rainfall_mm")
 
 def write_files(folder, contents):
     for name, text in contents.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
 
@@ -69,7 +69,7 @@ def test_a_file_read_in_several_splits_keeps_its_header(spark, tmp_path):
 def test_a_folder_without_rows_or_a_missing_one_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         csv_tables.read_rain_deliveries(spark, str(tmp_path / "absent"))
-    with pytest.raises(ValueError, match="No rainfall file with any rows"):
+    with pytest.raises(ValueError, match="No CSV file at"):
         csv_tables.read_rain_deliveries(spark, str(tmp_path))
     write_files(tmp_path, {"a.csv": "Date,Rainfall_mm\n"})
     with pytest.raises(ValueError, match="No rainfall file with any rows"):
@@ -87,6 +87,40 @@ def test_track_headers_are_trimmed_and_missing_columns_named(spark, tmp_path):
         csv_tables.read_tracks(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["T.CSV", "t.txt", "_t [1]+.csv"])
+def test_a_named_track_file_is_read_whatever_it_is_called(spark, tmp_path, name):
+    write_files(tmp_path, {name: "SID,LAT\nA,15\n", "other.csv": "SID,LAT\nB,16\n"})
+    assert tuples(csv_tables.read_tracks(spark, str(tmp_path / name), ["LAT"]), "sid") == [("A",)]
+
+
+def test_tracks_are_never_silently_absent(spark, tmp_path, caplog):
+    with pytest.raises(ValueError, match="No CSV file at"):
+        csv_tables.read_tracks(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="No CSV file with any content"):
+        csv_tables.read_tracks(spark, write_files(tmp_path, {"a.csv": "", "b.txt": "SID\nA\n"}))
+    assert "b.txt" in caplog.text
+
+
+def test_both_folder_readers_account_for_every_file(spark, tmp_path):
+    names = ["home.csv", "_2020.csv", "UPPER.CSV", "region_id=7/home.csv", "region_id=7/.r.csv"]
+    contents = {name: f"Date,Rainfall_mm\n2020-01-01,{n}\n" for n, name in enumerate(names)}
+    folder = write_files(tmp_path / "a b+c", {**contents, "empty.csv": "", "_drafts/x.csv": "Date"})
+    expected = [(1, 0.0), (1, 1.0), (1, 2.0), (7, 3.0), (7, 4.0)]
+    deliveries = csv_tables.read_rain_deliveries(spark, folder)
+    assert tuples(deliveries, "region_id", "rainfall_mm") == expected
+
+    files = read_delivered_files(spark, folder)
+    assert len(set(tuples(files, "file_id"))) == 6
+    assert tuples(ingestion.validate_rain_files(files), "region_id", "file_name", "status") == [
+        (1, "UPPER.CSV", "ok"),
+        (1, "_2020.csv", "ok"),
+        (1, "empty.csv", "empty"),
+        (1, "home.csv", "ok"),
+        (7, ".r.csv", "ok"),
+        (7, "home.csv", "ok"),
+    ]
+
+
 def test_export_loses_nothing_and_replaces_only_the_years_written(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     kept = [
