@@ -109,17 +109,60 @@ def touching_links(nodes: DataFrame, boxes: DataFrame, within: Sequence[str]) ->
 
     ``nodes`` has a ``node`` id, a ``region_id`` and the ``within`` columns, which linked nodes
     share. A pile of overlapping boxes has quadratically many touching pairs, so pairs are never
-    listed. Each lane is swept from west to east instead, and a box is linked only to the
-    earlier box that reaches furthest east.
+    listed. Each band of latitude is swept instead. A box that *spans* the band meets, in
+    latitude, every box in it, so two links for each box are enough:
+
+    * westwards, to the spanning box that reaches furthest east, if that reaches this box;
+    * eastwards, to the next spanning box, if this box reaches it. If this box spans too, it is
+      enough that an earlier box reaches both.
+    """
+    bands = materialize(latitude_bands(boxes.join(nodes, "region_id", "left_semi")), "bands")
+    backwards = {"east_first": -F.col("west"), "last_node_first": F.bitwise_not("node")}
+    entries = nodes.join(bands, "region_id").withColumns(backwards)
+    spans, forwards = F.col("spans"), ["west", "node"]
+    swept = (
+        Groups.of(entries, *within, "tile", "level", "band")
+        .with_earlier_max(forwards, "behind", F.when(spans, F.struct("east", "node")))
+        .with_earlier_max(forwards, "reach", F.col("east"))
+        .with_earlier_max([*backwards], "ahead", F.when(spans, F.struct(*backwards, *forwards)))
+        .rows
+    )
+    reach = F.when(spans, F.greatest("east", "reach")).otherwise(F.col("east"))
+    partners = F.array(
+        F.when(F.col("behind.east") >= F.col("west"), F.col("behind.node")),
+        F.when(F.col("ahead.west") <= reach, F.col("ahead.node")),
+    )
+    return swept.select(F.col("node").alias("src"), F.explode(partners).alias("dst")).dropna()
+
+
+def latitude_bands(boxes: DataFrame) -> DataFrame:
+    """File each box of a tile under O(log n) bands, which at ``level`` k are 2 ** k lanes tall.
+
+    A box ``spans`` the fewest bands that make up its lanes, and is also listed in every band
+    that holds its southernmost lane. Two boxes overlap in latitude exactly if one of them spans
+    a band that lists the other.
     """
-    lanes = materialize(_lanes(boxes.join(nodes, "region_id", "left_semi")), "lanes")
-    in_lanes = Groups.of(nodes.join(lanes, "region_id"), *within, "tile", "lane")
-    swept = in_lanes.with_earlier_max(["west", "node"], "furthest", F.struct("east", "node")).rows
-    return swept.where("furthest.east >= west").selectExpr("node AS src", "furthest.node AS dst")
+    first, beyond = F.col("first"), F.col("beyond")
+    home = F.expr("shiftright(first_lane, level)")
+    spanned = F.array_compact(
+        F.array(
+            F.when((first < beyond) & (first % 2 == 1), first),
+            F.when((first < beyond) & (beyond % 2 == 1), beyond - 1),
+        )
+    )
+    return (
+        _lanes(boxes)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin("n_lanes")) - 1)))
+        .withColumn("first", -F.expr("shiftright(-first_lane, level)"))
+        .withColumn("beyond", F.expr("shiftright(last_lane + 1, level)"))
+        .withColumn("band", F.explode(F.array_union(spanned, F.array(home))))
+        .withColumn("spans", F.array_contains(spanned, F.col("band")))
+        .select("tile", "level", "band", "region_id", "west", "east", "spans")
+    )
 
 
 def _lanes(boxes: DataFrame) -> DataFrame:
-    """Put boxes in lanes: two boxes of a tile share one exactly if their latitudes overlap.
+    """Give each box a range of lanes; two ranges in a tile meet exactly if the latitudes do.
 
     Going north, a new lane starts wherever a box opens after another has closed.
     """
@@ -136,10 +179,10 @@ def _lanes(boxes: DataFrame) -> DataFrame:
         )
         .with_running_totals(northward, "starts")
     )
-    return (
-        numbered.rows.groupBy("tile", "region_id", "west", "east")
-        .agg(F.sequence(F.min("running_starts"), F.max("running_starts")).alias("lane"))
-        .withColumn("lane", F.explode("lane"))
+    return numbered.rows.groupBy("tile", "region_id", "west", "east").agg(
+        F.min("running_starts").alias("first_lane"),
+        F.max("running_starts").alias("last_lane"),
+        (F.max("total_starts") + 1).alias("n_lanes"),
     )
 
 

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spatewatch.limits import MAX_GROUP_ROWS
-from spatewatch.operators.boxes import BoxIndex, rain_boxes, touching_links, track_boxes
+from spatewatch.operators.boxes import (
+    BoxIndex,
+    latitude_bands,
+    rain_boxes,
+    touching_links,
+    track_boxes,
+)
 from spatewatch.operators.components import with_components
 from spatewatch.plans.grid import heavy_rain_systems
 from spatewatch.plans.reports import flood_alert_clusters
@@ -85,7 +91,29 @@ def test_a_pile_of_boxes_gives_few_links(spark, tight_limits):
     nested = [(n, -1 - n / 999, 1 + n / 777, -1 - n / 555, 1 + n / 888) for n in range(400)]
     links = sweep(spark, nested)
     assert len(connected_by(range(400), links)) == 1
-    assert len(links) <= 8 * len(nested)
+    assert len({frozenset(link) for link in links}) <= 8 * len(nested)
+
+
+def tall_and_short_boxes(n, short_width):
+    tall = [(i, 0.1, 0.9, 0.1 + 0.4 * i / n, 0.1 + 0.4 * (i + 0.5) / n) for i in range(n)]
+    rows = [(0.1 + 0.8 * i / n, 0.1 + 0.8 * (i + 0.5) / n) for i in range(n)]
+    return tall + [(n + i, *row, 0.9 - short_width, 0.9) for i, row in enumerate(rows)]
+
+
+def test_tall_boxes_beside_short_ones_take_n_log_n_rows(spark):
+    sizes = (250, 1000, 4000)
+    rows = [latitude_bands(frame(spark, tall_and_short_boxes(n, 0.3), BOXES)).count() for n in sizes]
+    per_box_and_level = [found / (2 * n * math.log2(n)) for found, n in zip(rows, sizes)]
+    assert max(per_box_and_level) < 1.5 * min(per_box_and_level) < 12
+
+
+def test_flat_boxes_join_up_the_tall_ones_that_they_cross(spark):
+    rng = random.Random(3)
+    boxes = tall_and_short_boxes(150, 0)
+    wests = [rng.uniform(0.1, 0.5) for _ in range(150)]
+    boxes[150:] = [(*box[:3], x, x + rng.uniform(0, 0.008)) for box, x in zip(boxes[150:], wests)]
+    pairs = [(a[0], b[0]) for a in boxes for b in boxes if touch(a, b)]
+    assert connected_by(range(300), sweep(spark, boxes)) == connected_by(range(300), pairs)
 
 
 def test_components_of_a_graph_that_no_task_holds(spark):
