@@ -42,9 +42,10 @@ class DatedTable:
         self._dated_by = dated_by
         self.period = F.trunc(F.col(dated_by).cast("date"), grain).alias("period")
 
-    def periods(self) -> list[str]:
-        """The periods that hold rows."""
-        return sorted(self._log.latest().record.get("periods", {}))
+    def periods(self, min_folders: int = 1) -> list[str]:
+        """The periods that hold rows, or only those whose rows lie in so many folders."""
+        stored = self._log.latest().record.get("periods", {})
+        return sorted(name for name, writes in stored.items() if len(writes) >= min_folders)
 
     def is_empty(self) -> bool:
         """Whether the table holds no rows."""

@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from spatewatch.storage import dated_table
+from spatewatch.storage import dated_table, merged_table
 from spatewatch.storage.commits import CommitLog
 from spatewatch.storage.dated_table import DatedTable
+from spatewatch.storage.digests import content_digest
 from spatewatch.storage.files import OwnFolder
 from spatewatch.storage.outputs import OutputFolder
 from spatewatch.storage.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
@@ -42,6 +43,25 @@ def test_many_appends_are_gathered_into_one_folder(spark, table, monkeypatch):
     assert len(january.inputFiles()) == 1
 
 
+def test_a_merged_table_shows_one_version_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    def greatest(rows):
+        return rows.groupBy("day").agg(F.max("value").alias("value"))
+
+    monkeypatch.setattr(merged_table, "CHANGES_PER_COMPACTION", 3)
+    table, n_stored = merged_table.MergedTable(spark, str(tmp_path), SCHEMA, "day", greatest), []
+    for rows in ([(JANUARY, 1), (JANUARY, 5), (FEBRUARY, 1)], [(JANUARY, 2)], [(JANUARY, 3)]):
+        table.upsert(frame(spark, rows, SCHEMA))
+        assert tuples(table.read()) == [(JANUARY, 5), (FEBRUARY, 1)]
+        n_stored.append(table.versions.read().count())
+    assert n_stored == [2, 3, 2]
+
+
+def test_a_digest_follows_the_rows_but_not_their_order(spark):
+    variants = [[(1, 2), (3, None)], [(3, None), (1, 2)], [(1, 2), (None, 3)], [(1, 2)] * 2, []]
+    first, *others = (content_digest(frame(spark, rows, "a int, b int")) for rows in variants)
+    assert first == others[0] and len(set(others)) == 4
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     def failing(stored):
         return stored.withColumn("value", F.raise_error("lost executor").cast("int"))
