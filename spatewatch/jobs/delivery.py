@@ -1,17 +1,26 @@
 """Delivering alerts to each region's topic."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import trimmed
 from spatewatch.operators.alerts import ALERT_KEY, alert_days, with_messages
+from spatewatch.operators.versions import latest
 from spatewatch.sources.alert_sink import TIMEOUT_SECONDS, Sender, send_alerts
-from spatewatch.storage.dated_table import DatedTable
-from spatewatch.storage.scratch import materialize
+from spatewatch.storage.merged_table import MergedTable
+from spatewatch.storage.scratch import materialize, scratch_scope
 
 LOG_SCHEMA = """
     region_id bigint, obs_date date, hazard string, alert_id string, topic string,
-    message string, status string, error string"""
+    message string, status string, error string, attempt bigint"""
+
+# The last attempt counts, and of repeats within it one that was sent.
+LOG_RANKING = ("attempt", "status", "message", "error", "topic", "alert_id")
+
+# The outcomes of about this many sends are logged together.
+ALERTS_PER_PORTION = 50_000
 
 
 def addressed(risks: DataFrame, regions: DataFrame | None) -> DataFrame:
@@ -30,15 +39,44 @@ def deliver_alerts(
     sender: Sender,
     timeout: float = TIMEOUT_SECONDS,
 ) -> DataFrame:
-    """Send one alert per region, day and hazard at high risk, and return the delivery log.
+    """Send one alert per region, day and hazard at high risk, and return the delivery log."""
+    return send_unsent(addressed(alert_days(predictions), regions), log_dir, sender, timeout)
+
+
+def send_unsent(
+    alerts: DataFrame,
+    log_dir: str,
+    sender: Sender,
+    timeout: float = TIMEOUT_SECONDS,
+    portion_size: int = ALERTS_PER_PORTION,
+) -> DataFrame:
+    """Send the addressed alerts that the log does not show as sent, and return the log.
 
-    Alerts logged as sent are skipped, so a rerun only retries failures and sends what is new.
+    Each portion is logged before the next is sent. A rerun therefore retries failures, sends
+    what is new, and after a stop repeats one portion at most.
     """
-    delivery_log = DatedTable(predictions.sparkSession, log_dir, LOG_SCHEMA, "obs_date")
-    due = alert_days(predictions)
-    if not delivery_log.is_empty():
-        due = materialize(due, "alerts-due")
-        logged = delivery_log.read(delivery_log.periods_of(due))
-        due = due.join(logged.where(F.col("status") == "sent"), ALERT_KEY, "left_anti")
-    delivery_log.upsert(send_alerts(addressed(due, regions), sender, timeout), ALERT_KEY)
-    return delivery_log.read()
+    spark = alerts.sparkSession
+    delivery_log = MergedTable(
+        spark, log_dir, LOG_SCHEMA, "obs_date", lambda rows: latest(rows, ALERT_KEY, LOG_RANKING)
+    )
+    attempts = delivery_log.versions
+    due = materialize(alerts, "alerts")
+    if not attempts.is_empty():
+        sent = attempts.read(attempts.periods_of(due)).where(F.col("status") == "sent")
+        due = materialize(due.join(sent, ALERT_KEY, "left_anti"), "alerts-due")
+
+    for portion in _portions(due, math.ceil(due.count() / portion_size)):
+        with scratch_scope(spark):
+            attempt = attempts.last_batch() + 1
+            outcomes = send_alerts(portion, sender, timeout)
+            delivery_log.upsert(outcomes.withColumn("attempt", F.lit(attempt)), attempt)
+    return delivery_log.read().drop("attempt")
+
+
+def _portions(alerts: DataFrame, n_portions: int) -> list[DataFrame]:
+    """Deal the alerts out by a hash, each portion in files of its own."""
+    if n_portions <= 1:
+        return [alerts] * n_portions
+    dealt = alerts.withColumn("portion", F.pmod(F.hash("alert_id"), n_portions))
+    dealt = materialize(dealt.repartitionById(n_portions, "portion"), "portions")
+    return [dealt.where(F.col("portion") == own).drop("portion") for own in range(n_portions)]

@@ -1,11 +1,10 @@
 """Sending alerts from the executors through a sender that the caller supplies."""
 
 import logging
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from threading import Thread
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
@@ -15,16 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spatewatch.limits import cores
+from spatewatch.sources.send_pool import Sender, SendPool
 from spatewatch.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Takes the topic, the message as UTF-8 and the alert's id. It reports a failure by raising, and
-# is called from several threads at once.
-Sender = Callable[[str | None, bytes, str], object]
-
 TIMEOUT_SECONDS = 10.0
-SENDS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -77,32 +72,8 @@ def _required(topic: str | None) -> str:
 def _send_batches(
     batches: Iterator[pa.RecordBatch], sender: Sender, timeout: float
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sends = [
-            partial(sender, alert["topic"], alert["message"].encode(), alert["alert_id"])
-            for alert in batch.select(["topic", "message", "alert_id"]).to_pylist()
-        ]
-        errors = []
-        for first in range(0, len(sends), SENDS_AT_ONCE):
-            errors += _attempt_together(sends[first : first + SENDS_AT_ONCE], timeout)
-        yield batch.append_column("error", pa.array(errors, pa.string()))
-
-
-def _attempt_together(sends: list[Callable[[], object]], timeout: float) -> list[str | None]:
-    """Each send's error, or None. Daemon threads let a hanging send be left behind."""
-    errors: list[str | None] = [f"no answer within {timeout:g} s"] * len(sends)
-
-    def attempt(at: int) -> None:
-        try:
-            sends[at]()
-            errors[at] = None
-        except Exception as error:
-            errors[at] = f"{type(error).__name__}: {error}"
-
-    threads = [Thread(target=attempt, args=(at,), daemon=True) for at in range(len(sends))]
-    for thread in threads:
-        thread.start()
-    deadline = time.monotonic() + timeout
-    for thread in threads:
-        thread.join(max(0.0, deadline - time.monotonic()))
-    return list(errors)
+    with closing(SendPool(sender, timeout)) as pool:
+        for batch in batches:
+            fields = batch["topic"], batch["message"].cast(pa.binary()), batch["alert_id"]
+            errors = pool.send_all(list(zip(*(field.to_pylist() for field in fields))))
+            yield batch.append_column("error", pa.array(errors, pa.string()))

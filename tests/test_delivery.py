@@ -2,13 +2,17 @@
 
 import time
 from datetime import date
+from threading import Event, active_count
 from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
 
-from spatewatch.jobs.delivery import deliver_alerts
+from spatewatch.jobs.delivery import addressed, deliver_alerts, send_unsent
+from spatewatch.operators.alerts import alert_days
 from spatewatch.sources import alert_sink
+from spatewatch.sources.send_pool import SendPool
+from spatewatch.storage.merged_table import MergedTable
 from tests.support import frame, tuples
 
 TOPICS = {1: " works ", 2: "refuses", 3: "hangs"}
@@ -47,6 +51,47 @@ def test_failures_are_logged_and_only_they_are_sent_again(spark, tmp_path, caplo
     assert messages == {"⚠️ Flood Risk High on 2024-07-01 — Probability: 0.80"}
 
 
+def test_a_stop_half_way_repeats_one_portion_at_most(spark, tmp_path, monkeypatch):
+    risky = [{"region_id": r, "obs_date": date(2024, 7, 1), "flood_prob": 0.8} for r in range(90)]
+    alerts = addressed(alert_days(frame(spark, risky, "risk_scores")), None)
+    received, log_dir, upsert = tmp_path / "received", str(tmp_path / "log"), MergedTable.upsert
+    received.mkdir()
+
+    def sender(topic, message, alert_id):
+        (received / f"{alert_id}.{uuid4().hex}").touch()
+
+    def stop_at_second(table, rows, batch):
+        if batch == 1:
+            raise OSError(f"power cut with {rows.count()} unlogged")
+        upsert(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut") as stop:
+        patch.setattr(MergedTable, "upsert", stop_at_second)
+        send_unsent(alerts, log_dir, sender, portion_size=30)
+    assert tuples(send_unsent(alerts, log_dir, sender), "status") == [("sent",)] * 90
+    n_repeats = len(list(received.iterdir())) - 90
+    assert 0 < n_repeats < 45 and f"with {n_repeats} unlogged" in str(stop.value)
+
+
+def test_a_hanging_topic_holds_up_no_other_and_takes_one_thread():
+    release, sent_at = Event(), []
+
+    def sender(topic, message, alert_id):
+        if topic == "hangs":
+            release.wait()
+        sent_at.append(time.monotonic())
+
+    n_before, start = active_count(), time.monotonic()
+    pool = SendPool(sender, timeout=2, n_threads=2)
+    errors = pool.send_all([("hangs", b"", "1"), ("works", b"", "2")] * 200)
+    assert errors[1::2] == [None] * 200 and max(sent_at) - start < 2
+    assert errors[0] == "no answer within 2 s" and "not tried" in errors[2]
+    assert pool.send_all([("hangs", b"", "3"), (None, b"", "4")]) == [errors[2], None]
+    assert active_count() <= n_before + 2
+    release.set()
+    pool.close()
+
+
 def test_http_sender_posts_to_the_escaped_topic(monkeypatch):
     monkeypatch.setattr(alert_sink, "urlopen", Mock())
     alert_sink.HttpSender("https://alerts.invalid/", timeout=3)("../a b", b"text", "id-1")
