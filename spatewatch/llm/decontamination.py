@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -67,7 +67,7 @@ def with_benchmark_matches(
     matches but is not listed. Repeated documents each get their row.
     """
     found = fresh_name()
-    docs = _scan(docs, F.col("text"), found, benchmark, limits)
+    docs = _scan(docs, found, benchmark, limits)
     return docs.withColumns({name: F.col(found)[name] for name in MATCHES.names}).drop(found)
 
 
@@ -84,17 +84,17 @@ def decontaminate(
     touched = found["n_hit"] > 0
     cut = without_spans(utf8("text"), found["spans"]).cast("string")
     repaired = (
-        _scan(docs, F.col("text"), before, benchmark, limits)
+        _scan(docs, before, benchmark, limits)
         .where(found["n_hit"] <= limits.max_hit_share * found["n_words"])
         .withColumn("text", F.when(touched, cut).otherwise(F.col("text")))
     )
-    checked = _scan(repaired, F.when(touched, F.col("text")), after, benchmark, limits)
-    return checked.where(F.col(after)["n_hit"] == 0).drop(before, after)
+    repaired = materialize(repaired, "repaired")
+    checked = _scan(repaired.where(touched), after, benchmark, limits)
+    clean = checked.where(F.col(after)["n_hit"] == 0).drop(after)
+    return repaired.where(~touched).union(clean).drop(before)
 
 
-def _scan(
-    docs: DataFrame, text: Column, name: str, benchmark: DataFrame, limits: MatchLimits
-) -> DataFrame:
+def _scan(docs: DataFrame, name: str, benchmark: DataFrame, limits: MatchLimits) -> DataFrame:
     """Stream the texts through each automaton in turn, gathering the matches in one column."""
     returns = from_arrow_type(MATCHES).simpleString()
     docs = docs.withColumn(name, F.lit(None).cast(returns))
@@ -103,7 +103,7 @@ def _scan(
             # Without this break one task would run all passes and hold all automata at once.
             docs = materialize(docs, "matches")
         match = text_function(partial(_match_texts, automaton=automaton), returns)
-        docs = docs.withColumn(name, match(text, name))
+        docs = docs.withColumn(name, match("text", name))
     return docs
 
 
