@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatewatch.concurrency import concurrently
 from spatewatch.functions.periods import Period
-from spatewatch.jobs.delivery import addressed
+from spatewatch.jobs.delivery import addressed, send_unsent
+from spatewatch.jobs.rain_input import read_rain
 from spatewatch.models.classifiers import RiskModels
 from spatewatch.operators import storms
-from spatewatch.operators.alerts import high_risks
+from spatewatch.operators.alerts import ALERT_KEY, high_risks
 from spatewatch.operators.features import scoring_features
 from spatewatch.operators.metrics import accuracy
-from spatewatch.operators.rainfall import REGION_DAY, dated_rain
+from spatewatch.operators.rainfall import REGION_DAY
 from spatewatch.operators.reports import labelled_by_hazard, monthly_rollup
 from spatewatch.sources import csv_tables
-from spatewatch.sources.alert_sink import Sender, send_alerts
+from spatewatch.sources.alert_sink import Sender
 from spatewatch.storage.outputs import OutputFolder
 from spatewatch.storage.scratch import materialize
 
@@ -36,13 +37,17 @@ def predict(
     regions: DataFrame | None = None,
     sender: Sender | None = None,
     clip_storms: bool = False,
-    timed: bool = False,
+    timed: bool = True,
 ) -> DataFrame:
     """Write a year's daily and monthly predictions, alerts and accuracy; returns the days.
 
     The trailing sums start afresh on 1 January. A storm anywhere counts for every region,
     unless ``clip_storms`` keeps each region to its track box as training does. ``regions`` also
-    gives the alerts their topics. Without a ``sender``, alerts are only written.
+    gives the alerts their topics. Without a ``sender``, alerts are only written; with one, those
+    that ``delivery_log`` shows as sent are not sent again.
+
+    A Date may carry a time of day, as extraction writes it, unless ``timed`` is turned off. Rows
+    without a valid date are left out and listed in ``bad_dates``.
     """
     if clip_storms and regions is None:
         raise ValueError("Clipping storms to track boxes needs the regions")
@@ -52,18 +57,20 @@ def predict(
         storm_days = storms.regional_storm_days(tracks, regions, period)
     else:
         storm_days = storms.storm_days_anywhere(tracks, period)
-    rain = dated_rain(csv_tables.read_rain_deliveries(spark, rain_path, timed), period)
+    output = OutputFolder(spark, output_dir)
+    rain = read_rain(spark, rain_path, period, output, timed=timed)
 
     models = RiskModels.load(spark, flood_model, cyclone_model)
-    scored = models.score(scoring_features(rain.drop("file_name"), storm_days))
-    scored = materialize(scored, "predictions")
+    scored = materialize(models.score(scoring_features(rain, storm_days)), "predictions")
     inputs = dict.fromkeys([*models.flood.spec.features, *models.cyclone.spec.features])
     daily = scored.select(*REGION_DAY, *inputs, "cyclone_flag", "flood_prob", "cyclone_prob")
 
-    output = OutputFolder(spark, output_dir)
     publish_predictions(daily, output, year)
     alerts = addressed(high_risks(daily), regions)
-    output.write(f"alerts_{year}", send_alerts(alerts, sender) if sender else alerts)
+    if sender:
+        logged = send_unsent(alerts, output.path("delivery_log"), sender)
+        alerts = alerts.join(logged.select(*ALERT_KEY, "status", "error"), ALERT_KEY)
+    output.write(f"alerts_{year}", alerts)
     output.report(f"accuracy_{year}", accuracy(labelled_by_hazard(scored), ["hazard"]))
     return daily
 

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from spatewatch.concurrency import concurrently
 from spatewatch.defaults import TRAINING_PERIOD
 from spatewatch.functions.periods import Period
+from spatewatch.jobs.rain_input import read_rain
 from spatewatch.models.classifiers import Trained, fit_cyclone_classifier, fit_flood_classifier
 from spatewatch.models.forest import CYCLONE_FOREST, FLOOD_FOREST, ForestSpec
 from spatewatch.models.store import reports_of
 from spatewatch.operators.metrics import class_report, roc_auc
-from spatewatch.operators.rainfall import dated_rain, misdated_rain, threshold_summary
+from spatewatch.operators.rainfall import threshold_summary
 from spatewatch.operators.storms import regional_storm_days, storm_days_anywhere
-from spatewatch.sources.csv_tables import read_rain_deliveries, read_tracks
-from spatewatch.storage.outputs import OutputFolder
-from spatewatch.storage.scratch import materialize
+from spatewatch.sources.csv_tables import read_tracks
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +40,7 @@ def train_flood(
     Rows with a bad date are reported and left out, or with ``strict`` stop the job.
     """
     reports = reports_of(spark, model_path)
-    rain = _read_rain(spark, rain_dir, period, reports, strict, timed)
+    rain = read_rain(spark, rain_dir, period, reports, timed=timed, strict=strict)
     trained = fit_flood_classifier(rain, spec)
     thresholds = reports.write("thresholds", threshold_summary(trained.examples))
     flood_days, n_regions = thresholds.agg(F.sum("flood_days"), F.count("*")).first()
@@ -71,24 +70,10 @@ def train_cyclone(
     else:
         storm_days = storm_days_anywhere(tracks, period)
     reports = reports_of(spark, model_path)
-    rain = _read_rain(spark, rain_dir, period, reports, strict=False, timed=timed)
+    rain = read_rain(spark, rain_dir, period, reports, timed=timed)
     return _save_and_evaluate(spark, fit_cyclone_classifier(rain, storm_days, spec), model_path)
 
 
-def _read_rain(
-    spark: SparkSession, path: str, period: Period, reports: OutputFolder, strict: bool, timed: bool
-) -> DataFrame:
-    deliveries = materialize(read_rain_deliveries(spark, path, timed).drop("flooded"), "deliveries")
-    misdated = reports.write("bad_dates", misdated_rain(deliveries))
-    n_bad, first = misdated.agg(F.count("*"), F.min(F.struct("file_name", "obs_date"))).first()
-    if n_bad:
-        finding = f"{n_bad} rows have a bad date, such as {first.obs_date!r} in {first.file_name}"
-        if strict:
-            raise ValueError(finding)
-        log.warning("%s; they are left out", finding)
-    return dated_rain(deliveries, period)
-
-
 def _save_and_evaluate(spark: SparkSession, trained: Trained, model_path: str) -> DataFrame:
     scored, _ = concurrently(
         spark, [trained.scored_examples, lambda: trained.forest.save(spark, model_path)]
@@ -96,7 +81,6 @@ def _save_and_evaluate(spark: SparkSession, trained: Trained, model_path: str) -
     held_out = scored.where(F.col("split") == "test").select(
         "split", F.col(trained.forest.spec.label).alias("label"), "probability"
     )
-    held_out = materialize(held_out, "held-out")
     undefined = F.when(F.col("auc").isNull(), "undefined: the test rows have one label only")
     reports = reports_of(spark, model_path)
     reports.report("class_report", class_report(held_out, ["split"]))

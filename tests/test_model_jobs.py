@@ -1,6 +1,7 @@
 """From CSV files to alerts through the command line, for one region that the test makes up."""
 
 from datetime import date
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -108,9 +109,21 @@ def test_prediction_can_clip_storms_use_labels_and_outlive_its_sender(spark, hom
         regions=read_regions(spark, None),
         sender=unreachable,
         clip_storms=True,
-        timed=True,
     )
     assert tuples(daily, "month", "cyclone_flag") == [(2, 0), (10, 1)]
     alerts = pd.read_parquet(tmp_path / "alerts_2024")
     assert alerts[["hazard", "status"]].values.tolist() == [["cyclone", "failed"]]
     assert pd.read_parquet(tmp_path / "accuracy_2024").set_index("hazard").accuracy["flood"] == 0.5
+
+
+def test_a_second_prediction_sends_nothing_again_and_bad_dates_are_listed(spark, home, tmp_path):
+    def sender(topic, message, alert_id):
+        (tmp_path / f"{uuid4().hex}.sent").touch()
+
+    (tmp_path / "rain.txt").write_text("Date,Rainfall_mm\n2024-10-01,1\n1 Oct,2\n")
+    inputs = [tmp_path / "rain.txt", home / "tracks.csv", home / "flood", home / "cyclone"]
+    for _ in range(2):
+        prediction.predict(spark, *map(str, inputs), 2024, str(tmp_path), sender=sender)
+        assert len(list(tmp_path.glob("*.sent"))) == 1
+        assert pd.read_parquet(tmp_path / "alerts_2024").status.tolist() == ["sent"]
+    assert pd.read_parquet(tmp_path / "bad_dates").obs_date.tolist() == ["1 Oct"]
