@@ -1,7 +1,10 @@
 """Trailing sums and risk scores from a stream of daily rainfall."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spatewatch.functions.periods import Period, month_start
 from spatewatch.jobs.upkeep import rain_quarantine
@@ -17,27 +20,34 @@ from spatewatch.operators.rainfall import (
 )
 from spatewatch.operators.storms import storm_days_anywhere, with_storms
 from spatewatch.operators.versions import latest
-from spatewatch.storage.dated_table import DatedTable
+from spatewatch.storage.merged_table import MergedTable
 from spatewatch.storage.scratch import materialize
 from spatewatch.streaming.table_stream import TableStream
 
 
 class TrailingSumStream(TableStream):
-    """Keeps each day's current rainfall and its sums. A late day also revises the days after it."""
+    """Keeps each day's current rainfall and its sums. A late day also revises the days after it.
+
+    A batch appends only the days that it revises, under its number, and the last revision counts.
+    """
 
     feeds = ("daily_rain",)
 
     SCHEMA = """
-        region_id bigint, obs_date date, rainfall_mm double, received_at timestamp_ntz,
-        rain3d double, rain7d double, rain10d double"""
+        region_id bigint, obs_date date, revision bigint, rainfall_mm double,
+        received_at timestamp_ntz, rain3d double, rain7d double, rain10d double"""
 
-    # The number of stored days per region and month, dated by the month's first day.
-    MONTHS = "region_id bigint, obs_date date, n_days bigint"
+    # The days that have arrived, as one bit each, per region and first day of the month.
+    MONTHS = "region_id bigint, obs_date date, day_bits int"
 
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None) -> None:
         super().__init__(spark, folder)
-        self.days = DatedTable(spark, f"{folder}/days", self.SCHEMA, "obs_date")
-        self._months = DatedTable(spark, f"{folder}/months", self.MONTHS, "obs_date", "year")
+        ranking = StructType.fromDDL(self.SCHEMA).names[len(REGION_DAY) :]
+        last_revision = partial(latest, keys=REGION_DAY, ranking=ranking)
+        self.days = MergedTable(spark, f"{folder}/days", self.SCHEMA, "obs_date", last_revision)
+        self._months = MergedTable(
+            spark, f"{folder}/months", self.MONTHS, "obs_date", _united_days, "year"
+        )
         self.quarantine = rain_quarantine(spark, folder)
         self._period = period
 
@@ -46,15 +56,16 @@ class TrailingSumStream(TableStream):
             self.quarantine.append(misdated_rain(batch), batch_id)
         arrived = dated_rain(batch, self._period)
         if not arrived.isEmpty():
-            self.days.upsert(self.revised_days(arrived), REGION_DAY)
+            self._months.upsert(_day_bits(arrived))
+            self.days.upsert(self.revised_days(arrived).withColumn("revision", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.days.read().drop("received_at")
+        return self.days.read().drop("revision", "received_at")
 
     def revised_days(self, arrived: DataFrame) -> DataFrame:
         """The rows to store: every day whose sums include a day that has just arrived."""
         versions = arrived.withColumn("arrived", F.lit(True))
-        if not self.days.is_empty():
+        if not self.days.versions.is_empty():
             stored = self._stored_near(arrived).select(*arrived.columns)
             versions = versions.unionByName(stored.withColumn("arrived", F.lit(False)))
         by_date = Window.partitionBy("region_id").orderBy("obs_date")
@@ -72,7 +83,7 @@ class TrailingSumStream(TableStream):
         Sums count rows whatever the gaps, so nearness is measured in stored days per month.
         Only those counts are consulted; the days of other months are never read.
         """
-        arrivals = _by_month(arrived).select(*REGION_DAY, F.lit(True).alias("arrived"))
+        arrivals = _united_days(_day_bits(arrived)).withColumn("arrived", F.lit(True))
         in_order = Window.partitionBy("region_id").orderBy("obs_date")
         up_to = in_order.rowsBetween(Window.unboundedPreceding, 0)
         onward = in_order.rowsBetween(0, Window.unboundedFollowing)
@@ -80,26 +91,25 @@ class TrailingSumStream(TableStream):
         since_arrival = start - F.max(F.when(F.col("arrived"), end)).over(up_to)
         until_arrival = F.min(F.when(F.col("arrived"), start)).over(onward) - end
         near = materialize(
-            self._days_per_month()
+            self._months.versions.read()
+            .join(arrivals, "region_id", "left_semi")
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy(*REGION_DAY)
-            .agg(F.zeroifnull(F.max("n_days")).alias("n_days"), F.max("arrived").alias("arrived"))
+            .agg(F.bit_or("day_bits").alias("day_bits"), F.max("arrived").alias("arrived"))
+            .withColumn("n_days", F.bit_count("day_bits"))
             .withColumn("end", F.sum("n_days").over(up_to))
             .withColumn("days_between", F.least(since_arrival, until_arrival))
-            .where((F.col("n_days") > 0) & (F.col("days_between") < SUM_REACH))
+            .where(F.col("days_between") < SUM_REACH)
             .select(*REGION_DAY),
             "months-near",
         )
-        candidates = self.days.read(self.days.periods_of(near)).select("*", self.days.period)
-        return candidates.join(near.toDF("region_id", "period"), ["region_id", "period"], "semi")
+        stored, keys = self.days.versions, ["region_id", "period"]
 
-    def _days_per_month(self) -> DataFrame:
-        """The counts, first brought up to the current version of the days."""
-        version, changed = self.days.changed_since(max(0, self._months.last_batch()))
-        days = _by_month(self.days.read(changed))
-        counts = days.groupBy(*REGION_DAY).agg(F.count("*").alias("n_days"))
-        self._months.upsert(counts, REGION_DAY, batch=version)
-        return self._months.read()
+        def nearby(days: DataFrame) -> DataFrame:
+            dated = days.select("*", stored.period)
+            return dated.join(near.toDF(*keys), keys, "left_semi").drop("period")
+
+        return self.days.read(stored.periods_of(near), nearby)
 
 
 class RiskScoringStream(TrailingSumStream):
@@ -126,5 +136,10 @@ class RiskScoringStream(TrailingSumStream):
         return self._models.score(with_storms(days, self._storm_days))
 
 
-def _by_month(days: DataFrame) -> DataFrame:
-    return days.withColumn("obs_date", month_start("obs_date"))
+def _day_bits(days: DataFrame) -> DataFrame:
+    bit = F.expr("shiftleft(1, dayofmonth(obs_date) - 1)").alias("day_bits")
+    return days.select("region_id", month_start("obs_date").alias("obs_date"), bit)
+
+
+def _united_days(months: DataFrame) -> DataFrame:
+    return months.groupBy(*REGION_DAY).agg(F.bit_or("day_bits").alias("day_bits"))

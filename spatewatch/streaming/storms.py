@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spatewatch.functions.numbers import indicator
-from spatewatch.operators.rainfall import REGION_DAY, current_rain, dated_rain
-from spatewatch.operators.storms import clean_points, track_index, with_storms
+from spatewatch.operators.rainfall import RAIN_RANKING, REGION_DAY, dated_rain
+from spatewatch.operators.storms import clean_points, track_index, with_calm_defaults
+from spatewatch.operators.versions import latest
 from spatewatch.storage.dated_table import DatedTable
+from spatewatch.storage.merged_table import MergedTable
 from spatewatch.storage.scratch import materialize
 from spatewatch.streaming.table_stream import TableStream
 
+READINGS = ("wind", "pressure")
+
 # A longer lull than this between two points ends a passage.
 LONGEST_LULL = "INTERVAL 24 HOURS"
 
@@ -18,21 +22,19 @@ class StormRainStream(TableStream):
     """Joins the rainfall and storm feeds by region and day, whichever side arrives first.
 
     A stream-to-stream outer join needs a watermark, and would drop late rows. The feeds are
-    united instead. Storm days wait in a table of their own, and each month of rainfall is joined
-    with them again whenever either side changes it.
+    united instead. A batch appends what either side says about each day, without reading the
+    table, and the two sides of a day are put together when it is read or compacted.
     """
 
     feeds = ("daily_rain", "storm_tracks")
 
-    STORM_DAYS = "region_id bigint, obs_date date, wind double, pressure double"
     SCHEMA = """
         region_id bigint, obs_date date, rainfall_mm double, received_at timestamp_ntz,
-        cyclone_flag int, wind double, pressure double"""
+        wind double, pressure double"""
 
     def __init__(self, spark: SparkSession, folder: str, regions: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.days = DatedTable(spark, f"{folder}/days", self.SCHEMA, "obs_date")
-        self._storms = DatedTable(spark, f"{folder}/storms", self.STORM_DAYS, "obs_date", "year")
+        self.days = MergedTable(spark, f"{folder}/days", self.SCHEMA, "obs_date", _both_sides)
         self._index = track_index(regions)
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -43,22 +45,12 @@ class StormRainStream(TableStream):
         return dated_rain(deliveries).unionByName(readings, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "arrivals")
-        is_rain = F.col("received_at").isNotNull()
-        extremes = [F.max(name).alias(name) for name in ("wind", "pressure")]
-        self._storms.merge(batch.where(~is_rain), lambda r: r.groupBy(*REGION_DAY).agg(*extremes))
-
-        changing = batch.where(is_rain | self.days.period.cast("string").isin(self.days.periods()))
-        storm_days = self._storms.read(self._storms.periods_of(changing))
-
-        def rejoin(stored: DataFrame) -> DataFrame:
-            versions = stored.unionByName(batch.where(is_rain), allowMissingColumns=True)
-            return with_storms(current_rain(versions), storm_days)
-
-        self.days.rewrite(self.days.periods_of(changing), rejoin)
+        self.days.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self.days.read().drop("received_at")
+        flag = indicator(F.col("wind").isNotNull()).alias("cyclone_flag")
+        delivered = self.days.read().where(F.col("received_at").isNotNull())
+        return with_calm_defaults(delivered.select(*REGION_DAY, "rainfall_mm", flag, *READINGS))
 
 
 class PassageStream(TableStream):
@@ -120,6 +112,11 @@ class PassageStream(TableStream):
         return self.passages.read()
 
 
+def _both_sides(versions: DataFrame) -> DataFrame:
+    extremes = [F.max(name).alias(name) for name in READINGS]
+    return latest(versions, REGION_DAY, RAIN_RANKING, *extremes)
+
+
 def _passages(spells: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("region_id").orderBy("first_time", "last_time")
     active_until = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -113,7 +113,30 @@ def test_a_late_day_revises_sums_across_gaps_of_many_months(spark, tmp_path):
     job = TrailingSumStream(spark, tmp_path)
     result = job.catch_up(replay(spark, str(tmp_path), "daily_rain"))
     assert_same_rows(result, stated(tmp_path, "stream_flood_features"))
-    assert len(job.days.changed_since(1)[1]) == 10
+    assert len(job.days.versions.changed_since(1)[1]) == 10
+
+
+def test_one_late_row_writes_only_the_rows_that_it_revises(spark, tmp_path):
+    july = [
+        (region, f"2024-07-{day:02d}", 1.0, datetime(2024, 8, 1))
+        for region in range(1, 21)
+        for day in range(1, 32)
+    ]
+    late = (1, "2024-07-05", 9.0, datetime(2024, 9, 1))
+    rain = deliver(spark, tmp_path, "daily_rain", [july, [late]])
+    sums = TrailingSumStream(spark, tmp_path / "sums")
+    assert sums.catch_up(rain).where("rain10d > 10").count() == 10
+    assert sums.days.versions.read().count() == len(july) + 10
+
+    point = {"iso_time": "2024-07-09 06:00:00", "lat": "15", "lon": "75", "wmo_wind": "40"}
+    tracks = deliver(spark, tmp_path, "storm_tracks", [[], [point]])
+    joined = StormRainStream(spark, tmp_path / "joined", read_regions(spark, None))
+    assert tuples(joined.catch_up(rain, tracks).where("rainfall_mm > 1 OR cyclone_flag = 1")) == [
+        (1, date(2024, 7, 5), 9.0, 0, 0.0, 1013.0),
+        (1, date(2024, 7, 9), 1.0, 1, 40.0, 1013.0),
+    ]
+    assert joined.days.versions.read().count() == len(july) + 2
+    assert sums.days.versions.superseded_folders() == joined.days.versions.superseded_folders() == []
 
 
 def test_a_late_point_joins_two_passages_across_a_year_end(spark, tmp_path):
