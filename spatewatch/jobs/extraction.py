@@ -14,6 +14,7 @@ from spatewatch.storage.outputs import OutputFolder
 log = logging.getLogger(__name__)
 
 SERIES = "series"
+MEANS = "means"
 REJECTED_FILES = "rejected_files"
 
 
@@ -29,6 +30,7 @@ def extract_files(
 ) -> DataFrame:
     """Write ``series`` as CSV and list the ``rejected_files``; returns the series as written.
 
+    ``means`` holds the same series as Parquet, with the number of cells behind each value.
     Tasks decode, match and partly average their files, so only partial means are shuffled.
     """
     spark = files.sparkSession
@@ -38,7 +40,7 @@ def extract_files(
     _, unread = concurrently(
         spark,
         [
-            lambda: write_series(output, SERIES, series),
+            lambda: write_series(output, SERIES, output.write(MEANS, series)),
             lambda: output.write(REJECTED_FILES, rejected(catalog(files))),
         ],
     )

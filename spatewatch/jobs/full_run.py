@@ -14,16 +14,18 @@ from spatewatch.functions.numbers import indicator
 from spatewatch.functions.periods import Period
 from spatewatch.jobs.dashboard import build_dashboard
 from spatewatch.jobs.delivery import addressed, deliver_alerts
-from spatewatch.jobs.extraction import extract_files, extracted_series
+from spatewatch.jobs.extraction import MEANS, extract_files, extracted_series
 from spatewatch.jobs.prediction import publish_predictions
 from spatewatch.models.classifiers import RiskModels, fit_cyclone_classifier, fit_flood_classifier
 from spatewatch.models.forest import CYCLONE_FOREST, FLOOD_FOREST, ForestSpec
 from spatewatch.operators.alerts import high_risks
+from spatewatch.operators.boxes import rain_boxes, track_boxes
 from spatewatch.operators.features import scoring_features
 from spatewatch.operators.rainfall import dated_rain
 from spatewatch.operators.storms import regional_storm_days, storm_days_anywhere
 from spatewatch.sources.alert_sink import Sender
 from spatewatch.storage.commits import CommitLog
+from spatewatch.storage.digests import content_digest
 from spatewatch.storage.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -32,14 +34,24 @@ log = logging.getLogger(__name__)
 PHASES = (("extract", "train_flood", "train_cyclone"), ("score",), ("alerts", "dashboard"))
 NEEDS = {stage: before for before, phase in zip(((), *PHASES), PHASES) for stage in phase}
 
+# What each stage reads from outside the run.
+INPUTS = {
+    "extract": ("grids", "rain_boxes"),
+    "train_flood": ("training_rain",),
+    "train_cyclone": ("training_rain", "training_tracks", "track_boxes"),
+    "score": ("scored_tracks",),
+    "alerts": ("topics",),
+    "dashboard": (),
+}
+
 
 @dataclass(frozen=True)
 class FullRun:
     """A run's inputs and settings. Each stage writes to the subfolder of its own name.
 
     A stage is recorded as finished only after all its output is written, together with its
-    settings and the versions of the stages it read. A restart repeats exactly those stages that
-    were cut short or whose settings or upstream stages have changed.
+    settings, a digest of its input rows and the versions of the stages it read. A rerun repeats
+    exactly those stages that were cut short or for which one of these has changed.
     """
 
     grid_files: DataFrame
@@ -56,35 +68,56 @@ class FullRun:
 
     def run(self, stage: str | None = None) -> list[str]:
         """Run what is unfinished, or one named stage even if finished; returns the stages run."""
+        if stage is not None and stage not in NEEDS:
+            raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(NEEDS)}")
+        digests = self._input_digests()
         if stage is not None:
-            if stage not in NEEDS:
-                raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(NEEDS)}")
-            if waiting := [need for need in NEEDS[stage] if not self.is_finished(need)]:
+            if waiting := [need for need in NEEDS[stage] if not self._is_finished(need, digests)]:
                 raise ValueError(f"Stage {stage} needs {', '.join(waiting)} to finish first")
-            self._perform(stage)
+            self._perform(stage, digests)
             return [stage]
         performed = []
         for phase in PHASES:
-            due = [name for name in phase if not self.is_finished(name)]
-            concurrently(self._spark, [partial(self._perform, name) for name in due])
+            due = [name for name in phase if not self._is_finished(name, digests)]
+            concurrently(self._spark, [partial(self._perform, name, digests) for name in due])
             performed += due
         return performed
 
-    def is_finished(self, stage: str) -> bool:
-        """Whether a stage's output is complete and up to date."""
-        upstream_finished = all(map(self.is_finished, NEEDS[stage]))
-        return upstream_finished and self._progress(stage).latest().record == self._receipt(stage)
-
     def predictions(self) -> DataFrame:
         """The scored series, with the number of ``alerts`` that each row raises."""
         alerts = sum(indicator(is_high(hazard.probability)) for hazard in HAZARDS)
         return self._output("score").read("scored_series").withColumn("alerts", alerts)
 
+    def cell_counts(self) -> DataFrame:
+        """The number of grid cells, and of their values, behind each step of the series."""
+        return self._output("extract").read(MEANS).drop("rainfall_mm")
+
     @property
     def _spark(self) -> SparkSession:
         return self.regions.sparkSession
 
-    def _perform(self, stage: str) -> None:
+    def _input_digests(self) -> dict[str, str]:
+        """One scan of each input, narrowed to the rows and columns that a stage depends on."""
+        rain = self.deliveries.select("region_id", "obs_date", "rainfall_mm")
+        tracks = self.tracks.select("iso_time", "lat", "lon", "wmo_wind", "wmo_pres")
+        inputs = {
+            "grids": self.grid_files.select("file_path", "file_bytes"),
+            "rain_boxes": rain_boxes(self.regions),
+            "track_boxes": track_boxes(self.regions),
+            "topics": self.regions.select("region_id", "alert_topic"),
+            "training_rain": rain.where(self.training.holds_text("obs_date")),
+            "training_tracks": tracks.where(self.training.holds_text("iso_time")),
+            "scored_tracks": tracks.where(Period.of_years(self.year).holds_text("iso_time")),
+        }
+        scans = [partial(content_digest, rows) for rows in inputs.values()]
+        return dict(zip(inputs, concurrently(self._spark, scans)))
+
+    def _is_finished(self, stage: str, digests: dict[str, str]) -> bool:
+        if not all(self._is_finished(need, digests) for need in NEEDS[stage]):
+            return False
+        return self._progress(stage).latest().record == self._receipt(stage, digests)
+
+    def _perform(self, stage: str, digests: dict[str, str]) -> None:
         log.info("Running stage %s", stage)
         work = {
             "extract": self._extract,
@@ -96,9 +129,9 @@ class FullRun:
         }
         self._progress(stage).append({"finished": False})
         work[stage]()
-        self._progress(stage).append(self._receipt(stage))
+        self._progress(stage).append(self._receipt(stage, digests))
 
-    def _receipt(self, stage: str) -> dict[str, object]:
+    def _receipt(self, stage: str, digests: dict[str, str]) -> dict[str, object]:
         settings = {
             "extract": self.year,
             "train_flood": (self.training, self.flood_spec),
@@ -106,8 +139,12 @@ class FullRun:
             "alerts": self.sender is not None,
             "dashboard": self.today,
         }
-        read = {need: self._progress(need).latest().version for need in NEEDS[stage]}
-        return {"finished": True, "settings": repr(settings.get(stage)), "read": read}
+        return {
+            "finished": True,
+            "settings": repr(settings.get(stage)),
+            "inputs": {name: digests[name] for name in INPUTS[stage]},
+            "read": {need: self._progress(need).latest().version for need in NEEDS[stage]},
+        }
 
     def _progress(self, stage: str) -> CommitLog:
         return CommitLog(self._spark, f"{self.output_dir}/progress/{stage}")
