@@ -12,18 +12,20 @@ from spatewatch.operators.rainfall import current_rain
 
 RETURN_YEARS = (2, 5, 10, 25)
 
-# A year with fewer days may have missed its wettest one, and fewer years give no spread to fit.
-DAYS_OF_A_FULL_YEAR = 300
+# Fewer years give no spread to fit.
 YEARS_TO_FIT = 3
 
 
-def return_levels(rain: DataFrame, return_years: Sequence[int] = RETURN_YEARS) -> DataFrame:
+def return_levels(
+    rain: DataFrame, return_years: Sequence[int] = RETURN_YEARS, min_values: int = 1
+) -> DataFrame:
     """Per region, the daily rainfall expected to be exceeded once in so many years.
 
-    A Gumbel distribution is fitted by moments to the wettest day of each full year. The level is
-    null for a region with too few such years.
+    A Gumbel distribution is fitted by moments to the wettest day of every year that has a value.
+    A patchy year may have missed its wettest day, so ``min_values`` can ask for more; the years
+    that fall short are counted in ``years_left_out``. With too few years the level is null.
     """
-    full_year = F.count("rainfall_mm") >= DAYS_OF_A_FULL_YEAR
+    full_year = F.count("rainfall_mm") >= min_values
     fits = (
         current_rain(rain)
         .groupBy("region_id", F.year("obs_date"))
@@ -31,6 +33,7 @@ def return_levels(rain: DataFrame, return_years: Sequence[int] = RETURN_YEARS) -
         .groupBy("region_id")
         .agg(
             F.count("wettest").alias("n_years"),
+            F.count_if(F.col("wettest").isNull()).alias("years_left_out"),
             F.avg("wettest").alias("mean"),
             (F.stddev_samp("wettest") * math.sqrt(6) / math.pi).alias("scale"),
         )
@@ -41,6 +44,7 @@ def return_levels(rain: DataFrame, return_years: Sequence[int] = RETURN_YEARS) -
         "region_id",
         "return_years",
         "n_years",
+        "years_left_out",
         F.when(F.col("n_years") >= YEARS_TO_FIT, level).alias("rainfall_mm"),
     )
 

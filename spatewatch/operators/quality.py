@@ -85,14 +85,26 @@ def reconcile_with_grid(matched_cells: DataFrame, rain: DataFrame) -> DataFrame:
 
 
 def fill_from_grid(matched_cells: DataFrame, rain: DataFrame) -> DataFrame:
-    """Each day's current delivered value or, failing that, its grid mean, with its ``source``."""
+    """One row per calendar day, from a region's first to its last day in either input.
+
+    ``source`` says where the value comes from: the current delivery ('series'), failing that the
+    day's mean on the 'grid', and otherwise it is null and 'missing'.
+    """
     delivered = current_rain(rain).select(*REGION_DAY, F.col("rainfall_mm").alias("delivered"))
-    source = F.when(F.col("delivered").isNotNull(), "series").otherwise("grid")
+    next_day = F.lead("obs_date").over(Window.partitionBy("region_id").orderBy("obs_date"))
+    own_day = F.col("days_after") == 0
+    value = F.when(own_day, F.coalesce("delivered", "rainfall_mm"))
+    source = F.when(value.isNull(), "missing").when(F.col("delivered").isNull(), "grid")
     return (
         delivered.join(daily_means(matched_cells), REGION_DAY, "full")
-        .withColumns({"rainfall_mm": F.coalesce("delivered", "rainfall_mm"), "source": source})
-        .dropna(subset="rainfall_mm")
-        .drop("delivered")
+        .withColumn("days", F.sequence("obs_date", F.coalesce(next_day - 1, "obs_date")))
+        .select("*", F.posexplode("days").alias("days_after", "day"))
+        .select(
+            "region_id",
+            F.col("day").alias("obs_date"),
+            value.alias("rainfall_mm"),
+            source.otherwise("series").alias("source"),
+        )
     )
 
 

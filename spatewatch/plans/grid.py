@@ -42,7 +42,7 @@ def grid_series_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_filled_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored year's series with its gaps filled from the grid, so that sums miss no day."""
+    """The scored year's series with a row for every day, its gaps filled from the grid."""
     rain = dated_rain(read_table(spark, data_dir, "daily_rain"), SCORED_PERIOD)
     return quality.fill_from_grid(_region_cells(spark, data_dir, SCORED_PERIOD), rain)
 
