@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spatewatch.defaults import DECISION_CUT
 from spatewatch.functions.numbers import indicator
 from spatewatch.operators.groups import Groups
+from spatewatch.storage.scratch import materialize
 
 CUT_PERCENTS = range(5, 100, 5)
 RELIABILITY_BANDS = 10
@@ -98,8 +99,8 @@ def roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     Labels are counted per distinct probability and the negatives summed in order, so no pair
     of rows is ever formed.
     """
-    counts = Groups.of(judged(scored), *keys).map(lambda rows: _label_counts(rows, keys))
-    return _area(counts)
+    counts = materialize(_label_counts(judged(scored), keys), "score-counts")
+    return _area(Groups.of(counts, *keys))
 
 
 def approx_roc_auc(scored: DataFrame, keys: Sequence[str], points: int = 2000) -> DataFrame:
