@@ -5,12 +5,18 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from spatewatch.cli import options
-from spatewatch.cli.options import command, option
-from spatewatch.jobs import experiments
+from spatewatch.cli.options import command, option, path
+from spatewatch.functions.periods import Period
+from spatewatch.jobs import clipping, experiments
+from spatewatch.jobs.promotion import FloodPromotion
+from spatewatch.models.forest import FLOOD_FOREST
+from spatewatch.models.registry import ModelRegistry
 from spatewatch.plans.catalog import PLANS
-from spatewatch.sources.tables import read_table
+from spatewatch.sources.tables import read_regions, read_table
 from spatewatch.storage.outputs import OutputFolder
 
+REGISTRY = path("--registry", "folder of the flood model's versions")
+
 RAIN_ONLY = ("daily_rain",)
 WITH_STORMS = ("daily_rain", "storm_tracks", "watch_regions")
 
@@ -31,6 +37,36 @@ def experiment(spark: SparkSession, args: Namespace) -> None:
     job(*[read_table(spark, args.data, table) for table in tables], args.model)
 
 
+@command(
+    options.RAIN,
+    options.TRACKS,
+    options.REGIONS,
+    path("--cyclone-model", "the saved cyclone classifier"),
+    options.YEAR,
+    options.OUTPUT,
+)
+def compare_clipping(spark: SparkSession, args: Namespace) -> None:
+    """Count the cyclone alerts that change when only storms in a region's track box count."""
+    inputs = args.rain, args.tracks, read_regions(spark, args.regions), args.cyclone_model
+    compared = clipping.compare_clipping(spark, *inputs, args.year, args.output)
+    OutputFolder(spark, args.output).write("compared_days", compared)
+
+
+@command(options.DATA, REGISTRY, options.TRAINING_YEARS, options.YEAR, *options.FOREST_SIZE)
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Fit a flood model, and put it into service if it beats the current one on a later year."""
+    deliveries = read_table(spark, args.data, "daily_rain")
+    training, judged = Period.of_years(*args.training_years), Period.of_years(args.year)
+    promotion = FloodPromotion(deliveries, args.registry, judged, training)
+    promotion.propose(training, options.sized(FLOOD_FOREST, args))
+
+
+@command(REGISTRY, option("version", "the number of the version", type=int))
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Put an earlier version of the flood model back into service."""
+    ModelRegistry(spark, args.registry).restore(args.version)
+
+
 @command(
     option("name", "one of: %(choices)s", choices=list(PLANS), metavar="NAME"),
     options.DATA,
@@ -45,4 +81,4 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-COMMANDS = (experiment, query)
+COMMANDS = (experiment, compare_clipping, promote, roll_back, query)

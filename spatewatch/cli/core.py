@@ -13,11 +13,10 @@ from spatewatch.jobs import extraction, full_run, prediction, training
 from spatewatch.jobs.dashboard import build_dashboard
 from spatewatch.models.forest import CYCLONE_FOREST, FLOOD_FOREST
 from spatewatch.operators.features import LOW_PRESSURE_FEATURES
+from spatewatch.sources.csv_tables import read_tracks
 from spatewatch.sources.grid_files import read_grid_files
 from spatewatch.sources.tables import read_regions, read_table
 
-RAIN = path("--rain", "CSV file or folder with Date, Rainfall_mm and optionally region")
-TRACKS = path("--tracks", "CSV file or folder of storm tracks")
 TIMED = switch("--timed", "accept a time of day after the date in the rainfall files")
 
 
@@ -37,7 +36,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    RAIN,
+    options.RAIN,
     options.MODEL,
     options.TRAINING_YEARS,
     *options.FOREST_SIZE,
@@ -58,8 +57,8 @@ def train_flood(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    RAIN,
-    TRACKS,
+    options.RAIN,
+    options.TRACKS,
     options.REGIONS,
     options.MODEL,
     options.TRAINING_YEARS,
@@ -85,16 +84,16 @@ def train_cyclone(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    RAIN,
-    TRACKS,
-    path("--flood-model", "the saved flood classifier"),
+    options.RAIN,
+    options.TRACKS,
+    path("--flood-model", "the saved flood classifier, or a registry of its versions"),
     path("--cyclone-model", "the saved cyclone classifier"),
     options.YEAR,
     options.OUTPUT,
     options.REGIONS,
     *options.ALERTING,
     switch("--clip-storms", "count only storms in a region's track box, as training does"),
-    TIMED,
+    switch("--dates-only", "treat a Date with a time of day as a bad date"),
 )
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Score a year, write daily and monthly predictions and raise alerts."""
@@ -109,7 +108,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
         regions=read_regions(spark, args.regions),
         sender=options.sender(args),
         clip_storms=args.clip_storms,
-        timed=args.timed,
+        timed=not args.dates_only,
     )
 
 
@@ -128,6 +127,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     options.DATA,
     options.OUTPUT,
     option("--grids", "take the grids from .nc files, not from their table", metavar="PATH"),
+    option("--tracks", "take the tracks from CSV, not from their table", metavar="PATH"),
     option("--stage", "run only this stage, even if finished", choices=list(full_run.NEEDS)),
     options.YEAR,
     options.TRAINING_YEARS,
@@ -136,15 +136,19 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     *options.ALERTING,
 )
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Run extraction, training, scoring, alerts and dashboard; resumes after a stop."""
+    """Run extraction, training, scoring, alerts and dashboard, as far as they are out of date."""
     if args.grids:
         grid_files = read_grid_files(spark, args.grids)
     else:
         grid_files = read_table(spark, args.data, "grid_files")
+    if args.tracks:
+        tracks = read_tracks(spark, args.tracks)
+    else:
+        tracks = read_table(spark, args.data, "storm_tracks")
     full_run.FullRun(
         grid_files=grid_files,
         deliveries=read_table(spark, args.data, "daily_rain"),
-        tracks=read_table(spark, args.data, "storm_tracks"),
+        tracks=tracks,
         regions=read_table(spark, args.data, "watch_regions"),
         output_dir=args.output,
         today=args.today or date.today(),

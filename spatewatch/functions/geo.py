@@ -16,13 +16,17 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
 
 
+def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """A position in space, on a globe of radius 1."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
 def space_cube(lat: Column, lon: Column, side_km: float) -> list[Column]:
     """The three indices of the cube of space that holds a position.
 
     Positions at most ``side_km`` apart differ by at most 1 in each index. Unlike squares of
     latitude and longitude, cubes need no special case at the poles or the date line.
     """
-    lat, lon = F.radians(lat), F.radians(lon)
-    unit_vector = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     cubes_per_radius = math.floor(EARTH_RADIUS_KM / side_km * 0.999)
-    return [F.floor(axis * cubes_per_radius).cast("int") for axis in unit_vector]
+    return [F.floor(axis * cubes_per_radius).cast("int") for axis in unit_vector(lat, lon)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatewatch.defaults import SCORED_PERIOD, TRAINING_PERIOD
 from spatewatch.functions.periods import Period
-from spatewatch.operators import climatology, distributions, features, quality, rainfall
+from spatewatch.operators import climatology, distributions, features, hindsight, quality, rainfall
 from spatewatch.sources.tables import read_table
 
 POOLED_PERCENTILES = (50, 90, 95, 99)
@@ -33,6 +33,11 @@ def flood_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("region_id", "obs_date", "rain7d", "threshold", "flooded")
 
 
+def flood_days_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored year's flood days that a live run would have seen, missed or called wrongly."""
+    return hindsight.flood_days_as_known(_rain(spark, data_dir), TRAINING_PERIOD, SCORED_PERIOD)
+
+
 def approx_flood_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of rain7d over all regions together."""
     series = rainfall.regional_sums(_rain(spark, data_dir, TRAINING_PERIOD))

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatewatch.defaults import SCORED_PERIOD, TRAINING_PERIOD
 from spatewatch.functions.periods import Period
-from spatewatch.operators import climatology, features, quality, rainfall, storm_rain, storms
+from spatewatch.operators import (
+    analogs,
+    climatology,
+    features,
+    quality,
+    rainfall,
+    storm_rain,
+    storms,
+)
 from spatewatch.sources.tables import read_table
 
 
@@ -40,6 +48,12 @@ def storm_intensification(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.intensification(storms.named_points(read_table(spark, data_dir, "storm_tracks")))
 
 
+def storm_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each storm of the scored year, the five earlier ones with the most similar tracks."""
+    points = storms.named_points(read_table(spark, data_dir, "storm_tracks"))
+    return analogs.storm_analogs(points, SCORED_PERIOD)
+
+
 def storm_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each month brought a storm to each region, over the whole archive."""
     index = storms.track_index(read_table(spark, data_dir, "watch_regions"))

@@ -108,13 +108,18 @@ def odd_tables() -> dict[str, list]:
         rows = [make() for _ in range(count)]
         return rows + rows[:3] * 30
 
+    later = datetime(2024, 8, 1)
     hot_day = (1, "2024-01-02", 1.5, datetime(2024, 1, 3))
     lonely = [(7, "n/a", 1.0, arrival()), (8, "2024-03-01", None, arrival())]
+    look_alikes = [
+        {"sid": sid, "iso_time": f"{day} 00:00:00", "lat": "-5", "lon": lon, "received_at": later}
+        for sid, day, lon in [("C", "2024-02-01", "179.5"), ("D", "2018-02-01", "-179.5")]
+    ]
     return {
         "watch_regions": REGIONS,
         "daily_rain": many(delivery, 400) + [hot_day] * 250 + lonely,
         "rain_cells": many(cell, 600),
-        "storm_tracks": many(track_line, 200),
+        "storm_tracks": many(track_line, 200) + look_alikes,
         "risk_scores": many(prediction, 400),
         "rain_files": [(n, 1, f"{n}.csv", text, arrival()) for n, text in enumerate(RAIN_FILES)],
         "track_files": [(n, f"{n}.csv", text, arrival()) for n, text in enumerate(TRACK_FILES)],

@@ -8,10 +8,14 @@ from tests.support import assert_same_rows, stated
 
 STATED_PLANS = sorted(statements())
 
+# Statements that replay or compare everything with everything, which only tiny tables allow.
+QUADRATIC = ("flood_days_as_known",)
+
 
 @pytest.mark.parametrize("name", STATED_PLANS)
-def test_plan_on_sample_tables(spark, small_dir, name):
-    assert_same_rows(PLANS[name](spark, small_dir), stated(small_dir, name))
+def test_plan_on_sample_tables(spark, tiny_dir, small_dir, name):
+    data_dir = tiny_dir if name in QUADRATIC else small_dir
+    assert_same_rows(PLANS[name](spark, data_dir), stated(data_dir, name))
 
 
 @pytest.mark.parametrize("name", STATED_PLANS)
