@@ -1,13 +1,15 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from spatewatch.llm.batches import WHITE_SPACE, Words, folding, offsets_of, slices
+from spatewatch.llm.batches import WHITE_SPACE, Words, folding, slices
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
@@ -16,8 +18,15 @@ FOLD = folding(WHITE_SPACE, lower_case=False)
 MAX_CACHED_WORDS = 700_000
 WORD_BYTES_PER_CALL = 2048
 
-# Tells whether a tokenizer ignores what kind of white space, and how much, lies between words.
-SPACING_PROBE = " One  two,\tthree\n\n(4)\vfive's\fsix.\r\n"
+# Punctuation that is parted from the ASCII letter before it, so that "word," and "word." do not
+# have to be learned beside "word". The table marks letters with 1 and these with 2.
+PUNCTUATION = b"!#$%&*,.:;?"
+BYTE_KINDS = bytes(
+    1 if chr(byte) in string.ascii_letters else 2 * (byte in PUNCTUATION) for byte in range(256)
+)
+
+# Tells whether a tokenizer ignores case and white space, and parts that punctuation itself.
+PROBE = " One  two,\tthree\n\n(4)\vfive's\fsix.\r\n" + "x".join(f" {PUNCTUATION.decode()} ")
 
 
 def tokenizer_file(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> Path:
@@ -31,44 +40,69 @@ def tokenizer_file(name: str = DEFAULT_VOCABULARY, folder: str | None = None) ->
 class Encoder:
     """Turns texts into little-endian 32-bit ids, without truncation or added special tokens.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so each
-    distinct word is encoded once and remembered. Any other tokenizer is given the whole texts.
+    A tokenizer that drops case and white space and marks the ends of words gives a word the same
+    ids wherever it stands, so each distinct word is encoded once and remembered. Any other
+    tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        probe = [SPACING_PROBE.encode()]
-        self._by_word = self._encode_words(probe) == self._encode_whole(probe)
+        self._by_word = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[list(vocabulary.values())] = [t.endswith(suffix) for t in vocabulary]
+            probe = [PROBE.encode()]
+            self._by_word = self._encode_words(probe) == self._encode_whole(probe)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        decoded = [text.decode(errors="replace") for text in texts]
+        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
 
     def _encode_words(self, texts: list[bytes]) -> list[bytes]:
         if len(self._known) > MAX_CACHED_WORDS:
             self._known.clear()
-        words = Words.of(texts, FOLD)
+        words = Words.of([_with_punctuation_apart(text) for text in texts], FOLD)
         places, distinct = words.numbered()
         distinct = np.asarray(distinct).tolist()
-        new = [word for word in distinct if word not in self._known]
-        for part in slices(map(len, new), WORD_BYTES_PER_CALL):
-            self._learn(new[part])
+        self._learn([word for word in distinct if word not in self._known])
         ids = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(places)
         _, offsets, data = ids.buffers()
         edges = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
-        return [data[start:end].to_pybytes() for start, end in zip(edges, edges[1:])]
+        return [data[start:end].to_pybytes() for start, end in pairwise(edges)]
 
     def _learn(self, words: list[bytes]) -> None:
-        decoded = b"".join(words).decode(errors="replace").split(" ")[:-1]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-        edges = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(edges, edges[1:]))))
+        """Words of letters alone are encoded many at a time, and told apart by their end marks."""
+        known, lowered, singly = self._known, {}, []
+        for word in words:
+            if word[:-1].decode(errors="replace").isalpha():
+                lowered[word] = word.lower()
+            else:
+                singly.append(word)
+        together = [word for word in dict.fromkeys(lowered.values()) if word not in known]
+        for part in slices(map(len, together), WORD_BYTES_PER_CALL):
+            (ids,) = self._encode_whole([b"".join(together[part])])
+            ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+            if len(ends) == len(together[part]):
+                edges = [0, *(ends * ID_TYPE.itemsize).tolist()]
+                known.update(zip(together[part], [ids[a:b] for a, b in pairwise(edges)]))
+            else:
+                singly += together[part]
+        for part in slices(map(len, singly), WORD_BYTES_PER_CALL):
+            known.update(zip(singly[part], self._encode_whole(singly[part])))
+        known.update({word: known[lower] for word, lower in lowered.items() if word != lower})
+
+
+def _with_punctuation_apart(text: bytes) -> bytes:
+    kinds = np.frombuffer(text.translate(BYTE_KINDS), np.uint8)
+    cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+    return b" ".join([text[a:b] for a, b in pairwise([0, *cuts.tolist(), len(text)])])
