@@ -74,7 +74,7 @@ TRAINING_YEARS = option(
 FOREST_SIZE = (
     option("--trees", "number of trees (default: 300)", type=int),
     option("--depth", "greatest tree depth (default: 15 for floods, 10 for cyclones)", type=int),
-    option("--max-fit-rows", "fit on a sample beyond this many rows (default: 20000)", type=int),
+    option("--max-fit-rows", "fit on a sample beyond this many rows (default: 10000)", type=int),
 )
 ALERTING = (
     option("--alert-url", "POST alerts to <URL>/<topic>; without it none is sent", metavar="URL"),
