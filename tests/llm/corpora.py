@@ -60,7 +60,7 @@ def odd_corpus():
         (73, "12345 !!!", None, "site3"),
         (74, f"{prose('long', 30_000)} {item} {prose('tail', 20)}", "aa", "site4"),
         (75, "a" * 60_000, "aa", "site5"),
-        (76, f"﻿😀\x00 ann@mail.example.com {prose('mail', 30)}", "aa", "site6"),
+        (76, f"\ufeff😀\x00 ann@mail.example.com {prose('mail', 30)}", "aa", "site6"),
         (None, None, None, None),
     ]
     page = "<nav>Home</nav><article><p>{}</p></article>"

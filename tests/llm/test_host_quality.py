@@ -18,7 +18,7 @@ from tests.support import frame
 
 def test_measures_equal_brute_force_on_texts_full_of_repeats(spark):
     rng = random.Random(1)
-    parts = ["a ", "a ", "a ", "é #\t", "A\n", "a\n\x0b\n"]
+    parts = ["a ", "a ", "a ", "é\u00a0#\t", "A\n", "a\n\x0b\n"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(150))) for _ in range(60)] + [None, ""]
     found = in_order(with_rule_failures(documents(spark, texts).coalesce(1)))
     measured = [tuple(row[name] for name in MEASURES) for row in found]

@@ -43,11 +43,11 @@ def test_every_item_is_packed_once_within_the_capacity(sizes, slack):
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_the_ids(vocabulary):
     rng = random.Random(1)
-    parts = [*" \n\t\x0b\x1c\x85 ́\x00", *"aEJİΣ7.!'😀", "'s", "the", "<|endoftext|>"]
+    parts = [*" \n\t\x0b\x1c\x85\u00a0\u0301\x00", *"aEJİΣ7.!'😀", "'s", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(2000)]
     path = tokenizer_file(vocabulary)
     plain, encoder = Tokenizer.from_file(str(path)), Encoder(path.read_text("utf-8"))
-    for batch in (texts, [""], [" "]):
+    for batch in (texts, [""], ["\u00a0"]):
         expected = [plain.encode(text, add_special_tokens=False).ids for text in batch]
         assert list(map(ids_of, encoder.encode([text.encode() for text in batch]))) == expected
 

@@ -14,7 +14,7 @@ from tests.support import plan_text
 HEX = "0123456789abcdef" * 2 + "01234567"
 
 REDACTIONS = {
-    "﻿😀 ann@mail.example.com﻿!": "﻿😀 [EMAIL]﻿!",
+    "\ufeff😀 ann@mail.example.com\ufeff!": "\ufeff😀 [EMAIL]\ufeff!",
     "Write to ann [at] example [dot] org soon": "Write to [EMAIL] soon",
     "Please call (202) 555-0143 today": "Please call [PHONE] today",
     "Login from 2001:db8::7334 failed": "Login from [IP] failed",

@@ -63,7 +63,7 @@ def test_the_window_is_exact_and_never_crosses_documents(spark):
 def test_a_character_cut_in_two_is_replaced_and_null_stays_null(spark):
     found = removed(spark, ["abcdé", "abcdè", None], RepeatSettings(window=4))
     assert [(row.text, row.kept_bytes, row.n_bytes) for row in found] == [
-        ("�", b"\xa9", 6),
-        ("�", b"\xa8", 6),
+        ("\ufffd", b"\xa9", 6),
+        ("\ufffd", b"\xa8", 6),
         (None, b"", 0),
     ]

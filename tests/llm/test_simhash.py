@@ -20,7 +20,7 @@ from tests.support import flood_fill, frame, tuples
 
 
 def test_fingerprints_equal_brute_force(spark):
-    texts = [None, "", " \n", "One", "ÄB  c", "a b c D", "a a a a a b", prose(1, 3000)]
+    texts = [None, "", " \n", "One", "ÄB  c", "a b\u00a0c D", "a a a a a b", prose(1, 3000)]
     found = documents(spark, texts).coalesce(1).select(fingerprint("text")).collect()
     assert [row[0] % 2**64 for row in found] == [brute_force.simhash(text) for text in texts]
 
@@ -48,7 +48,8 @@ def test_links_connect_exactly_what_near_pairs_connect(spark, distance, tile_siz
         neighbours[dst % 2**64].add(src % 2**64)
     expected = brute_force.near_groups(unsigned, distance)
     assert 10 < len(expected) < len(unsigned) - 100
-    assert sorted(map(sorted, flood_fill(unsigned, neighbours.get))) == sorted(map(sorted, expected))
+    found = flood_fill(unsigned, neighbours.get)
+    assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
 
 
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark, tight_limits):
