@@ -26,7 +26,7 @@ def write_files(folder, contents):
 def test_files_of_differing_layouts_are_stacked_by_name(spark, tmp_path):
     contents = {
         "plain.csv": "Date,Rainfall_mm\n2019-01-01,1.5\n\n2019-01-02\n",
-        "swapped one.csv": "﻿Rainfall_mm,Date\r\n2.5E-3,2020-01-01\r\n",
+        "swapped one.csv": "\ufeffRainfall_mm,Date\r\n2.5E-3,2020-01-01\r\n",
         "wide.csv": '\nregion,Note,Date,Rainfall_mm\n7,"a, ""b""",2021-01-01,trace\n',
         "unnamed.csv": "day,amount\n2022-01-01,4\n",
         "header_only.csv": "Date,Rainfall_mm\n",

@@ -111,9 +111,9 @@ def test_stream_risk_scoring(spark, tiny_dir):
         streams.stream_risk_scoring(spark, tiny_dir),
         f"{DAY}, rain7d double, cyclone_flag int, {SCORES}",
     )
-    days = stated(tiny_dir, "scoring_features").to_pandas()
     keys = ["region_id", "obs_date", "cyclone_flag"]
-    assert sorted(rows[keys].values.tolist()) == sorted(days[keys].drop_duplicates().values.tolist())
+    days = stated(tiny_dir, "scoring_features").select(keys).to_pandas().drop_duplicates()
+    assert sorted(rows[keys].values.tolist()) == sorted(days.values.tolist())
     assert auc(rows.rain7d >= rows.rain7d.quantile(0.9), rows.flood_prob) > 0.9
 
 

@@ -101,9 +101,10 @@ def tall_and_short_boxes(n, short_width):
 
 
 def test_tall_boxes_beside_short_ones_take_n_log_n_rows(spark):
-    sizes = (250, 1000, 4000)
-    rows = [latitude_bands(frame(spark, tall_and_short_boxes(n, 0.3), BOXES)).count() for n in sizes]
-    per_box_and_level = [found / (2 * n * math.log2(n)) for found, n in zip(rows, sizes)]
+    per_box_and_level = []
+    for n in (250, 1000, 4000):
+        bands = latitude_bands(frame(spark, tall_and_short_boxes(n, 0.3), BOXES))
+        per_box_and_level.append(bands.count() / (2 * n * math.log2(n)))
     assert max(per_box_and_level) < 1.5 * min(per_box_and_level) < 12
 
 

@@ -136,7 +136,7 @@ def test_one_late_row_writes_only_the_rows_that_it_revises(spark, tmp_path):
         (1, date(2024, 7, 9), 1.0, 1, 40.0, 1013.0),
     ]
     assert joined.days.versions.read().count() == len(july) + 2
-    assert sums.days.versions.superseded_folders() == joined.days.versions.superseded_folders() == []
+    assert not any(job.days.versions.superseded_folders() for job in (sums, joined))
 
 
 def test_a_late_point_joins_two_passages_across_a_year_end(spark, tmp_path):
