@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -141,9 +142,9 @@ def _best_features(
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, labels = batch["text"].to_pylist(), batch["label"].to_numpy()
-        for part in slices(map(len, texts), SLICE_BYTES):
-            rows, features = stem_features(texts[part])
+        texts, labels = batch["text"], batch["label"].to_numpy()
+        for part in slices(pc.binary_length(texts).to_pylist(), SLICE_BYTES):
+            rows, features = stem_features(texts[part].to_pylist())
             distinct = pa.array(features).dictionary_encode()
             toxic = np.bincount(distinct.indices, labels[part][rows]).astype(float)
             clean = np.bincount(distinct.indices) - toxic
@@ -169,6 +170,9 @@ def _pairing_rows(pairs: DataFrame, total_weight: float) -> DataFrame:
 
 def _regress(rows: DataFrame, scales: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
     """The weight of each unscaled feature."""
+    # Writing the distinct rows first also keeps each task to one Python worker.
+    rows = rows.groupBy("plus", "minus", "label").agg(F.sum("weight").alias("weight"))
+    rows = materialize(rows, "distinct-rows")
     rows = materialize(rows.select("label", "weight", _vector(scales).alias("features")), "rows")
     n_rows, total_weight = rows.agg(F.count("*"), F.sum("weight")).first()
     regression = LogisticRegression(
