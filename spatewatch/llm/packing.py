@@ -17,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -65,7 +65,9 @@ def pack_documents(
     null or repeated id are packed like any other. The layout depends on the rows and on the
     number of shuffle partitions, not on their order, so a retried task repeats its result.
     """
-    cut = partial(_cut_pieces, definition=Path(tokenizer_file).read_text("utf-8"), rules=settings)
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    cut = partial(_cut_pieces, shared=shared, rules=settings)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     pieces = texts.mapInArrow(cut, from_arrow_type(DEALT))
     n_pools = math.ceil(docs.count() / settings.pool_pieces)
@@ -84,11 +86,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _encoder(shared: Broadcast) -> Encoder:
+    """A worker keeps a broadcast value between its tasks, and with it the words it has learned."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], definition: str, rules: PackingSettings
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, rules: PackingSettings
 ) -> Iterator[pa.RecordBatch]:
     """Pieces with a pseudo-random ``ticket``, which differs even between repeats of a row."""
-    encoder, width = Encoder(definition), ID_TYPE.itemsize
+    encoder, width = _encoder(shared), ID_TYPE.itemsize
     end = np.array(rules.end_id, ID_TYPE).tobytes()
     seen: Counter[int] = Counter()
     for batch in batches:

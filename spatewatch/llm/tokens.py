@@ -7,16 +7,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spatewatch.llm.batches import WHITE_SPACE, Words, folding, slices
+from spatewatch.llm.batches import WHITE_SPACE, Words, folding
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 FOLD = folding(WHITE_SPACE, lower_case=False)
 
-MAX_CACHED_WORDS = 700_000
-WORD_BYTES_PER_CALL = 2048
+MAX_CACHED_WORDS = 1_500_000
+WORDS_PER_CALL = 256
 
 # Punctuation that is parted from the ASCII letter before it, so that "word," and "word." do not
 # have to be learned beside "word". The table marks letters with 1 and these with 2.
@@ -51,7 +52,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = _binary([])
         self._by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
@@ -69,40 +70,54 @@ class Encoder:
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
 
     def _encode_words(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
+        if len(self._words) > MAX_CACHED_WORDS:
+            # The words that came first are mostly the frequent ones.
+            kept = slice(MAX_CACHED_WORDS // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
         words = Words.of([_with_punctuation_apart(text) for text in texts], FOLD)
         places, distinct = words.numbered()
-        distinct = np.asarray(distinct).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(places)
+        plain = pc.utf8_is_alpha(pc.ascii_rtrim(distinct.cast(pa.large_string()), " "))
+        lowered = pc.ascii_lower(distinct.view(pa.large_string())).view(distinct.type)
+        ids = self._ids_of(pc.if_else(plain, lowered, distinct), plain).take(places)
         _, offsets, data = ids.buffers()
         edges = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
         return [data[start:end].to_pybytes() for start, end in pairwise(edges)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Words of letters alone are encoded many at a time, and told apart by their end marks."""
-        known, lowered, singly = self._known, {}, []
-        for word in words:
-            if word[:-1].decode(errors="replace").isalpha():
-                lowered[word] = word.lower()
-            else:
-                singly.append(word)
-        together = [word for word in dict.fromkeys(lowered.values()) if word not in known]
-        for part in slices(map(len, together), WORD_BYTES_PER_CALL):
-            (ids,) = self._encode_whole([b"".join(together[part])])
-            ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
-            if len(ends) == len(together[part]):
-                edges = [0, *(ends * ID_TYPE.itemsize).tolist()]
-                known.update(zip(together[part], [ids[a:b] for a, b in pairwise(edges)]))
-            else:
-                singly += together[part]
-        for part in slices(map(len, singly), WORD_BYTES_PER_CALL):
-            known.update(zip(singly[part], self._encode_whole(singly[part])))
-        known.update({word: known[lower] for word, lower in lowered.items() if word != lower})
+    def _ids_of(self, words: pa.Array, plain: pa.Array) -> pa.Array:
+        """Recall or learn each word's ids. A ``plain`` word has nothing but letters."""
+        recalled = pc.is_in(self._words, words)
+        old_words, old_ids = self._words.filter(recalled), self._ids.filter(recalled)
+        new = pc.invert(pc.is_in(words, old_words))
+        new_words, new_ids = [], []
+        for chosen, encode in ((plain, self._together), (pc.invert(plain), self._singly)):
+            distinct = words.filter(pc.and_(new, chosen)).unique()
+            new_words.append(distinct)
+            for first in range(0, len(distinct), WORDS_PER_CALL):
+                new_ids.append(encode(list(np.asarray(distinct[first : first + WORDS_PER_CALL]))))
+        self._words = pa.concat_arrays([self._words, *new_words])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        places = pc.index_in(words, pa.concat_arrays([old_words, *new_words]))
+        return pa.concat_arrays([old_ids, *new_ids]).take(places)
+
+    def _together(self, words: list[bytes]) -> pa.Array:
+        """Encode the words as one text, which can be cut up again if each has one end mark."""
+        (ids,) = self._encode_whole([b"".join(words)])
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+        if len(ends) != len(words):
+            return self._singly(words)
+        buffers = [None, pa.py_buffer(np.append(0, ends * ID_TYPE.itemsize)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _singly(self, words: list[bytes]) -> pa.Array:
+        return _binary(self._encode_whole(words))
+
+
+def _binary(values: list[bytes]) -> pa.Array:
+    return pa.array(values, pa.large_binary())
 
 
 def _with_punctuation_apart(text: bytes) -> bytes:
+    text = text.decode(errors="replace").encode()
     kinds = np.frombuffer(text.translate(BYTE_KINDS), np.uint8)
     cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
     return b" ".join([text[a:b] for a, b in pairwise([0, *cuts.tolist(), len(text)])])
