@@ -46,8 +46,15 @@ class RepeatSettings:
             raise ValueError("The window must have at least 3 bytes")
 
     def gram_lengths(self) -> list[int]:
-        """The substring lengths by whose minimizers buckets are made, and then divided."""
-        return [self.window // 3, self.window * 3 // 4, self.window]
+        """The substring lengths by whose minimizers buckets are made, and then divided.
+
+        The windows of a bucket differ only outside their shared substring, and each division
+        cuts that free part to an eighth.
+        """
+        lengths = [self.window // 3]
+        while lengths[-1] < self.window:
+            lengths.append(self.window - (self.window - lengths[-1]) // 8)
+        return lengths
 
 
 def remove_repeated_spans(
@@ -68,7 +75,8 @@ def remove_repeated_spans(
     )
     with early_shuffle_cleanup(docs.sparkSession):
         covered = _covered_bytes(strings, settings.gram_lengths(), settings)
-        removals = narrow_side(_maximal_spans(covered), "spans")
+        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        removals = narrow_side(_joined_up(covered).groupBy("key").agg(spans), "spans")
 
     def derive(removal: Column) -> dict[str, Column]:
         spans = F.coalesce(removal["spans"], F.array())
@@ -96,7 +104,7 @@ def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSetting
     )
     if not segments.where(crowded).isEmpty():
         to_divide = segments.where(crowded).select("key", "data", "copies")
-        found = found.unionByName(_covered_bytes(to_divide, longer, settings))
+        found = found.unionByName(_joined_up(_covered_bytes(to_divide, longer, settings)))
 
     found = narrow_side(found.toDF("digest", "first", "beyond"), "repeats")
     return runs.join(found, "digest").select(
@@ -107,17 +115,13 @@ def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSetting
 
 
 def _shared_runs(strings: DataFrame, gram: int, window: int) -> DataFrame:
-    """The runs in buckets that may hold a repeat, once for each distinct string."""
+    """The runs in buckets that may hold a repeat."""
     cut = partial(cut_runs, window=window, gram=gram)
     runs = materialize(strings.mapInArrow(cut, RUNS), "runs")
     weight = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("weight")
     shared = runs.groupBy("minimizer").agg(weight).where(F.col("weight") > 1).drop("weight")
-    distinct = (
-        runs.join(narrow_side(shared, "buckets"), "minimizer", "left_semi")
-        .groupBy("key", "start", "size", "minimizer", "digest")
-        .agg(F.sum("copies").alias("copies"))
-    )
-    return materialize(distinct, "shared-runs")
+    shared_runs = runs.join(narrow_side(shared, "buckets"), "minimizer", "left_semi")
+    return materialize(shared_runs, "shared-runs")
 
 
 def _fetch_segments(strings: DataFrame, runs: DataFrame, bucket_bytes: int) -> DataFrame:
@@ -189,16 +193,16 @@ def _repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np
     return owner, starts - edges[owner], ends - edges[owner] + window - 1
 
 
-def _maximal_spans(covered: DataFrame) -> DataFrame:
-    """Join ranges that touch or overlap, and list them in order for each text."""
+def _joined_up(covered: DataFrame) -> DataFrame:
+    """The ranges of each key, with those that touch or overlap made one."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = covered.withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        opened.withColumn("span", F.sum("opens").over(so_far))
+        covered.distinct()
+        .withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
+        .withColumn("span", F.sum("opens").over(so_far))
         .groupBy("key", "span")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("range"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list("range")).alias("spans"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("span")
     )
