@@ -93,7 +93,8 @@ class Page(HTMLParser):
             self._n_blocks += not self._top.unseen
         if tag in VOID:
             return
-        while tag in BLOCKS and self._top.block.tag in {"p", *ENDED_BY.get(tag, ())}:
+        ended = {"p", *ENDED_BY.get(tag, ())} if tag in BLOCKS else ()
+        while self._top.block.tag in ended and self._top.unseen == self._top.block.unseen:
             self._end_below(self._top.block.parent)
         parent, named = self._top, dict(attrs)
         element = Element(tag, parent, has_headline=tag == "h1")

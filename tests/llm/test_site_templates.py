@@ -31,6 +31,7 @@ def extracted(spark, pages):
         ("<ul><li>a<li>b<br>c</ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ("<header>h</header><p>a <span class=ad>buy</span>b</p><form>f</form>", "a b"),
         ("<p hidden>a<p style='display: none'>b<p>c", "c"),
+        ("<p>a<noscript><div>turn on scripts</div></noscript>b", "ab"),
         ("x<main><div id=cookie-notice>n</div><p>a</p><aside>s</aside></main>y", "a"),
         ("<article><header><h1>t</h1></header>a<footer>f</footer></article>", "t\na"),
         ("<p>a</p><div id=comments><article>a much longer comment</article></div>", "a"),
@@ -38,7 +39,7 @@ def extracted(spark, pages):
         ("<div class='post has-sidebar'>a</div></div></p>b", "a\nb"),
         ("<div>" * 5000 + "deep &#" + "0" * 5000 + "65;", "deep A"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_alone(html, text):
     assert by_markup(html) == text
