@@ -36,6 +36,9 @@ PLACED = pa.struct({**NUMBERS, "ids": pa.binary(), "sequence_id": pa.int64(), "o
 # Each task numbers its sequences upwards from its own number shifted left by this much.
 SEQUENCE_BITS = 32
 
+# Keeps tasks short where the session has too few shuffle partitions for the corpus.
+MAX_POOLS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -71,7 +74,7 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     pieces = texts.mapInArrow(cut, from_arrow_type(DEALT))
     n_pools = math.ceil(docs.count() / settings.pool_pieces)
-    tasks = max(1, min(n_pools, shuffle_tasks(docs.sparkSession)))
+    tasks = max(n_pools // MAX_POOLS_PER_TASK + 1, min(n_pools, shuffle_tasks(docs.sparkSession)))
     dealt = pieces.repartition(tasks, "ticket").sortWithinPartitions("ticket", "doc_id", "start")
     return dealt.mapInArrow(partial(_pack_pools, rules=settings), from_arrow_type(PLACED))
 
