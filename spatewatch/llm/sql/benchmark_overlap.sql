@@ -1,33 +1,39 @@
-WITH words AS (
-  SELECT *, regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+WITH texts AS (
+  SELECT is_item, id, md5(text) AS text_key, regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
   FROM (
-    SELECT true AS is_item, item_id AS id, text FROM benchmark
-    UNION ALL
-    SELECT DISTINCT false, NULL, text FROM documents)
+    SELECT true AS is_item, item_id::VARCHAR AS id, text FROM benchmark
+    UNION
+    SELECT false, NULL, text FROM documents)
 ),
-item_windows AS (
-  SELECT DISTINCT id::VARCHAR AS item, size, unnest(
-    [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
-  FROM (SELECT *, least(10, len(words)) AS size FROM words WHERE is_item AND len(words) > 0)
+-- Every word with the nine after it, or as many as are left.
+runs AS (
+  SELECT *, list(word) OVER (
+    PARTITION BY is_item, id, text_key ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+  ) AS run
+  FROM (
+    SELECT is_item, id, text_key, unnest(words) AS word, generate_subscripts(words, 1) AS start
+    FROM texts)
 ),
-text_windows AS (
-  SELECT text, unnest(range(1, len(words) - size + 2)) AS start, unnest(
-    [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
-  FROM (SELECT md5(text) AS text, words FROM words WHERE NOT is_item),
-    (SELECT DISTINCT size FROM item_windows)
+windows AS (
+  SELECT DISTINCT id AS item, run FROM runs WHERE is_item AND (len(run) = 10 OR start = 1)
 ),
 hits AS (
-  SELECT text, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+  SELECT text_key, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
     string_agg(DISTINCT item, ',' ORDER BY item) AS items
   FROM (
-    SELECT text, item, unnest(range(start, start + size)) AS place
-    FROM text_windows JOIN item_windows USING (run))
-  GROUP BY text
+    SELECT text_key, item, unnest(range(start, start + len(run))) AS place
+    FROM (
+      SELECT text_key, start, run[:size] AS run
+      FROM runs, (SELECT DISTINCT len(run) AS size FROM windows)
+      WHERE NOT is_item)
+    JOIN windows USING (run))
+  GROUP BY text_key
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-  sha256(coalesce(items, '')) AS items_sha256, hits.text IS NOT NULL AS contaminated
+SELECT doc_id, coalesce(len(words), 0) AS n_words, coalesce(n_hit, 0) AS n_hit,
+  coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+  hits.text_key IS NOT NULL AS contaminated
 FROM documents
-JOIN words ON NOT is_item AND words.text IS NOT DISTINCT FROM documents.text
-LEFT JOIN hits ON hits.text = md5(documents.text)
+LEFT JOIN texts ON NOT is_item AND texts.text_key = md5(text)
+LEFT JOIN hits ON hits.text_key = md5(text)

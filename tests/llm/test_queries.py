@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from spatewatch.llm import queries
+from spatewatch.llm.__main__ import main
 from spatewatch.llm.statements import statement
 from tests.llm import brute_force
 from tests.llm.corpora import run_sql, table_rows
@@ -130,7 +131,8 @@ def test_page_texts_are_the_blocks_of_the_articles(spark, small_dir):
     assert tuples(queries.page_texts(spark, small_dir), "page_id", "text", "n_chars") == expected
 
 
-def test_odd_pages_each_keep_their_row(spark, odd_corpus_dir):
-    found = tuples(queries.page_texts(spark, odd_corpus_dir), "page_id", "text")
+def test_odd_pages_each_keep_their_row_through_the_command_line(spark, odd_corpus_dir, tmp_path):
+    main(["page_texts", "--data", odd_corpus_dir, "--output", str(tmp_path)])
+    found = tuples(spark.read.parquet(str(tmp_path / "page_texts")), "page_id", "text")
     assert [page_id for page_id, _ in found] == [None, 0, 0, 1, 2, 3, 4, 5, 7, 8]
     assert [found[0], *found[-2:]] == [(None, ""), (7, ""), (8, "x")]
