@@ -2,8 +2,12 @@
 
 Two tracks are as far apart as the point of either that is furthest from the other (the Hausdorff
 distance). Points are handled as positions in space, where poles and the date line are ordinary.
+
+Where storms lie dense, the search starts with a small radius and doubles it only for the storms
+that still lack analogs, so that each is compared with few others however large the archive is.
 """
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +22,10 @@ AXES = ("x", "y", "z")
 # A track is compared in blocks of about this many points, so that none need fit a task.
 POINTS_PER_BLOCK = 512
 
+# The first radius is halved, at most so often, until a storm shares its cube with so few others.
+MAX_HALVINGS = 10
+STORMS_PER_CUBE = 32
+
 
 def storm_analogs(
     points: DataFrame, period: Period, max_km: float = 500.0, places: int = 5
@@ -37,29 +45,62 @@ def storm_analogs(
         F.array(*map(F.min, AXES), *map(F.max, AXES)).alias("faces"),
     )
     storms = materialize(storms, "storms")
-    pairs = materialize(_candidate_pairs(storms, period, max_km), "candidate-pairs")
-
+    searching, found = storms.where(period.holds_time("first_time")), []
     metres = F.round(F.col("distance_km") * 1000)
     place = F.row_number().over(Window.partitionBy("sid").orderBy(metres, "analog_sid"))
-    return (
-        _with_distances(pairs, located)
-        .where(F.col("distance_km") <= max_km)
-        .select("sid", place.alias("place"), "analog_sid", "distance_km", "peak_wind")
-        .where(F.col("place") <= places)
+    positions, blocks = _tracks(located)
+    for halvings in range(_first_halvings(storms, max_km), -1, -1):
+        radius_km = max_km / 2**halvings
+        pairs = materialize(_candidate_pairs(searching, storms, radius_km), "candidate-pairs")
+        nearest = (
+            _with_distances(pairs, positions, blocks)
+            .where(F.col("distance_km") <= radius_km)
+            .select("sid", place.alias("place"), "analog_sid", "distance_km", "peak_wind")
+            .where(F.col("place") <= places)
+        )
+        if halvings:
+            nearest = materialize(nearest, "nearest")
+            unbeatable = (F.col("place") == places) & (metres < radius_km * 1000 - 1)
+            settled = nearest.where(unbeatable).select("sid")
+            nearest = nearest.join(settled, "sid", "left_semi")
+            searching = materialize(searching.join(settled, "sid", "left_anti"), "searching")
+        found.append(nearest)
+    return reduce(DataFrame.union, found)
+
+
+def _reach(radius_km: float | Column) -> float | Column:
+    """The radius on a globe of radius 1, with room for rounding."""
+    return radius_km / EARTH_RADIUS_KM * 1.001
+
+
+def _corner_cube(reach: float | Column) -> Column:
+    return F.transform(F.slice("faces", 1, len(AXES)), lambda face: F.floor(face / reach))
+
+
+def _first_halvings(storms: DataFrame, max_km: float) -> int:
+    halvings = F.explode(F.sequence(F.lit(0), F.lit(MAX_HALVINGS)))
+    size = F.col("count").cast("double")
+    sparse_enough = (
+        storms.withColumn("halvings", halvings)
+        .groupBy("halvings", _corner_cube(_reach(max_km / 2 ** F.col("halvings"))))
+        .count()
+        .groupBy("halvings")
+        .agg((F.sum(size * size) / F.sum(size)).alias("crowding"))
+        .where((F.col("crowding") <= STORMS_PER_CUBE) | (F.col("halvings") == MAX_HALVINGS))
     )
+    return sparse_enough.agg(F.min("halvings")).first()[0] or 0
 
 
-def _candidate_pairs(storms: DataFrame, period: Period, max_km: float) -> DataFrame:
+def _candidate_pairs(searching: DataFrame, storms: DataFrame, radius_km: float) -> DataFrame:
     """Tracks this close have boxes in space whose six faces are each at most as far apart.
 
     The storms therefore meet in an equi-join on the cube that holds their box's lowest corner.
     """
-    reach = max_km / EARTH_RADIUS_KM * 1.001
-    cube = F.transform(F.slice("faces", 1, len(AXES)), lambda face: F.floor(face / reach))
+    reach = _reach(radius_km)
+    cube = _corner_cube(reach)
     steps = [list(step) for step in product((-1, 0, 1), repeat=len(AXES))]
     recent = (
-        storms.where(period.holds_time("first_time"))
-        .withColumn("step", F.explode(F.lit(steps)))
+        searching.withColumn("step", F.explode(F.lit(steps)))
         .select("sid", "first_time", "faces", F.zip_with(cube, "step", lambda a, b: a + b))
         .toDF("sid", "first_time", "faces", "cube")
     )
@@ -74,7 +115,8 @@ def _candidate_pairs(storms: DataFrame, period: Period, max_km: float) -> DataFr
     )
 
 
-def _with_distances(pairs: DataFrame, located: DataFrame) -> DataFrame:
+def _tracks(located: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each storm's distinct positions, as single rows and in blocks."""
     points = materialize(located.select(F.col("sid").alias("own"), *AXES).distinct(), "positions")
     sizes = points.groupBy("own").agg(F.ceil(F.count("*") / POINTS_PER_BLOCK).alias("n_blocks"))
     blocks = (
@@ -82,7 +124,10 @@ def _with_distances(pairs: DataFrame, located: DataFrame) -> DataFrame:
         .groupBy(F.col("own").alias("other"), F.pmod(F.hash(*AXES), "n_blocks").alias("block"))
         .agg(F.collect_list(F.struct(*AXES)).alias("others"))
     )
+    return points, materialize(blocks, "track-blocks")
+
 
+def _with_distances(pairs: DataFrame, points: DataFrame, blocks: DataFrame) -> DataFrame:
     def squared_chord(other: Column) -> Column:
         return sum((F.col(axis) - other[axis]) ** 2 for axis in AXES)
 
@@ -90,7 +135,7 @@ def _with_distances(pairs: DataFrame, located: DataFrame) -> DataFrame:
     half_chord = F.least(F.sqrt(F.max("nearest")) / 2, F.lit(1.0))
     return (
         pairs.select("*", both_ways)
-        .join(materialize(blocks, "track-blocks"), "other")
+        .join(blocks, "other")
         .join(points, "own")
         .groupBy(*pairs.columns, "own", *AXES)
         .agg(F.min(F.array_min(F.transform("others", squared_chord))).alias("nearest"))

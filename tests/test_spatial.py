@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spatewatch.limits import MAX_GROUP_ROWS
+from spatewatch.operators import analogs
 from spatewatch.operators.boxes import (
     BoxIndex,
     latitude_bands,
@@ -19,8 +20,10 @@ from spatewatch.operators.boxes import (
 from spatewatch.operators.components import with_components
 from spatewatch.plans.grid import heavy_rain_systems
 from spatewatch.plans.reports import flood_alert_clusters
+from spatewatch.plans.storms import storm_analogs
 from spatewatch.sources.tables import read_regions
-from tests.support import flood_fill, frame, run_sql, settings, tuples
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, flood_fill, frame, run_sql, settings, stated, tuples
 
 BOXES = "region_id bigint, south double, north double, west double, east double"
 POINTS = "lat double, lon double"
@@ -174,3 +177,21 @@ def test_flood_events_equal_a_flood_fill(spark, request, folder):
         for day, region in event
     ]
     assert tuples(flood_alert_clusters(spark, data_dir)) == sorted(expected)
+
+
+def test_a_widening_search_finds_the_same_analogs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(analogs, "POINTS_PER_BLOCK", 2)
+    rng, points = random.Random(4), []
+    for storm in range(400):
+        lat, lon = rng.gauss(15, 1.5), rng.gauss(70, 1.5)
+        points += [
+            {
+                "sid": str(storm),
+                "iso_time": f"{2020 + storm % 5}-07-01 0{step}:00:00",
+                "lat": str(lat + step + rng.gauss(0, 0.1)),
+                "lon": str(lon),
+            }
+            for step in range(4)
+        ]
+    data_dir = write_tables(tmp_path, {"storm_tracks": points})
+    assert_same_rows(storm_analogs(spark, data_dir), stated(data_dir, "storm_analogs"))
