@@ -50,6 +50,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def with_columns(result: DataFrame, columns: str) -> pd.DataFrame:
+    """The rows, after checking their names and types against a DDL schema."""
+    assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    return result.toPandas()
+
+
 def plan_text(rows: DataFrame) -> str:
     """The physical plan, as Spark prints it."""
     with redirect_stdout(StringIO()) as printed:

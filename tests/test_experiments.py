@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from spatewatch.models.store import load_pipeline
 from spatewatch.plans import models
 from spatewatch.plans.statements import statements
 from spatewatch.sources.tables import read_table
-from tests.support import assert_same_rows, auc, frame, run_sql, stated, tuples
+from tests.support import assert_same_rows, auc, frame, run_sql, stated, tuples, with_columns
 
 LABELS = ["region_id", "obs_date", "rain7d", "flooded"]
+VERDICTS = pa.schema({"split": pa.string(), "probability": pa.float64(), "predicted": pa.int32()})
 
 
 def labels_of(data_dir, condition):
@@ -32,6 +34,7 @@ def cyclone_inputs(spark, data_dir):
 def test_flood_training_holds_out_a_fifth_and_learns_the_threshold(spark, tiny_dir):
     result = models.train_flood_model(spark, tiny_dir).toArrow()
     assert_same_rows(result.select(LABELS), labels_of(tiny_dir, "year(obs_date) < 2024"))
+    assert result.select(VERDICTS.names).schema.types == VERDICTS.types
     rows = result.to_pandas()
     held_out = rows[rows.split == "test"]
     assert len(held_out) == -(-len(rows) // 5)
@@ -45,6 +48,7 @@ def test_cyclone_training_returns_each_odd_example_once(spark, odd_dir):
     columns = ["region_id", "obs_date", "wind", "pressure", "cyclone_flag"]
     result = models.train_cyclone_model(spark, odd_dir).toArrow()
     assert_same_rows(result.select(columns), stated(odd_dir, "cyclone_features").select(columns))
+    assert result.select(VERDICTS.names).schema.types == VERDICTS.types
     held_out = result.to_pandas().query("split == 'test'")
     flags = held_out.cyclone_flag
     assert auc(flags, held_out.probability) > auc(flags, held_out.wind) - 0.05
@@ -60,7 +64,8 @@ def test_predictions_extend_the_scoring_features_and_follow_them(spark, tiny_dir
 
 
 def test_importances_expose_the_features_behind_each_label(spark, tiny_dir):
-    ranked = models.forest_feature_importance(spark, tiny_dir).toPandas()
+    columns = "hazard string, feature string, importance double, place int"
+    ranked = with_columns(models.forest_feature_importance(spark, tiny_dir), columns)
     assert ranked.groupby("hazard").importance.sum().tolist() == pytest.approx([1, 1])
     places = ranked.set_index(["hazard", "feature"]).place
     assert sorted(places) == sorted([*range(1, 7)] * 2)

@@ -1,24 +1,18 @@
 """The plans that train their own forests: their columns, and what their scores must satisfy."""
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spatewatch.defaults import SCORED_PERIOD
 from spatewatch.jobs.extraction import extract_files
 from spatewatch.plans import files, models, streams
 from spatewatch.sources.tables import read_table
-from tests.support import assert_same_rows, auc, stated, tuples
+from tests.support import assert_same_rows, auc, stated, tuples, with_columns
 
 DAY = "region_id long, obs_date date"
 STEP = "region_id long, obs_time timestamp_ntz"
 SCORES = "flood_prob double, cyclone_prob double"
 
 
-def with_columns(result, columns):
-    assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
-    return result.toPandas()
-
-
 def test_grid_to_alerts_run(spark, tiny_dir):
     result = models.grid_to_alerts_run(spark, tiny_dir)
     rows = with_columns(
