@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
@@ -19,12 +19,8 @@ BLOCKS = HEADINGS | frozenset(
     table tbody td tfoot th thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
-    "audio canvas iframe noscript object script style svg template title video".split()
-)
-FURNITURE = frozenset(
-    "aside button dialog footer form header label menu nav select textarea".split()
-)
+UNSEEN = frozenset("audio canvas iframe noscript object script style svg template video".split())
+FURNITURE = frozenset("aside button dialog footer form header label menu nav select".split())
 
 # Words in a class, id or role that mark the same, and first words that only describe a layout.
 FURNITURE_WORDS = frozenset(
@@ -44,16 +40,28 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# A comment, an element whose content is not HTML, a tag, or a declaration; each may be cut off.
+# A tag gives its slash, its name and its attributes.
+MARKUP = re.compile(
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+    |(script|style|title|textarea)(?![^\s/>])(?![^>]*/>).*?(?:</\1[^>]*+>?|\Z)
+    |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    |[!?/][^>]*+>?)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+TELLING_NAME = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+
 
 @dataclass(eq=False, repr=False)
 class Element:
     tag: str
     parent: Element | None
-    block: Element | None = None  # the nearest block element, which may be this one
     unseen: bool = False
     furniture: bool = False
     marks_content: bool = False
     has_headline: bool = False
+    block: Element | None = None  # the nearest block element, which may be this one
     digest: int = 0
     contents: list[str] = field(default_factory=list)
 
@@ -65,7 +73,7 @@ class Element:
             element = element.parent
 
 
-class Page(HTMLParser):
+class Page:
     """Reads any string, forgiving missing and stray tags as browsers do.
 
     ``elements`` are in page order. ``runs`` are the visible pieces of text, each with the number
@@ -74,7 +82,6 @@ class Page(HTMLParser):
     """
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         root = Element("", None)
         root.block = root
         self.elements = [root]
@@ -82,54 +89,18 @@ class Page(HTMLParser):
         self._top = root
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._n_blocks = 0
-        # The standard parser raises on unknown marked sections and on endless character numbers.
-        html = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<! ["))
-        self.feed(html)
-        self.close()
+        # Decoding would fail on a character number of thousands of digits.
+        first_text, *rest = MARKUP.split(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
+        self._add_text(first_text)
+        for _, slash, tag, attributes, text in zip(*[iter(rest)] * (MARKUP.groups + 1)):
+            if slash:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+            if text:
+                self._add_text(text)
         self._end_below(root)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS or tag in ("br", "hr"):
-            self._n_blocks += not self._top.unseen
-        if tag in VOID:
-            return
-        ended = {"p", *ENDED_BY.get(tag, ())} if tag in BLOCKS else ()
-        while self._top.block.tag in ended and self._top.unseen == self._top.block.unseen:
-            self._end_below(self._top.block.parent)
-        parent, named = self._top, dict(attrs)
-        element = Element(tag, parent, has_headline=tag == "h1")
-        element.block = element if tag in BLOCKS else parent.block
-        element.unseen = parent.unseen or tag in UNSEEN or _is_hidden(named)
-        element.furniture = tag in FURNITURE or tag not in ("html", "body") and _is_furniture(named)
-        element.marks_content = tag in ("article", "main") or named.get("role") == "main"
-        self.elements.append(element)
-        self._open[tag].append(element)
-        self._top = element
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._open[tag]:
-            element = self._open[tag][-1]
-            ends_blocks = tag in BLOCKS or element.unseen or element.furniture
-            if ends_blocks or element.block is self._top.block:
-                self._end_below(element.parent)
-
-    def handle_data(self, data: str) -> None:
-        if not self._top.unseen:
-            self.runs.append((self._n_blocks, self._top, data))
-            if words := " ".join(data.split()):
-                self._top.contents.append(words)
-
-    def _end_below(self, ancestor: Element) -> None:
-        while self._top is not ancestor:
-            element, self._top = self._top, self._top.parent
-            self._open[element.tag].pop()
-            self._n_blocks += element.tag in BLOCKS and not element.unseen
-            self._top.has_headline |= element.has_headline
-            if element.contents:
-                content = "\0".join([element.tag, *element.contents])
-                element.digest = xxh3_64_intdigest(content.encode()) >> 1
-                self._top.contents.append(str(element.digest))
-
     def within(self, tops: set[Element]) -> set[Element]:
         """The given elements and all that they contain."""
         inside = set(tops)
@@ -176,16 +147,60 @@ class Page(HTMLParser):
         lines = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n".join(filter(None, lines))
 
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in BLOCKS or tag in ("br", "hr"):
+            self._n_blocks += not self._top.unseen
+        if tag in VOID or tag in UNSEEN and attributes.endswith("/"):
+            return
+        ended = {"p", *ENDED_BY.get(tag, ())} if tag in BLOCKS else ()
+        while self._top.block.tag in ended and self._top.unseen == self._top.block.unseen:
+            self._end_below(self._top.block.parent)
+        parent = self._top
+        element = Element(tag, parent, *_roles(tag, attributes), has_headline=tag == "h1")
+        element.block = element if tag in BLOCKS else parent.block
+        element.unseen |= parent.unseen
+        self.elements.append(element)
+        self._open[tag].append(element)
+        self._top = element
+
+    def _end(self, tag: str) -> None:
+        if self._open[tag]:
+            element = self._open[tag][-1]
+            ends_blocks = tag in BLOCKS or element.unseen or element.furniture
+            if ends_blocks or element.block is self._top.block:
+                self._end_below(element.parent)
+
+    def _add_text(self, data: str) -> None:
+        if not self._top.unseen:
+            data = unescape(data)
+            self.runs.append((self._n_blocks, self._top, data))
+            if words := " ".join(data.split()):
+                self._top.contents.append(words)
+
+    def _end_below(self, ancestor: Element) -> None:
+        while self._top is not ancestor:
+            element, self._top = self._top, self._top.parent
+            self._open[element.tag].pop()
+            self._n_blocks += element.tag in BLOCKS and not element.unseen
+            self._top.has_headline |= element.has_headline
+            if element.contents:
+                content = "\0".join([element.tag, *element.contents])
+                element.digest = xxh3_64_intdigest(content.encode()) >> 1
+                self._top.contents.append(str(element.digest))
+
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    return "hidden" in attributes or "display:none" in style
+def _roles(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element is hidden, is furniture, and marks the content."""
+    hidden, furniture, content = tag in UNSEEN, tag in FURNITURE, tag in ("article", "main")
+    if attributes and TELLING_NAME.search(attributes):
+        named = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
+        hidden |= "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
+        content |= named.get("role") == "main"
+        names = " ".join(named.get(key, "") for key in ("class", "id", "role")).split()
+        furniture |= tag not in ("html", "body") and any(map(_names_furniture, names))
+    return hidden, furniture, content
 
 
-def _is_furniture(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    for name in names.lower().split():
-        words = re.split("[-_]", name)
-        if words[0] not in LAYOUT_WORDS and not FURNITURE_WORDS.isdisjoint(words):
-            return True
-    return False
+def _names_furniture(name: str) -> bool:
+    words = name.replace("_", "-").split("-")
+    return words[0] not in LAYOUT_WORDS and not FURNITURE_WORDS.isdisjoint(words)

@@ -6,7 +6,9 @@ to be furniture goes too, since reader comments and one-off adverts never recur.
 once to count and once to cut, so only hashes are shuffled for the counts.
 """
 
+from array import array
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -120,11 +122,11 @@ def _outlines(htmls: list[bytes]) -> pa.Array:
 
 
 def _extracts(htmls: list[bytes], templates: pa.Array) -> pa.Array:
-    extracts = []
+    extracts, as_set = [], cache(lambda hashes: set(array("q", hashes)))
     for html, hashes in zip(htmls, templates):
         page = Page(html.decode(errors="replace"))
         article, excluded = page.layout()
-        known = set(hashes.values.to_numpy().tolist()) if hashes.is_valid else set()
+        known = as_set(hashes.values.to_numpy().tobytes() if hashes.is_valid else b"")
         recurring = {element for element, own in _subtrees(page, article).items() if own in known}
         extracts.append((page.text(page.within(recurring) | excluded), len(recurring)))
     return pa.array(extracts, EXTRACT)

@@ -32,6 +32,7 @@ def extracted(spark, pages):
         ("<header>h</header><p>a <span class=ad>buy</span>b</p><form>f</form>", "a b"),
         ("<p hidden>a<p style='display: none'>b<p>c", "c"),
         ("<p>a<noscript><div>turn on scripts</div></noscript>b", "ab"),
+        ("<A title='1 > 0' href=/x/>a</A> < b<svg/> c<script src=x />!<i class='", "a < b c!"),
         ("x<main><div id=cookie-notice>n</div><p>a</p><aside>s</aside></main>y", "a"),
         ("<article><header><h1>t</h1></header>a<footer>f</footer></article>", "t\na"),
         ("<p>a</p><div id=comments><article>a much longer comment</article></div>", "a"),
@@ -39,7 +40,7 @@ def extracted(spark, pages):
         ("<div class='post has-sidebar'>a</div></div></p>b", "a\nb"),
         ("<div>" * 5000 + "deep &#" + "0" * 5000 + "65;", "deep A"),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_markup_alone(html, text):
     assert by_markup(html) == text
@@ -73,6 +74,6 @@ def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark, tight_li
 def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     copies = [
         (f"http://a.example/?visit={n}", f"<script>id={n}</script><p>first</p><p>second</p>")
-        for n in range(12)
+        for n in range(13)
     ]
     assert extracted(spark, copies) == ["first\nsecond"] * 12
