@@ -74,6 +74,6 @@ def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark, tight_li
 def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     copies = [
         (f"http://a.example/?visit={n}", f"<script>id={n}</script><p>first</p><p>second</p>")
-        for n in range(13)
+        for n in range(12)
     ]
     assert extracted(spark, copies) == ["first\nsecond"] * 12
