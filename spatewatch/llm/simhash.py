@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spatewatch.llm.batches import WHITE_SPACE, Words, folding, text_function, whole_groups
-from spatewatch.llm.columns import fresh_name, narrow_side, with_lookup
+from spatewatch.llm.columns import fresh_name, narrow_side, text_key, utf8, with_lookup
 from spatewatch.operators.components import lowest_connected, with_components
 from spatewatch.storage.scratch import lookup_table, materialize
 
@@ -97,12 +97,23 @@ def with_near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
-    """Keep the representative of each group, with exactly the columns that it came with."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    rows = rows.withColumn("row", F.col("row").withField("text", F.lit(None).cast("string")))
-    grouped = with_near_duplicate_groups(rows, settings)
-    row = F.col("row").withField("text", F.col("text"))
-    return grouped.where("is_representative").select(row.alias("row")).select("row.*")
+    """Keep the representative of each group, with exactly the columns that it came with.
+
+    Only ids and digests are stored. Of rows with the same id and text, any one stays.
+    """
+    name = fresh_name()
+    keyed = docs.withColumn(name, F.concat(text_key(), utf8(F.col("doc_id").cast("string"))))
+    texts = keyed.select("doc_id", "text", name)
+    grouped = with_near_duplicate_groups(texts, settings, keep_text=False)
+    fates = grouped.groupBy(name).agg(
+        F.bool_or("is_representative").alias("one_stays"),
+        F.bool_and("is_representative").alias("all_stay"),
+    )
+    surplus = lookup_table(fates.where(~F.col("all_stay")), "surplus")
+    kept, repeated = keyed.join(surplus, name, "left_anti"), surplus.where("one_stays")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, name, "left_semi").dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def near_links(nodes: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
