@@ -8,7 +8,7 @@ from spatewatch.functions.periods import Period
 from spatewatch.jobs.prediction import SCORED_TRACK_COLUMNS
 from spatewatch.jobs.rain_input import read_rain
 from spatewatch.models.forest import Forest
-from spatewatch.operators.rainfall import regional_sums
+from spatewatch.operators.features import sums_for_scoring
 from spatewatch.operators.storms import regional_storm_days, storm_days_anywhere, with_storms
 from spatewatch.sources.csv_tables import read_tracks
 from spatewatch.storage.outputs import OutputFolder
@@ -42,7 +42,7 @@ def compare_clipping(
     """
     period, output = Period.of_years(year), OutputFolder(spark, output_dir)
     tracks = read_tracks(spark, tracks_path, SCORED_TRACK_COLUMNS)
-    days = regional_sums(read_rain(spark, rain_path, period, output, timed=timed)).rows
+    days = sums_for_scoring(read_rain(spark, rain_path, period, output, timed=timed))
     forest = Forest.load(spark, cyclone_model)
 
     in_box = with_storms(days, regional_storm_days(tracks, regions, period))

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.operators.rainfall import SUM_COLUMNS, regional_sums, with_flood_labels, with_season
+from spatewatch.operators.groups import Groups
+from spatewatch.operators.rainfall import (
+    SUM_COLUMNS,
+    regional_sums,
+    with_flood_labels,
+    with_season,
+    with_trailing_sums,
+)
 from spatewatch.operators.storms import with_storms
 
 # The inputs of each model, in the order of its feature vector.
@@ -33,5 +40,10 @@ def cyclone_examples(rain: DataFrame, storm_days: DataFrame) -> DataFrame:
 
 def scoring_features(rain: DataFrame, storm_days: DataFrame, time: str = "obs_date") -> DataFrame:
     """The inputs of both models. ``time`` orders the series and may be a date or a timestamp."""
-    summed = regional_sums(rain, time).rows.withColumn("obs_date", F.to_date(time))
-    return with_storms(with_season(summed), storm_days)
+    return with_storms(with_season(sums_for_scoring(rain, time)), storm_days)
+
+
+def sums_for_scoring(rain: DataFrame, time: str = "obs_date") -> DataFrame:
+    """Trailing sums whose one shuffle also spreads the rows over all tasks, for a forest."""
+    series = Groups.of(rain.drop("received_at"), "region_id").gathered(all_tasks=True)
+    return with_trailing_sums(series, time).rows.withColumn("obs_date", F.to_date(time))

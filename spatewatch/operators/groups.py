@@ -62,13 +62,15 @@ class Groups:
         """Apply a step that keeps the keys and does not enlarge any group."""
         return self._branch(step, step)
 
-    def gathered(self) -> Groups:
+    def gathered(self, all_tasks: bool = False) -> Groups:
         """Shuffle ordinary groups together now, so that aggregates within them need no shuffle.
 
         The first key alone places a group, so it should all but identify it. Oversized groups
-        stay spread out, and are pre-aggregated where they lie.
+        stay spread out, and are pre-aggregated where they lie. ``all_tasks`` keeps Spark from
+        merging small partitions, for rows that cost far more to process than their bytes suggest.
         """
-        return replace(self, ordinary=self.ordinary.repartition(self.keys[0]))
+        tasks = [shuffle_tasks(self.ordinary.sparkSession)] if all_tasks else []
+        return replace(self, ordinary=self.ordinary.repartition(*tasks, self.keys[0]))
 
     def with_lookback(self, order: Sequence[str], reach: int, columns: WindowColumns) -> Groups:
         """Add window columns that see the row and at most ``reach`` rows before it."""

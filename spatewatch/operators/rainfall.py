@@ -68,9 +68,9 @@ def with_trailing_sums(series: Groups, time: str = "obs_date") -> Groups:
     return series.with_lookback([time, "rainfall_mm"], SUM_REACH, trailing_sums)
 
 
-def regional_sums(rain: DataFrame, time: str = "obs_date") -> Groups:
+def regional_sums(rain: DataFrame) -> Groups:
     """Each region's series with its trailing sums. Repeats stay, whenever they were received."""
-    return with_trailing_sums(Groups.of(rain.drop("received_at"), "region_id"), time)
+    return with_trailing_sums(Groups.of(rain.drop("received_at"), "region_id"))
 
 
 def with_season(rain: DataFrame) -> DataFrame:
