@@ -61,14 +61,25 @@ def remove_cross_site_lines(
 def drop_cross_site_lines(
     docs: DataFrame, site: str = "source", rule: SpreadRule = SpreadRule()
 ) -> DataFrame:
-    """Remove the same lines but add no column, and drop the rows that this leaves blank."""
+    """Remove the same lines but add no column, and never lose a text from the corpus as a whole.
+
+    A text that this would leave blank may be an article that many sites reprint. It stays as it
+    is on one of its sites, chosen by a hash of the name, and its rows on other sites are dropped.
+    Texts without boilerplate stay untouched, null and empty ones among them.
+    """
     touched = fresh_name()
 
     def derive(removal: Column) -> dict[str, Column]:
-        return {"text": _without_lines(removal["positions"]), touched: removal.isNotNull()}
+        at_home = removal["home_site"] == F.xxhash64(site)
+        text = let(
+            _without_lines(removal["positions"]),
+            lambda rest: F.when(rest.rlike(r"\S"), rest).when(at_home, F.col("text")),
+        )
+        found = removal.isNotNull()
+        return {"text": F.when(found, text).otherwise(F.col("text")), touched: found}
 
     cleaned = with_lookup(docs, text_key(), _removals(docs, site, rule), derive)
-    return cleaned.where(~F.col(touched) | F.col("text").rlike(r"\S")).drop(touched)
+    return cleaned.where(~F.col(touched) | F.col("text").isNotNull()).drop(touched)
 
 
 def line_sightings(docs: DataFrame, site: str) -> DataFrame:
@@ -97,13 +108,13 @@ def cross_site_lines(sightings: DataFrame, rule: SpreadRule = SpreadRule()) -> D
 
 
 def _removals(docs: DataFrame, site: str, rule: SpreadRule) -> DataFrame:
-    """The ``positions`` of the boilerplate lines in each distinct text that has any."""
+    """Per distinct text with boilerplate: those lines' ``positions``, and a ``home_site``."""
     sightings = materialize(line_sightings(docs, site), "sightings")
     boilerplate = lookup_table(cross_site_lines(sightings, rule), "boilerplate")
     removals = (
         sightings.join(boilerplate, "line_hash", "left_semi")
         .groupBy("key")
-        .agg(F.collect_set("position").alias("positions"))
+        .agg(F.collect_set("position").alias("positions"), F.min("site").alias("home_site"))
     )
     return narrow_side(removals, "removals")
 

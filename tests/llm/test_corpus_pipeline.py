@@ -6,7 +6,7 @@ import corpus_pipeline
 from spatewatch.llm.tables import read_table
 from spatewatch.storage.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import prose, table_rows, with_extras
+from tests.llm.corpora import documents, in_order, prose, table_rows, with_extras
 from tests.support import tuples
 
 
@@ -28,7 +28,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_dir):
 
     ids, texts, sources = zip(*known)
     expected = zip(ids, brute_force.without_cross_site_lines(texts, sources, 10), sources)
-    assert known != trimmed == [row for row in expected if row[1].strip()]
+    expected = dict(zip(known, expected))
+    emptied = {before for before, after in expected.items() if not after[1].strip()}
+    remaining = [after for before, after in expected.items() if before not in emptied]
+    assert known != remaining == [row for row in trimmed if row not in emptied]
+    assert {row[1] for row in emptied} == {row[1] for row in trimmed if row in emptied}
 
     fingerprints = {row: brute_force.simhash(row[1]) for row in trimmed}
     groups = brute_force.near_groups(fingerprints.values())
@@ -54,5 +58,13 @@ def test_odd_rows_pass_through_all_stages(spark, odd_corpus_dir):
     assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == kept
 
 
+def test_one_copy_of_a_widely_reprinted_text_survives(spark):
+    texts = [prose("reprinted", 80)] * 24 + [f"{prose(n, 40)}\nShare this" for n in range(12)]
+    docs = documents(spark, texts, [f"site{n % 12}" for n in range(36)])
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, ""), "stage")
+    assert [row.text for row in in_order(docs)] == [texts[0], *(prose(n, 40) for n in range(12))]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []

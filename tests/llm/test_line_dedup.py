@@ -36,11 +36,16 @@ def test_only_lines_on_enough_sites_go(spark, tight_limits):
     assert "Python" not in plan_text(cleaned)
 
 
-def test_only_documents_that_the_removal_empties_are_dropped(spark):
-    docs = documents(spark, *zip(*PAGES))
+def test_a_text_that_the_removal_would_empty_stays_on_one_site(spark):
+    reprint = "A wire story\nin two lines"
+    reprints = [(reprint, site) for site in ("a", "b", "c", "d", None)] * 2
+    docs = documents(spark, *zip(*PAGES, *reprints))
     kept = drop_cross_site_lines(docs, rule=SpreadRule(3))
     assert kept.columns == docs.columns
-    assert [row.doc_id for row in in_order(kept)] == [0, 1, 3, 4, 5, 6, 7]
+    *pages, first, second = in_order(kept)
+    untouched = [text for text, _ in PAGES[2:]]
+    assert [row.text for row in pages] == ["first\n", "own footer\n", *untouched]
+    assert (first.text, first.source) == (reprint, second.source) == (second.text, first.source)
 
 
 def test_a_text_of_very_many_lines(spark):
