@@ -24,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and documents that had nothing else."""
+    """Remove the lines that many sources share; a text of nothing else stays on one source."""
     return _recounted(drop_cross_site_lines(docs))
 
 
