@@ -13,12 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.limits import cores
 from spatewatch.llm.batches import SLICE_BYTES, SPACE, slices, text_function
 from spatewatch.llm.columns import fresh_name, utf8, with_derived
+from spatewatch.llm.weight_tables import load_weights, save_weights
 from spatewatch.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -50,6 +51,17 @@ class LanguageModel:
     ngrams: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Load the model last saved at a path."""
+        ngrams, weights, details = load_weights(spark, path)
+        return cls(details["languages"], details["longest_ngram"], ngrams, weights)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model as the current version at a path."""
+        details = {"languages": self.languages, "longest_ngram": self.longest_ngram}
+        save_weights(spark, path, self.ngrams, self.weights, **details)
+
     def predict(self, texts: list[bytes]) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:

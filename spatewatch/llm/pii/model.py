@@ -3,10 +3,11 @@
 import math
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spatewatch.defaults import SEED
@@ -14,6 +15,7 @@ from spatewatch.limits import max_group_rows
 from spatewatch.llm.columns import text_key
 from spatewatch.llm.pii.candidates import KINDS, candidate_spans
 from spatewatch.llm.pii.features import feature_vector
+from spatewatch.models.store import current_version, save_version
 from spatewatch.storage.scratch import materialize
 
 # One text in so many is kept from the trees, for calibration.
@@ -36,10 +38,25 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class SpanModel:
+    """Fitted trees, the curve that makes probabilities of their votes, and each kind's cut."""
+
     trees: GBTClassificationModel
     calibration: IsotonicRegressionModel
     thresholds: dict[str, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpanModel":
+        """Load the model last saved at a path."""
+        folder, details = current_version(spark, path)
+        thresholds = dict.fromkeys(KINDS, NEVER) | details["thresholds"]
+        return cls(*PipelineModel.load(folder).stages, thresholds)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model as the current version at a path."""
+        stages = PipelineModel([self.trees, self.calibration])
+        reached = {kind: cut for kind, cut in self.thresholds.items() if cut != NEVER}
+        save_version(spark, path, stages.save, thresholds=reached)
+
     def select(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are strict or reach their threshold, with their ``probability``."""
         votes = _with_vote(candidates.withColumn("features", feature_vector()), self.trees)

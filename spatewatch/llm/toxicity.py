@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.limits import broadcast_if_small, cores, max_group_rows
@@ -28,6 +28,7 @@ from spatewatch.llm.batches import SLICE_BYTES, slices, text_function
 from spatewatch.llm.columns import utf8
 from spatewatch.llm.identity_terms import IDENTITY_TERMS, counterfactuals
 from spatewatch.llm.stems import feature_columns, stem_features
+from spatewatch.llm.weight_tables import load_weights, save_weights
 from spatewatch.storage.scratch import materialize
 
 DECISION_CUT = 0.5
@@ -61,6 +62,16 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Load the model last saved at a path."""
+        features, weights, details = load_weights(spark, path)
+        return cls(details["bias"], features, weights[:, 0])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model as the current version at a path."""
+        save_weights(spark, path, self.features, self.weights[:, None], bias=self.bias)
+
     def score(self, texts: list[bytes]) -> pa.Array:
         columns = feature_columns(texts, self.features)
         weights = self.weights[columns.values.to_numpy()]

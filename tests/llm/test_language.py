@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spatewatch.llm.language import (
     KernelSettings,
+    LanguageModel,
     fit_language_model,
     keep_known_languages,
     spectra,
@@ -73,3 +74,10 @@ def test_a_model_without_languages_judges_nothing(spark):
     docs = documents(spark, ["ka ki", "42"])
     assert [row.lang_pred for row in in_order(with_language(docs, blank))] == ["und", "und"]
     assert [row.doc_id for row in in_order(keep_known_languages(docs, blank))] == [0]
+
+
+def test_the_model_saved_last_is_loaded_and_predicts_the_same(spark, model, tmp_path):
+    texts = [prose("saved", 9, lang).encode() for lang in SYLLABLES]
+    for own in (fit_language_model(frame(spark, [], EXAMPLES)), model):
+        own.save(spark, str(tmp_path))
+        assert LanguageModel.load(spark, str(tmp_path)).predict(texts) == own.predict(texts)

@@ -1,11 +1,12 @@
 """Personal data. Every address, number and credential here is made up for the tests."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
 from spatewatch.llm.pii.examples import invented_examples
-from spatewatch.llm.pii.model import fit_span_model
+from spatewatch.llm.pii.model import NEVER, SpanModel, fit_span_model
 from spatewatch.llm.pii.redaction import with_personal_data
 from tests.llm import brute_force
 from tests.llm.corpora import documents, in_order
@@ -67,3 +68,13 @@ def test_strict_spans_equal_brute_force_on_random_and_endless_runs(spark, model)
 def test_too_few_examples_are_refused(spark):
     with pytest.raises(ValueError, match="too few candidate spans"):
         fit_span_model(invented_examples(spark, 1))
+
+
+def test_a_reloaded_model_keeps_its_trees_and_thresholds(spark, model, tmp_path):
+    no_phones = replace(model, thresholds=model.thresholds | {"phone": NEVER})
+    no_phones.save(spark, str(tmp_path))
+    loaded = SpanModel.load(spark, str(tmp_path))
+    assert loaded.thresholds == no_phones.thresholds
+    texts = ["Her SSN is 000-12-3456.", "Please call (202) 555-0143 today", *LOOK_ALIKES]
+    found = in_order(with_personal_data(documents(spark, texts), loaded))
+    assert [row.redacted for row in found] == ["Her SSN is [NATIONAL_ID].", *texts[1:]]

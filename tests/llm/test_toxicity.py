@@ -2,11 +2,17 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from spatewatch.llm.identity_terms import counterfactuals
 from spatewatch.llm.stems import stem_features
-from spatewatch.llm.toxicity import ToxicitySettings, fit_toxicity_model, with_toxicity
+from spatewatch.llm.toxicity import (
+    ToxicityModel,
+    ToxicitySettings,
+    fit_toxicity_model,
+    with_toxicity,
+)
 from tests.llm.corpora import documents, in_order, prose
 from tests.support import frame, tuples
 
@@ -61,3 +67,12 @@ def test_labelled_texts_without_words_teach_only_the_share(spark):
     labels = frame(spark, [(0, 1), (1, 0), (2, 0), (3, 0)], LABELS)
     model = fit_toxicity_model(documents(spark, [None, "", "!", None]), labels, SETTINGS)
     assert scores(spark, model, ["a", None]) == pytest.approx([0.25] * 2, abs=0.05)
+
+
+@pytest.mark.parametrize("known", [b"", b"nitwit nitwit local"])
+def test_a_reloaded_model_scores_the_same(spark, tmp_path, known):
+    _, features = stem_features([known])
+    model = ToxicityModel(-1 / 3, features, np.linspace(-1, 2, len(features)))
+    model.save(spark, str(tmp_path))
+    texts = [b"nitwits", b"a local", b""]
+    assert ToxicityModel.load(spark, str(tmp_path)).score(texts) == model.score(texts)
