@@ -32,6 +32,9 @@ def cut_runs(
     Every window lies in exactly one run. ``start`` and ``size`` give the bytes that a run's
     windows cover and ``digest`` identifies them. Unless a run is ``periodic``, its windows all
     differ from one another.
+
+    If ``gram`` is the whole window, a run's windows are all equal. ``digest`` then identifies
+    that one window, and ``copies`` counts each of its occurrences.
     """
     hasher = _GramHasher(gram, max(BLOCK_BYTES, MAX_RUN_WINDOWS + window))
     for batch in batches:
@@ -81,7 +84,9 @@ def _describe_runs(
     rows, part_starts, sizes = parts.T
     edges = offsets_of(sizes)
     minimizers = _sliding_minimum(hasher(data), window - hasher.gram + 1)
-    opens = np.append(True, minimizers[1:] != minimizers[:-1])
+    by_window = hasher.gram == window
+    changes = _window_changes(data, window) if by_window else minimizers[1:] != minimizers[:-1]
+    opens = np.append(True, changes)
     opens[edges[:-1]] = True
     starts = np.flatnonzero(opens)
     owner = np.searchsorted(edges, starts, side="right") - 1
@@ -90,10 +95,14 @@ def _describe_runs(
     starts, ends, owner = starts[whole], ends[whole], owner[whole]
 
     segments = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    copies = batch["copies"].to_numpy()[rows[owner]]
+    if by_window:
+        segments = [segment[:window] for segment in segments]
+        copies = copies * (ends - starts - window + 1)
     return pa.record_batch(
         {
             "key": batch["key"].take(rows[owner]),
-            "copies": batch["copies"].take(rows[owner]),
+            "copies": copies,
             "start": (part_starts[owner] + starts - edges[owner]).astype(np.int32),
             "size": (ends - starts).astype(np.int32),
             "minimizer": minimizers[starts],
@@ -103,6 +112,13 @@ def _describe_runs(
     )
 
 
+def _window_changes(data: bytes, window: int) -> np.ndarray:
+    """Whether each window differs from the next, as it does unless both repeat a single byte."""
+    values = np.frombuffer(data, np.uint8)
+    n_changes = offsets_of(values[1:] != values[:-1])
+    return n_changes[window:] != n_changes[:-window]
+
+
 def _may_repeat(segment: bytes, window: int) -> bool:
     """If two windows are equal, the bytes common to all windows occur again further on."""
     last_start = len(segment) - window

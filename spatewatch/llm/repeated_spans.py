@@ -11,7 +11,9 @@ every such pair together and lets a run of neighbouring suffixes travel as one s
 3. A suffix repeats if it has copies or shares ``window`` bytes with a neighbour in that order.
 
 A bucket too large for one sort, as a very common line makes, is divided again by minimizers of
-longer substrings, and in the end by whole windows. Nothing is sampled: the result is exact.
+longer substrings. What is still crowded then needs no sort: Spark counts its whole windows, taking
+a stretch of one repeated byte as one window with many copies. Nothing is sampled: the result is
+exact.
 """
 
 from collections.abc import Iterator
@@ -91,9 +93,11 @@ def remove_repeated_spans(
 def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSettings) -> DataFrame:
     """Ranges ``key``, ``start``, ``end`` that repeated windows cover; they may overlap."""
     gram, *longer = grams
+    if not longer:
+        return _recurring_windows(strings, settings.window)
     runs = _shared_runs(strings, gram, settings.window)
     segments = materialize(_fetch_segments(strings, runs, settings.bucket_bytes), "segments")
-    crowded = F.col("crowded") & F.lit(bool(longer))
+    crowded = F.col("crowded")
 
     sort = partial(_sort_buckets, window=settings.window)
     found = (
@@ -114,6 +118,17 @@ def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSetting
     )
 
 
+def _recurring_windows(strings: DataFrame, window: int) -> DataFrame:
+    """The ranges of the runs of equal windows whose window occurs more than once in all."""
+    cut = partial(cut_runs, window=window, gram=window)
+    runs = materialize(strings.mapInArrow(cut, RUNS).drop("minimizer", "periodic"), "windows")
+    totals = runs.groupBy("digest").agg(F.sum("copies").alias("copies"))
+    recurring = narrow_side(totals.where(F.col("copies") > 1).select("digest"), "recurring")
+    return runs.join(recurring, "digest", "left_semi").select(
+        "key", "start", (F.col("start") + F.col("size")).alias("end")
+    )
+
+
 def _shared_runs(strings: DataFrame, gram: int, window: int) -> DataFrame:
     """The runs in buckets that may hold a repeat."""
     cut = partial(cut_runs, window=window, gram=gram)

@@ -60,6 +60,18 @@ def test_the_window_is_exact_and_never_crosses_documents(spark):
     ]
 
 
+def test_runs_of_one_byte_in_more_lengths_than_one_sort_holds(spark):
+    runs = ["=" * length for length in range(400, 2501)]
+    found = removed(spark, [f"<{'=' * 900}>", "=" * 399, "-" * 400, *runs])
+    assert [row.text for row in found] == ["<>", "=" * 399, "-" * 400] + [""] * len(runs)
+
+
+def test_a_run_of_one_byte_in_a_crowded_bucket_goes_only_if_its_window_recurs(spark):
+    texts = ["a" * 12, "b" * 13, f"<{'c' * 12}>", f"[{'c' * 12}]", "d" * 11, "e" * (16_384 + 12)]
+    found = removed(spark, texts, RepeatSettings(12, bucket_bytes=1))
+    assert [(row.spans, row.kept_bytes) for row in found] == brute_force.repeated_spans(texts, 12)
+
+
 def test_a_character_cut_in_two_is_replaced_and_null_stays_null(spark):
     found = removed(spark, ["abcdé", "abcdè", None], RepeatSettings(window=4))
     assert [(row.text, row.kept_bytes, row.n_bytes) for row in found] == [
