@@ -1,9 +1,10 @@
 """Extracting the main text of web pages by removing what recurs across their site.
 
 Every block element is hashed with all that it contains, Spark counts on how many of a host's
-pages each hash occurs, and the subtrees that recur are deleted. What the markup itself declares
-to be furniture goes too, since reader comments and one-off adverts never recur. Pages are parsed
-once to count and once to cut, so only hashes are shuffled for the counts.
+pages each hash occurs, in all and within each URL section, and the subtrees that recur are
+deleted. What the markup itself declares to be furniture goes too, since reader comments and
+one-off adverts never recur. Pages are parsed once to count and once to cut, so only hashes are
+shuffled for the counts.
 """
 
 from array import array
@@ -18,28 +19,36 @@ from xxhash import xxh3_64_intdigest
 
 from spatewatch.limits import broadcast_if_small
 from spatewatch.llm.batches import text_function
-from spatewatch.llm.columns import fresh_name, with_derived, with_lookup
+from spatewatch.llm.columns import fresh_name, utf8, with_derived, with_lookup
 from spatewatch.llm.html_page import Element, Page
 from spatewatch.storage.scratch import lookup_table, materialize
 
-OUTLINE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())})
+HASHES = pa.list_(pa.int64())
+OUTLINE = pa.struct({"content": pa.int64(), "subtrees": HASHES, "unmarked": HASHES})
 EXTRACT = pa.struct({"text": pa.string(), "n_template_subtrees": pa.int64()})
 
 # The host of a URL, with or without its scheme, user and port.
 HOST_PATTERN = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+# The first folder of the path that follows it.
+SECTION_PATTERN = rf"(?>{HOST_PATTERN})[^/?#]*/+([^/?#]+)/"
+
+# Templates on this share of a host's pages travel with all its pages, rarer ones only with the
+# pages that have them. This affects the work, never the text.
+COMMON_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """A subtree is template if it is on ``min_pages`` of a host's pages, and on a share of them.
+    """A subtree around the article is template if it is on ``min_pages`` of a host's pages.
 
-    Around the article ``min_share`` is enough, because sites rotate their menus and teasers.
-    Inside it ``min_article_share`` is needed, because articles may well quote one another.
+    Articles may well quote one another, so a subtree inside one must also be on
+    ``min_article_share`` of the host's pages, or of the pages in its URL section. A section counts
+    from ``min_section_pages`` pages, because a smaller folder may hold versions of one article.
     """
 
     min_pages: int = 3
-    min_share: float = 0.01
     min_article_share: float = 0.8
+    min_section_pages: int = 10
 
 
 def host_of(url: Column | str) -> Column:
@@ -47,33 +56,9 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, HOST_PATTERN, 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """One row per ``host`` and template ``subtree``, with the ``n_pages`` that have it.
-
-    Pages of a host with the same main text count once, so that copies do not turn an article
-    into a template. The lowest bit of a hash says whether its subtree lies inside the article.
-    """
-    outline = text_function(_outlines, from_arrow_type(OUTLINE).simpleString())
-    outlines = (
-        pages.select(host_of("url").alias("host"), "html")
-        .where(F.col("host").isNotNull())
-        .select("host", outline("html").alias("outline"))
-        .groupBy("host", "outline.content")
-        .agg(F.max("outline.subtrees").alias("subtrees"))
-    )
-    outlines = materialize(outlines, "outlines").where(F.size("subtrees") > 0)
-    totals = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
-    totals = lookup_table(totals.where(F.col("host_pages") >= rule.min_pages), "hosts")
-    share = F.when(F.col("subtree") % 2 == 1, rule.min_article_share).otherwise(rule.min_share)
-    return (
-        outlines.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= rule.min_pages)
-        .join(totals, "host")
-        .where(F.col("n_pages") >= share * F.col("host_pages"))
-        .drop("host_pages")
-    )
+def section_of(url: Column | str) -> Column:
+    """The first folder of a URL's path; empty if it has none."""
+    return F.regexp_extract(url, SECTION_PATTERN, 2)
 
 
 def with_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -81,24 +66,84 @@ def with_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
 
     The text has the remaining blocks in page order, one to a line, with character references
     decoded and white space reduced to single spaces. It is empty if nothing remains or the html
-    is null. A page without a host has no template. Repeated rows each get their row.
+    is null. A page without a host has no template. Repeated rows each get their row. A template
+    of only a section or a few pages is not counted where the markup already rules it out.
     """
-    # A host has at most 1 / min_share times as many templates as its mean page has subtrees.
-    by_host = site_templates(pages, rule).groupBy(F.col("host").alias("key"))
-    by_host = materialize(by_host.agg(F.collect_list("subtree").alias("subtrees")), "templates")
-    n_hashes = by_host.agg(F.sum(F.size("subtrees"))).first()[0] or 0
-
-    name = fresh_name()
-    pages = with_lookup(
-        pages,
-        host_of("url"),
-        broadcast_if_small(by_host, n_hashes),
-        lambda found: {name: found["subtrees"]},
+    outlines = _page_outlines(pages)
+    by_host, by_section = _templates(outlines, rule)
+    # A host has at most 1 / COMMON_SHARE times as many of these as its mean page has subtrees.
+    is_common = F.col("share") >= COMMON_SHARE
+    common = by_host.where(is_common).select(F.col("host").alias("key"), "subtree")
+    rare = lookup_table(by_host.where(~is_common), "rare-templates")
+    unmarked = outlines.select("host", F.explode("unmarked").alias("subtree"), "section", "key")
+    on_pages = unmarked.join(rare, ["host", "subtree"], "left_semi").unionByName(
+        unmarked.join(by_section, ["host", "subtree", "section"], "left_semi")
     )
+
+    of_host, of_page = fresh_name(), fresh_name()
+    pages = _with_hashes(pages, of_page, _page_key(), on_pages)
+    pages = _with_hashes(pages, of_host, host_of("url"), common)
     extract = text_function(_extracts, from_arrow_type(EXTRACT).simpleString())
     return with_derived(
-        pages, extract("html", name), lambda found: {own: found[own] for own in EXTRACT.names}
-    ).drop(name)
+        pages,
+        extract("html", of_host, of_page),
+        lambda found: {own: found[own] for own in EXTRACT.names},
+    ).drop(of_host, of_page)
+
+
+def _page_key() -> Column:
+    return F.unhex(F.md5(F.concat(F.unhex(F.md5(utf8("url"))), utf8("html"))))
+
+
+def _page_outlines(pages: DataFrame) -> DataFrame:
+    """Each page's ``subtrees``, and the ``unmarked`` ones that its markup does not rule out."""
+    outline = text_function(_outlines, from_arrow_type(OUTLINE).simpleString())
+    outlines = pages.where(host_of("url").isNotNull()).select(
+        _page_key().alias("key"),
+        host_of("url").alias("host"),
+        section_of("url").alias("section"),
+        outline("html").alias("outline"),
+    )
+    return materialize(outlines.select("key", "host", "section", "outline.*"), "outlines")
+
+
+def _templates(outlines: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
+    """Each template ``subtree`` of a ``host``, and the further ones of each ``section``.
+
+    Pages of a host with the same main text count once, so that copies do not turn an article
+    into a template. The lowest bit of a hash says whether its subtree lies inside the article.
+    """
+    outside, usual = F.col("subtree") % 2 == 0, F.col("share") >= rule.min_article_share
+    by_host = _shares(outlines, ["host"], rule.min_pages, rule.min_pages)
+    by_host = materialize(by_host.where(outside | usual), "host-templates")
+    by_section = _shares(outlines, ["host", "section"], rule.min_pages, rule.min_section_pages)
+    by_section = by_section.where(usual).join(by_host, ["host", "subtree"], "left_anti")
+    return by_host, lookup_table(by_section, "section-templates")
+
+
+def _shares(outlines: DataFrame, group: list[str], min_pages: int, min_total: int) -> DataFrame:
+    """The ``share`` of a group's pages that each recurring ``subtree`` is on."""
+    distinct = outlines.groupBy(*group, "content").agg(F.max("subtrees").alias("subtrees"))
+    distinct = materialize(distinct, "distinct-outlines").where(F.size("subtrees") > 0)
+    totals = distinct.groupBy(*group).agg(F.count("*").alias("total"))
+    return (
+        distinct.select(*group, F.explode("subtrees").alias("subtree"))
+        .groupBy(*group, "subtree")
+        .agg(F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= min_pages)
+        .join(lookup_table(totals.where(F.col("total") >= min_total), "totals"), group)
+        .select(*group, "subtree", (F.col("n_pages") / F.col("total")).alias("share"))
+    )
+
+
+def _with_hashes(pages: DataFrame, name: str, key: Column, subtrees: DataFrame) -> DataFrame:
+    """Add the list of each ``subtree`` that has the page's ``key``."""
+    lists = subtrees.groupBy("key").agg(F.collect_set("subtree").alias("subtrees"))
+    lists = materialize(lists, "template-lists")
+    n_hashes = lists.agg(F.sum(F.size("subtrees"))).first()[0] or 0
+    return with_lookup(
+        pages, key, broadcast_if_small(lists, n_hashes), lambda found: {name: found["subtrees"]}
+    )
 
 
 def _subtrees(page: Page, article: Element) -> dict[Element, int]:
@@ -117,16 +162,19 @@ def _outlines(htmls: list[bytes]) -> pa.Array:
         page = Page(html.decode(errors="replace"))
         article, excluded = page.layout()
         content = xxh3_64_intdigest(page.text(excluded).encode()) >> 1
-        outlines.append((content, sorted(set(_subtrees(page, article).values()))))
+        subtrees = _subtrees(page, article)
+        unmarked = {own for element, own in subtrees.items() if element not in excluded}
+        outlines.append((content, sorted(set(subtrees.values())), sorted(unmarked)))
     return pa.array(outlines, OUTLINE)
 
 
-def _extracts(htmls: list[bytes], templates: pa.Array) -> pa.Array:
+def _extracts(htmls: list[bytes], of_hosts: pa.Array, of_pages: pa.Array) -> pa.Array:
     extracts, as_set = [], cache(lambda hashes: set(array("q", hashes)))
-    for html, hashes in zip(htmls, templates):
+    for html, hashes, further in zip(htmls, of_hosts, of_pages.to_pylist()):
         page = Page(html.decode(errors="replace"))
         article, excluded = page.layout()
         known = as_set(hashes.values.to_numpy().tobytes() if hashes.is_valid else b"")
-        recurring = {element for element, own in _subtrees(page, article).items() if own in known}
+        rare, subtrees = set(further or ()), _subtrees(page, article)
+        recurring = {element for element, own in subtrees.items() if own in known or own in rare}
         extracts.append((page.text(page.within(recurring) | excluded), len(recurring)))
     return pa.array(extracts, EXTRACT)

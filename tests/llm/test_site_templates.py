@@ -71,6 +71,25 @@ def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark, tight_li
     assert texts[10:] == [f"Home News\nTeaser 1\n{prose(9, 30)}\nSubscribe now!"] * 2
 
 
+def test_a_notice_in_the_articles_of_one_section_goes_there_only(spark):
+    def page(n, section, notice):
+        html = f"<article><p>{prose(n, 30)}</p>{'<p>Odds may change.</p>' * notice}</article>"
+        return f"https://a.example:8080/{section}/{n}?from=/x/", html
+
+    pages = [page(n, "sport", True) for n in range(10)]
+    pages += [page(n, "news", n == 10) for n in range(10, 20)]
+    expected = [prose(n, 30) + "\nOdds may change." * (n == 10) for n in range(20)]
+    assert extracted(spark, pages) == expected
+
+
+def test_a_menu_on_a_tiny_share_of_a_large_host_goes(spark, tight_limits):
+    def page(n):
+        return "<div>Chess Go Bridge</div>" * (n < 3) + f"<div><p>{prose(n, 30)}</p></div>"
+
+    pages = [(f"https://a.example/{n % 3}/{n}", page(n)) for n in range(400)]
+    assert extracted(spark, pages) == [prose(n, 30) for n in range(400)]
+
+
 def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     copies = [
         (f"http://a.example/?visit={n}", f"<script>id={n}</script><p>first</p><p>second</p>")
