@@ -17,17 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.limits import cores
-from spatewatch.llm.batches import SLICE_BYTES, SPACE, slices, text_function
+from spatewatch.llm.batches import SPACE, text_function
 from spatewatch.llm.columns import fresh_name, utf8, with_derived
 from spatewatch.llm.weight_tables import load_weights, save_weights
 from spatewatch.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
-# N-grams are hashed to this many bits, so a text's spectrum has a fixed size.
-SPECTRUM_BITS = 16
-SPECTRUM_BYTES = (1 << SPECTRUM_BITS) // 8
-HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+# N-grams are known by hashes so wide that even the longest text's stay apart.
+HASH_BITS = 64
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# Shared n-grams are tallied this many at a time, which a 16-bit count can hold.
+TALLY_NGRAMS = 1 << 12
 
 MAX_FIT_TASKS = 64
 
@@ -55,25 +57,54 @@ class LanguageModel:
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """Load the model last saved at a path."""
         ngrams, weights, details = load_weights(spark, path)
+        if details.get("hash_bits") != HASH_BITS:
+            raise ValueError(f"The model at {path} hashes n-grams differently; fit it again")
         return cls(details["languages"], details["longest_ngram"], ngrams, weights)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model as the current version at a path."""
         details = {"languages": self.languages, "longest_ngram": self.longest_ngram}
-        save_weights(spark, path, self.ngrams, self.weights, **details)
+        save_weights(spark, path, self.ngrams, self.weights, hash_bits=HASH_BITS, **details)
 
     def predict(self, texts: list[bytes]) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            present = spectra(texts, self.longest_ngram)
-            outputs = _unit_rows(present, self.ngrams) @ self.weights
-            lettered = present.any(axis=1)
-            names[lettered] = np.array(self.languages, object)[outputs[lettered].argmax(axis=1)]
-            scores = outputs.max(axis=1).clip(0, 1)
+            for row, spectrum in enumerate(spectra(texts, self.longest_ngram)):
+                if len(spectrum):
+                    known = self.weights.take(_places(spectrum, self.ngrams), axis=0)
+                    outputs = known.sum(axis=0) / np.sqrt(len(spectrum))
+                    names[row] = self.languages[outputs.argmax()]
+                    scores[row] = outputs.max().clip(0, 1)
         columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
 
+@dataclass(frozen=True)
+class _Landmarks:
+    """The landmarks' sorted n-grams, each with one bit for every landmark that has it."""
+
+    ngrams: np.ndarray
+    owners: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, chosen: list[np.ndarray]) -> "_Landmarks":
+        ngrams = _distinct(chosen)
+        owners = np.zeros((len(ngrams), (len(chosen) + 7) // 8), np.uint8)
+        for number, spectrum in enumerate(chosen):
+            owners[_places(spectrum, ngrams), number // 8] |= 0x80 >> number % 8
+        return cls(ngrams, owners, np.array([len(spectrum) for spectrum in chosen]))
+
+    def kernel(self, spectrum: np.ndarray) -> np.ndarray:
+        """A text's kernel with each landmark."""
+        owners = self.owners.take(_places(spectrum, self.ngrams), axis=0)
+        shared = np.zeros(len(self.sizes))
+        for first in range(0, len(owners), TALLY_NGRAMS):
+            bits = np.unpackbits(owners[first : first + TALLY_NGRAMS], axis=1, count=len(shared))
+            shared += bits.sum(axis=0, dtype=np.uint16)
+        return shared / np.sqrt(np.maximum(1, self.sizes * len(spectrum)))
+
+
 def fit_language_model(
     examples: DataFrame, settings: KernelSettings = KernelSettings()
 ) -> LanguageModel:
@@ -92,16 +123,20 @@ def fit_language_model(
         return LanguageModel([], settings.longest_ngram, np.zeros(0, int), np.zeros((0, 0)))
 
     sample = _balanced_sample(examples, sizes, settings.training_texts)
-    packed = _landmark_spectra(sample, settings)
+    chosen = _landmark_spectra(sample, settings)
+    landmarks = _Landmarks.of(chosen)
     accumulate = partial(
-        _normal_equations, packed=packed, languages=languages, longest=settings.longest_ngram
+        _normal_equations, landmarks=landmarks, languages=languages, longest=settings.longest_ngram
     )
     parts = sample.withColumn("text", utf8("text")).mapInArrow(accumulate, "sums binary").collect()
-    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(packed), -1)
+    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(chosen), -1)
 
-    ngrams, landmarks = _unpack_landmarks(packed)
-    dual = _solve(landmarks @ landmarks.T, *np.hsplit(sums, [len(packed)]), settings.ridge)
-    return LanguageModel(languages, settings.longest_ngram, ngrams, landmarks.T @ dual)
+    kernel = np.array([landmarks.kernel(spectrum) for spectrum in chosen])
+    dual = _solve(kernel, *np.hsplit(sums, [len(chosen)]), settings.ridge)
+    weights = np.zeros((len(landmarks.ngrams), len(languages)))
+    for spectrum, own in zip(chosen, dual):
+        weights[_places(spectrum, landmarks.ngrams)] += own / np.sqrt(max(1, len(spectrum)))
+    return LanguageModel(languages, settings.longest_ngram, landmarks.ngrams, weights)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,22 +165,34 @@ def keep_known_languages(
     return docs.withColumn(name, _prediction(model)).where(known).drop(name)
 
 
-def spectra(texts: list[bytes], longest: int) -> np.ndarray:
-    """Which hashed n-grams each text has, in lower case and with non-letters as single spaces."""
-    present = np.zeros((len(texts), 1 << SPECTRUM_BITS), bool)
-    for row, text in zip(present, texts):
+def spectra(texts: list[bytes], longest: int) -> Iterator[np.ndarray]:
+    """Each text's distinct n-gram hashes, sorted; in lower case, non-letters as single spaces."""
+    for text in texts:
         padded = f" {text.decode(errors='replace').lower()} "
         points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
         letters = np.strings.isalpha(points.view("<U1"))
         if not letters.any():
+            yield np.zeros(0, np.int64)
             continue
         points = np.where(letters, points, SPACE)[letters | np.append(True, letters[:-1])]
-        hashes = points * HASH_MULTIPLIER
-        for length in range(1, longest + 1):
-            row[(hashes >> (32 - SPECTRUM_BITS)).astype(np.intp)] = True
-            if length < longest:
-                hashes = ((hashes ^ hashes >> 15)[:-1] + points[length:]) * HASH_MULTIPLIER
-    return present
+        hashes = [points * HASH_MULTIPLIER]
+        for length in range(1, longest):
+            shorter = hashes[-1][:-1]
+            hashes.append(((shorter ^ shorter >> 31) + points[length:]) * HASH_MULTIPLIER)
+        yield _distinct([own.view(np.int64) for own in hashes])
+
+
+def _distinct(hashes: list[np.ndarray]) -> np.ndarray:
+    ordered = np.concatenate(hashes)
+    ordered.sort()
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+
+def _places(spectrum: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+    """Where those of the sorted ``ngrams`` stand that the spectrum has."""
+    places = np.searchsorted(ngrams, spectrum)
+    places = places[places < len(ngrams)]
+    return places[ngrams[places] == spectrum[: len(places)]]
 
 
 def _has_letter() -> Column:
@@ -153,13 +200,7 @@ def _has_letter() -> Column:
 
 
 def _prediction(model: LanguageModel) -> Column:
-    return text_function(model.predict, "lang_pred string, score double", SPECTRUM_BYTES)("text")
-
-
-def _unit_rows(present: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
-    """The given columns of the spectra, scaled so that products of rows are kernel values."""
-    sizes = np.array([max(1, np.count_nonzero(row)) for row in present])
-    return present.take(ngrams, axis=1) * sizes[:, None] ** -0.5
+    return text_function(model.predict, "lang_pred string, score double")("text")
 
 
 def _balanced_sample(examples: DataFrame, sizes: dict[str, int], n_texts: int) -> DataFrame:
@@ -171,34 +212,26 @@ def _balanced_sample(examples: DataFrame, sizes: dict[str, int], n_texts: int) -
     return materialize(drawn, "sample").coalesce(tasks)
 
 
-def _landmark_spectra(sample: DataFrame, settings: KernelSettings) -> np.ndarray:
+def _landmark_spectra(sample: DataFrame, settings: KernelSettings) -> list[np.ndarray]:
     def pack(texts: list[bytes]) -> pa.Array:
-        rows = np.packbits(spectra(texts, settings.longest_ngram), axis=1)
+        rows = spectra(texts, settings.longest_ngram)
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
     chosen = sample.orderBy("place", "lang").limit(settings.n_landmarks)
-    rows = chosen.select(text_function(pack, "binary", SPECTRUM_BYTES)("text")).collect()
-    return np.array([np.frombuffer(row[0], np.uint8) for row in rows])
-
-
-def _unpack_landmarks(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    present = np.unpackbits(packed, axis=1).view(bool)
-    ngrams = np.flatnonzero(present.any(axis=0))
-    return ngrams, _unit_rows(present, ngrams)
+    rows = chosen.select(text_function(pack, "binary")("text")).collect()
+    return [np.frombuffer(row[0], np.int64) for row in rows]
 
 
 def _normal_equations(
-    batches: Iterator[pa.RecordBatch], packed: np.ndarray, languages: list[str], longest: int
+    batches: Iterator[pa.RecordBatch], landmarks: _Landmarks, languages: list[str], longest: int
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of K'K and K'Y, side by side, where K is its kernel with the landmarks."""
-    ngrams, landmarks = _unpack_landmarks(packed)
-    sums = np.zeros((len(packed), len(packed) + len(languages)))
-    for batch in batches:
+    sums = np.zeros((len(landmarks.sizes), len(landmarks.sizes) + len(languages)))
+    for batch in filter(len, batches):
         texts, labels = batch["text"].to_pylist(), np.array(batch["lang"].to_pylist(), object)
-        for part in slices((len(text) + SPECTRUM_BYTES for text in texts), SLICE_BYTES):
-            kernel = _unit_rows(spectra(texts[part], longest), ngrams) @ landmarks.T
-            targets = labels[part, None] == np.array(languages, object)
-            sums += kernel.T @ np.hstack([kernel, targets])
+        kernel = np.array([landmarks.kernel(spectrum) for spectrum in spectra(texts, longest)])
+        targets = labels[:, None] == np.array(languages, object)
+        sums += kernel.T @ np.hstack([kernel, targets])
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 

@@ -12,6 +12,7 @@ from spatewatch.llm.language import (
     spectra,
     with_language,
 )
+from spatewatch.llm.weight_tables import save_weights
 from tests.llm.corpora import SYLLABLES, documents, in_order, prose
 from tests.support import frame
 
@@ -29,13 +30,15 @@ def test_a_spectrum_has_each_ngram_of_every_length_once():
     padded = " ab ab é "
     ngrams = {padded[start : start + n] for n in (1, 2, 3) for start in range(len(padded) - n + 1)}
     plain, messy = spectra([padded.encode(), "AB, 12 ab-É!".encode()], 3)
-    assert plain.sum() == len(ngrams)
+    assert len(plain) == len(ngrams)
     assert (plain == messy).all()
 
 
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark, model):
     texts = [prose("new", 6, lang) for lang in SYLLABLES]
-    present = spectra([text.encode() for text in [own for _, own in LABELLED] + texts], 4)
+    hashes = list(spectra([text.encode() for text in [own for _, own in LABELLED] + texts], 4))
+    ngrams = np.unique(np.concatenate(hashes))
+    present = np.array([np.isin(ngrams, own) for own in hashes])
     unit = present / np.sqrt(present.sum(axis=1, keepdims=True))
     known, new = unit[: len(LABELLED)], unit[len(LABELLED) :]
     targets = np.array([[lang == own for own in SYLLABLES] for lang, _ in LABELLED], float)
@@ -61,6 +64,26 @@ def test_few_landmarks_serve_a_rare_language_in_any_layout(spark):
     ]
 
 
+def test_long_texts_in_large_scripts_are_still_told_apart(spark):
+    def text(script, seed):
+        letters = np.random.default_rng(seed).integers(300, size=120_000)
+        return "".join(map(chr, 0x4E00 + 300 * script + letters))
+
+    examples = [(lang, text(n, seed)) for n, lang in enumerate(["aa", "bb"]) for seed in range(3)]
+    fitted = fit_language_model(frame(spark, examples, EXAMPLES))
+    first, second, strange = fitted.predict([text(n, 9).encode() for n in range(3)]).to_pylist()
+    assert (first["lang_pred"], second["lang_pred"]) == ("aa", "bb")
+    assert min(first["score"], second["score"]) > 0.25
+    assert strange["score"] < 0.01
+
+
+def test_a_model_saved_with_other_hashes_is_refused(spark, model, tmp_path):
+    details = {"languages": model.languages, "longest_ngram": model.longest_ngram}
+    save_weights(spark, str(tmp_path), model.ngrams, model.weights, **details)
+    with pytest.raises(ValueError, match="fit it again"):
+        LanguageModel.load(spark, str(tmp_path))
+
+
 def test_texts_without_letters_or_in_a_strange_script_are_rejected(spark, model):
     docs = documents(spark, [None, "", "12 34 ?!", "これは別の言語の文章です", prose("z", 25, "cc")])
     found = in_order(with_language(docs, model))
