@@ -1,30 +1,40 @@
 """Finding and removing passages of benchmark items.
 
 The items' words go into a generalised suffix automaton that travels to the tasks, and every
-document streams through it where it is read. Nothing is shuffled. A benchmark too large for one
-automaton is divided among several, with one pass over the corpus for each and the same result.
+document streams through it where it is read. A benchmark too large for one automaton is divided
+among several, which tasks build side by side and store. Each takes one pass over the corpus, only
+the matches are written between passes, and the result is the same.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from spatewatch.limits import broadcast_if_small
 from spatewatch.llm.batches import ASCII_NON_ALPHANUMERIC, Words, folding, text_function, true_runs
-from spatewatch.llm.columns import fresh_name, utf8, without_spans
+from spatewatch.llm.columns import fresh_name, text_key, utf8, with_lookup, without_spans
 from spatewatch.llm.suffix_automaton import NONE, Automaton, AutomatonBuilder
 from spatewatch.storage.scratch import materialize
 
 FOLD = folding(ASCII_NON_ALPHANUMERIC, lower_case=True)
 
+# Items are counted off in this many blocks, so that no task has to put all of them in order.
+N_BLOCKS = 1024
+# An automaton is stored in rows of this size.
+PIECE_BYTES = 1 << 20
+
 SPAN = pa.struct(dict.fromkeys(["first_word", "end_word", "start", "end"], pa.int32()))
 MATCHES = pa.struct(
     {
@@ -67,7 +77,7 @@ def with_benchmark_matches(
     matches but is not listed. Repeated documents each get their row.
     """
     found = fresh_name()
-    docs = _scan(docs, found, benchmark, limits)
+    docs = _scan(docs, found, _build_automata(benchmark, limits))
     return docs.withColumns({name: F.col(found)[name] for name in MATCHES.names}).drop(found)
 
 
@@ -79,44 +89,96 @@ def decontaminate(
     A document goes if it is beyond repair, or if the words on both sides of a cut join up to a
     new match. Documents without a match, null and empty ones among them, stay untouched.
     """
+    automata = _build_automata(benchmark, limits)
     before, after = fresh_name(), fresh_name()
     found = F.col(before)
     touched = found["n_hit"] > 0
     cut = without_spans(utf8("text"), found["spans"]).cast("string")
     repaired = (
-        _scan(docs, before, benchmark, limits)
+        _scan(docs, before, automata)
         .where(found["n_hit"] <= limits.max_hit_share * found["n_words"])
         .withColumn("text", F.when(touched, cut).otherwise(F.col("text")))
     )
     repaired = materialize(repaired, "repaired")
-    checked = _scan(repaired.where(touched), after, benchmark, limits)
+    checked = _scan(repaired.where(touched), after, automata)
     clean = checked.where(F.col(after)["n_hit"] == 0).drop(after)
     return repaired.where(~touched).union(clean).drop(before)
 
 
-def _scan(docs: DataFrame, name: str, benchmark: DataFrame, limits: MatchLimits) -> DataFrame:
+def _scan(docs: DataFrame, name: str, automata: DataFrame) -> DataFrame:
     """Stream the texts through each automaton in turn, gathering the matches in one column."""
     returns = from_arrow_type(MATCHES).simpleString()
-    docs = docs.withColumn(name, F.lit(None).cast(returns))
-    for n_passes, automaton in enumerate(_automata(benchmark, limits)):
+    scanned = docs.withColumn(name, F.lit(None).cast(returns))
+    for n_passes, automaton in enumerate(_load_automata(automata)):
         if n_passes:
             # Without this break one task would run all passes and hold all automata at once.
-            docs = materialize(docs, "matches")
+            scanned = _with_stored_matches(docs, name, scanned)
         match = text_function(partial(_match_texts, automaton=automaton), returns)
-        docs = docs.withColumn(name, match("text", name))
-    return docs
-
-
-def _automata(benchmark: DataFrame, limits: MatchLimits) -> Iterator[Automaton]:
-    builder = AutomatonBuilder()
-    items = benchmark.select(F.col("item_id").cast("string"), utf8("text"))
-    for item_id, text in items.toLocalIterator():
-        if words := [word + b" " for word in bytes(text).translate(FOLD).split()]:
-            if builder.n_words >= limits.automaton_words:
-                yield builder.build()
-                builder = AutomatonBuilder()
-            builder.add(item_id, words, limits.window_length(len(words)))
-    yield builder.build()
+        scanned = scanned.withColumn(name, match("text", name))
+    return scanned
+
+
+def _with_stored_matches(docs: DataFrame, name: str, scanned: DataFrame) -> DataFrame:
+    """Write the matches found so far, and add them to the documents that have any."""
+    found = F.col(name)
+    hits = scanned.where(found["n_hit"] > 0).select(text_key().alias("key"), name)
+    hits = materialize(hits.dropDuplicates(["key"]), "matches")
+    n_values = hits.agg(F.sum(F.size(found["item_ids"]) + F.size(found["spans"]))).first()[0] or 0
+    hits = broadcast_if_small(hits, n_values)
+    return with_lookup(docs, text_key(), hits, lambda stored: {name: stored[name]})
+
+
+def _build_automata(benchmark: DataFrame, limits: MatchLimits) -> DataFrame:
+    """A stored table with the automaton of each ``part`` of the benchmark, in pieces."""
+    items = benchmark.select(
+        F.col("item_id").cast("string"),
+        utf8("text").alias("text"),
+        text_function(_count_words, "bigint")("text").alias("n_words"),
+    ).withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(N_BLOCKS)))
+    items = materialize(items.where(F.col("n_words") > 0), "items")
+    sizes = dict(items.groupBy("block").agg(F.sum("n_words")).collect())
+    starts = np.cumsum([0, *(sizes.get(block, 0) for block in range(N_BLOCKS))])
+
+    in_block = Window.partitionBy("block").orderBy("item_id", "text")
+    earlier = F.sum("n_words").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    block_starts = F.from_json(F.lit(str(starts.tolist())), "array<bigint>")
+    first_word = block_starts[F.col("block").cast("int")] + F.coalesce(earlier, F.lit(0))
+    parts = (
+        items.withColumn("part", F.floor(first_word / limits.automaton_words).cast("int"))
+        .repartitionById(int(starts[-1]) // limits.automaton_words + 1, "part")
+        .sortWithinPartitions("part")
+    )
+    build = partial(_build_parts, limits=limits)
+    return materialize(parts.mapInArrow(build, "part long, start long, piece binary"), "automata")
+
+
+def _count_words(texts: list[bytes]) -> pa.Array:
+    return pa.array(Words.of(texts, FOLD).counts(), pa.int64())
+
+
+def _build_parts(
+    batches: Iterator[pa.RecordBatch], limits: MatchLimits
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for part, items in groupby(rows, itemgetter("part")):
+        builder = AutomatonBuilder()
+        for item in items:
+            words = [word + b" " for word in item["text"].translate(FOLD).split()]
+            builder.add(item["item_id"], words, limits.window_length(len(words)))
+        data = pickle.dumps(vars(builder.build()))
+        for start in range(0, len(data), PIECE_BYTES):
+            piece = data[start : start + PIECE_BYTES]
+            yield pa.record_batch({"part": [part], "start": [start], "piece": [piece]})
+
+
+def _load_automata(automata: DataFrame) -> Iterator[Automaton]:
+    """The stored automata, one at a time; an empty one if the benchmark has no words."""
+    parts = sorted(row.part for row in automata.where(F.col("start") == 0).select("part").collect())
+    if not parts:
+        yield AutomatonBuilder().build()
+    for part in parts:
+        pieces = sorted(automata.where(F.col("part") == part).collect())
+        yield Automaton(**pickle.loads(b"".join(row.piece for row in pieces)))
 
 
 def _match_texts(texts: list[bytes], earlier: pa.Array, automaton: Automaton) -> pa.Array:
