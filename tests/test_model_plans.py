@@ -96,7 +96,8 @@ def test_cyclone_forest_tuning(spark, tiny_dir):
         """depth int, trees int, balanced boolean, n_folds int, mean_auc double,
         worst_auc double, place int""",
     )
-    assert sorted(rows.place) == list(range(1, 9))
+    assert sorted(rows.place) == list(range(1, 13))
+    assert set(rows.trees) == {50, 150, 300}
     assert rows.sort_values("place").mean_auc.round(9).is_monotonic_decreasing
 
 
