@@ -5,7 +5,8 @@ have the same minimizer. The corpus' suffixes are therefore bucketed by minimize
 every such pair together and lets a run of neighbouring suffixes travel as one segment of text:
 
 1. Runs are described by narrow rows. A bucket with a single run cannot hold a repeat, so its
-   bytes are never sent. Equal segments are sent once, with their number of copies.
+   bytes are never sent. Equal segments are sent once, with their number of copies, and not at all
+   if every segment of their bucket has copies, since no order could then change the outcome.
 2. Each bucket's suffixes are sorted by the difference-cover algorithm: sort the sampled triples,
    recurse on their names, and merge the remaining suffixes in.
 3. A suffix repeats if it has copies or shares ``window`` bytes with a neighbour in that order.
@@ -96,8 +97,8 @@ def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSetting
     if not longer:
         return _recurring_windows(strings, settings.window)
     runs = _shared_runs(strings, gram, settings.window)
-    segments = materialize(_fetch_segments(strings, runs, settings.bucket_bytes), "segments")
-    crowded = F.col("crowded")
+    origins, crowded = _origins(runs, settings.bucket_bytes), F.col("crowded")
+    segments = _fetch_segments(strings, origins.where(crowded.isNotNull()))
 
     sort = partial(_sort_buckets, window=settings.window)
     found = (
@@ -110,7 +111,8 @@ def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSetting
         to_divide = segments.where(crowded).select("key", "data", "copies")
         found = found.unionByName(_joined_up(_covered_bytes(to_divide, longer, settings)))
 
-    found = narrow_side(found.toDF("digest", "first", "beyond"), "repeats")
+    copied = origins.where(crowded.isNull()).select("digest", F.lit(0), "size")
+    found = narrow_side(found.union(copied).toDF("digest", "first", "beyond"), "repeats")
     return runs.join(found, "digest").select(
         "key",
         (F.col("start") + F.col("first")).alias("start"),
@@ -139,23 +141,28 @@ def _shared_runs(strings: DataFrame, gram: int, window: int) -> DataFrame:
     return materialize(shared_runs, "shared-runs")
 
 
-def _fetch_segments(strings: DataFrame, runs: DataFrame, bucket_bytes: int) -> DataFrame:
-    """Each distinct segment, keyed by its digest and cut out of one string that has it."""
+def _origins(runs: DataFrame, bucket_bytes: int) -> DataFrame:
+    """One place of each distinct segment, and whether its bucket is too ``crowded`` for one sort.
+
+    That is null where all of the bucket's segments have copies.
+    """
     distinct = runs.groupBy("minimizer", "digest", "size").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("origin")
     )
     distinct = materialize(distinct.select("*", "origin.*").drop("origin"), "origins")
-    crowded = (
+    undecided = (
         distinct.groupBy("minimizer")
-        .agg((F.sum("size") > bucket_bytes).alias("crowded"))
-        .where("crowded")
+        .agg((F.sum("size") > bucket_bytes).alias("crowded"), F.min("copies").alias("fewest"))
+        .where(F.col("fewest") == 1)
+        .drop("fewest")
     )
+    return distinct.join(materialize(undecided, "undecided"), "minimizer", "left")
+
+
+def _fetch_segments(strings: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each of these segments once, keyed by its digest. The strings stream past unsorted."""
     request = F.struct("start", "size", "minimizer", "digest", "copies", "crowded")
-    requests = (
-        distinct.join(materialize(crowded, "crowded"), "minimizer", "left")
-        .groupBy("key")
-        .agg(F.collect_list(request).alias("requests"))
-    )
+    requests = origins.groupBy("key").agg(F.collect_list(request).alias("requests"))
 
     def segment(data: Column, wanted: Column) -> Column:
         return F.struct(
@@ -163,12 +170,13 @@ def _fetch_segments(strings: DataFrame, runs: DataFrame, bucket_bytes: int) -> D
             wanted["digest"].alias("key"),
             F.substring(data, wanted["start"] + 1, wanted["size"]).alias("data"),
             wanted["copies"].alias("copies"),
-            wanted["crowded"].isNotNull().alias("crowded"),
+            wanted["crowded"].alias("crowded"),
         )
 
     segments = let(F.col("data"), lambda data: F.transform("requests", lambda r: segment(data, r)))
-    once = strings.groupBy("key").agg(F.any_value("data").alias("data"))
-    return once.join(requests.hint("shuffle_hash"), "key").select(F.inline(segments))
+    cut = strings.join(narrow_side(requests, "requests"), "key").select(F.inline(segments))
+    cut, single = materialize(cut, "segments"), F.col("copies") == 1
+    return cut.where(single).union(cut.where(~single).distinct())
 
 
 def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

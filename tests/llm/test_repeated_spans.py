@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spatewatch.llm import repeated_spans
 from spatewatch.llm.difference_cover import suffix_array
 from spatewatch.llm.repeated_spans import RepeatSettings, remove_repeated_spans
 from tests.llm import brute_force
@@ -79,3 +80,16 @@ def test_a_character_cut_in_two_is_replaced_and_null_stays_null(spark):
         ("\ufffd", b"\xa8", 6),
         (None, b"", 0),
     ]
+
+
+def test_plain_copies_are_removed_without_fetching_their_bytes(spark, monkeypatch):
+    fetch, fetched = repeated_spans._fetch_segments, []
+
+    def recorded(*arguments):
+        fetched.append(fetch(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(repeated_spans, "_fetch_segments", recorded)
+    copied, single = prose("copied", 400), prose("single", 400)
+    assert [row.text for row in removed(spark, [copied, single, copied])] == ["", single, ""]
+    assert [segments.count() for segments in fetched] == [0]
