@@ -8,10 +8,12 @@ from uuid import uuid4
 
 import pytest
 
+from spatewatch.jobs import delivery
 from spatewatch.jobs.delivery import addressed, deliver_alerts, send_unsent
 from spatewatch.operators.alerts import alert_days
 from spatewatch.sources import alert_sink
 from spatewatch.sources.send_pool import SendPool
+from spatewatch.storage.dated_table import DatedTable
 from spatewatch.storage.merged_table import MergedTable
 from tests.support import frame, tuples
 
@@ -101,3 +103,12 @@ def test_http_sender_posts_to_the_escaped_topic(monkeypatch):
     assert options == {"timeout": 3}
     with pytest.raises(ValueError, match="no alert topic"):
         alert_sink.HttpSender("https://alerts.invalid")(None, b"text", "id-2")
+
+
+def test_a_large_backlog_is_sent_whole_in_few_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivery, "ALERTS_PER_PORTION", 10)
+    risky = [{"region_id": r, "obs_date": date(2024, 7, 1), "flood_prob": 0.8} for r in range(120)]
+    alerts = addressed(alert_days(frame(spark, risky, "risk_scores")), None)
+    logged = send_unsent(alerts, str(tmp_path), lambda *alert: None)
+    assert tuples(logged, "region_id", "status") == [(region, "sent") for region in range(120)]
+    assert DatedTable(spark, str(tmp_path), delivery.LOG_SCHEMA, "obs_date").last_batch() == 7
