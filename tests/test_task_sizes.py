@@ -30,3 +30,12 @@ def test_gathered_groups_get_more_tasks_as_they_grow(rain):
 
 def test_rows_to_score_get_more_tasks_as_they_grow(rain):
     assert_in_small_tasks(features.sums_for_scoring(rain))
+
+
+def test_cyclone_examples_get_more_tasks_as_they_grow(rain):
+    storm_days = rain.where("region_id < 9").selectExpr(
+        "region_id", "obs_date", "40D AS wind", "990D AS pressure"
+    )
+    examples = features.cyclone_examples(rain, storm_days.hint("merge"))
+    assert_in_small_tasks(examples)
+    assert examples.where("cyclone_flag = 1").count() == 45
