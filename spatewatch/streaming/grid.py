@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.functions.numbers import finite
+from spatewatch.limits import tasks_for
 from spatewatch.operators.grid import REGION_STEP, rain_index
 from spatewatch.sources.tables import SCHEMAS
 from spatewatch.storage.dated_table import DatedTable
@@ -35,7 +36,7 @@ class ArealMeanStream(TableStream):
         return self._index.within_extent(cells).withColumn("rainfall_mm", finite("rainfall_mm"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(self.seen.unseen(batch, batch.columns).distinct(), "fresh-cells")
+        fresh = materialize(self._unseen(batch), "fresh-cells")
         # The totals go first: until the rows are marked as seen, a repeated batch finds the
         # same fresh rows, and the batch number tells whether they were already added.
         if batch_id > self.totals.last_batch():
@@ -47,12 +48,30 @@ class ArealMeanStream(TableStream):
                 F.col("received_at").alias("last_received"),
             )
             self.totals.merge(_added_up(shares), _added_up, batch_id)
-        self.seen.append(fresh)
+        self.seen.append(fresh, in_place=True)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("total_mm", "n_values").alias("rainfall_mm")
         return self.totals.read().select(*REGION_STEP, "n_rows", "n_values", mean, "last_received")
 
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """Each of the batch's rows that is not stored, once.
+
+        One shuffle finds repeats of both kinds. It deals out ranges of arrival time that fit a
+        task, and keeps each line of a grid together, which compresses well.
+        """
+        stored = self.seen.read_around(batch).withColumn("seen", F.lit(True))
+        rows = batch.withColumn("seen", F.lit(False)).unionByName(stored)
+        tasks = tasks_for(self.spark, rows.count())
+        return (
+            rows.withColumn("line", F.hash(F.col("lat") + 0.0))
+            .repartitionByRange(tasks, "received_at", "obs_time", "grid_id", "line")
+            .groupBy(*batch.columns, "line")
+            .agg(F.max("seen").alias("seen"))
+            .where(~F.col("seen"))
+            .select(*batch.columns)
+        )
+
 
 def _added_up(shares: DataFrame) -> DataFrame:
     return shares.groupBy(*REGION_STEP).agg(
