@@ -39,3 +39,7 @@ def test_cyclone_examples_get_more_tasks_as_they_grow(rain):
     examples = features.cyclone_examples(rain, storm_days.hint("merge"))
     assert_in_small_tasks(examples)
     assert examples.where("cyclone_flag = 1").count() == 45
+
+
+def test_flood_examples_get_more_tasks_as_they_grow(rain):
+    assert_in_small_tasks(features.flood_examples(rain))
