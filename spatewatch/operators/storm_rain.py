@@ -2,18 +2,19 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.functions.geo import great_circle_km, space_cube
+from spatewatch.functions.geo import EARTH_RADIUS_KM, great_circle_km, space_cube, unit_vector
 from spatewatch.functions.numbers import finite
 from spatewatch.functions.periods import month_start
-from spatewatch.limits import broadcast_if_small
+from spatewatch.limits import dealt_by, max_broadcast_rows
 from spatewatch.operators.storms import with_storms
 from spatewatch.storage.scratch import materialize
 
 FOOTPRINT_KM = 100.0
 CUBE = ["cube_x", "cube_y", "cube_z"]
+AXES = ["x", "y", "z"]
 
 
 def regional_impacts(matched_points: DataFrame, rain: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def rain_footprints(
     """Per storm and date, the rain on the cells within ``radius_km`` of that day's points.
 
     Points and cells meet in an equi-join on the date and a cube of space. Points on dates that
-    the grid lacks are dropped first, and so are cells in cubes that no storm came near.
+    the grid lacks are dropped first, and so are cells in cubes that no storm came near. A storm's
+    points near a cube travel as one row, so it meets each cell once and no pair is remembered.
     """
     place = ["obs_date", *CUBE]
     cells = cells.withColumn("obs_date", F.to_date("obs_time"))
@@ -69,21 +71,40 @@ def rain_footprints(
         *fixes.columns,
         *[(home[axis] + F.col("step")[axis]).alias(name) for axis, name in enumerate(CUBE)],
     )
-    n_reached = len(steps) * fixes.count()
+    position = dict(zip(AXES, unit_vector(F.col("storm_lat"), F.col("storm_lon"))))
+    margin = 1.001 * radius_km / EARTH_RADIUS_KM
+    passes = materialize(
+        dealt_by(reach, len(steps) * fixes.count(), "sid", *place)
+        .groupBy("sid", *place)
+        .agg(
+            F.collect_list(F.struct("storm_lat", "storm_lon")).alias("fixes"),
+            *[(F.min(value) - margin).alias(f"{axis}_from") for axis, value in position.items()],
+            *[(F.max(value) + margin).alias(f"{axis}_to") for axis, value in position.items()],
+        ),
+        "storm-passes",
+    )
 
+    lat, lon = F.col("lat"), F.col("lon")
+    values = cells.where(finite("rainfall_mm").isNotNull())
+    values = values.withColumns(dict(zip(CUBE, space_cube(lat, lon, radius_km))))
+    n_passes = passes.count()
+    if n_passes <= max_broadcast_rows(cells.sparkSession):
+        values = values.join(F.broadcast(passes.select(*place).distinct()), place, "left_semi")
+    n_rows = cells.count() + n_passes
     cell_days = (
-        cells.where(finite("rainfall_mm").isNotNull())
-        .withColumns(dict(zip(CUBE, space_cube(F.col("lat"), F.col("lon"), radius_km))))
-        .join(broadcast_if_small(reach.select(*place).distinct(), n_reached), place, "left_semi")
+        dealt_by(values, n_rows, *place)
         .groupBy(*place, "lat", "lon")
         .agg(F.avg("rainfall_mm").alias("cell_mm"))
+        .withColumns(dict(zip(AXES, unit_vector(lat, lon))))
     )
-    distance = great_circle_km(*map(F.col, ["storm_lat", "storm_lon", "lat", "lon"]))
+
+    def reaches(fix: Column) -> Column:
+        return great_circle_km(fix["storm_lat"], fix["storm_lon"], lat, lon) <= radius_km
+
+    nearby = F.expr(" AND ".join(f"{axis} BETWEEN {axis}_from AND {axis}_to" for axis in AXES))
     return (
-        cell_days.join(broadcast_if_small(reach, n_reached), place)
-        .where(distance <= radius_km)
-        .groupBy("sid", "obs_date", "lat", "lon")
-        .agg(F.max("cell_mm").alias("cell_mm"))
+        cell_days.join(dealt_by(passes, n_rows, *place).hint("shuffle_hash"), place)
+        .where(nearby & F.exists("fixes", reaches))
         .groupBy("sid", "obs_date")
         .agg(
             F.count("*").alias("n_cells"),
