@@ -11,12 +11,13 @@ every such pair together and lets a run of neighbouring suffixes travel as one s
    recurse on their names, and merge the remaining suffixes in.
 3. A suffix repeats if it has copies or shares ``window`` bytes with a neighbour in that order.
 
-A bucket too large for one sort, as a very common line makes, is divided again by minimizers of
+A bucket too large for one sort, as a very common line makes, is divided once by minimizers of
 longer substrings. What is still crowded then needs no sort: Spark counts its whole windows, taking
 a stretch of one repeated byte as one window with many copies. Nothing is sampled: the result is
 exact.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spatewatch.limits import cores
 from spatewatch.llm.batches import offsets_of, slices, true_runs, whole_groups
 from spatewatch.llm.columns import let, narrow_side, text_key, utf8, with_lookup, without_spans
 from spatewatch.llm.difference_cover import suffix_array
@@ -36,6 +38,9 @@ from spatewatch.storage.scratch import early_shuffle_cleanup, materialize
 # Small buckets are sorted together, up to a size that still suits the processor's caches.
 SORT_BYTES = 1 << 16
 
+# A task cuts about this many bytes of crowded buckets into runs.
+CUT_BYTES = 1 << 24
+
 
 @dataclass(frozen=True)
 class RepeatSettings:
@@ -51,13 +56,12 @@ class RepeatSettings:
     def gram_lengths(self) -> list[int]:
         """The substring lengths by whose minimizers buckets are made, and then divided.
 
-        The windows of a bucket differ only outside their shared substring, and each division
-        cuts that free part to an eighth.
+        The windows of a bucket differ only outside their shared substring, and the division cuts
+        that free part to an eighth. Whole windows come next: after a second division, a run would
+        hold so few of them that its bytes outweigh a row for each.
         """
-        lengths = [self.window // 3]
-        while lengths[-1] < self.window:
-            lengths.append(self.window - (self.window - lengths[-1]) // 8)
-        return lengths
+        shortest = self.window // 3
+        return sorted({shortest, self.window - (self.window - shortest) // 8, self.window})
 
 
 def remove_repeated_spans(
@@ -77,7 +81,9 @@ def remove_repeated_spans(
         text_key().alias("key"), utf8("text").alias("data"), F.lit(1).cast("long").alias("copies")
     )
     with early_shuffle_cleanup(docs.sparkSession):
-        covered = _covered_bytes(strings, settings.gram_lengths(), settings)
+        gram, *longer = settings.gram_lengths()
+        runs = _shared_runs(_runs(strings, gram, settings.window))
+        covered = _covered_bytes(strings, runs, longer, settings).distinct()
         spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
         removals = narrow_side(_joined_up(covered).groupBy("key").agg(spans), "spans")
 
@@ -91,14 +97,16 @@ def remove_repeated_spans(
     return cut.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
 
 
-def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSettings) -> DataFrame:
-    """Ranges ``key``, ``start``, ``end`` that repeated windows cover; they may overlap."""
-    gram, *longer = grams
-    if not longer:
-        return _recurring_windows(strings, settings.window)
-    runs = _shared_runs(strings, gram, settings.window)
-    origins, crowded = _origins(runs, settings.bucket_bytes), F.col("crowded")
-    segments = _fetch_segments(strings, origins.where(crowded.isNotNull()))
+def _covered_bytes(
+    strings: DataFrame, runs: DataFrame, longer: list[int], settings: RepeatSettings
+) -> DataFrame:
+    """Ranges ``key``, ``start``, ``end`` that repeated windows cover; they may overlap.
+
+    Strings with several ``copies`` are covered whole, and are not listed.
+    """
+    origins = _origins(runs)
+    undecided, crowded = _undecided_buckets(origins, settings.bucket_bytes), F.col("crowded")
+    segments = _fetch_segments(strings, origins.join(undecided, "minimizer"))
 
     sort = partial(_sort_buckets, window=settings.window)
     found = (
@@ -107,19 +115,30 @@ def _covered_bytes(strings: DataFrame, grams: list[int], settings: RepeatSetting
         .sortWithinPartitions("minimizer")
         .mapInArrow(sort, "key binary, start int, end int")
     )
-    if not segments.where(crowded).isEmpty():
-        to_divide = segments.where(crowded).select("key", "data", "copies")
-        found = found.unionByName(_joined_up(_covered_bytes(to_divide, longer, settings)))
+    if n_bytes := undecided.where(crowded).agg(F.sum("n_bytes")).first()[0]:
+        tasks = max(cores(strings.sparkSession), math.ceil(n_bytes / CUT_BYTES))
+        to_divide = segments.where(crowded).select("key", "data", "copies").repartition(tasks)
+        found = found.unionByName(_joined_up(_divided(to_divide, longer, settings)))
 
-    copied = origins.where(crowded.isNull()).select("digest", F.lit(0), "size")
+    copied = origins.where(F.col("copies") > 1).select("digest", F.lit(0), "size")
     found = narrow_side(found.union(copied).toDF("digest", "first", "beyond"), "repeats")
-    return runs.join(found, "digest").select(
+    places = runs.where(F.col("copies") == 1).join(found, "digest")
+    return places.select(
         "key",
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("beyond")).alias("end"),
     )
 
 
+def _divided(segments: DataFrame, grams: list[int], settings: RepeatSettings) -> DataFrame:
+    """The ranges that repeated windows cover in the segments of crowded buckets."""
+    gram, *longer = grams
+    if not longer:
+        return _recurring_windows(segments, settings.window)
+    segments = materialize(segments, "crowded")
+    return _covered_bytes(segments, _runs(segments, gram, settings.window), longer, settings)
+
+
 def _recurring_windows(strings: DataFrame, window: int) -> DataFrame:
     """The ranges of the runs of equal windows whose window occurs more than once in all."""
     cut = partial(cut_runs, window=window, gram=window)
@@ -131,32 +150,39 @@ def _recurring_windows(strings: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _shared_runs(strings: DataFrame, gram: int, window: int) -> DataFrame:
-    """The runs in buckets that may hold a repeat."""
+def _runs(strings: DataFrame, gram: int, window: int) -> DataFrame:
     cut = partial(cut_runs, window=window, gram=gram)
-    runs = materialize(strings.mapInArrow(cut, RUNS), "runs")
-    weight = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("weight")
-    shared = runs.groupBy("minimizer").agg(weight).where(F.col("weight") > 1).drop("weight")
+    return materialize(strings.mapInArrow(cut, RUNS), "runs")
+
+
+def _may_hold_repeat() -> Column:
+    """The aggregate ``shared``: whether a bucket has several runs, or a periodic one."""
+    return (F.sum(F.col("copies") + F.col("periodic").cast("int")) > 1).alias("shared")
+
+
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """The runs in buckets that may hold a repeat, which in a whole corpus are the smaller part."""
+    shared = runs.groupBy("minimizer").agg(_may_hold_repeat()).where("shared").drop("shared")
     shared_runs = runs.join(narrow_side(shared, "buckets"), "minimizer", "left_semi")
     return materialize(shared_runs, "shared-runs")
 
 
-def _origins(runs: DataFrame, bucket_bytes: int) -> DataFrame:
-    """One place of each distinct segment, and whether its bucket is too ``crowded`` for one sort.
-
-    That is null where all of the bucket's segments have copies.
-    """
-    distinct = runs.groupBy("minimizer", "digest", "size").agg(
+def _origins(runs: DataFrame) -> DataFrame:
+    """One place of each distinct segment, and its number of ``copies``."""
+    distinct = runs.groupBy("minimizer", "digest", "size", "periodic").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("origin")
     )
-    distinct = materialize(distinct.select("*", "origin.*").drop("origin"), "origins")
-    undecided = (
-        distinct.groupBy("minimizer")
-        .agg((F.sum("size") > bucket_bytes).alias("crowded"), F.min("copies").alias("fewest"))
-        .where(F.col("fewest") == 1)
-        .drop("fewest")
+    return materialize(distinct.select("*", "origin.*").drop("origin"), "origins")
+
+
+def _undecided_buckets(origins: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The buckets where a segment without copies may repeat; ``crowded`` ones exceed one sort."""
+    buckets = origins.groupBy("minimizer").agg(
+        F.sum("size").alias("n_bytes"), F.min("copies").alias("fewest"), _may_hold_repeat()
     )
-    return distinct.join(materialize(undecided, "undecided"), "minimizer", "left")
+    undecided = buckets.where(F.col("shared") & (F.col("fewest") == 1))
+    crowded = (F.col("n_bytes") > bucket_bytes).alias("crowded")
+    return materialize(undecided.select("minimizer", "n_bytes", crowded), "undecided")
 
 
 def _fetch_segments(strings: DataFrame, origins: DataFrame) -> DataFrame:
@@ -194,7 +220,7 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The segment, start and end of each stretch of repeated windows."""
+    """Segment, start and end of each stretch of repeated windows, in segments without copies."""
     data = np.frombuffer(b"".join(segments), np.uint8)
     sizes = [len(segment) for segment in segments]
     edges = offsets_of(sizes)
@@ -202,7 +228,6 @@ def _repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np
     suffixes = suffixes[suffixes + window <= np.repeat(edges[1:], sizes)[suffixes]]
 
     repeated = np.zeros(len(data), bool)
-    repeated[suffixes] = np.repeat(copies > 1, sizes)[suffixes]
     windows = sliding_window_view(data, window)
     step = max(1, 4 * SORT_BYTES // window)
     for first in range(0, len(suffixes), step):
@@ -211,7 +236,7 @@ def _repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np
         equal = (prefixes[1:] == prefixes[:-1]).all(axis=1)
         repeated[adjacent[1:][equal]] = repeated[adjacent[:-1][equal]] = True
 
-    starts, ends = true_runs(repeated)
+    starts, ends = true_runs(repeated & np.repeat(copies == 1, sizes))
     owner = np.searchsorted(edges, starts, side="right") - 1
     return owner, starts - edges[owner], ends - edges[owner] + window - 1
 

@@ -1,6 +1,7 @@
 """Suffix sorting and span removal against brute force. All texts are made up for the tests."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from spatewatch.llm import repeated_spans
 from spatewatch.llm.difference_cover import suffix_array
 from spatewatch.llm.repeated_spans import RepeatSettings, remove_repeated_spans
+from spatewatch.storage import scratch
 from tests.llm import brute_force
 from tests.llm.corpora import documents, in_order, prose
 
@@ -93,3 +95,16 @@ def test_plain_copies_are_removed_without_fetching_their_bytes(spark, monkeypatc
     copied, single = prose("copied", 400), prose("single", 400)
     assert [row.text for row in removed(spark, [copied, single, copied])] == ["", single, ""]
     assert [segments.count() for segments in fetched] == [0]
+
+
+def test_a_very_common_passage_costs_one_more_sort_and_few_tables(spark, monkeypatch):
+    fetch = Mock(wraps=repeated_spans._fetch_segments)
+    tables = Mock(wraps=scratch.scratch_folder)
+    monkeypatch.setattr(repeated_spans, "_fetch_segments", fetch)
+    monkeypatch.setattr(scratch, "scratch_folder", tables)
+    common = prose("common", 200)[:450]
+    texts = [f"{prose(n, 12)}{n}{common}{n}{prose(-n, 12)}" for n in range(150)]
+    texts += texts[:3]
+    found = removed(spark, texts, RepeatSettings(bucket_bytes=2000))
+    assert [(row.spans, row.kept_bytes) for row in found] == brute_force.repeated_spans(texts, 400)
+    assert fetch.call_count == 2 and tables.call_count <= 18
