@@ -117,6 +117,10 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
+    def ends(self) -> np.ndarray:
+        """The byte of its own text that follows each word."""
+        return self.starts + np.diff(self.offsets) - 1
+
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's place among the distinct words, and those words with their spaces."""
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.spaced)]

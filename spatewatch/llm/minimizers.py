@@ -2,20 +2,20 @@
 
 A window's minimizer is the lowest hash among its substrings of a set length. It depends on the
 window's bytes alone, so equal windows have equal minimizers wherever they stand, and neighbouring
-windows mostly share theirs.
+windows mostly share theirs. The same holds for windows and substrings that are counted in words.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from spatewatch.llm.batches import offsets_of, slices
+from spatewatch.llm.batches import WHITE_SPACE, Words, folding, offsets_of, slices
 
 RUNS = (
     "key binary, copies bigint, start int, size int, minimizer bigint, digest binary, "
-    "periodic boolean"
+    "periodic boolean, by_word boolean"
 )
 
 # Long strings are taken this many windows at a time, which also bounds the length of a run.
@@ -23,6 +23,11 @@ MAX_RUN_WINDOWS = 1 << 14
 BLOCK_BYTES = 1 << 16
 HASH_BASE = 0x9E3779B97F4A7C15
 
+AT_WHITE_SPACE = folding(WHITE_SPACE, lower_case=False)
+
+# Keeps the digest of a run of words apart from that of a run of the same bytes.
+WORD_SEED = 1
+
 
 def cut_runs(
     batches: Iterator[pa.RecordBatch], window: int, gram: int
@@ -52,18 +57,37 @@ def cut_runs(
             yield pa.concat_batches(found)
 
 
+def cut_word_runs(
+    batches: Iterator[pa.RecordBatch], window: int, gram: int
+) -> Iterator[pa.RecordBatch]:
+    """As ``cut_runs``, with ``window`` and ``gram`` in words; ``start`` and ``size`` stay bytes.
+
+    If ``gram`` is the whole window, each window is a run, and ``digest`` identifies its words
+    whatever white space lies between them.
+    """
+    for batch in batches:
+        strings = batch["data"].to_pylist()
+        found = []
+        for block in slices(map(len, strings), BLOCK_BYTES):
+            words = Words.of(strings[block], AT_WHITE_SPACE)
+            if words.counts().max() >= window:
+                found.append(_describe_word_runs(batch[block], strings[block], words, window, gram))
+        if found:
+            yield pa.concat_batches(found)
+
+
 class _GramHasher:
     """Polynomial hashes, modulo 2 ** 64, of all substrings of one length."""
 
-    def __init__(self, gram: int, max_bytes: int) -> None:
+    def __init__(self, gram: int, max_length: int) -> None:
         self.gram = gram
-        self._powers = np.full(max_bytes, HASH_BASE, np.uint64).cumprod()
-        inverse = np.full(max_bytes, pow(HASH_BASE, -1, 1 << 64), np.uint64)
+        self._powers = np.full(max_length, HASH_BASE, np.uint64).cumprod()
+        inverse = np.full(max_length, pow(HASH_BASE, -1, 1 << 64), np.uint64)
         self._inverse_powers = inverse.cumprod() * np.uint64(HASH_BASE)
 
-    def __call__(self, data: bytes) -> np.ndarray:
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(np.frombuffer(data, np.uint8) * self._powers[: len(data)], out=sums[1:])
+    def __call__(self, symbols: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(symbols * self._powers[: len(symbols)], out=sums[1:])
         hashes = sums[self.gram :] - sums[: -self.gram]
         return (hashes * self._inverse_powers[: len(hashes)]).view(np.int64)
 
@@ -83,7 +107,7 @@ def _describe_runs(
     """The runs in ``data``, which joins the parts given as row, start and size."""
     rows, part_starts, sizes = parts.T
     edges = offsets_of(sizes)
-    minimizers = _sliding_minimum(hasher(data), window - hasher.gram + 1)
+    minimizers = _sliding_minimum(hasher(np.frombuffer(data, np.uint8)), window - hasher.gram + 1)
     by_window = hasher.gram == window
     changes = _window_changes(data, window) if by_window else minimizers[1:] != minimizers[:-1]
     opens = np.append(True, changes)
@@ -107,7 +131,46 @@ def _describe_runs(
             "size": (ends - starts).astype(np.int32),
             "minimizer": minimizers[starts],
             "digest": pa.array([xxh3_128_digest(segment) for segment in segments], pa.binary()),
-            "periodic": [_may_repeat(segment, window) for segment in segments],
+            "periodic": [_may_repeat(own, len(own) - window, window) for own in segments],
+            "by_word": np.zeros(len(segments), bool),
+        }
+    )
+
+
+def _describe_word_runs(
+    batch: pa.RecordBatch, strings: list[bytes], words: Words, window: int, gram: int
+) -> pa.RecordBatch:
+    """The runs in the ``words`` of these rows' ``strings``."""
+    symbols = np.fromiter(map(xxh3_64_intdigest, words.spaced.split()), np.uint64)
+    minimizers = _sliding_minimum(_GramHasher(gram, len(symbols))(symbols), window - gram + 1)
+    opens = np.append(True, minimizers[1:] != minimizers[:-1]) | (gram == window)
+    owners = words.owners()[: len(opens)]
+    opens |= (np.arange(len(opens)) - words.bounds[owners]) % MAX_RUN_WINDOWS == 0
+    first = np.flatnonzero(opens)
+    rows = owners[first]
+    beyond = np.minimum(np.append(first[1:], len(opens)) + window - 1, words.bounds[rows + 1])
+    whole = beyond - first >= window
+    first, beyond, rows = first[whole], beyond[whole], rows[whole]
+
+    starts, ends = words.starts[first], words.ends()[beyond - 1]
+    edges = words.offsets[np.stack([first, beyond - window, first + window, beyond], axis=1)]
+    digests, periodic = [], []
+    for row, start, end, own in zip(rows.tolist(), starts.tolist(), ends.tolist(), edges.tolist()):
+        begin, last_start, first_end, stop = own
+        spaced = words.spaced[begin:stop]
+        segment = spaced if gram == window else strings[row][start:end]
+        digests.append(xxh3_128_digest(segment, WORD_SEED))
+        periodic.append(_may_repeat(spaced, last_start - begin, first_end - begin))
+    return pa.record_batch(
+        {
+            "key": batch["key"].take(rows),
+            "copies": batch["copies"].take(rows),
+            "start": starts.astype(np.int32),
+            "size": (ends - starts).astype(np.int32),
+            "minimizer": minimizers[first],
+            "digest": pa.array(digests, pa.binary()),
+            "periodic": periodic,
+            "by_word": np.ones(len(rows), bool),
         }
     )
 
@@ -119,7 +182,6 @@ def _window_changes(data: bytes, window: int) -> np.ndarray:
     return n_changes[window:] != n_changes[:-window]
 
 
-def _may_repeat(segment: bytes, window: int) -> bool:
+def _may_repeat(segment: bytes, last_start: int, first_end: int) -> bool:
     """If two windows are equal, the bytes common to all windows occur again further on."""
-    last_start = len(segment) - window
-    return segment.find(segment[last_start:window], last_start + 1) >= 0
+    return segment.find(segment[last_start:first_end], last_start + 1) >= 0

@@ -13,7 +13,7 @@ from spatewatch.llm.pii.candidates import STRICT_KINDS
 from spatewatch.llm.pii.examples import invented_examples
 from spatewatch.llm.pii.model import fit_span_model
 from spatewatch.llm.pii.redaction import with_personal_data
-from spatewatch.llm.repeated_spans import remove_repeated_spans
+from spatewatch.llm.repeated_spans import RepeatSettings, remove_repeated_spans
 from spatewatch.llm.simhash import with_near_duplicate_groups
 from spatewatch.llm.site_templates import with_main_text
 from spatewatch.llm.tables import held_out, read_table, training_rows
@@ -93,14 +93,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much of it lies in 400-byte strings that recur, and a hash of the rest."""
+    """Per document: how much of it lies in 400-byte strings that recur, and a hash of the rest.
+
+    Recurring passages of over 50 words are counted beside that, also those too short to be removed.
+    """
+    docs, zero = read_table(spark, data_dir, "documents"), F.lit(0).cast("bigint")
     n_bytes = F.col("n_bytes").cast("bigint")
-    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+    passage_bytes = F.aggregate("passages", zero, lambda n, own: n + own["end"] - own["start"])
+    return remove_repeated_spans(docs, RepeatSettings(passage_words=51)).select(
         "doc_id",
         n_bytes,
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _count("passages").alias("n_passages"),
+        passage_bytes.alias("n_passage_bytes"),
     )
 
 

@@ -15,24 +15,28 @@ A bucket too large for one sort, as a very common line makes, is divided once by
 longer substrings. What is still crowded then needs no sort: Spark counts its whole windows, taking
 a stretch of one repeated byte as one window with many copies. Nothing is sampled: the result is
 exact.
+
+A passage of many short words can repeat without filling a window of bytes. On request, suffixes of
+words go through the same steps beside those of bytes, in rows marked ``by_word``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatewatch.limits import cores
-from spatewatch.llm.batches import offsets_of, slices, true_runs, whole_groups
+from spatewatch.llm.batches import Words, offsets_of, slices, true_runs, whole_groups
 from spatewatch.llm.columns import let, narrow_side, text_key, utf8, with_lookup, without_spans
 from spatewatch.llm.difference_cover import suffix_array
-from spatewatch.llm.minimizers import RUNS, cut_runs
+from spatewatch.llm.minimizers import AT_WHITE_SPACE, RUNS, cut_runs, cut_word_runs
 from spatewatch.storage.scratch import early_shuffle_cleanup, materialize
 
 # Small buckets are sorted together, up to a size that still suits the processor's caches.
@@ -44,14 +48,20 @@ CUT_BYTES = 1 << 24
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """Strings of ``window`` bytes count. ``bucket_bytes`` affects the work, never the result."""
+    """Strings of ``window`` bytes count. ``bucket_bytes`` affects the work, never the result.
+
+    If ``passage_words`` is set, repeated passages of at least so many words are reported too.
+    """
 
     window: int = 400
     bucket_bytes: int = 1 << 20
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.window < 3:
             raise ValueError("The window must have at least 3 bytes")
+        if self.passage_words is not None and self.passage_words < 2:
+            raise ValueError("A passage must have at least 2 words")
 
     def gram_lengths(self) -> list[int]:
         """The substring lengths by whose minimizers buckets are made, and then divided.
@@ -76,31 +86,49 @@ def remove_repeated_spans(
 
     A text shorter than the window stays as it is; null counts as empty and stays null. Repeated
     rows are copies of one another, so all of them lose all their bytes.
+
+    With ``passage_words``, a further column ``passages`` has the byte ranges covered by windows of
+    so many words that also start anywhere else. Words are split at ASCII white space, whose kind
+    and amount do not matter. Passages are judged on the input and do not affect what is removed.
     """
     strings = docs.select(
-        text_key().alias("key"), utf8("text").alias("data"), F.lit(1).cast("long").alias("copies")
+        text_key().alias("key"),
+        utf8("text").alias("data"),
+        F.lit(1).cast("long").alias("copies"),
+        F.lit(True).alias("by_byte"),
+        F.lit(settings.passage_words is not None).alias("by_word"),
     )
     with early_shuffle_cleanup(docs.sparkSession):
         gram, *longer = settings.gram_lengths()
-        runs = _shared_runs(_runs(strings, gram, settings.window))
+        runs = _shared_runs(_runs(strings, gram, settings))
         covered = _covered_bytes(strings, runs, longer, settings).distinct()
-        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-        removals = narrow_side(_joined_up(covered).groupBy("key").agg(spans), "spans")
+        by_word = F.col("by_word")
+        ranges = _ranges(~by_word).alias("spans"), _ranges(by_word).alias("passages")
+        removals = narrow_side(_joined_up(covered).groupBy("key").agg(*ranges), "spans")
 
     def derive(removal: Column) -> dict[str, Column]:
         spans = F.coalesce(removal["spans"], F.array())
         data = utf8("text")
-        return {"n_bytes": F.length(data), "spans": spans, "kept_bytes": without_spans(data, spans)}
+        kept = without_spans(data, spans)
+        added = {"n_bytes": F.length(data), "spans": spans, "kept_bytes": kept}
+        if settings.passage_words:
+            added["passages"] = F.coalesce(removal["passages"], F.array())
+        return added
 
     text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
     cut = with_lookup(docs, text_key(), removals, derive)
     return cut.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
 
 
+def _ranges(wanted: Column) -> Column:
+    """The aggregate that lists ``start`` and ``end`` of the wanted rows, in order."""
+    return F.sort_array(F.collect_list(F.when(wanted, F.struct("start", "end"))))
+
+
 def _covered_bytes(
     strings: DataFrame, runs: DataFrame, longer: list[int], settings: RepeatSettings
 ) -> DataFrame:
-    """Ranges ``key``, ``start``, ``end`` that repeated windows cover; they may overlap.
+    """Ranges ``key``, ``by_word``, ``start``, ``end`` of repeated windows; they may overlap.
 
     Strings with several ``copies`` are covered whole, and are not listed.
     """
@@ -108,7 +136,7 @@ def _covered_bytes(
     undecided, crowded = _undecided_buckets(origins, settings.bucket_bytes), F.col("crowded")
     segments = _fetch_segments(strings, origins.join(undecided, "minimizer"))
 
-    sort = partial(_sort_buckets, window=settings.window)
+    sort = partial(_sort_buckets, settings=settings)
     found = (
         segments.where(~crowded)
         .repartition("minimizer")
@@ -117,14 +145,17 @@ def _covered_bytes(
     )
     if n_bytes := undecided.where(crowded).agg(F.sum("n_bytes")).first()[0]:
         tasks = max(cores(strings.sparkSession), math.ceil(n_bytes / CUT_BYTES))
-        to_divide = segments.where(crowded).select("key", "data", "copies").repartition(tasks)
-        found = found.unionByName(_joined_up(_divided(to_divide, longer, settings)))
+        by_byte = (~F.col("by_word")).alias("by_byte")
+        to_divide = segments.where(crowded).select("key", "data", "copies", by_byte, "by_word")
+        divided = _divided(to_divide.repartition(tasks), longer, settings)
+        found = found.unionByName(_joined_up(divided).drop("by_word"))
 
     copied = origins.where(F.col("copies") > 1).select("digest", F.lit(0), "size")
     found = narrow_side(found.union(copied).toDF("digest", "first", "beyond"), "repeats")
     places = runs.where(F.col("copies") == 1).join(found, "digest")
     return places.select(
         "key",
+        "by_word",
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("beyond")).alias("end"),
     )
@@ -134,27 +165,38 @@ def _divided(segments: DataFrame, grams: list[int], settings: RepeatSettings) ->
     """The ranges that repeated windows cover in the segments of crowded buckets."""
     gram, *longer = grams
     if not longer:
-        return _recurring_windows(segments, settings.window)
+        return _recurring_windows(segments, settings)
     segments = materialize(segments, "crowded")
-    return _covered_bytes(segments, _runs(segments, gram, settings.window), longer, settings)
+    return _covered_bytes(segments, _runs(segments, gram, settings), longer, settings)
 
 
-def _recurring_windows(strings: DataFrame, window: int) -> DataFrame:
+def _recurring_windows(strings: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The ranges of the runs of equal windows whose window occurs more than once in all."""
-    cut = partial(cut_runs, window=window, gram=window)
+    cut = partial(_cut, gram=settings.window, settings=settings)
     runs = materialize(strings.mapInArrow(cut, RUNS).drop("minimizer", "periodic"), "windows")
     totals = runs.groupBy("digest").agg(F.sum("copies").alias("copies"))
     recurring = narrow_side(totals.where(F.col("copies") > 1).select("digest"), "recurring")
     return runs.join(recurring, "digest", "left_semi").select(
-        "key", "start", (F.col("start") + F.col("size")).alias("end")
+        "key", "by_word", "start", (F.col("start") + F.col("size")).alias("end")
     )
 
 
-def _runs(strings: DataFrame, gram: int, window: int) -> DataFrame:
-    cut = partial(cut_runs, window=window, gram=gram)
+def _runs(strings: DataFrame, gram: int, settings: RepeatSettings) -> DataFrame:
+    cut = partial(_cut, gram=gram, settings=settings)
     return materialize(strings.mapInArrow(cut, RUNS), "runs")
 
 
+def _cut(
+    batches: Iterator[pa.RecordBatch], gram: int, settings: RepeatSettings
+) -> Iterator[pa.RecordBatch]:
+    """Cut strings ``by_byte``, ``by_word`` or both; a gram is the same share of either window."""
+    for batch in batches:
+        yield from cut_runs([batch.filter(batch["by_byte"])], settings.window, gram)
+        if n_words := settings.passage_words:
+            word_gram = max(1, n_words * gram // settings.window)
+            yield from cut_word_runs([batch.filter(batch["by_word"])], n_words, word_gram)
+
+
 def _may_hold_repeat() -> Column:
     """The aggregate ``shared``: whether a bucket has several runs, or a periodic one."""
     return (F.sum(F.col("copies") + F.col("periodic").cast("int")) > 1).alias("shared")
@@ -169,7 +211,7 @@ def _shared_runs(runs: DataFrame) -> DataFrame:
 
 def _origins(runs: DataFrame) -> DataFrame:
     """One place of each distinct segment, and its number of ``copies``."""
-    distinct = runs.groupBy("minimizer", "digest", "size", "periodic").agg(
+    distinct = runs.groupBy("minimizer", "digest", "size", "periodic", "by_word").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("origin")
     )
     return materialize(distinct.select("*", "origin.*").drop("origin"), "origins")
@@ -187,7 +229,7 @@ def _undecided_buckets(origins: DataFrame, bucket_bytes: int) -> DataFrame:
 
 def _fetch_segments(strings: DataFrame, origins: DataFrame) -> DataFrame:
     """Each of these segments once, keyed by its digest. The strings stream past unsorted."""
-    request = F.struct("start", "size", "minimizer", "digest", "copies", "crowded")
+    request = F.struct("start", "size", "minimizer", "digest", "copies", "crowded", "by_word")
     requests = origins.groupBy("key").agg(F.collect_list(request).alias("requests"))
 
     def segment(data: Column, wanted: Column) -> Column:
@@ -197,6 +239,7 @@ def _fetch_segments(strings: DataFrame, origins: DataFrame) -> DataFrame:
             F.substring(data, wanted["start"] + 1, wanted["size"]).alias("data"),
             wanted["copies"].alias("copies"),
             wanted["crowded"].alias("crowded"),
+            wanted["by_word"].alias("by_word"),
         )
 
     segments = let(F.col("data"), lambda data: F.transform("requests", lambda r: segment(data, r)))
@@ -205,30 +248,54 @@ def _fetch_segments(strings: DataFrame, origins: DataFrame) -> DataFrame:
     return cut.where(single).union(cut.where(~single).distinct())
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(
+    batches: Iterator[pa.RecordBatch], settings: RepeatSettings
+) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "minimizer"):
-        segments = batch["data"].to_pylist()
-        bucket_rows = offsets_of(np.unique_counts(batch["minimizer"].to_numpy()).counts)
-        bucket_sizes = np.diff(offsets_of([len(segment) for segment in segments])[bucket_rows])
-        copies, found = batch["copies"].to_numpy(), []
-        for buckets in slices(bucket_sizes.tolist(), SORT_BYTES):
-            rows = slice(bucket_rows[buckets.start], bucket_rows[buckets.stop])
-            owner, start, end = _repeats(segments[rows], copies[rows], window)
-            found.append(np.stack([owner + rows.start, start, end]))
-        owner, start, end = np.hstack(found).astype(np.int32)
-        yield pa.record_batch({"key": batch["key"].take(owner), "start": start, "end": end})
-
-
-def _repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+        if len(of_bytes := batch.filter(pc.invert(batch["by_word"]))):
+            yield _sort_batch(of_bytes, _byte_repeats, settings.window)
+        if len(of_words := batch.filter(batch["by_word"])):
+            yield _sort_batch(of_words, _word_repeats, settings.passage_words)
+
+
+def _sort_batch(batch: pa.RecordBatch, repeats: Callable, window: int) -> pa.RecordBatch:
+    segments = batch["data"].to_pylist()
+    bucket_rows = offsets_of(np.unique_counts(batch["minimizer"].to_numpy()).counts)
+    bucket_sizes = np.diff(offsets_of([len(segment) for segment in segments])[bucket_rows])
+    copies, found = batch["copies"].to_numpy(), []
+    for buckets in slices(bucket_sizes.tolist(), SORT_BYTES):
+        rows = slice(bucket_rows[buckets.start], bucket_rows[buckets.stop])
+        owner, start, end = repeats(segments[rows], copies[rows], window)
+        found.append(np.stack([owner + rows.start, start, end]))
+    owner, start, end = np.hstack(found).astype(np.int32)
+    return pa.record_batch({"key": batch["key"].take(owner), "start": start, "end": end})
+
+
+def _byte_repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Segment, start and end of each stretch of repeated windows, in segments without copies."""
+    edges = offsets_of([len(segment) for segment in segments])
     data = np.frombuffer(b"".join(segments), np.uint8)
-    sizes = [len(segment) for segment in segments]
-    edges = offsets_of(sizes)
-    suffixes = suffix_array(data.astype(np.int64) + 1)
+    owner, first, beyond = _repeats(data, edges, copies, window)
+    return owner, first - edges[owner], beyond - edges[owner]
+
+
+def _word_repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """As ``_byte_repeats`` for a window of words, each distinct word being one symbol."""
+    words = Words.of(segments, AT_WHITE_SPACE)
+    owner, first, beyond = _repeats(words.numbered()[0], words.bounds, copies, window)
+    return owner, words.starts[first], words.ends()[beyond - 1]
+
+
+def _repeats(
+    symbols: np.ndarray, edges: np.ndarray, copies: np.ndarray, window: int
+) -> tuple[np.ndarray, ...]:
+    """Segment and range in ``symbols`` of each repeated stretch; ``edges`` part the segments."""
+    sizes = np.diff(edges)
+    suffixes = suffix_array(symbols.astype(np.int64) + 1)
     suffixes = suffixes[suffixes + window <= np.repeat(edges[1:], sizes)[suffixes]]
 
-    repeated = np.zeros(len(data), bool)
-    windows = sliding_window_view(data, window)
+    repeated = np.zeros(len(symbols), bool)
+    windows = sliding_window_view(symbols, window)
     step = max(1, 4 * SORT_BYTES // window)
     for first in range(0, len(suffixes), step):
         adjacent = suffixes[first : first + step + 1]
@@ -238,19 +305,20 @@ def _repeats(segments: list[bytes], copies: np.ndarray, window: int) -> tuple[np
 
     starts, ends = true_runs(repeated & np.repeat(copies == 1, sizes))
     owner = np.searchsorted(edges, starts, side="right") - 1
-    return owner, starts - edges[owner], ends - edges[owner] + window - 1
+    return owner, starts, ends + window - 1
 
 
 def _joined_up(covered: DataFrame) -> DataFrame:
-    """The ranges of each key, with those that touch or overlap made one."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
+    """The ranges of each key and kind, with those that touch or overlap made one."""
+    in_order = Window.partitionBy("key", "by_word").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         covered.distinct()
+        .repartition("key")
         .withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
         .withColumn("span", F.sum("opens").over(so_far))
-        .groupBy("key", "span")
+        .groupBy("key", "by_word", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("span")
     )

@@ -110,6 +110,26 @@ def repeated_spans(texts, window):
     return results
 
 
+def repeated_word_spans(texts, n_words):
+    """For each text: the maximal byte ranges that recurring windows of words cover."""
+    encoded = [(text or "").encode() for text in texts]
+
+    def windows(data):
+        places = [word.span() for word in re.finditer(rb"\S+", data)]
+        for (start, _), (_, end) in zip(places, places[n_words - 1 :]):
+            yield b" ".join(data[start:end].split()), start, end
+
+    counts = Counter(window for data in encoded for window, _, _ in windows(data))
+    results = []
+    for data in encoded:
+        covered = bytearray(len(data))
+        for window, start, end in windows(data):
+            if counts[window] > 1:
+                covered[start:end] = b"\1" * (end - start)
+        results.append([run.span() for run in re.finditer(b"\1+", covered)])
+    return results
+
+
 def strict_spans(text):
     """Kind, start and end of the matches that pass their kind's rule, in order of start."""
     spans = [

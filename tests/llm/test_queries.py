@@ -12,7 +12,7 @@ from spatewatch.llm import queries
 from spatewatch.llm.__main__ import main
 from spatewatch.llm.statements import statement
 from tests.llm import brute_force
-from tests.llm.corpora import run_sql, table_rows
+from tests.llm.corpora import run_sql, table_rows, write_corpus
 from tests.support import assert_same_rows, auc, tuples
 
 COLUMNS = {
@@ -29,7 +29,7 @@ COLUMNS = {
     queries.near_duplicate_groups: """doc_id long, fingerprint string, component_id long,
         is_representative boolean""",
     queries.repeated_passages: """doc_id long, n_bytes long, n_removed long, n_spans long,
-        kept_sha256 string""",
+        kept_sha256 string, n_passages long, n_passage_bytes long""",
     queries.packed_pieces: """doc_id long, start long, length long, ids_crc32 long,
         doc_tokens long, sequence_id long, offset long""",
     queries.personal_data_spans: """doc_id long, n_email long, n_ip long, n_card long,
@@ -82,12 +82,29 @@ def test_near_duplicate_groups_equal_brute_force(spark, data_dir, corpus):
 
 def test_repeated_passages_equal_brute_force(spark, data_dir, corpus):
     expected = Counter()
-    for doc_id, (spans, kept) in zip(corpus[0], brute_force.repeated_spans(corpus[1], 400)):
+    by_bytes = brute_force.repeated_spans(corpus[1], 400)
+    by_words = brute_force.repeated_word_spans(corpus[1], 51)
+    for doc_id, (spans, kept), passages in zip(corpus[0], by_bytes, by_words):
         removed = sum(end - start for start, end in spans)
-        expected[doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()] += 1
+        removal = len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()
+        expected[doc_id, *removal, len(passages), sum(end - start for start, end in passages)] += 1
     assert Counter(tuples(queries.repeated_passages(spark, data_dir))) == expected
 
 
+def test_a_passage_of_over_50_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    # The words are made up for the test.
+    over, exactly = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"one {over} two", f"three {over}", f"four {exactly} five", f"six {exactly}"]
+    data_dir = write_corpus(tmp_path, {"documents": list(enumerate(texts))})
+    found = queries.repeated_passages(spark, data_dir)
+    assert tuples(found, "doc_id", "n_removed", "n_passages", "n_passage_bytes") == [
+        (0, 0, 1, len(over)),
+        (1, 0, 1, len(over)),
+        (2, 0, 0, 0),
+        (3, 0, 0, 0),
+    ]
+
+
 def test_strict_personal_data_equals_brute_force(spark, data_dir, corpus):
     expected = Counter()
     for doc_id, text in zip(*corpus):

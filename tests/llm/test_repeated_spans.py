@@ -38,6 +38,19 @@ def test_spans_equal_brute_force_however_often_buckets_are_divided(spark, bucket
     assert [(row.spans, row.kept_bytes) for row in found] == brute_force.repeated_spans(texts, 12)
 
 
+@pytest.mark.parametrize("bucket_bytes", [1, 150, 1 << 20])
+def test_passages_equal_brute_force_and_leave_the_spans_alone(spark, bucket_bytes):
+    rng = random.Random(2)
+    words = [word + gap for word in ["a", "A", "ab", "é\0"] for gap in [" ", " ", "\n", " \t"]]
+    texts = ["".join(rng.choices(words, k=rng.randrange(60))) for _ in range(80)]
+    texts += [f"{prose(n, 4)} a b c d e f {prose(-n, 4)}" for n in range(60)]
+    texts += [texts[0], "x y " * 30, "z " * 7, "w " * 6, "v " * (16_384 + 6), " \n", None, ""]
+    texts += ["1 2 3", "4 5 6", " 1 2 3 4 5 6 ", "g h i j k lm", "g h i j k lmn"]
+    found = removed(spark, texts, RepeatSettings(12, bucket_bytes, passage_words=6))
+    assert [row.passages for row in found] == brute_force.repeated_word_spans(texts, 6)
+    assert [(row.spans, row.kept_bytes) for row in found] == brute_force.repeated_spans(texts, 12)
+
+
 def test_the_window_is_exact_and_never_crosses_documents(spark):
     enough, short, split, twice = (prose(n, 200)[:400] for n in range(4))
     long = prose("long", 9000)
